@@ -1,0 +1,32 @@
+"""CSV folders that read back to the rows that were written."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import DataFrame
+
+from tallymill.sources.tables import CSV_DIALECT
+
+# A file with line breaks inside quotes can't be split among tasks, so files are kept this short.
+MAX_RECORDS_PER_FILE = 500_000
+
+_LOSSLESS = {
+    **CSV_DIALECT,
+    "lineSep": "\n",
+    "emptyValue": "",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
+
+def write_csv(frame: DataFrame, folder: str, delimiter: str = ",", partition_by: Sequence[str] = ()) -> None:
+    """Write ``frame`` as UTF-8 CSV files, each with a header. An existing ``folder`` is refused.
+
+    Text stays exactly as it is, except that an empty string can't be told from null. Spark ML vector
+    columns have no CSV form and are left out.
+    """
+    plain = frame.drop(*(field.name for field in frame.schema if isinstance(field.dataType, VectorUDT)))
+    writer = plain.write.mode("errorifexists").partitionBy(*partition_by)
+    writer.options(sep=delimiter, maxRecordsPerFile=MAX_RECORDS_PER_FILE, **_LOSSLESS).csv(folder)
