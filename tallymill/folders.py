@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 def _locate(spark: SparkSession, path: str):
     """The Hadoop ``FileSystem`` and ``Path`` objects behind ``path``."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -17,6 +17,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_mounted(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is reached through the operating system (``file:``), as on a laptop or an NFS mount."""
+    return _locate(spark, path)[0].getUri().getScheme() == "file"
+
+
 def create(spark: SparkSession, path: str) -> None:
     """Make a folder with its parents, unless it is there already."""
     file_system, location = _locate(spark, path)

@@ -6,19 +6,24 @@ hide how many fields a line had. Here anything but the plain form of a type read
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallymill.functions.numeric import finite_or_null
+# The types that fields can be read as, from the narrowest to the widest.
+FIELD_TYPES = ("int", "bigint", "double", "date", "boolean", "string")
+
+# The text that each type accepts.
+_WHOLE = r"\A[+-]?[0-9]++\z"
+_DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
+_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_BOOLEAN = r"\A(?i:true|false)\z"
+_PATTERNS = {"int": _WHOLE, "bigint": _WHOLE, "double": _DECIMAL, "date": _DATE, "boolean": _BOOLEAN}
 
-# The text that each type accepts, from the narrowest type to the widest.
-VALUE_PATTERNS = {
-    "int": r"\A[+-]?[0-9]++\z",
-    "bigint": r"\A[+-]?[0-9]++\z",
-    "double": r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z",
-    "date": r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z",
-    "boolean": r"\A(?i:true|false)\z",
-}
+# Numbers so short that they surely fit their type.
+_SHORT_WHOLE = r"\A-?[0-9]{1,9}+\z"
+_SHORT_DECIMAL = r"\A-?[0-9]{1,99}+\.[0-9]++\z"
 
 # month/day/year hour:minute
 _ORDER_TIME = r"\A([0-9]{1,2})/([0-9]{1,2})/(?!0000)([0-9]{4}) (?:[01]?[0-9]|2[0-3]):[0-5][0-9]\z"
@@ -35,24 +40,43 @@ def split_fields(line: Column, delimiter: str) -> Column:
     if len(delimiter) != 1 or delimiter.isalnum() or delimiter == '"':
         raise ValueError(f"unusable delimiter {delimiter!r}")
     separator = "\\" + delimiter
-    field = f'{separator}((?:"{_QUOTED_TEXT})?+[^{separator}]*+)'
-    with_quotes = F.regexp_extract_all(F.concat(F.lit(delimiter), line), F.lit(field))
-    return F.when(line.contains('"'), F.transform(with_quotes, _unquote)).otherwise(F.split(line, separator))
-
-
-def _unquote(field: Column) -> Column:
-    inner = F.regexp_replace(field, f'^"({_QUOTED_TEXT})"?', "$1")
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    # A line holds no CR or LF, so they can mark where a field's quoted part ends and where the field ends.
+    marked = F.regexp_replace(
+        F.concat(F.lit(delimiter), line), f'{separator}(?:"({_QUOTED_TEXT})"?)?+([^{separator}]*+)', "\n$1\r$2"
+    )
+    unquoted = F.regexp_replace(marked, '\\A\n|\r([^\n]*+)|"(")', "$1$2")
+    return F.when(line.contains('"'), F.split(unquoted, "\n")).otherwise(F.split(line, separator))
 
 
 def parse_value(text: Column, data_type: str) -> Column:
-    """``text`` as a ``string`` or one of the types in ``VALUE_PATTERNS``; null if empty or unreadable."""
+    """``text`` as one of the ``FIELD_TYPES``; null if it is empty, unreadable or too large for the type."""
     if data_type == "string":
         return F.nullif(text, F.lit(""))
-    if data_type not in VALUE_PATTERNS:
+    if data_type not in _PATTERNS:
         raise ValueError(f"cannot read fields of type {data_type}")
-    value = text.try_cast(data_type)
-    return F.when(text.rlike(VALUE_PATTERNS[data_type]), finite_or_null(value) if data_type == "double" else value)
+    value, is_readable = text.try_cast(data_type), text.rlike(_PATTERNS[data_type])
+    if data_type == "double":
+        is_readable &= F.abs(value) < math.inf
+    return F.when(is_readable, value)
+
+
+def narrowest_type(text: Column) -> Column:
+    """The index in ``FIELD_TYPES`` of the first type that can hold ``text``; null if it is empty.
+
+    Words and short numbers, which are nearly all fields, are told apart without being converted.
+    """
+    index = FIELD_TYPES.index
+    is_boolean = F.octet_length(text).between(4, 5) & text.rlike(_BOOLEAN)
+    starts_unlike_a_number = (text < "+") | (text >= ":")
+    kind = (
+        F.when(text == "", None)
+        .when(starts_unlike_a_number, F.when(is_boolean, index("boolean")).otherwise(index("string")))
+        .when(text.rlike(_SHORT_WHOLE), index("int"))
+        .when(text.rlike(_SHORT_DECIMAL), index("double"))
+    )
+    for data_type in ("date", "int", "bigint", "double"):
+        kind = kind.when(parse_value(text, data_type).isNotNull(), index(data_type))
+    return kind.otherwise(index("string"))
 
 
 def order_day(text: Column) -> Column:

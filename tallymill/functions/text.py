@@ -13,7 +13,8 @@ LETTER = r"\p{L}"
 
 def split_lines(text: Column) -> Column:
     """The lines of ``text``. A line ends at LF, CR LF or CR, and a final line end adds no line."""
-    pieces = F.split(text, r"\r\n|[\r\n]")
+    # Splitting at one plain character takes no regular expression, and most texts need no more.
+    pieces = F.when(text.contains("\r"), F.split(text, "\r\n?|\n")).otherwise(F.split(text, "\n"))
     return F.when(F.element_at(pieces, -1) == "", F.slice(pieces, 1, F.size(pieces) - 1)).otherwise(pieces)
 
 

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import math
-from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
-from pyspark.sql import functions as F
 
+from tallymill.ml.kernels import overlap_counts
 from tallymill.ml.kmeans import PointCloud
 
 
@@ -16,25 +16,20 @@ def rand_indexes(cloud: PointCloud, center_sets: Sequence[np.ndarray], baseline:
     """Per set of centres, the share of point pairs that it and ``baseline`` both join or both separate.
 
     No pairs are formed. One scan counts the points in each combination of clusters, and the numbers
-    of pairs follow from those counts.
+    of pairs follow from those counts. Without pairs the share is 1.
     """
-    placed = cloud.nearest([baseline]).select(*cloud.columns, F.col("cluster").alias("baseline"))
-    overlaps = cloud.nearest(center_sets, placed).groupBy("run", "cluster", "baseline").count()
-    tables = [{} for _ in center_sets]
-    for run, cluster, baseline_cluster, points in overlaps.collect():
-        tables[run][cluster, baseline_cluster] = points
-    return [_rand_index(table) for table in tables]
-
-
-def _rand_index(overlaps: Mapping[tuple[int, int], int]) -> float:
-    left, right = Counter(), Counter()
-    for (left_cluster, right_cluster), points in overlaps.items():
-        left[left_cluster] += points
-        right[right_cluster] += points
-    all_pairs = math.comb(left.total(), 2)
-    disputed = _pairs_within(left.values()) + _pairs_within(right.values()) - 2 * _pairs_within(overlaps.values())
+    if not len(baseline):
+        return [1.0] * len(center_sets)
+    statistics = [partial(overlap_counts, centers=centers, other_centers=baseline) for centers in center_sets]
+    return [_rand_index(overlaps) for overlaps in cloud.sum_up(statistics)]
+
+
+def _rand_index(overlaps: np.ndarray) -> float:
+    all_pairs = _pairs_within(overlaps.sum())
+    disputed = _pairs_within(overlaps.sum(axis=0)) + _pairs_within(overlaps.sum(axis=1)) - 2 * _pairs_within(overlaps)
     return 1 - disputed / all_pairs if all_pairs else 1.0
 
 
-def _pairs_within(sizes: Iterable[int]) -> int:
-    return sum(math.comb(size, 2) for size in sizes)
+def _pairs_within(sizes: np.ndarray) -> int:
+    """In Python's unbounded integers, since the pairs of a few billion points overflow 64 bits."""
+    return sum(math.comb(int(size), 2) for size in sizes.flat)

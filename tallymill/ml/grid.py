@@ -37,7 +37,7 @@ def summarize(
     for level in range(MAX_LEVELS):
         keys.append(f"cell_{level}")
         remaining = remaining.withColumn(keys[-1], _cell_in_box(columns, cells))
-        summary = materialize(_aggregate(remaining, columns, keys), "grid")
+        summary = _keep(_aggregate(remaining, columns, keys), is_single_grid=not by)
         crowded = summary.where(is_crowded)
         if level == MAX_LEVELS - 1 or crowded.isEmpty():
             finished.append(summary)
@@ -47,6 +47,17 @@ def summarize(
     return reduce(DataFrame.union, (part.select(*by, "weight", "mean", "variance") for part in finished))
 
 
+def cell_figures(columns: Sequence[str]) -> list[Column]:
+    """Aggregates: the ``weight``, ``mean`` and ``variance`` of points.
+
+    Copies of one point give exactly that point and no variance, which floating-point sums may miss.
+    """
+    varies = {name: f"min(`{name}`) < max(`{name}`)" for name in columns}
+    means = ", ".join(f"if({varies[name]}, avg(`{name}`), min(`{name}`))" for name in columns)
+    variance = " + ".join(f"if({varies[name]}, var_pop(`{name}`), 0)" for name in columns)
+    return [F.expr("count(*) AS weight"), F.expr(f"array({means}) AS mean"), F.expr(f"{variance} AS variance")]
+
+
 def _cell_in_box(columns: Sequence[str], cells: int) -> Column:
     """The number of a point's cell in its box, which gets as many cells as befit its share of the points."""
     steps = f"greatest(2, floor(pow({cells} * share, 1 / {len(columns)}) + 1e-9))"
@@ -58,15 +69,17 @@ def _cell_in_box(columns: Sequence[str], cells: int) -> Column:
 
 
 def _aggregate(points: DataFrame, columns: Sequence[str], keys: Sequence[str]) -> DataFrame:
-    # Copies of one point must give exactly that point, which an average may miss in its last digit.
-    means = (F.greatest(F.min(name), F.least(F.max(name), F.avg(name))) for name in columns)
     cells = points.groupBy(*keys).agg(
-        F.count("*").alias("weight"),
-        F.array(*means).alias("mean"),
-        sum(map(F.var_pop, columns)).alias("variance"),
+        *cell_figures(columns),
         F.array(*map(F.min, columns)).alias("low"),
         F.array(*map(F.max, columns)).alias("high"),
         F.max("share").alias("share"),
     )
+    # This window spans the cells of one box, whose number the grid bounds.
     box_weight = F.sum("weight").over(Window.partitionBy(*keys[:-1]))
-    return cells.withColumn("share", F.col("share") * F.col("weight") / box_weight)
+    return cells.withColumn("share", F.expr("share * weight") / box_weight)
+
+
+def _keep(cells: DataFrame, is_single_grid: bool) -> DataFrame:
+    """Compute cells once. One grid fits in memory, whereas groups can be any number."""
+    return cells.sparkSession.createDataFrame(cells.toArrow()) if is_single_grid else materialize(cells, "grid")

@@ -1,8 +1,8 @@
 """k-means over min-max scaled points.
 
-One step is one Spark aggregation that yields a row per cluster. Any number of runs, with different
-``k`` or different starts, share each scan. The centres travel as data rather than as code, so Spark
-compiles the step once for all of them.
+One step is one Spark job: each task sums up its own points per cluster, and a shuffle adds up those
+few numbers. Any number of runs, with different ``k`` or different starts, share each scan, where Spark
+ML's ``KMeans`` would scan the points for every run and can't start from given centres.
 """
 
 from __future__ import annotations
@@ -11,18 +11,16 @@ import logging
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.functions.columns import constant
 from tallymill.functions.numeric import all_finite
-from tallymill.ml import grid, seeding
-from tallymill.ml.distances import with_nearest
+from tallymill.ml import grid, kernels, seeding
+from tallymill.ml.cluster_model import ClusterModel, with_nearest
 from tallymill.ml.features import Scaling
-from tallymill.sources.memory import from_records
 from tallymill.workspace import cached
 
 log = logging.getLogger(__name__)
@@ -30,83 +28,55 @@ log = logging.getLogger(__name__)
 DEFAULT_SEED = 1
 ATTEMPTS = 12
 
-# A run has settled when another step would move no centre further than this, in scaled units,
-SETTLED_SHIFT = 1e-3
-# and would lower the cost by no more than this share.
-SETTLED_GAIN = 1e-3
+# A run has settled when another step would move no centre further than SETTLED_SHIFT, in scaled
+# units, and would lower the cost by no more than the share SETTLED_GAIN.
+SETTLED_SHIFT = 0.0025
+SETTLED_GAIN = 0.0025
 MAX_STEPS = 100
 
-_GRID_CELLS = 2048
-_MAX_CELL_SHARE = 0.1
-_SAVED_MODEL = "columns array<string>, lows array<double>, highs array<double>, centers array<array<double>>"
+_GRID_CELLS = 4096
+_MAX_CELL_SHARE = 0.125
 
 
 @dataclass(frozen=True, eq=False)
 class Clustering:
-    """Scaled centres and, for the points nearest to each, their number, mean and variance.
-
-    The variance is the mean squared distance from the mean. A centre without points is its own mean.
-    """
+    """Scaled centres and, for the points nearest to each, their number, squared distance and mean offset."""
 
     centers: np.ndarray
     sizes: np.ndarray
-    means: np.ndarray
-    variances: np.ndarray
+    costs: np.ndarray
+    offsets: np.ndarray
+
+    @classmethod
+    def from_totals(cls, centers: np.ndarray, totals: np.ndarray) -> Clustering:
+        """From the sums that :func:`~tallymill.ml.kernels.cluster_totals` gives."""
+        return cls(centers, totals[:, 0].astype(np.int64), totals[:, 1], totals[:, 2:] / np.maximum(totals[:, :1], 1))
+
+    @property
+    def means(self) -> np.ndarray:
+        """The mean of each centre's points. A centre without points is its own mean."""
+        return self.centers + self.offsets
 
     @property
     def shifts(self) -> np.ndarray:
         """How far each centre lies from the mean of its points."""
         return np.linalg.norm(self.means - self.centers, axis=1)
 
+    @property
+    def variances(self) -> np.ndarray:
+        """The mean squared distance of each centre's points from their mean."""
+        return np.maximum(self.costs / np.maximum(self.sizes, 1) - self.shifts**2, 0)
+
     @property
     def cost(self) -> float:
         """The total squared distance from all points to their centres."""
-        return float(self.sizes @ (self.variances + self.shifts**2))
+        return float(self.costs.sum())
 
     @property
     def is_settled(self) -> bool:
         """Whether moving the centres to their means would change next to nothing."""
-        largest_shift = self.shifts.max(initial=0.0)
-        is_rounding_noise = np.allclose(self.means, self.centers, rtol=1e-10, atol=0)
         gain = self.sizes @ self.shifts**2
-        return is_rounding_noise or (largest_shift <= SETTLED_SHIFT and gain <= SETTLED_GAIN * self.cost)
-
-
-@dataclass(frozen=True, eq=False)
-class ClusterModel:
-    """A scaling and the centres found under it: all that is needed to place new points."""
-
-    scaling: Scaling
-    centers: np.ndarray
-
-    @property
-    def center_columns(self) -> list[str]:
-        """The names under which :meth:`assign` adds the scaled coordinates of a point's centre."""
-        return [f"center_{name}" for name in self.scaling.columns]
-
-    def assign(self, frame: DataFrame, keep_unusable: bool = False) -> DataFrame:
-        """Add the scaled columns, the nearest ``cluster``, its ``center_*`` coordinates and the ``distance``.
-
-        Rows with a value that isn't finite are dropped or, with ``keep_unusable``, get only nulls.
-        """
-        names = self.center_columns
-        scaled = self.scaling.transform(frame, keep_unusable)
-        with_centers = scaled.withColumn("centers", constant(self.centers.ravel().tolist(), "array<double>"))
-        nearest = with_nearest(with_centers, self.scaling.scaled_columns, len(self.centers))
-        center = {name: F.expr(f"get(centers, cluster * {len(names)} + {axis})") for axis, name in enumerate(names)}
-        placed = nearest.withColumns({**center, "distance": F.sqrt("squared_distance")})
-        return placed.drop("centers", "squared_distance")
-
-    def save(self, spark: SparkSession, folder: str) -> None:
-        """Store the model as a one-row Parquet table. An existing ``folder`` is refused."""
-        record = (self.scaling.columns, self.scaling.lows, self.scaling.highs, self.centers.tolist())
-        from_records(spark, [record], _SAVED_MODEL).write.parquet(folder)
-
-    @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> ClusterModel:
-        """The model that :meth:`save` stored."""
-        columns, lows, highs, centers = spark.read.schema(_SAVED_MODEL).parquet(folder).first()
-        return cls(Scaling(tuple(columns), tuple(lows), tuple(highs)), np.reshape(centers, (-1, len(columns))))
+        return bool((self.shifts <= SETTLED_SHIFT).all() and gain <= SETTLED_GAIN * self.cost)
 
 
 @contextmanager
@@ -117,7 +87,7 @@ def point_cloud(frame: DataFrame, columns: Sequence[str]) -> Iterator[PointCloud
 
 
 class PointCloud:
-    """Scaled points to cluster. Fits share the cached points and their grid summary, and nothing else."""
+    """Scaled points to cluster. Fits share the points and their grid summary, and nothing else."""
 
     def __init__(self, frame: DataFrame, scaling: Scaling) -> None:
         self.scaling = scaling
@@ -154,53 +124,52 @@ class PointCloud:
             log.warning("%d k-means runs had not settled after %d steps", len(moving), MAX_STEPS)
         return list(results.values())
 
-    def refine(self, start: np.ndarray, tolerance: float, max_rounds: int) -> tuple[Clustering, int]:
-        """Plain k-means from given centres, which keep their order, and the number of rounds it ran.
+    def refine(self, start: np.ndarray, tolerance: float, max_steps: int) -> tuple[Clustering, int]:
+        """Plain k-means from given centres, which keep their order, and the number of steps it took.
 
-        It stops after the first round in which no centre moves further than ``tolerance``.
+        It stops after the first step in which no centre moves further than ``tolerance``.
         """
         (clustering,) = self.evaluate([start])
-        rounds, moved = 0, np.inf
-        while rounds < max_rounds and moved > tolerance:
-            rounds, moved = rounds + 1, clustering.shifts.max()
+        steps, moved = 0, np.inf
+        while steps < max_steps and moved > tolerance:
+            steps, moved = steps + 1, clustering.shifts.max()
             (clustering,) = self.evaluate([clustering.means])
-        return clustering, rounds
+        return clustering, steps
 
     def evaluate(self, center_sets: Sequence[np.ndarray]) -> list[Clustering]:
         """Give every point to its nearest centre in each set and describe the clusters, in one scan."""
-        results = [Clustering(c, np.zeros(len(c), dtype=np.int64), c.astype(float), np.zeros(len(c))) for c in center_sets]
-        clusters = self.nearest(center_sets).groupBy("run", "cluster").agg(*self._cluster_figures)
-        for run, cluster, size, mean, variance in clusters.collect():
-            result = results[run]
-            result.sizes[cluster], result.means[cluster], result.variances[cluster] = size, mean, variance
-        return results
-
-    def nearest(self, center_sets: Sequence[np.ndarray], points: DataFrame | None = None) -> DataFrame:
-        """Each point once per set of centres, with that set's number as ``run`` and its nearest ``cluster``."""
-        sets = constant([centers.ravel().tolist() for centers in center_sets], "array<array<double>>")
-        runs = (self.points if points is None else points).select("*", F.posexplode(sets).alias("run", "centers"))
-        return with_nearest(runs, self.columns, max(map(len, center_sets), default=0)).drop("centers")
-
-    @cached_property
-    def _cluster_figures(self) -> list:
-        return [F.count("*"), F.array(*map(F.avg, self.columns)), sum(map(F.var_pop, self.columns))]
+        if any(map(len, center_sets)):
+            totals = self.sum_up([partial(kernels.cluster_totals, centers=centers) for centers in center_sets])
+        else:
+            totals = [np.zeros((0, 2 + len(self.columns)))] * len(center_sets)
+        return list(map(Clustering.from_totals, center_sets, totals))
+
+    def sum_up(self, statistics: Sequence[kernels.Statistic]) -> list[np.ndarray]:
+        """Each statistic, a function from points to an array of fixed shape, summed over all points in one scan."""
+        shapes = [statistic(np.empty((0, len(self.columns)))) for statistic in statistics]
+        ends = np.cumsum([0, *(shape.size for shape in shapes)])
+        add_up_task = partial(kernels.sum_statistics, statistics=statistics)
+        task_totals = self.points.mapInArrow(add_up_task, "slot bigint, total double")
+        totals = np.zeros(ends[-1])
+        for slot, total in task_totals.groupBy("slot").sum("total").collect():
+            totals[slot] = total
+        return [totals[start:end].reshape(shape.shape) for start, end, shape in zip(ends, ends[1:], shapes)]
 
     @cached_property
     def _cells(self) -> tuple[np.ndarray, np.ndarray]:
         """The means and weights of the grid summary: a few thousand rows, however many points there are."""
         summary = grid.summarize(self.points, self.columns, _GRID_CELLS, _MAX_CELL_SHARE)
         rows = sorted(summary.select("mean", "weight").collect())
-        means = np.reshape([row.mean for row in rows], (-1, len(self.columns)))
-        return means, np.array([row.weight for row in rows], dtype=float)
+        means = np.reshape([mean for mean, _ in rows], (-1, len(self.columns)))
+        return np.asfortranarray(means), np.array([weight for _, weight in rows], dtype=float)
 
     def _next_centers(self, clustering: Clustering, k: int) -> np.ndarray | None:
         """Where the centres go next, or None if they stay. A missing cluster starts at the farthest point."""
         occupied = clustering.sizes > 0
-        if 0 < occupied.sum() < k:
-            farthest = self.nearest([clustering.centers]).orderBy(F.desc("squared_distance"), *self.columns).first()
-            point = np.array([farthest[name] for name in self.columns])
-            if not np.allclose(point, clustering.centers[farthest.cluster], rtol=1e-10, atol=0):
-                return np.vstack([clustering.centers[occupied], point])
+        if occupied.sum() < k and clustering.cost > 0:
+            placed = with_nearest(self.points, self.columns, clustering.centers)
+            farthest = placed.orderBy(F.desc("distance"), *self.columns).select(*self.columns).first()
+            return np.vstack([clustering.centers[occupied], list(farthest)])
         return None if clustering.is_settled and occupied.all() else clustering.means[occupied]
 
 

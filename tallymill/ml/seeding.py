@@ -9,8 +9,10 @@ from __future__ import annotations
 
 import numpy as np
 
+from tallymill.ml.kernels import cluster_totals, squared_distances
+
 _MAX_STEPS = 100
-_MIN_GAIN = 1e-5
+_MIN_GAIN = 1e-4
 
 
 def choose_start(cells: np.ndarray, weights: np.ndarray, k: int, seed: int, attempts: int) -> np.ndarray:
@@ -22,18 +24,13 @@ def choose_start(cells: np.ndarray, weights: np.ndarray, k: int, seed: int, atte
     return min(outcomes, key=lambda outcome: outcome[0])[1]
 
 
-def _squared_distances(centers: np.ndarray, cells: np.ndarray) -> np.ndarray:
-    """One row per centre and one column per cell."""
-    return sum(np.subtract.outer(centers[:, axis], cells[:, axis]) ** 2 for axis in range(cells.shape[1]))
-
-
 def _spread_out(cells: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
     """Greedy k-means++ (Arthur and Vassilvitskii, 2007): of a few far cells, take the most useful."""
     chosen = [random.choice(len(cells), p=weights / weights.sum())]
-    costs = weights * _squared_distances(cells[chosen], cells)[0]
+    costs = weights * squared_distances(cells, cells[chosen])[0]
     while len(chosen) < k and costs.any():
         candidates = random.choice(len(cells), size=2 + int(np.log(k)), p=costs / costs.sum())
-        outcomes = np.minimum(costs, weights * _squared_distances(cells[candidates], cells))
+        outcomes = np.minimum(costs, weights * squared_distances(cells, cells[candidates]))
         best = outcomes.sum(axis=1).argmin()
         chosen.append(candidates[best])
         costs = outcomes[best]
@@ -44,12 +41,9 @@ def _improve(cells: np.ndarray, weights: np.ndarray, centers: np.ndarray) -> tup
     """Move centres to the weighted means of their cells until the cost stops falling."""
     cost = np.inf
     for _ in range(_MAX_STEPS):
-        distances = _squared_distances(centers, cells)
-        earlier_cost, cost = cost, (weights * distances.min(axis=0)).sum()
+        totals = cluster_totals(cells, centers, weights)
+        earlier_cost, cost = cost, totals[:, 1].sum()
         if cost >= earlier_cost * (1 - _MIN_GAIN):
             break
-        nearest = distances.argmin(axis=0)
-        sizes = np.bincount(nearest, weights, len(centers))[:, None]
-        sums = np.column_stack([np.bincount(nearest, weights * axis, len(centers)) for axis in cells.T])
-        centers = np.divide(sums, sizes, out=centers.copy(), where=sizes > 0)
+        centers = centers + totals[:, 2:] / np.maximum(totals[:, :1], 1)
     return cost, centers

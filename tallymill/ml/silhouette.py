@@ -12,62 +12,44 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.functions.columns import constant
-from tallymill.ml import grid
-from tallymill.ml.distances import squared_distance_sql
+from tallymill.ml import grid, kernels
+from tallymill.ml.kernels import GroupCells, measure_against
 from tallymill.ml.kmeans import Clustering, PointCloud
-from tallymill.session import shuffle_partitions
 from tallymill.workspace import materialize
 
-# Up to this many groups, the distances to all of them are compiled into one expression.
-MAX_COMPILED_GROUPS = 16
-# Summary cells are sent to the tasks in pages of about this many, one scan per page.
-CELLS_PER_PAGE = 20_000
+# Group summaries are broadcast in pages of about this many cells (a few MB), with one scan per page.
+CELLS_PER_PAGE = 100_000
 
 _GRID_CELLS = 1024
 _MAX_CELL_SHARE = 0.1
 
 
-def clustering_silhouettes(cloud: PointCloud, clusterings: Sequence[Clustering]) -> list[float | None]:
+def clustering_silhouettes(cloud: PointCloud, clusterings: Sequence[Clustering]) -> list[float]:
     """The mean squared-distance silhouette of each clustering of ``cloud``, all in one scan."""
     if not clusterings:
         return []
-    summaries = [_flat_summary(c.sizes, c.means, c.variances) for c in clusterings]
-    placed = cloud.nearest([clustering.centers for clustering in clusterings])
-    placed = placed.withColumn("summary", F.get(constant(summaries, f"array<{_FLAT_SUMMARY}>"), "run"))
-    scored = _score_compiled(placed, cloud.columns, max(len(clustering.centers) for clustering in clusterings))
-    scores = dict(scored.groupBy("run").agg(F.avg("score")).collect())
-    return [scores.get(run) for run in range(len(clusterings))]
+    statistics = [
+        partial(kernels.silhouette_total, centers=c.centers, sizes=c.sizes, means=c.means, variances=c.variances)
+        for c in clusterings
+    ]
+    return [float(total / c.sizes.sum()) for total, c in zip(cloud.sum_up(statistics), clusterings)]
 
 
 def squared_silhouettes(
     points: DataFrame, columns: Sequence[str], group: str, cells_per_page: int = CELLS_PER_PAGE
 ) -> DataFrame:
     """``(group, points, silhouette)`` under squared distance, exactly. Null if there is only one group."""
-    points = _grouped_points(points, columns, group)
-    summaries = points.groupBy("member_of").agg(
-        F.count("*").alias("weight"),
-        F.array(*(F.greatest(F.min(name), F.least(F.max(name), F.avg(name))) for name in columns)).alias("mean"),
-        sum(F.when(F.min(name) < F.max(name), F.var_pop(name)).otherwise(0.0) for name in columns).alias("variance"),
-    )
-    few = summaries.take(MAX_COMPILED_GROUPS + 1)
-    probes = points.withColumn("weight", F.lit(1))
-    if 0 < len(few) <= MAX_COMPILED_GROUPS:
-        names, sizes, means, variances = zip(*few)
-        known = {
-            "cluster": (F.array_position(F.lit(list(names)), F.col("member_of")) - 1).cast("int"),
-            "summary": constant(_flat_summary(sizes, means, variances), _FLAT_SUMMARY),
-        }
-        scored = _score_compiled(probes.withColumns(known), columns, len(few))
-    else:
-        to_cell = f"{squared_distance_sql(columns, 'cell.mean', 0)} + cell.variance"
-        scored = _score_paged(probes, materialize(summaries, "groups"), to_cell, cells_per_page)
-    return _mean_per_group(scored, group)
+    members = _members(points, columns, group)
+    groups = materialize(members.groupBy("member_of").agg(*grid.cell_figures(columns)), "groups")
+    probes = members.withColumns({"weight": F.lit(1), "variance": F.lit(0.0)})
+    return _score_groups(probes, groups, columns, True, cells_per_page).withColumnRenamed("member_of", group)
 
 
 def euclidean_silhouettes(
@@ -78,80 +60,45 @@ def euclidean_silhouettes(
     Each grid cell stands in for its points. Beyond the scans that build the grid, the work depends on
     the number of groups and not on the number of points.
     """
-    members = _grouped_points(points, columns, group)
-    cells = grid.summarize(members, columns, _GRID_CELLS, _MAX_CELL_SHARE, by=["member_of"])
-    coordinates = {name: F.get("mean", axis) for axis, name in enumerate(columns)}
-    probes = cells.repartition(shuffle_partitions(points.sparkSession), "mean").withColumns(coordinates).drop("mean")
-    # Scatter across the line between two cells lengthens their mean distance; scatter along it cancels out.
-    across = max(1 - 1 / len(columns), 0.5)
-    to_cell = f"sqrt({squared_distance_sql(columns, 'cell.mean', 0)} + {across}D * (variance + cell.variance))"
-    return _mean_per_group(_score_paged(probes, cells, to_cell, cells_per_page), group)
-
-
-_FLAT_SUMMARY = "struct<sizes: array<bigint>, means: array<double>, variances: array<double>>"
-_PAGE = "array<struct<name: string, size: bigint, cells: array<struct<weight: bigint, mean: array<double>, variance: double>>>>"
+    cells = grid.summarize(_members(points, columns, group), columns, _GRID_CELLS, _MAX_CELL_SHARE, by=["member_of"])
+    probes = cells.withColumns({name: F.get("mean", axis) for axis, name in enumerate(columns)}).drop("mean")
+    return _score_groups(probes, cells, columns, False, cells_per_page).withColumnRenamed("member_of", group)
 
 
-def _flat_summary(sizes, means, variances) -> dict[str, list]:
-    return {"sizes": np.ravel(sizes).tolist(), "means": np.ravel(means).tolist(), "variances": np.ravel(variances).tolist()}
+def _members(points: DataFrame, columns: Sequence[str], group: str) -> DataFrame:
+    return points.where(F.isnotnull(group)).select(F.col(group).alias("member_of"), *columns)
 
 
-def _grouped_points(points: DataFrame, columns: Sequence[str], group: str) -> DataFrame:
-    return points.where(F.isnotnull(group)).select(F.col(group).cast("string").alias("member_of"), *columns)
-
-
-def _score_compiled(points: DataFrame, columns: Sequence[str], groups: int) -> DataFrame:
-    """Add ``score`` to points that carry their ``cluster`` and the ``summary`` of all clusters."""
-    to_groups = ", ".join(
-        f"{squared_distance_sql(columns, 'summary.means', index)} + get(summary.variances, {index})"
-        for index in range(groups)
-    )
-    to_others = ", ".join(f"if(cluster = {index}, NULL, get(to_groups, {index}))" for index in range(groups))
-    measured = points.withColumn("to_groups", F.expr(f"array({to_groups})")).withColumns(
-        {
-            "own": F.expr("get(to_groups, cluster)"),
-            "own_size": F.expr("get(summary.sizes, cluster)"),
-            "other": F.expr(f"least({to_others}, NULL)"),
-        }
+def _score_groups(
+    probes: DataFrame, cells: DataFrame, columns: Sequence[str], squared: bool, cells_per_page: int
+) -> DataFrame:
+    """The weighted mean silhouette of each group's probes, measured against the ``cells`` of all groups."""
+    nothing_yet = {"own": 0.0, "own_size": 0.0, "other": math.inf, "score": 0.0}
+    probes = probes.withColumns({name: F.lit(value) for name, value in nothing_yet.items()})
+    pages = math.ceil(cells.count() / cells_per_page)
+    for number in range(pages):
+        page = cells.where(F.pmod(F.xxhash64("member_of"), F.lit(pages)) == number)
+        probes = _measure(materialize(probes, "silhouettes") if number else probes, page, columns, squared)
+    points = F.sum("weight")
+    total_score = F.sum(F.when(F.col("other") < math.inf, F.col("weight") * F.col("score")))
+    return probes.groupBy("member_of").agg(points.alias("points"), (total_score / points).alias("silhouette"))
+
+
+def _measure(probes: DataFrame, page: DataFrame, columns: Sequence[str], squared: bool) -> DataFrame:
+    cells = page.toArrow().sort_by("member_of")
+    if not len(cells):
+        return probes
+    names, lengths = pc.value_counts(cells["member_of"]).flatten()
+    groups = GroupCells(
+        names=names,
+        starts=np.cumsum(lengths.to_numpy()) - lengths.to_numpy(),
+        weights=cells["weight"].to_numpy().astype(float),
+        means=pc.list_flatten(cells["mean"]).to_numpy().reshape(-1, len(columns)),
+        variances=cells["variance"].to_numpy(),
     )
-    return _with_score(measured)
+    shared = probes.sparkSession.sparkContext.broadcast(tuple(groups))
 
+    def measure_task(batches):
+        return (measure_against(batch, columns, GroupCells(*shared.value), squared) for batch in batches)
 
-def _score_paged(probes: DataFrame, cells: DataFrame, to_cell: str, cells_per_page: int) -> DataFrame:
-    """Add ``score`` to probes, given the SQL ``to_cell`` for their mean distance to the points of a ``cell``."""
-    pages = max(math.ceil(cells.count() / cells_per_page), 1)
-    groups = cells.groupBy(F.col("member_of").alias("name")).agg(
-        F.sum("weight").alias("size"), F.collect_list(F.struct("weight", "mean", "variance")).alias("cells")
-    )
-    distance = f"aggregate(g.cells, 0D, (total, cell) -> total + cell.weight * ({to_cell})) / g.size"
-    to_groups = f"transform(page, g -> struct(g.name = member_of AS is_own, g.size AS size, {distance} AS distance))"
-    so_far = {
-        "own": F.expr("coalesce(own, get(filter(to_groups, g -> g.is_own).distance, 0))"),
-        "own_size": F.expr("coalesce(own_size, get(filter(to_groups, g -> g.is_own).size, 0))"),
-        "other": F.expr("least(other, array_min(filter(to_groups, g -> NOT g.is_own).distance))"),
-    }
-    probes = probes.withColumns(dict.fromkeys(so_far, F.lit(None).cast("double")))
-    for number in range(pages):
-        if number:
-            probes = materialize(probes, "silhouette")
-        on_page = groups.where(F.pmod(F.xxhash64("name"), F.lit(pages)) == number)
-        page = constant([row.asDict(recursive=True) for row in on_page.collect()], _PAGE)
-        measured = probes.withColumn("page", page).withColumn("to_groups", F.expr(to_groups))
-        probes = measured.withColumns(so_far).drop("page", "to_groups")
-    return _with_score(probes)
-
-
-def _with_score(points: DataFrame) -> DataFrame:
-    """``own`` is a mean over the whole group, so it is rescaled to leave out the point itself."""
-    score = """
-        CASE WHEN other IS NULL THEN NULL
-             WHEN own_size = 1 OR within = other THEN 0D
-             ELSE (other - within) / greatest(other, within) END"""
-    within = F.expr("try_divide(own * own_size, own_size - 1)")
-    return points.withColumn("within", within).withColumn("score", F.expr(score))
-
-
-def _mean_per_group(scored: DataFrame, group: str) -> DataFrame:
-    points = F.sum("weight")
-    mean_score = F.sum(F.col("weight") * F.col("score")) / points
-    return scored.groupBy(F.col("member_of").alias(group)).agg(points.alias("points"), mean_score.alias("silhouette"))
+    return probes.mapInArrow(measure_task, probes.schema)

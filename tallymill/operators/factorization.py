@@ -1,8 +1,8 @@
 """Prime factors of all 32-bit integers in ranges, by a segmented sieve.
 
 Trial division tries thousands of primes on every integer. The sieve tries them once per piece of a
-range, keeps the few prime powers that have a multiple in the piece, and tests only those on its
-integers. The one shuffle deals out the pieces.
+range, steps through the multiples of those that have any in the piece, and groups the hits by integer.
+The one shuffle deals out the pieces; the grouping reuses it.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tallymill.functions.columns import constant
 from tallymill.operators.ranges import cut_ranges, spread_pieces
 
-PIECE_SIZE = 32
+PIECE_SIZE = 1024
 _LARGEST_SIEVING_PRIME = math.isqrt(2**31 - 1)
 
 
@@ -42,33 +42,30 @@ def _sieving_primes() -> list[int]:
     return [number for number in range(2, limit) if number not in composites]
 
 
-def _sieve(pieces: DataFrame) -> DataFrame:
-    """Add ``divisors``: the ``(prime, power)`` pairs, ascending, whose power has a multiple in the piece."""
-    low, high, prime, power = F.col("low"), F.col("high"), F.col("prime"), F.col("power")
-    # The power 2 is always kept, so that a piece without small divisors doesn't vanish.
-    primes = pieces.withColumn("prime", F.explode(constant(_sieving_primes(), "array<int>"))).where(
-        ((prime * prime <= high) & (high % prime <= high - low)) | (prime == 2)
-    )
-    # Rounding up guards against an inexact logarithm; a power above the piece divides nothing in it.
-    exponents = F.sequence(F.lit(1), F.ceil(F.ln(F.greatest(high, prime)) / F.ln(prime)))
-    powers = (
-        primes.withColumn("exponent", F.explode(exponents))
-        .withColumn("power", F.pow(prime, "exponent").cast("long"))
-        .where((high % power <= high - low) | (power == 2))
+def _hits(pieces: DataFrame) -> DataFrame:
+    """One row ``(n, prime)`` per power of a small prime that divides ``n``, and ``(n, 1)`` so no ``n`` is lost."""
+    # Fewer than 1.26 x / ln x primes lie below x (Rosser and Schoenfeld, 1962); here x is the root of high.
+    needed = F.expr("int(2 + 2.52 * sqrt(greatest(high, 4)) / ln(greatest(high, 4)))")
+    candidates = F.slice(constant([1, *_sieving_primes()], "array<bigint>"), 1, needed)
+    # Rounding up guards against an inexact logarithm; a power above the piece is dropped again.
+    exponents = "sequence(1, if(prime = 1, 1, ceil(log(prime, high))))"
+    return (
+        pieces.withColumn("prime", F.explode(candidates))
+        .where("prime = 1 OR (high % prime <= high - low AND prime * prime <= high)")
+        .withColumn("exponent", F.explode(F.expr(exponents)))
+        .withColumn("power", F.expr("bigint(pow(prime, exponent))"))
+        .withColumn("lowest", F.expr("if(prime = 1, low, greatest(low + pmod(-low, power), power))"))
+        .where("lowest <= high")
+        .withColumn("n", F.explode(F.sequence("lowest", "high", "power")))
     )
-    return powers.groupBy(*pieces.columns).agg(F.sort_array(F.collect_list(F.struct(prime, power))).alias("divisors"))
 
 
 def _factorize(pieces: DataFrame) -> DataFrame:
-    n, small, rest = F.col("n"), F.col("small"), F.col("rest")
-    dividing = F.filter("divisors", lambda divisor: (n > 1) & (n % divisor["power"] == 0))
-    product = F.aggregate(small, F.lit(1), lambda so_far, factor: so_far * factor)
-    # What the small primes leave over is 1 or a single prime, larger than all of them.
-    factors = F.when(n < 2, F.array(F.lit(1))).when(rest > 1, F.concat(small, F.array(rest))).otherwise(small)
-    return (
-        _sieve(pieces)
-        .withColumn("n", F.explode(F.sequence(F.col("low").cast("int"), F.col("high").cast("int"))))
-        .withColumn("small", dividing["prime"])
-        .withColumn("rest", (n / product).cast("int"))
-        .select(*pieces.drop("low", "high").columns, n, factors.alias("factors"))
+    by_integer = _hits(pieces).groupBy(*pieces.columns, "n")
+    sieved = by_integer.agg(
+        F.expr("sort_array(collect_list(nullif(int(prime), 1))) AS small"),
+        F.when(F.col("n") > 1, F.col("n") / F.product("prime")).otherwise(1).cast("int").alias("rest"),
     )
+    # What the small primes leave over is 1 or a single prime, larger than all of them.
+    factors = "if(rest > 1 OR n < 2, concat(small, array(rest)), small) AS factors"
+    return sieved.select(*pieces.drop("low", "high").columns, F.col("n").cast("int"), F.expr(factors))

@@ -56,14 +56,14 @@ def refine_centers(
     features: Sequence[str],
     start: Sequence[Sequence[float]],
     tolerance: float = 1e-4,
-    max_rounds: int = 20,
+    max_steps: int = 20,
 ) -> DataFrame:
     """Run k-means from the scaled centres ``start``, which keep their numbers even if they get no points."""
     if not len(start) or any(len(center) != len(features) for center in start):
         raise ValueError(f"give at least one centre, each with {len(features)} coordinates")
     with point_cloud(points, features) as cloud:
-        clustering, rounds = cloud.refine(np.array(start, dtype=float), tolerance, max_rounds)
-        return center_table(cloud, clustering).drop(*features).withColumn("rounds", F.lit(rounds))
+        clustering, steps = cloud.refine(np.array(start, dtype=float), tolerance, max_steps)
+        return center_table(cloud, clustering).drop(*features).withColumn("rounds", F.lit(steps))
 
 
 def with_segments(profiles: DataFrame, features: Sequence[str], order_by: str, name: str, k: int) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallymill import report
+from tallymill.functions.columns import evaluated_once
 from tallymill.functions.numeric import in_cents, is_finite, stable_sum
 from tallymill.functions.parsing import order_day
 from tallymill.ml.linear import trend_line
@@ -44,8 +45,8 @@ def sales_by_day(orders: DataFrame, *by: str) -> DataFrame:
 
     Lines are totalled by their date text first, so each spelling is parsed once rather than per line.
     """
-    days = sales_by_date(orders, *by).groupBy(*by, order_day(F.col("orderdate")).alias("day"))
-    return days.agg(
+    dates = sales_by_date(orders, *by).withColumn("day", evaluated_once(order_day(F.col("orderdate"))))
+    return dates.groupBy(*by, "day").agg(
         F.sum("lines").alias("lines"),
         stable_sum("total_sales").alias("total_sales"),
         F.max("largest_line").alias("largest_line"),

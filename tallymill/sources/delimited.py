@@ -16,13 +16,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructType
 
 from tallymill.functions.columns import evaluated_once
-from tallymill.functions.parsing import VALUE_PATTERNS, parse_value, split_fields
+from tallymill.functions.parsing import FIELD_TYPES, narrowest_type, parse_value, split_fields
 from tallymill.sources.memory import from_records
 
 WRONG_FIELD_COUNT = "wrong_field_count"
 BAD_NUMBER = "bad_number"
 
-_INFERRED_TYPES = (*VALUE_PATTERNS, "string")
 _PROFILE = "position int, name string, data_type string, null_values bigint"
 
 
@@ -97,7 +96,7 @@ class DelimitedFiles:
     def _profile(self) -> list[tuple[int, str, str, int]]:
         names = self._first_header()
         values = self._records().select(F.posexplode(F.slice("fields", 1, len(names))).alias("place", "text"))
-        kinds = values.select("place", evaluated_once(_narrowest_type(F.col("text"))).alias("kind"))
+        kinds = values.select("place", evaluated_once(narrowest_type(F.col("text"))).alias("kind"))
         summary = kinds.groupBy("place").agg(F.count("*"), F.count("kind"), F.min("kind"), F.max("kind"))
         found = {place: figures for place, *figures in summary.collect()}
         records = found[0][0] if found else 0
@@ -136,16 +135,8 @@ def _checked(split: DataFrame, schema: StructType) -> DataFrame:
     return split.select("*", *_typed_fields(schema)).withColumn("reason", reason)
 
 
-def _narrowest_type(text: Column) -> Column:
-    """The index in ``_INFERRED_TYPES`` of the first type that can hold ``text``; null if it is empty."""
-    kind = F.when(text == "", None)
-    for index, data_type in enumerate(VALUE_PATTERNS):
-        kind = kind.when(parse_value(text, data_type).isNotNull(), index)
-    return kind.otherwise(_INFERRED_TYPES.index("string"))
-
-
 def _common_type(narrowest: int | None, widest: int | None) -> str:
     """Number types widen into one another; any other mixture is text."""
-    if widest is not None and (narrowest == widest or widest <= _INFERRED_TYPES.index("double")):
-        return _INFERRED_TYPES[widest]
+    if widest is not None and (narrowest == widest or widest <= FIELD_TYPES.index("double")):
+        return FIELD_TYPES[widest]
     return "string"

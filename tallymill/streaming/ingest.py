@@ -26,8 +26,8 @@ def ingest_job(spark: SparkSession, inbox: str, output: str, archived: bool = Fa
     def store(lines: DataFrame, batch: int) -> bool:
         return records.publish(triage_orders(number_lines(lines)), batch)
 
-    writer = batch_writer(stream_lines(spark, inbox, archived), output, store)
-    return StreamJob(spark, writer, lambda: _counts_per_file(records.read()))
+    writer = batch_writer(stream_lines(spark, inbox, archived), store)
+    return StreamJob(spark, output, writer, lambda: _counts_per_file(records.read()))
 
 
 def ingested_records(spark: SparkSession, output: str) -> BatchLog:

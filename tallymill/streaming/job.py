@@ -26,6 +26,13 @@ LARGE_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# On a mounted file system, Spark's default way of renaming checkpoint files starts several processes per file.
+_PLAIN_RENAMES = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    )
+}
+
 _CORES_PER_SMALL_STORE = 8
 
 
@@ -40,14 +47,16 @@ class StreamJob:
     """A streaming query that is ready to start, and the way to read its current ``result``."""
 
     spark: SparkSession
+    output: str
     writer: DataStreamWriter
     result: Callable[[], DataFrame]
     settings: Mapping[str, str] = field(default_factory=dict)
 
     def start(self) -> StreamingQuery:
         """Start in the background. The query copies the session's settings, so its own don't leak."""
-        with temporary_settings(self.spark, self.settings):
-            return self.writer.start()
+        renames = _PLAIN_RENAMES if folders.is_mounted(self.spark, self.output) else {}
+        with temporary_settings(self.spark, {**renames, **self.settings}):
+            return self.writer.start(checkpointLocation=f"{self.output}/checkpoint")
 
     @contextmanager
     def running(self) -> Iterator[StreamingQuery]:
@@ -66,9 +75,7 @@ class StreamJob:
         return self.result()
 
 
-def batch_writer(
-    stream: DataFrame, output: str, store: Callable[[DataFrame, int], bool], mode: str = "append"
-) -> DataStreamWriter:
+def batch_writer(stream: DataFrame, store: Callable[[DataFrame, int], bool], mode: str = "append") -> DataStreamWriter:
     """A writer that hands each micro-batch to ``store``, which returns False if it has that batch already."""
 
     def on_batch(rows: DataFrame, batch: int) -> None:
@@ -76,7 +83,7 @@ def batch_writer(
             # A batch that is repeated after a failure must still run, for Spark to rebuild its state.
             rows.write.format("noop").mode("append").save()
 
-    return _checkpointed(stream, output).outputMode(mode).foreachBatch(on_batch)
+    return stream.writeStream.outputMode(mode).foreachBatch(on_batch)
 
 
 def snapshot_job(
@@ -96,7 +103,7 @@ def snapshot_job(
         return is_new
 
     result = snapshots.read if history else snapshots.latest
-    return StreamJob(spark, batch_writer(aggregate, output, store, "complete"), result, small_state(spark))
+    return StreamJob(spark, output, batch_writer(aggregate, store, "complete"), result, small_state(spark))
 
 
 def append_job(stream: DataFrame, output: str) -> StreamJob:
@@ -108,8 +115,4 @@ def append_job(stream: DataFrame, output: str) -> StreamJob:
             return from_records(spark, [], stream.schema)
         return spark.read.schema(stream.schema).parquet(path)
 
-    return StreamJob(spark, _checkpointed(stream, output).format("parquet").option("path", path), result)
-
-
-def _checkpointed(stream: DataFrame, output: str) -> DataStreamWriter:
-    return stream.writeStream.option("checkpointLocation", f"{output}/checkpoint")
+    return StreamJob(spark, output, stream.writeStream.format("parquet").option("path", path), result)

@@ -13,9 +13,9 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.functions.numeric import stable_sum
+from tallymill.functions.columns import constant
 from tallymill.functions.parsing import order_day
-from tallymill.plans.retail import valued_lines
+from tallymill.plans.retail import sales_by_day, valued_lines
 from tallymill.sinks.batch_log import BatchLog
 from tallymill.sinks.keyed_table import KeyedTable
 from tallymill.sources.order_files import stream_order_files
@@ -23,6 +23,7 @@ from tallymill.sources.schemas import BIGINT, DATE, DOUBLE, TABLES, columns
 from tallymill.sources.tables import load_table
 from tallymill.streaming.job import StreamJob, batch_writer
 from tallymill.streaming.replay import Replay, in_order_of
+from tallymill.workspace import cached
 
 GRACE_DAYS = 31
 
@@ -35,17 +36,18 @@ def late_orders_job(
     """Keep each day's on-time and late sales, and set the late order lines aside."""
     totals = KeyedTable(spark, f"{output}/totals", _TOTALS, dict.fromkeys(_TOTALS.names[1:], F.sum), max_pending=8)
     late = late_lines(spark, output)
+    latest_day, figures = F.max(F.unix_date("day")), _daily_figures()
 
     def store(rows: DataFrame, batch: int) -> bool:
-        lines = valued_lines(rows).withColumn("day", order_day(F.col("orderdate"))).where(F.isnotnull("day"))
-        (latest_so_far,) = totals.read().agg(F.max(F.unix_date("day"))).first()
-        latest_by_chunk = lines.groupBy("chunk").agg(F.max(F.unix_date("day"))).collect()
-        marked = lines.withColumn("is_late", _is_late(latest_so_far, latest_by_chunk, grace_days))
-        # The totals also hold the latest day, so they go last: a repeated batch finds the same late rows.
-        late.publish(marked.where("is_late").select(*rows.columns), batch)
-        return totals.merge(_daily_figures(marked), batch)
+        with cached(sales_by_day(rows, "chunk").where(F.isnotnull("day"))) as days:
+            (latest_so_far,) = totals.read().agg(latest_day).first()
+            is_late = _is_late(latest_so_far, days.groupBy("chunk").agg(latest_day).collect(), grace_days)
+            lines = valued_lines(rows).withColumn("day", order_day(F.col("orderdate")))
+            # The totals also hold the latest day, so they go last: a repeated batch finds the same late rows.
+            late.publish(lines.where(is_late).select(*rows.columns), batch)
+            return totals.merge(days.withColumn("is_late", is_late).groupBy("day").agg(*figures), batch)
 
-    return StreamJob(spark, batch_writer(stream_order_files(spark, inbox, file_format), output, store), totals.read)
+    return StreamJob(spark, output, batch_writer(stream_order_files(spark, inbox, file_format), store), totals.read)
 
 
 def late_lines(spark: SparkSession, output: str) -> BatchLog:
@@ -55,20 +57,21 @@ def late_lines(spark: SparkSession, output: str) -> BatchLog:
 
 def _is_late(latest: int | None, latest_by_chunk: Iterable[tuple[int | None, int]], grace_days: int) -> Column:
     """Days are numbers here. A batch's rows without a chunk count as one chunk after its others."""
-    is_late = F.when(F.lit(False), False)
+    first_open_day = {}
     for chunk, latest_in_chunk in sorted(latest_by_chunk, key=lambda row: (row[0] is None, row[0])):
         if latest is not None:
-            is_late = is_late.when(F.col("chunk").eqNullSafe(chunk), F.unix_date("day") < latest - grace_days)
+            first_open_day[chunk] = latest - grace_days
         latest = latest_in_chunk if latest is None else max(latest, latest_in_chunk)
-    return is_late.otherwise(False)
+    chunk_key = F.coalesce(F.col("chunk").cast("string"), F.lit("null"))
+    return F.unix_date("day") < F.try_element_at(constant(first_open_day, "map<string, int>"), chunk_key)
 
 
-def _daily_figures(marked: DataFrame) -> DataFrame:
+def _daily_figures() -> list[Column]:
     figures = []
-    for kind, belongs in (("on_time", ~F.col("is_late")), ("late", F.col("is_late"))):
-        figures.append(F.count_if(belongs).alias(f"{kind}_lines"))
-        figures.append(stable_sum(F.when(belongs, F.col("value")).otherwise(0.0)).alias(f"{kind}_sales"))
-    return marked.groupBy("day").agg(*figures)
+    for kind, belongs in (("on_time", "NOT is_late"), ("late", "is_late")):
+        figures.append(F.expr(f"sum(if({belongs}, lines, 0)) AS {kind}_lines"))
+        figures.append(F.expr(f"sum(if({belongs}, total_sales, 0)) AS {kind}_sales"))
+    return figures
 
 
 def stream_late_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:

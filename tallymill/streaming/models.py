@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import partial
 
 import numpy as np
@@ -39,11 +40,14 @@ def refit_job(spark: SparkSession, inbox: str, output: str, file_format: str = "
 
     The state is one row of running moments, so earlier samples are never read again.
     """
-    samples = stream_table(spark, inbox, TABLES["xy_samples"], file_format).where(all_finite(["x", "label"]))
-    size = F.count("*")
-    slope = F.coalesce(trend_line(F.col("x"), F.col("label"))["slope"], F.when(size > 0, 0.0))
-    intercept = F.avg("label") - slope * F.avg("x")
-    return snapshot_job(samples.agg(size.alias("samples"), slope.alias("slope"), intercept.alias("intercept")), output)
+    schema = TABLES["xy_samples"]
+    job = snapshot_job(_line_through(stream_table(spark, inbox, schema, file_format)), output)
+
+    def current_line() -> DataFrame:
+        published = job.result()
+        return _line_through(from_records(spark, [], schema)) if published.isEmpty() else published
+
+    return replace(job, result=current_line)
 
 
 def assignment_job(spark: SparkSession, inbox: str, output: str, model: ClusterModel, archived: bool = False) -> StreamJob:
@@ -59,8 +63,8 @@ def assignment_job(spark: SparkSession, inbox: str, output: str, model: ClusterM
         points = DelimitedFiles(number_lines(lines)).read(doubles(scaling.columns))
         return assignments.publish(model.assign(points).select(*schema.names), batch)
 
-    writer = batch_writer(stream_lines(spark, inbox, archived), output, store)
-    return StreamJob(spark, writer, lambda: assignments.read().drop("batch"))
+    writer = batch_writer(stream_lines(spark, inbox, archived), store)
+    return StreamJob(spark, output, writer, lambda: assignments.read().drop("batch"))
 
 
 def moving_centers_job(
@@ -96,7 +100,15 @@ def moving_centers_job(
         return trail.publish(from_records(spark, rows, schema), batch)
 
     points = stream_table(spark, inbox, doubles(scaling.columns), file_format)
-    return StreamJob(spark, batch_writer(points, output, store), lambda: trail.read().select("batch", *schema.names))
+    return StreamJob(spark, output, batch_writer(points, store), lambda: trail.read().select("batch", *schema.names))
+
+
+def _line_through(samples: DataFrame) -> DataFrame:
+    size = F.count("*")
+    slope = F.coalesce(trend_line(F.col("x"), F.col("label"))["slope"], F.when(size > 0, 0.0))
+    intercept = F.avg("label") - slope * F.avg("x")
+    usable = samples.where(all_finite(["x", "label"]))
+    return usable.agg(size.alias("samples"), slope.alias("slope"), intercept.alias("intercept"))
 
 
 def stream_regression_scoring(spark: SparkSession, data_dir: str) -> DataFrame:

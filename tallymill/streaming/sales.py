@@ -81,7 +81,7 @@ def _upsert_totals(orders: DataFrame, output: str, settings: Mapping[str, str])
     totals = sales_by_date(orders).select("orderdate", "lines", "total_sales")
     rules = {"lines": newest, "total_sales": newest}
     table = KeyedTable(spark, f"{output}/totals", totals.schema, rules, max_pending=8)
-    return StreamJob(spark, batch_writer(totals, output, table.merge, "update"), table.read, settings)
+    return StreamJob(spark, output, batch_writer(totals, table.merge, "update"), table.read, settings)
 
 
 def _replay_as_csv(spark: SparkSession, data_dir: str) -> Replay:

@@ -29,7 +29,7 @@ def word_count_job(spark: SparkSession, inbox: str, output: str, archived: bool
     def store(lines: DataFrame, batch: int) -> bool:
         return table.merge(word_counts(lines), batch)
 
-    return StreamJob(spark, batch_writer(stream_lines(spark, inbox, archived).select("line"), output, store), table.read)
+    return StreamJob(spark, output, batch_writer(stream_lines(spark, inbox, archived).select("line"), store), table.read)
 
 
 def stream_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
