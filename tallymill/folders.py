@@ -2,13 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
-
+import uuid
 
-def _locate(spark: SparkSession, path: str):
-    """The Hadoop ``FileSystem`` and ``Path`` objects behind ``path``."""
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+from pyspark.sql import SparkSession
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -17,6 +13,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def require_unused(spark: SparkSession, path: str) -> None:
+    """Raise :class:`FileExistsError` if anything is at ``path``."""
+    if exists(spark, path):
+        raise FileExistsError(f"{path} already exists and won't be overwritten")
+
+
 def is_mounted(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is reached through the operating system (``file:``), as on a laptop or an NFS mount."""
     return _locate(spark, path)[0].getUri().getScheme() == "file"
@@ -29,15 +31,6 @@ def create(spark: SparkSession, path: str) -> None:
         raise OSError(f"could not create {path}")
 
 
-def create_temporary(spark: SparkSession, path: str) -> None:
-    """Make a new folder that is removed when the application ends. An existing path is refused."""
-    if exists(spark, path):
-        raise FileExistsError(path)
-    create(spark, path)
-    file_system, location = _locate(spark, path)
-    file_system.deleteOnExit(location)
-
-
 def children(spark: SparkSession, path: str) -> list[str]:
     """The sorted names in a folder, without those that Spark hides; none if the folder is missing."""
     file_system, location = _locate(spark, path)
@@ -49,8 +42,29 @@ def children(spark: SparkSession, path: str) -> list[str]:
 
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give a folder a new, unused name. On HDFS-like file systems readers see all of it or none."""
-    if exists(spark, target):
-        raise FileExistsError(target)
+    require_unused(spark, target)
     file_system, location = _locate(spark, source)
     if not file_system.rename(location, _locate(spark, target)[1]):
         raise OSError(f"could not rename {source} to {target}")
+
+
+class TemporaryFolder:
+    """A newly made folder below ``parent``, with a unique name, that goes when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+        self.path = f"{parent}/{prefix}-{uuid.uuid4().hex}"
+        require_unused(spark, self.path)
+        create(spark, self.path)
+        self._file_system, self._location = _locate(spark, self.path)
+        self._file_system.deleteOnExit(self._location)
+
+    def discard(self) -> None:
+        """Remove the folder now rather than at the end."""
+        self._file_system.delete(self._location, True)
+        self._file_system.cancelDeleteOnExit(self._location)
+
+
+def _locate(spark: SparkSession, path: str):
+    """The Hadoop ``FileSystem`` and ``Path`` objects behind ``path``."""
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

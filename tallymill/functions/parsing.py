@@ -10,9 +10,18 @@ import math
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DateType, DoubleType, IntegerType, LongType, StringType
 
 # The types that fields can be read as, from the narrowest to the widest.
-FIELD_TYPES = ("int", "bigint", "double", "date", "boolean", "string")
+FIELD_TYPES = {
+    "int": IntegerType(),
+    "bigint": LongType(),
+    "double": DoubleType(),
+    "date": DateType(),
+    "boolean": BooleanType(),
+    "string": StringType(),
+}
+_RANKS = {name: rank for rank, name in enumerate(FIELD_TYPES)}
 
 # The text that each type accepts.
 _WHOLE = r"\A[+-]?[0-9]++\z"
@@ -25,9 +34,13 @@ _PATTERNS = {"int": _WHOLE, "bigint": _WHOLE, "double": _DECIMAL, "date": _DATE,
 _SHORT_WHOLE = r"\A-?[0-9]{1,9}+\z"
 _SHORT_DECIMAL = r"\A-?[0-9]{1,99}+\.[0-9]++\z"
 
+# The characters that numbers and dates consist of.
+_NUMERALS = r"\A[-+.0-9eE]++\z"
+
 # month/day/year hour:minute
 _ORDER_TIME = r"\A([0-9]{1,2})/([0-9]{1,2})/(?!0000)([0-9]{4}) (?:[01]?[0-9]|2[0-3]):[0-5][0-9]\z"
 
+# What stands between a field's opening quote and its closing one, if it has one.
 _QUOTED_TEXT = '(?:[^"]++|"")*+'
 
 
@@ -40,12 +53,15 @@ def split_fields(line: Column, delimiter: str) -> Column:
     if len(delimiter) != 1 or delimiter.isalnum() or delimiter == '"':
         raise ValueError(f"unusable delimiter {delimiter!r}")
     separator = "\\" + delimiter
-    # A line holds no CR or LF, so they can mark where a field's quoted part ends and where the field ends.
-    marked = F.regexp_replace(
-        F.concat(F.lit(delimiter), line), f'{separator}(?:"({_QUOTED_TEXT})"?)?+([^{separator}]*+)', "\n$1\r$2"
-    )
-    unquoted = F.regexp_replace(marked, '\\A\n|\r([^\n]*+)|"(")', "$1$2")
-    return F.when(line.contains('"'), F.split(unquoted, "\n")).otherwise(F.split(line, separator))
+    field = F.lit(f'{separator}((?:"{_QUOTED_TEXT})?+[^{separator}]*+)')
+    quote_aware = F.transform(F.regexp_extract_all(F.concat(F.lit(delimiter), line), field), _unquote)
+    return F.when(line.contains('"'), quote_aware).otherwise(F.split(line, separator))
+
+
+def _unquote(field: Column) -> Column:
+    """Anything after the closing quote is kept as it stands."""
+    inside, after = (F.regexp_extract(field, f'(?s)\\A"({_QUOTED_TEXT})"?(.*)', group) for group in (1, 2))
+    return F.when(field.startswith('"'), F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)).otherwise(field)
 
 
 def parse_value(text: Column, data_type: str) -> Column:
@@ -61,22 +77,32 @@ def parse_value(text: Column, data_type: str) -> Column:
 
 
 def narrowest_type(text: Column) -> Column:
-    """The index in ``FIELD_TYPES`` of the first type that can hold ``text``; null if it is empty.
+    """The rank, from 0, of the first of the ``FIELD_TYPES`` that can hold ``text``; null if it is empty.
 
     Words and short numbers, which are nearly all fields, are told apart without being converted.
     """
-    index = FIELD_TYPES.index
     is_boolean = F.octet_length(text).between(4, 5) & text.rlike(_BOOLEAN)
     starts_unlike_a_number = (text < "+") | (text >= ":")
     kind = (
         F.when(text == "", None)
-        .when(starts_unlike_a_number, F.when(is_boolean, index("boolean")).otherwise(index("string")))
-        .when(text.rlike(_SHORT_WHOLE), index("int"))
-        .when(text.rlike(_SHORT_DECIMAL), index("double"))
+        .when(starts_unlike_a_number, F.when(is_boolean, _RANKS["boolean"]).otherwise(_RANKS["string"]))
+        .when(text.rlike(_SHORT_WHOLE), _RANKS["int"])
+        .when(text.rlike(_SHORT_DECIMAL), _RANKS["double"])
+        .when(~text.rlike(_NUMERALS), _RANKS["string"])
     )
     for data_type in ("date", "int", "bigint", "double"):
-        kind = kind.when(parse_value(text, data_type).isNotNull(), index(data_type))
-    return kind.otherwise(index("string"))
+        kind = kind.when(parse_value(text, data_type).isNotNull(), _RANKS[data_type])
+    return kind.otherwise(_RANKS["string"])
+
+
+def common_type(narrowest: int | None, widest: int | None) -> str:
+    """The type of a column, from the least and the greatest :func:`narrowest_type` of its values.
+
+    Number types widen into one another; any other mixture is text, and so is a column without values.
+    """
+    if widest is not None and (narrowest == widest or widest <= _RANKS["double"]):
+        return list(FIELD_TYPES)[widest]
+    return "string"
 
 
 def order_day(text: Column) -> Column:

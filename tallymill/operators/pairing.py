@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallymill.operators.broadcasting import broadcast_if_small
 from tallymill.operators.ranking import number_rows
-from tallymill.workspace import materialize
 
 # A case with more tuples than this is sorted by many tasks instead of one.
 MAX_TUPLES_PER_TASK = 100_000
@@ -27,7 +27,7 @@ def pair_sides(
     if large_cases.isEmpty():
         return _line_up(_number_small(tuples, values), sides, values)
 
-    large_cases = materialize(large_cases, "large-cases")
+    large_cases = broadcast_if_small(large_cases)
     small = _number_small(tuples.join(large_cases, "case_id", "left_anti"), values)
     large = _number_large(tuples.join(large_cases, "case_id", "left_semi"), values)
     return _line_up(small, sides, values).unionByName(_line_up(large, sides, values))

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallymill.operators.broadcasting import broadcast_if_small
 from tallymill.workspace import materialize
 
 Order = Sequence[Column | str]
@@ -49,4 +50,5 @@ def number_rows(frame: DataFrame, order: Order, by: Sequence[str] = ()) -> DataF
     spans = rows.groupBy("_span").agg(F.max("_row").alias("last_row"), F.count("*").alias("size"))
     so_far = Window.partitionBy(*(F.col("_span")[name] for name in by)).orderBy("_span._slice")
     shifts = spans.select("_span", (F.sum("size").over(so_far) - F.col("last_row")).alias("_shift"))
-    return rows.join(shifts, "_span").select(*frame.columns, (F.col("_row") + F.col("_shift")).alias("position"))
+    position = (F.col("_row") + F.col("_shift")).alias("position")
+    return rows.join(broadcast_if_small(shifts), "_span").select(*frame.columns, position)

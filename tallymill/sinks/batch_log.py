@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallymill import folders
+from tallymill.sinks.files import write_files
 from tallymill.sources.memory import from_records
 from tallymill.sources.schemas import BIGINT, columns, joined
 
@@ -21,7 +22,7 @@ def write_atomically(frame: DataFrame, parent: str, name: str, partition_by: Seq
     write leaves nothing visible and can simply be repeated.
     """
     attempt = f"{parent}/_attempt-{uuid.uuid4().hex}"
-    frame.write.partitionBy(*partition_by).parquet(attempt)
+    write_files(frame, attempt, "parquet", partition_by)
     folders.rename(frame.sparkSession, attempt, f"{parent}/{name}")
 
 

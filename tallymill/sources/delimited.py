@@ -1,7 +1,8 @@
-"""Raw delimited files, dirty ones included, read from their numbered lines.
+"""Raw delimited files, dirty ones included, read from their lines.
 
 Line 1 of a file is its header and every other non-blank line is a record. Fields go by position,
-whatever a header says. Each record keeps its path and line number, so a bad one can be traced.
+whatever a header says. For well-formed CSV, :func:`tallymill.sources.tables.read_csv` is enough; this
+reader is for files whose faults must be found, counted and traced to their line.
 """
 
 from __future__ import annotations
@@ -10,133 +11,146 @@ import operator
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StructType
+from pyspark.sql.types import NumericType, StructField, StructType
 
 from tallymill.functions.columns import evaluated_once
-from tallymill.functions.parsing import FIELD_TYPES, narrowest_type, parse_value, split_fields
+from tallymill.functions.parsing import FIELD_TYPES, common_type, narrowest_type, parse_value, split_fields
+from tallymill.sources.lines import mark_headers, number_lines
 from tallymill.sources.memory import from_records
 
 WRONG_FIELD_COUNT = "wrong_field_count"
 BAD_NUMBER = "bad_number"
 
-_PROFILE = "position int, name string, data_type string, null_values bigint"
+
+class _FieldProfile(NamedTuple):
+    position: int
+    name: str
+    data_type: str
+    null_values: int
 
 
 @dataclass(frozen=True)
 class DelimitedFiles:
-    """Files given as ``(path, line_no, line)``, whose fields are separated by ``delimiter``."""
+    """Whole files, as :func:`~tallymill.sources.lines.read_lines` gives them, with ``delimiter`` between fields."""
 
     lines: DataFrame
     delimiter: str = ","
 
     def read(self, schema: StructType) -> DataFrame:
-        """Every record under a declared schema. Missing, empty and unreadable fields are null."""
-        return self._records().select("path", "line_no", *_typed_fields(schema))
-
-    def read_inferred(self, declared: Mapping[int, tuple[str, str]] | None = None) -> DataFrame:
-        """Every record under the names in the header and the types that :meth:`profile` finds.
+        """Every record under ``schema``. Missing, empty and unreadable fields are null; surplus ones are ignored."""
+        return self._records(self.lines).select(*_typed_fields(schema))
 
-        ``declared`` fixes the ``(name, type)`` at some positions, counted from 1. Jobs declare the
-        fields they compute with, so that one stray word or misnamed header can't change their meaning.
-        """
-        declared = dict(declared or {})
-        taken = {name.lower() for name, _ in declared.values()}
-        for position, name, data_type, _ in self._profile():
-            if position not in declared:
-                unique_name = name if name and name.lower() not in taken else f"{name}_{position}"
-                taken.add(unique_name.lower())
-                declared[position] = (unique_name, data_type)
-        return self._records().select(*(_typed_field(position, *declared[position]) for position in sorted(declared)))
+    def read_traced(self, schema: StructType) -> DataFrame:
+        """Like :meth:`read`, with each record led by its ``path`` and ``line_no``."""
+        return self._records(number_lines(self.lines)).select("path", "line_no", *_typed_fields(schema))
 
     def read_checked(self, schema: StructType) -> DataFrame:
-        """Like :meth:`read`, with the raw ``line`` and the ``reason`` why it is invalid, or null."""
-        return _checked(self._records(), schema).drop("fields")
+        """Like :meth:`read_traced`, with the raw ``line`` and the ``reason`` why it is invalid, or null."""
+        records = self._records(number_lines(self.lines))
+        return records.select("path", "line_no", *_typed_fields(schema), "line", _fault(schema).alias("reason"))
+
+    def infer_schema(self, declared: Mapping[int, StructField] | None = None) -> StructType:
+        """The names in the first file's header, made unique, with the types that :meth:`profile` finds.
+
+        ``declared`` fixes the field at some positions, counted from 1. Jobs declare the fields that they
+        compute with, so that one stray word or misnamed header can't change their meaning.
+        """
+        declared = declared or {}
+        found = {field.position: field for field in self._profile()}
+        taken = {field.name.lower() for field in declared.values()}
+        schema = StructType()
+        for position in range(1, max([0, *found, *declared]) + 1):
+            if position in declared:
+                schema.add(declared[position])
+                continue
+            _, name, data_type, _ = found.get(position, (position, "", "string", 0))
+            while not name or name.lower() in taken:
+                name = f"{name}_{position}"
+            taken.add(name.lower())
+            schema.add(name, FIELD_TYPES[data_type])
+        return schema
 
     def profile(self) -> DataFrame:
         """``(position, name, data_type, null_values)`` for each field in the first file's header.
 
         The type is the narrowest that fits every non-empty value in all files; nothing is sampled.
         """
-        return from_records(self.lines.sparkSession, self._profile(), _PROFILE)
+        schema = "position int, name string, data_type string, null_values bigint"
+        return from_records(self.lines.sparkSession, self._profile(), schema)
 
     def audit(self, schema: StructType) -> DataFrame:
         """Per file: the header positions that differ from ``schema``, and its records counted by fault."""
-        names = F.lit([name.lower() for name in schema.names])
-        positions = F.sequence(F.lit(1), F.lit(len(schema)))
-        mismatches = F.filter(
-            positions, lambda position: ~F.lower(F.get("fields", position - 1)).eqNullSafe(F.get(names, position - 1))
-        )
-        verdicts = _checked(self._split(self.lines), schema).select(
-            "path",
-            F.when(_is_header(), mismatches).alias("mismatches"),
-            F.when(_is_record(), F.coalesce("reason", F.lit("valid"))).alias("verdict"),
-        )
-        verdict = F.col("verdict")
-        return verdicts.groupBy("path").agg(
-            F.coalesce(F.max("mismatches"), positions).alias("header_mismatches"),
-            F.count(verdict).alias("records"),
-            F.count_if(verdict == WRONG_FIELD_COUNT).alias("wrong_field_count"),
-            F.count_if(verdict == BAD_NUMBER).alias("bad_numbers"),
-            F.count_if(verdict == "valid").alias("valid_records"),
+        lines = self._split(mark_headers(self.lines).where(F.col("is_header") | _is_record()))
+        header = F.when(F.col("is_header"), F.col("line")).alias("header")
+        # Counting by header text first leaves a few rows per file, and keeps the scan on a hash aggregate.
+        tallies = lines.select("path", header, _fault(schema).alias("fault")).groupBy("path", "header", "fault").count()
+
+        def records(condition: Column) -> Column:
+            return F.sum(F.when(F.isnull("header") & condition, F.col("count")).otherwise(0))
+
+        return tallies.groupBy("path").agg(
+            _mismatches(split_fields(F.max("header"), self.delimiter), schema).alias("header_mismatches"),
+            records(F.lit(True)).alias("records"),
+            records(F.col("fault") == WRONG_FIELD_COUNT).alias("wrong_field_count"),
+            records(F.col("fault") == BAD_NUMBER).alias("bad_numbers"),
+            records(F.isnull("fault")).alias("valid_records"),
         )
 
     def _split(self, lines: DataFrame) -> DataFrame:
         return lines.withColumn("fields", evaluated_once(split_fields(F.col("line"), self.delimiter)))
 
-    def _records(self) -> DataFrame:
-        return self._split(self.lines.where(_is_record()))
+    def _records(self, lines: DataFrame) -> DataFrame:
+        return self._split(mark_headers(lines).where(_is_record()))
 
     def _first_header(self) -> list[str]:
-        header = self._split(self.lines.where(_is_header())).orderBy("path").select("fields").first()
-        return header.fields if header else []
+        first = mark_headers(self.lines).where("is_header").orderBy("path").limit(1)
+        header = first.select(split_fields(F.col("line"), self.delimiter)).collect()
+        return header[0][0] if header else []
 
-    def _profile(self) -> list[tuple[int, str, str, int]]:
+    def _profile(self) -> list[_FieldProfile]:
+        """One scan of the records; what comes back is one row per header field."""
         names = self._first_header()
-        values = self._records().select(F.posexplode(F.slice("fields", 1, len(names))).alias("place", "text"))
-        kinds = values.select("place", evaluated_once(narrowest_type(F.col("text"))).alias("kind"))
-        summary = kinds.groupBy("place").agg(F.count("*"), F.count("kind"), F.min("kind"), F.max("kind"))
-        found = {place: figures for place, *figures in summary.collect()}
+        texts = self._records(self.lines).select(F.posexplode("fields").alias("index", "text"))
+        kinds = texts.where(F.col("index") < len(names)).withColumn("kind", evaluated_once(narrowest_type(F.col("text"))))
+        summary = kinds.groupBy("index").agg(F.count("*"), F.count("kind"), F.min("kind"), F.max("kind"))
+        found = {index: figures for index, *figures in summary.collect()}
         records = found[0][0] if found else 0
         profile = []
-        for place, name in enumerate(names):
-            _, filled, narrowest, widest = found.get(place, (0, 0, None, None))
-            profile.append((place + 1, name, _common_type(narrowest, widest), records - filled))
+        for index, name in enumerate(names):
+            _, filled, narrowest, widest = found.get(index, (0, 0, None, None))
+            profile.append(_FieldProfile(index + 1, name, common_type(narrowest, widest), records - filled))
         return profile
 
 
-def _is_header() -> Column:
-    return F.col("line_no") == 1
-
-
 def _is_record() -> Column:
-    return (F.col("line_no") > 1) & (F.trim("line") != "")
-
-
-def _typed_field(position: int, name: str, data_type: str) -> Column:
-    return parse_value(F.get("fields", position - 1), data_type).alias(name)
+    return ~F.col("is_header") & (F.trim("line") != "")
 
 
 def _typed_fields(schema: StructType) -> list[Column]:
-    return [_typed_field(index + 1, field.name, field.dataType.simpleString()) for index, field in enumerate(schema)]
+    return [
+        parse_value(F.get("fields", index), field.dataType.simpleString()).alias(field.name)
+        for index, field in enumerate(schema)
+    ]
 
 
-def _checked(split: DataFrame, schema: StructType) -> DataFrame:
+def _fault(schema: StructType) -> Column:
+    """Why a record's ``fields`` don't fit ``schema``; null if they do."""
     unreadable = [
-        F.isnull(field.name) & (F.get("fields", index) != "")
+        (F.get("fields", index) != "") & F.isnull(parse_value(F.get("fields", index), field.dataType.simpleString()))
         for index, field in enumerate(schema)
         if isinstance(field.dataType, NumericType)
     ]
-    reason = F.when(F.size("fields") != len(schema), WRONG_FIELD_COUNT).when(
-        reduce(operator.or_, unreadable, F.lit(False)), BAD_NUMBER
-    )
-    return split.select("*", *_typed_fields(schema)).withColumn("reason", reason)
+    has_bad_number = reduce(operator.or_, unreadable, F.lit(False))
+    return F.when(F.size("fields") != len(schema), WRONG_FIELD_COUNT).when(has_bad_number, BAD_NUMBER)
 
 
-def _common_type(narrowest: int | None, widest: int | None) -> str:
-    """Number types widen into one another; any other mixture is text."""
-    if widest is not None and (narrowest == widest or widest <= FIELD_TYPES.index("double")):
-        return FIELD_TYPES[widest]
-    return "string"
+def _mismatches(header: Column, schema: StructType) -> Column:
+    """The positions, from 1, at which ``header`` lacks the name in ``schema``. Case doesn't matter."""
+    names = F.lit([name.lower() for name in schema.names])
+    differs = F.zip_with(names, F.coalesce(header, F.array()), lambda name, found: ~name.eqNullSafe(F.lower(found)))
+    positions = F.transform(F.slice(differs, 1, len(schema)), lambda is_different, index: F.when(is_different, index + 1))
+    return F.array_compact(positions)

@@ -3,17 +3,24 @@
 A *line archive* is a Parquet table ``(path, line_no, line)`` that holds many files at once, which is
 how millions of small files are best kept. Jobs take a file pattern and, optionally, the archive to
 look it up in; nothing after the reader depends on where the lines came from.
+
+Spark reads a large file as blocks in parallel, and no reader here brings a file together in one task.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable, Iterator
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.text import split_lines
+from tallymill.operators.broadcasting import broadcast_if_small
 from tallymill.operators.ranking import top_rows
+from tallymill.sources.inbox import Inbox
 from tallymill.sources.schemas import LINES
 from tallymill.workspace import materialize
 
@@ -21,53 +28,70 @@ _WILDCARDS = {"*": "[^/]*", "?": "[^/]"}
 
 
 def read_lines(spark: SparkSession, pattern: str, archive: str | None = None) -> DataFrame:
-    """``(path, line)`` for the files that ``pattern`` names, in ``archive`` if one is given.
+    """``path`` and ``line`` for the files that ``pattern`` names, in ``archive`` if one is given.
 
     A pattern is a file, a folder with everything below it, or a path in which ``*`` and ``?`` stand
-    for parts of a name.
+    for parts of a name. A third column tells :func:`number_lines` and :func:`mark_headers` where each
+    line came from.
     """
-    return _scan(spark, pattern, archive).select("path", "line")
+    if archive:
+        return spark.read.schema(LINES).parquet(archive).where(_matches(F.col("path"), pattern))
+    name = pattern.rsplit("/", 1)[-1]
+    name_filter = name if _fixed_start(name) != name else None
+    return _with_origin(spark.read.text(pattern, recursiveFileLookup=True, pathGlobFilter=name_filter))
 
 
-def read_numbered_lines(spark: SparkSession, pattern: str, archive: str | None = None) -> DataFrame:
-    """Like :func:`read_lines`, with each line's ``line_no`` in its file, from 1."""
-    return number_lines(_scan(spark, pattern, archive))
+def stream_lines(spark: SparkSession, inbox: Inbox | str) -> DataFrame:
+    """Like :func:`read_lines`, for the text files or line archives that arrive in ``inbox``."""
+    inbox = Inbox.of(inbox)
+    reader = inbox.reader(spark)
+    return reader.schema(LINES).parquet(inbox.path) if inbox.parquet else _with_origin(reader.text(inbox.path))
 
 
-def first_lines(spark: SparkSession, pattern: str, count: int = 10, archive: str | None = None) -> DataFrame:
-    """The first ``count`` lines of the matching files, taken in order of path."""
-    lines = _scan(spark, pattern, archive)
-    if archive:
-        first = top_rows(lines, ["path", "line_no"], count)
-    else:
-        first = top_rows(_with_read_order(lines), ["path", "block", "row"], count)
-        first = first.withColumn("line_no", F.row_number().over(Window.partitionBy("path").orderBy("position")))
-    return first.select("position", *LINES.names)
+def number_lines(lines: DataFrame) -> DataFrame:
+    """``(path, line_no, line)`` for whole files as they were read. Archived lines have their numbers already.
+
+    Otherwise each block is numbered where it is read and then shifted by the sizes of the blocks
+    before it. The lines are stored in between, because a second scan might cut the blocks elsewhere.
+    """
+    if _is_numbered(lines):
+        return lines
+    lines = materialize(_with_read_order(lines), "lines")
+    blocks = lines.groupBy("path", "block").agg(F.max("row").alias("last_row"), F.count("*").alias("size"))
+    last_line_no = F.sum("size").over(Window.partitionBy("path").orderBy("block"))
+    shifts = blocks.select("path", "block", (last_line_no - F.col("last_row")).alias("shift"))
+    line_no = (F.col("row") + F.col("shift")).cast("int")
+    return lines.join(broadcast_if_small(shifts), ["path", "block"]).select("path", line_no.alias("line_no"), "line")
 
 
-def stream_lines(spark: SparkSession, inbox: str, archived: bool = False) -> DataFrame:
-    """The lines of the text files, or line archives, that arrive in ``inbox``.
+def mark_headers(lines: DataFrame) -> DataFrame:
+    """Add ``is_header`` to whole files as they were read: whether a line is the first of its file.
 
-    Pass each micro-batch to :func:`number_lines`.
+    Unlike numbering this stores nothing, as a header is simply where a file's first block begins.
     """
-    reader = spark.readStream.option("recursiveFileLookup", True)
-    return reader.schema(LINES).parquet(inbox) if archived else _with_origin(reader.text(inbox))
+    if _is_numbered(lines):
+        return lines.withColumn("is_header", F.col("line_no") == 1)
 
+    def mark_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last_seen = ""
+        for batch in batches:
+            opened_file = pc.if_else(pc.equal(batch["block"], 0), batch["path"], "")
+            seen = pa.concat_arrays([pa.array([last_seen], opened_file.type), opened_file])
+            last_seen = seen[-1].as_py()
+            is_header = pc.and_(pc.not_equal(opened_file, seen[:-1]), pc.not_equal(opened_file, ""))
+            yield batch.append_column("is_header", is_header)
 
-def number_lines(scan: DataFrame) -> DataFrame:
-    """``(path, line_no, line)`` from a scan of whole files. Archived lines have their numbers already.
+    return lines.mapInArrow(mark_task, "path string, block bigint, line string, is_header boolean")
 
-    Spark reads a large file as blocks in parallel. Each block is numbered where it is read and then
-    shifted by the sizes of the blocks before it, so no file passes through a single task.
-    """
-    if "line_no" in scan.columns:
-        return scan
-    lines = materialize(_with_read_order(scan), "lines")
-    blocks = lines.groupBy("path", "block").agg(F.max("row").alias("last_row"), F.count("*").alias("size"))
-    last_line_no = F.sum("size").over(Window.partitionBy("path").orderBy("block"))
-    shifts = materialize(blocks.select("path", "block", (last_line_no - F.col("last_row")).alias("shift")), "blocks")
-    line_no = (F.col("row") + F.col("shift")).cast("int")
-    return lines.join(shifts, ["path", "block"]).select("path", line_no.alias("line_no"), "line")
+
+def first_lines(lines: DataFrame, count: int = 10) -> DataFrame:
+    """``(position, path, line_no, line)`` for the first ``count`` lines of whole files, taken in order of path."""
+    if _is_numbered(lines):
+        first = top_rows(lines, ["path", "line_no"], count)
+    else:
+        first = top_rows(_with_read_order(lines), ["path", "block", "row"], count)
+        first = first.withColumn("line_no", F.row_number().over(Window.partitionBy("path").orderBy("position")))
+    return first.select("position", *LINES.names)
 
 
 def lines_of_texts(texts: DataFrame, key: str, text: str) -> DataFrame:
@@ -76,20 +100,16 @@ def lines_of_texts(texts: DataFrame, key: str, text: str) -> DataFrame:
     return lines.select(key, (F.col("index") + 1).alias("line_no"), "line")
 
 
-def _scan(spark: SparkSession, pattern: str, archive: str | None) -> DataFrame:
-    if archive:
-        return spark.read.schema(LINES).parquet(archive).where(_matches(F.col("path"), pattern))
-    name = pattern.rsplit("/", 1)[-1]
-    name_filter = name if _fixed_start(name) != name else None
-    return _with_origin(spark.read.text(pattern, recursiveFileLookup=True, pathGlobFilter=name_filter))
+def _is_numbered(lines: DataFrame) -> bool:
+    return "line_no" in lines.columns
 
 
 def _with_origin(text: DataFrame) -> DataFrame:
     return text.selectExpr("_metadata.file_path AS path", "_metadata.file_block_start AS block", "value AS line")
 
 
-def _with_read_order(scan: DataFrame) -> DataFrame:
-    return scan.withColumn("row", F.monotonically_increasing_id())
+def _with_read_order(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("row", F.monotonically_increasing_id())
 
 
 def _fixed_start(pattern: str) -> str:

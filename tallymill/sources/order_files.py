@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.sources.inbox import Inbox
 from tallymill.sources.schemas import ORDER_DELIMITER, ORDER_FILE, TABLES
-from tallymill.sources.tables import CSV_DIALECT
+from tallymill.sources.tables import CSV_DIALECT, stream_table
 
 # Quoted text may span lines. Naming the line end keeps carriage returns inside it as they are.
 _ORDER_CSV = {**CSV_DIALECT, "sep": ORDER_DELIMITER, "multiLine": "true", "lineSep": "\n"}
@@ -17,16 +18,14 @@ def read_order_files(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(TABLES["order_lines"]).options(**_ORDER_CSV).csv(folder)
 
 
-def stream_order_files(spark: SparkSession, inbox: str, file_format: str = "csv") -> DataFrame:
-    """The order lines of the files that arrive anywhere below ``inbox``, each file read once.
+def stream_order_files(spark: SparkSession, inbox: Inbox | str) -> DataFrame:
+    """The order lines of the files that arrive in ``inbox``.
 
     CSV fields go by position, and ``chunk`` is null for a file outside any ``chunk=N`` folder. Parquet
     files carry ``chunk`` as a column.
     """
-    reader = spark.readStream.option("recursiveFileLookup", True)
-    if file_format == "parquet":
-        return reader.schema(TABLES["order_lines"]).parquet(inbox)
-    if file_format != "csv":
-        raise ValueError(f"order files are csv or parquet, not {file_format}")
+    inbox = Inbox.of(inbox)
+    if inbox.parquet:
+        return stream_table(spark, inbox, TABLES["order_lines"])
     chunk = F.regexp_extract("_metadata.file_path", r"/chunk=(-?[0-9]+)/[^/]*\z", 1).try_cast("int")
-    return reader.schema(ORDER_FILE).options(**_ORDER_CSV).csv(inbox).withColumn("chunk", chunk)
+    return inbox.reader(spark).schema(ORDER_FILE).options(**_ORDER_CSV).csv(inbox.path).withColumn("chunk", chunk)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tallymill.sources.inbox import Inbox
 from tallymill.sources.schemas import TABLES
 
 # A header line, and quotes inside a field doubled.
@@ -38,7 +39,8 @@ def read_table(spark: SparkSession, path: str, schema: StructType | None = None,
     return spark.read.load(path, "parquet", schema)
 
 
-def stream_table(spark: SparkSession, inbox: str, schema: StructType, file_format: str = "csv") -> DataFrame:
-    """The rows of the files that arrive anywhere below ``inbox``, each file read once under ``schema``."""
-    options = CSV_DIALECT if file_format == "csv" else {}
-    return spark.readStream.load(inbox, file_format, schema, recursiveFileLookup=True, **options)
+def stream_table(spark: SparkSession, inbox: Inbox | str, schema: StructType) -> DataFrame:
+    """The rows of the files that arrive in ``inbox``, under ``schema``. CSV fields go by position."""
+    inbox = Inbox.of(inbox)
+    reader = inbox.reader(spark).schema(schema)
+    return reader.parquet(inbox.path) if inbox.parquet else reader.options(**CSV_DIALECT).csv(inbox.path)

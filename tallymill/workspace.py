@@ -1,32 +1,30 @@
-"""Scratch space on storage that all executors share, so that losing one of them loses nothing."""
+"""Intermediate results, kept so that losing an executor loses nothing.
+
+Scratch tables lie in the shared folder that ``spark.checkpoint.dir`` names. Only a local session may
+leave that setting out; it then uses the machine's temporary folder.
+"""
 
 from __future__ import annotations
 
 import tempfile
-import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymill import folders
-
+from tallymill.folders import TemporaryFolder
+from tallymill.sinks.files import write_parquet
 
-def _shared_root(spark: SparkSession) -> str:
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    master = spark.sparkContext.master
-    if master == "local" or master.startswith("local["):
-        return tempfile.gettempdir()
-    raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A fresh, empty folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
-    path = f"{_shared_root(spark)}/tallymill-{purpose}-{uuid.uuid4().hex}"
-    folders.create_temporary(spark, path)
-    return path
+    """A fresh, empty scratch folder. It lasts until the application or the enclosing :func:`scratch_scope` ends."""
+    folder = TemporaryFolder(spark, _shared_root(spark), f"tallymill-{purpose}")
+    if scope := _scope.get():
+        scope.callback(folder.discard)
+    return folder.path
 
 
 def new_output(spark: SparkSession, purpose: str) -> str:
@@ -34,23 +32,47 @@ def new_output(spark: SparkSession, purpose: str) -> str:
     return f"{new_folder(spark, purpose)}/output"
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the scratch folders made inside a ``with`` block when it ends, as a long-lived application must.
+
+    DataFrames built in the block may read those folders, so write or collect them before leaving it.
+    """
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
+
+
 def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     """Compute ``frame`` once into a scratch table and return that table.
 
-    This cuts the lineage and fixes values that depend on the partitioning. It also gives the planner
-    the table's real size, so that a join broadcasts it only if it is small.
+    This cuts the lineage and fixes values that depend on the partitioning.
     """
-    spark = frame.sparkSession
-    path = new_output(spark, purpose)
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return write_parquet(frame, new_output(frame.sparkSession, purpose))
 
 
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``frame`` on the executors for a ``with`` block. Lost blocks are computed again from the source."""
+    """Keep ``frame`` on the executors for a ``with`` block. Lost blocks are computed again from the source.
+
+    A table that the caller has cached already stays cached afterwards.
+    """
+    level = frame.storageLevel
+    if level.useMemory or level.useDisk:
+        yield frame
+        return
     frame.persist()
     try:
         yield frame
     finally:
         frame.unpersist()
+
+
+def _shared_root(spark: SparkSession) -> str:
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if root:
+        return root.rstrip("/")
+    master = spark.sparkContext.master
+    if master == "local" or master.startswith("local["):
+        return tempfile.gettempdir()
+    raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
