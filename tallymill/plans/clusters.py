@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.numeric import all_finite, is_finite
-from tallymill.ml.kmeans import ClusterModel, PointCloud, point_cloud
+from tallymill.ml.cluster_model import ClusterModel
+from tallymill.ml.kmeans import PointCloud, point_cloud
 from tallymill.operators.ranking import top_rows_per_group
 from tallymill.plans.clustering_study import DEFAULT_K, center_table
 from tallymill.plans.features import PLANE, SPACE
+from tallymill.sinks.files import write_parquet
 from tallymill.sources.tables import load_table
 from tallymill.workspace import materialize, new_folder
 
@@ -28,12 +30,10 @@ def train_model(points: DataFrame, features: Sequence[str], k: int = DEFAULT_K)
 
 def store_assignments(points: DataFrame, model: str, output: str, key: str = "point_id") -> DataFrame:
     """Write every point's cluster under the model saved at ``model`` as a table, and return that table."""
-    spark = points.sparkSession
-    loaded = ClusterModel.load(spark, model)
+    loaded = ClusterModel.load(points.sparkSession, model)
     features = loaded.scaling.columns
     assignments = loaded.assign(points.select(key, *features), keep_unusable=True).drop(*features)
-    assignments.write.parquet(output)
-    return spark.read.schema(assignments.schema).parquet(output)
+    return write_parquet(assignments, output)
 
 
 def label_profile(points: DataFrame, model: ClusterModel, label: str = "label") -> DataFrame:

@@ -68,8 +68,9 @@ def report_corpus(
     spark: SparkSession, pattern: str, excluded: str = EXCLUDED_TERM, archive: str | None = None
 ) -> DataFrame:
     """Count the lines, words, characters and five-letter words of the text files that match a pattern."""
-    report.preview("First lines", first_lines(spark, pattern, 10, archive))
-    return corpus_summary(read_lines(spark, pattern, archive), excluded)
+    lines = read_lines(spark, pattern, archive)
+    report.preview("First lines", first_lines(lines))
+    return corpus_summary(lines, excluded)
 
 
 def count_words(spark: SparkSession, pattern: str, archive: str | None = None) -> DataFrame:
@@ -99,7 +100,7 @@ def article_corpus_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def article_first_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first ten lines of the articles, in a repeatable order."""
-    return first_lines(spark, ARTICLES, archive=table_path(data_dir, "text_lines"))
+    return first_lines(_articles(spark, data_dir))
 
 
 def article_character_counts(spark: SparkSession, data_dir: str) -> DataFrame:

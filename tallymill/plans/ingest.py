@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.sinks.csv_files import write_csv
+from tallymill.sinks.files import write_csv, write_parquet
 from tallymill.sources.delimited import DelimitedFiles
-from tallymill.sources.lines import read_numbered_lines
+from tallymill.sources.lines import read_lines
 from tallymill.sources.order_files import read_order_files
 from tallymill.sources.schemas import (
     LABELLED_POINT_FILE,
@@ -27,17 +27,17 @@ TRIAGED_ORDERS = joined(LINE_ADDRESS, ORDER_FILE, columns(line=STRING, reason=ST
 
 def infer_schema(spark: SparkSession, folder: str, delimiter: str = ",", archive: str | None = None) -> DataFrame:
     """Infer the name and type of every column of CSV files, and count its missing values."""
-    return DelimitedFiles(read_numbered_lines(spark, folder, archive), delimiter).profile()
+    return DelimitedFiles(read_lines(spark, folder, archive), delimiter).profile()
 
 
 def load_point_files(spark: SparkSession, folder: str, archive: str | None = None) -> DataFrame:
     """Read labelled points from CSV files; unreadable values become null and no line is lost."""
-    return DelimitedFiles(read_numbered_lines(spark, folder, archive)).read(LABELLED_POINT_FILE)
+    return DelimitedFiles(read_lines(spark, folder, archive)).read_traced(LABELLED_POINT_FILE)
 
 
 def validate_order_files(spark: SparkSession, folder: str, archive: str | None = None) -> DataFrame:
     """Check each raw order file for misnamed headers, wrong field counts and unreadable numbers."""
-    return DelimitedFiles(read_numbered_lines(spark, folder, archive), ORDER_DELIMITER).audit(ORDER_FILE)
+    return DelimitedFiles(read_lines(spark, folder, archive), ORDER_DELIMITER).audit(ORDER_FILE)
 
 
 def triage_orders(lines: DataFrame) -> DataFrame:
@@ -64,8 +64,8 @@ def load_order_files(spark: SparkSession, folder: str, output: str, archive: str
     The table is ``output/outcome=loaded`` and the quarantine ``output/outcome=quarantined``. One write
     fills both, so each line is parsed once and lands in exactly one of them.
     """
-    triage_orders(read_numbered_lines(spark, folder, archive)).write.partitionBy("outcome").parquet(output)
-    return loaded_orders(spark.read.schema(TRIAGED_ORDERS).parquet(output))
+    triaged = triage_orders(read_lines(spark, folder, archive))
+    return loaded_orders(write_parquet(triaged, output, partition_by=["outcome"]))
 
 
 def read_quarantine(spark: SparkSession, output: str) -> DataFrame:

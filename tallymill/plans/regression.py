@@ -15,7 +15,7 @@ from tallymill.functions.numeric import all_finite
 from tallymill.ml.linear import LinearFit, LinearModel, cross_validated_rmse, prediction_errors
 from tallymill.ml.moments import measure, measure_folds
 from tallymill.operators.splitting import TRAIN, fold_of, random_split, systematic_split
-from tallymill.sinks.csv_files import write_csv
+from tallymill.sinks.files import write_csv
 from tallymill.sources.memory import from_records
 from tallymill.sources.schemas import TABLES
 from tallymill.sources.tables import CSV_DIALECT, load_table, read_csv, read_table
@@ -61,8 +61,7 @@ def train_score_export(
     ``output`` becomes a CSV folder with the header ``X,prediction``; an existing one is refused. The
     result holds the predictions for all samples, the ad-hoc values and the inputs, told apart by ``origin``.
     """
-    if folders.exists(spark, output):
-        raise FileExistsError(output)
+    folders.require_unused(spark, output)
     fit = LinearFit(penalty=penalty, l1_share=l1_share)
     usable = read_table(spark, samples, TABLES["xy_samples"]).where(all_finite(fit.columns))
     marked = random_split(usable, "sample_id", seed=seed).withColumn("in_training", F.col("split") == TRAIN)

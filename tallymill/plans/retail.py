@@ -16,15 +16,15 @@ from tallymill.ml.linear import trend_line
 from tallymill.operators.ranking import top_rows, top_rows_per_group
 from tallymill.operators.sketches import estimated_distinct
 from tallymill.sources.delimited import DelimitedFiles
-from tallymill.sources.lines import read_numbered_lines
-from tallymill.sources.schemas import ORDER_DELIMITER
+from tallymill.sources.lines import read_lines
+from tallymill.sources.schemas import ORDER_DELIMITER, ORDER_FILE
 from tallymill.sources.tables import load_table, table_path
 from tallymill.workspace import materialize
 
 TOP = 10
 
 # The fields of an order file that give a line its value and its day.
-_VALUE_FIELDS = {2: ("quantityordered", "int"), 3: ("priceeach", "double"), 6: ("orderdate", "string")}
+_VALUE_FIELDS = {2: ORDER_FILE["quantityordered"], 3: ORDER_FILE["priceeach"], 6: ORDER_FILE["orderdate"]}
 
 
 def valued_lines(orders: DataFrame) -> DataFrame:
@@ -67,8 +67,8 @@ def report_best_days(
     spark: SparkSession, folder: str, top: int = TOP, view: str = "retail_orders", archive: str | None = None
 ) -> DataFrame:
     """Find the best selling days in raw order files, and leave the records available to SQL as ``view``."""
-    files = DelimitedFiles(read_numbered_lines(spark, folder, archive), ORDER_DELIMITER)
-    orders = files.read_inferred(_VALUE_FIELDS)
+    files = DelimitedFiles(read_lines(spark, folder, archive), ORDER_DELIMITER)
+    orders = files.read(files.infer_schema(_VALUE_FIELDS))
     report.schema("Order records", orders)
     orders.createOrReplaceTempView(view)
     return best_days(orders, top=top)

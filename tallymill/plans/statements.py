@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from tallymill.sources.inbox import Inbox
 from tallymill.sources.order_files import stream_order_files
 from tallymill.sources.tables import load_table, read_table, table_path
 from tallymill.streaming.job import StreamJob, append_job, snapshot_job
@@ -81,8 +82,8 @@ def _as_frame(spark: SparkSession, relation: Relation) -> DataFrame:
 def sql_over_registered_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly order sales by size of deal, from SQL over a stream and a list, beside the shops' takings."""
 
-    def sales_job(spark: SparkSession, inbox: str, output: str) -> StreamJob:
-        relations = {"arriving_orders": stream_order_files(spark, inbox, "parquet"), "deal_sizes": DEAL_SIZES}
+    def sales_job(spark: SparkSession, inbox: Inbox, output: str) -> StreamJob:
+        relations = {"arriving_orders": stream_order_files(spark, inbox), "deal_sizes": DEAL_SIZES}
         return sql_job(spark, SALES_BY_DEAL_SIZE, relations, output)
 
     orders = load_table(spark, data_dir, "order_lines")

@@ -6,15 +6,17 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from tallymill import report
 from tallymill.functions.numeric import finite_or_null, is_finite, mean_to_hundredths
 from tallymill.functions.parsing import parse_value
 from tallymill.ml.linear import trend_line
+from tallymill.sinks.files import write_parquet
 from tallymill.sinks.keyed_table import KeyedTable
 from tallymill.sources.delimited import DelimitedFiles
-from tallymill.sources.lines import read_numbered_lines
-from tallymill.sources.schemas import BIGINT, DOUBLE, INT, columns
+from tallymill.sources.lines import read_lines
+from tallymill.sources.schemas import BIGINT, DATE, DOUBLE, INT, STRING, columns
 from tallymill.sources.tables import load_table, table_path
 from tallymill.workspace import new_output
 
@@ -23,10 +25,10 @@ DAYS_PER_YEAR = 365.25
 
 # The fields of a weather file that the yearly report needs. Wind speed stays text, for an exact mean.
 _REPORT_FIELDS = {
-    2: ("date", "date"),
-    3: ("temperaturemin", "double"),
-    4: ("temperaturemax", "double"),
-    7: ("avgwindspeed", "string"),
+    2: StructField("date", DATE),
+    3: StructField("temperaturemin", DOUBLE),
+    4: StructField("temperaturemax", DOUBLE),
+    7: StructField("avgwindspeed", STRING),
 }
 
 _STATION_YEARS = columns(
@@ -69,7 +71,8 @@ def yearly_figures(readings: DataFrame, wind_speed: Column) -> DataFrame:
 
 def report_weather_files(spark: SparkSession, folder: str, archive: str | None = None) -> DataFrame:
     """Report each year's temperature extremes, record count and mean wind speed from weather CSV files."""
-    readings = DelimitedFiles(read_numbered_lines(spark, folder, archive)).read_inferred(_REPORT_FIELDS)
+    files = DelimitedFiles(read_lines(spark, folder, archive))
+    readings = files.read(files.infer_schema(_REPORT_FIELDS))
     report.schema("Weather readings", readings)
     report.preview("First readings", readings, rows=3)
     report.preview("Overall temperature extremes", temperature_extremes(readings))
@@ -82,13 +85,8 @@ def report_weather_files(spark: SparkSession, folder: str, archive: str | None =
 
 
 def store_by_year(readings: DataFrame, output: str) -> DataFrame:
-    """Write the readings as a table partitioned by year, undated ones included, and return that table.
-
-    Each task writes the years it has read, so a year with most of the rows burdens no single task.
-    """
-    readings = with_year(readings)
-    readings.write.partitionBy("year").parquet(output)
-    return readings.sparkSession.read.schema(readings.schema).parquet(output)
+    """Write the readings as a table partitioned by year, undated ones included, and return that table."""
+    return write_parquet(with_year(readings), output, partition_by=["year"])
 
 
 def record_days(readings: DataFrame) -> DataFrame:

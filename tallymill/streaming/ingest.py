@@ -2,20 +2,19 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.plans.ingest import LOADED, TRIAGED_ORDERS, triage_orders
 from tallymill.sinks.batch_log import BatchLog
-from tallymill.sources.lines import number_lines, read_numbered_lines, stream_lines
+from tallymill.sources.inbox import Inbox
+from tallymill.sources.lines import read_lines, stream_lines
 from tallymill.sources.tables import table_path
 from tallymill.streaming.job import StreamJob, batch_writer
 from tallymill.streaming.replay import Replay, whole_files
 
 
-def ingest_job(spark: SparkSession, inbox: str, output: str, archived: bool = False) -> StreamJob:
+def ingest_job(spark: SparkSession, inbox: Inbox | str, output: str) -> StreamJob:
     """Append the valid records of arriving raw order files to a table, and the others to a quarantine.
 
     Both parts of a batch are published in one step, so a failure can't leave one without the other.
@@ -24,9 +23,9 @@ def ingest_job(spark: SparkSession, inbox: str, output: str, archived: bool = Fa
     records = ingested_records(spark, output)
 
     def store(lines: DataFrame, batch: int) -> bool:
-        return records.publish(triage_orders(number_lines(lines)), batch)
+        return records.publish(triage_orders(lines), batch)
 
-    writer = batch_writer(stream_lines(spark, inbox, archived), store)
+    writer = batch_writer(stream_lines(spark, inbox), store)
     return StreamJob(spark, output, writer, lambda: _counts_per_file(records.read()))
 
 
@@ -46,5 +45,5 @@ def _counts_per_file(records: DataFrame) -> DataFrame:
 
 def stream_order_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of each archived order file's records once all have arrived, with a restart on the way."""
-    lines = read_numbered_lines(spark, "orders/", archive=table_path(data_dir, "csv_lines"))
-    return Replay.stage(lines, whole_files()).run(partial(ingest_job, archived=True), restart=True)
+    lines = read_lines(spark, "orders/", archive=table_path(data_dir, "csv_lines"))
+    return Replay.stage(lines, whole_files()).run(ingest_job, restart=True)

@@ -8,7 +8,6 @@ chunks. Chunks must arrive whole and in ascending order; a batch may hold any nu
 from __future__ import annotations
 
 from collections.abc import Iterable
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +17,7 @@ from tallymill.functions.parsing import order_day
 from tallymill.plans.retail import sales_by_day, valued_lines
 from tallymill.sinks.batch_log import BatchLog
 from tallymill.sinks.keyed_table import KeyedTable
+from tallymill.sources.inbox import Inbox
 from tallymill.sources.order_files import stream_order_files
 from tallymill.sources.schemas import BIGINT, DATE, DOUBLE, TABLES, columns
 from tallymill.sources.tables import load_table
@@ -31,7 +31,7 @@ _TOTALS = columns(day=DATE, on_time_lines=BIGINT, on_time_sales=DOUBLE, late_lin
 
 
 def late_orders_job(
-    spark: SparkSession, inbox: str, output: str, grace_days: int = GRACE_DAYS, file_format: str = "csv"
+    spark: SparkSession, inbox: Inbox | str, output: str, grace_days: int = GRACE_DAYS
 ) -> StreamJob:
     """Keep each day's on-time and late sales, and set the late order lines aside."""
     totals = KeyedTable(spark, f"{output}/totals", _TOTALS, dict.fromkeys(_TOTALS.names[1:], F.sum), max_pending=8)
@@ -47,7 +47,7 @@ def late_orders_job(
             late.publish(lines.where(is_late).select(*rows.columns), batch)
             return totals.merge(days.withColumn("is_late", is_late).groupBy("day").agg(*figures), batch)
 
-    return StreamJob(spark, output, batch_writer(stream_order_files(spark, inbox, file_format), store), totals.read)
+    return StreamJob(spark, output, batch_writer(stream_order_files(spark, inbox), store), totals.read)
 
 
 def late_lines(spark: SparkSession, output: str) -> BatchLog:
@@ -63,7 +63,8 @@ def _is_late(latest: int | None, latest_by_chunk: Iterable[tuple[int | None, int
             first_open_day[chunk] = latest - grace_days
         latest = latest_in_chunk if latest is None else max(latest, latest_in_chunk)
     chunk_key = F.coalesce(F.col("chunk").cast("string"), F.lit("null"))
-    return F.unix_date("day") < F.try_element_at(constant(first_open_day, "map<string, int>"), chunk_key)
+    limit = F.try_element_at(constant(first_open_day, "map<string, int>"), chunk_key)
+    return F.coalesce(F.unix_date("day") < limit, F.lit(False))
 
 
 def _daily_figures() -> list[Column]:
@@ -77,4 +78,4 @@ def _daily_figures() -> list[Column]:
 def stream_late_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's on-time and late sales once all chunks of order lines have arrived."""
     orders = load_table(spark, data_dir, "order_lines")
-    return Replay.stage(orders, in_order_of(orders, "chunk")).run(partial(late_orders_job, file_format="parquet"))
+    return Replay.stage(orders, in_order_of(orders, "chunk")).run(late_orders_job)

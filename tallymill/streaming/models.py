@@ -10,14 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.numeric import all_finite
-from tallymill.ml.kmeans import ClusterModel, PointCloud
+from tallymill.ml.cluster_model import ClusterModel
+from tallymill.ml.kmeans import PointCloud
 from tallymill.ml.linear import LinearModel, trend_line
 from tallymill.plans.clusters import train_model
 from tallymill.plans.features import PLANE
 from tallymill.plans.regression import LEAST_SQUARES
 from tallymill.sinks.batch_log import BatchLog
 from tallymill.sources.delimited import DelimitedFiles
-from tallymill.sources.lines import number_lines, read_numbered_lines, stream_lines
+from tallymill.sources.inbox import Inbox
+from tallymill.sources.lines import read_lines, stream_lines
 from tallymill.sources.memory import from_records
 from tallymill.sources.schemas import BIGINT, DOUBLE, INT, LINE_ADDRESS, TABLES, columns, doubles, joined
 from tallymill.sources.tables import load_table, stream_table, table_path
@@ -30,18 +32,18 @@ DECAY = 0.5
 _DRIFT_DELIVERIES = 5
 
 
-def scoring_job(spark: SparkSession, inbox: str, output: str, model: LinearModel, file_format: str = "csv") -> StreamJob:
+def scoring_job(spark: SparkSession, inbox: Inbox | str, output: str, model: LinearModel) -> StreamJob:
     """Append a prediction for every arriving ``input_id,x`` to an output folder."""
-    return append_job(model.transform(stream_table(spark, inbox, TABLES["x_inputs"], file_format)), output)
+    return append_job(model.transform(stream_table(spark, inbox, TABLES["x_inputs"])), output)
 
 
-def refit_job(spark: SparkSession, inbox: str, output: str, file_format: str = "csv") -> StreamJob:
+def refit_job(spark: SparkSession, inbox: Inbox | str, output: str) -> StreamJob:
     """Publish the least-squares line through all ``sample_id,x,label`` so far after every batch.
 
     The state is one row of running moments, so earlier samples are never read again.
     """
     schema = TABLES["xy_samples"]
-    job = snapshot_job(_line_through(stream_table(spark, inbox, schema, file_format)), output)
+    job = snapshot_job(_line_through(stream_table(spark, inbox, schema)), output)
 
     def current_line() -> DataFrame:
         published = job.result()
@@ -50,7 +52,7 @@ def refit_job(spark: SparkSession, inbox: str, output: str, file_format: str = "
     return replace(job, result=current_line)
 
 
-def assignment_job(spark: SparkSession, inbox: str, output: str, model: ClusterModel, archived: bool = False) -> StreamJob:
+def assignment_job(spark: SparkSession, inbox: Inbox | str, output: str, model: ClusterModel) -> StreamJob:
     """Append the cluster of every readable point in arriving CSV files to an output folder.
 
     The files' first fields are the model's features. Scaling and centres stay as they were trained.
@@ -60,15 +62,15 @@ def assignment_job(spark: SparkSession, inbox: str, output: str, model: ClusterM
     assignments = BatchLog(spark, f"{output}/assignments", schema)
 
     def store(lines: DataFrame, batch: int) -> bool:
-        points = DelimitedFiles(number_lines(lines)).read(doubles(scaling.columns))
+        points = DelimitedFiles(lines).read_traced(doubles(scaling.columns))
         return assignments.publish(model.assign(points).select(*schema.names), batch)
 
-    writer = batch_writer(stream_lines(spark, inbox, archived), store)
+    writer = batch_writer(stream_lines(spark, inbox), store)
     return StreamJob(spark, output, writer, lambda: assignments.read().drop("batch"))
 
 
 def moving_centers_job(
-    spark: SparkSession, inbox: str, output: str, model: ClusterModel, decay: float = DECAY, file_format: str = "csv"
+    spark: SparkSession, inbox: Inbox | str, output: str, model: ClusterModel, decay: float = DECAY
 ) -> StreamJob:
     """Move a model's centres towards the points of every batch, so that they follow drifting data.
 
@@ -99,7 +101,7 @@ def moving_centers_job(
         rows = [(number, *center, *scaling.restore(center), size, weight) for number, (center, size, weight) in clusters]
         return trail.publish(from_records(spark, rows, schema), batch)
 
-    points = stream_table(spark, inbox, doubles(scaling.columns), file_format)
+    points = stream_table(spark, inbox, doubles(scaling.columns))
     return StreamJob(spark, output, batch_writer(points, store), lambda: trail.read().select("batch", *schema.names))
 
 
@@ -116,20 +118,20 @@ def stream_regression_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     model = LEAST_SQUARES.fit(load_table(spark, data_dir, "xy_samples"))
     inputs = load_table(spark, data_dir, "x_inputs")
     replay = Replay.stage(inputs, in_order_of(inputs, "input_id"))
-    return replay.run(partial(scoring_job, model=model, file_format="parquet"), restart=True)
+    return replay.run(partial(scoring_job, model=model), restart=True)
 
 
 def stream_regression_refit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The least-squares line once all samples have arrived."""
     samples = load_table(spark, data_dir, "xy_samples")
-    return Replay.stage(samples, in_order_of(samples, "sample_id")).run(partial(refit_job, file_format="parquet"))
+    return Replay.stage(samples, in_order_of(samples, "sample_id")).run(refit_job)
 
 
 def stream_cluster_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived point files, assigned as they arrive to clusters learned from the stored points."""
     model = train_model(load_table(spark, data_dir, "points_2d"), PLANE)
-    lines = read_numbered_lines(spark, "points/", archive=table_path(data_dir, "csv_lines"))
-    return Replay.stage(lines, whole_files()).run(partial(assignment_job, model=model, archived=True))
+    lines = read_lines(spark, "points/", archive=table_path(data_dir, "csv_lines"))
+    return Replay.stage(lines, whole_files()).run(partial(assignment_job, model=model))
 
 
 def stream_cluster_update(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,4 +139,4 @@ def stream_cluster_update(spark: SparkSession, data_dir: str) -> DataFrame:
     points = load_table(spark, data_dir, "points_2d").where(all_finite(PLANE))
     delivery = in_order_of(points, "point_id", _DRIFT_DELIVERIES)
     model = train_model(points.where(delivery == 0), PLANE)
-    return Replay.stage(points, delivery, PLANE).run(partial(moving_centers_job, model=model, file_format="parquet"))
+    return Replay.stage(points, delivery, PLANE).run(partial(moving_centers_job, model=model))

@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill import folders
-from tallymill.sinks.csv_files import write_csv
+from tallymill.sinks.files import write_csv, write_files
+from tallymill.sources.inbox import Inbox
 from tallymill.streaming.job import StreamJob
 from tallymill.workspace import new_folder
 
@@ -40,6 +41,7 @@ class Replay:
     spark: SparkSession
     folder: str
     deliveries: list[int]
+    parquet: bool
 
     @classmethod
     def stage(
@@ -52,18 +54,18 @@ class Replay:
         if delimiter:
             write_csv(numbered, f"{folder}/waiting", delimiter, partition_by=["delivery"])
         else:
-            numbered.write.partitionBy("delivery").parquet(f"{folder}/waiting")
+            write_files(numbered, f"{folder}/waiting", "parquet", partition_by=["delivery"])
         names = folders.children(spark, f"{folder}/waiting")
-        return cls(spark, folder, sorted(int(name.removeprefix("delivery=")) for name in names))
+        return cls(spark, folder, sorted(int(name.removeprefix("delivery=")) for name in names), not delimiter)
 
-    def run(self, build_job: Callable[[SparkSession, str, str], StreamJob], restart: bool = False) -> DataFrame:
+    def run(self, build_job: Callable[[SparkSession, Inbox, str], StreamJob], restart: bool = False) -> DataFrame:
         """Feed every delivery to ``build_job(spark, inbox, output)`` and return that job's final result.
 
         With ``restart`` the job is stopped halfway, and a new one is built that resumes from the
         checkpoint and finds the delivery that arrived meanwhile.
         """
-        inbox, output = f"{self.folder}/inbox", f"{self.folder}/output"
-        folders.create(self.spark, inbox)
+        inbox, output = Inbox(f"{self.folder}/inbox", self.parquet), f"{self.folder}/output"
+        folders.create(self.spark, inbox.path)
         before_stop = len(self.deliveries) // 2 if restart else 0
         if before_stop:
             self._feed(build_job(self.spark, inbox, output), self.deliveries[:before_stop])

@@ -17,6 +17,7 @@ from tallymill.functions.columns import constant
 from tallymill.operators.ranking import top_rows
 from tallymill.plans.retail import TOP, highest_first, sales_by_date
 from tallymill.sinks.keyed_table import KeyedTable, newest
+from tallymill.sources.inbox import Inbox
 from tallymill.sources.order_files import stream_order_files
 from tallymill.sources.schemas import DOUBLE, ORDER_DELIMITER, ORDER_FILE
 from tallymill.sources.tables import load_table
@@ -31,11 +32,10 @@ _RELATIVE_TOLERANCE = 1e-9
 
 def best_days_job(
     spark: SparkSession,
-    inbox: str,
+    inbox: Inbox | str,
     output: str,
     measure: str = "total_sales",
     top: int = TOP,
-    file_format: str = "csv",
     history: bool = False,
 ) -> StreamJob:
     """Watch a folder of order files and publish the best days after every batch.
@@ -43,17 +43,17 @@ def best_days_job(
     ``measure`` is ``total_sales`` or ``largest_line``. The state is one row per date, because a late or
     negative line can move any day into the top or out of it.
     """
-    totals = sales_by_date(stream_order_files(spark, inbox, file_format)).select("orderdate", measure)
+    totals = sales_by_date(stream_order_files(spark, inbox)).select("orderdate", measure)
     rank = partial(top_rows, order=highest_first(measure, "orderdate"), count=top)
     return snapshot_job(totals, output, rank, history)
 
 
-def daily_totals_job(spark: SparkSession, inbox: str, output: str, file_format: str = "csv") -> StreamJob:
+def daily_totals_job(spark: SparkSession, inbox: Inbox | str, output: str) -> StreamJob:
     """Watch a folder of order files and upsert each batch's changed days into a table of daily totals."""
-    return _upsert_totals(stream_order_files(spark, inbox, file_format), output, small_state(spark))
+    return _upsert_totals(stream_order_files(spark, inbox), output, small_state(spark))
 
 
-def deduplicated_totals_job(spark: SparkSession, inbox: str, output: str, file_format: str = "csv") -> StreamJob:
+def deduplicated_totals_job(spark: SparkSession, inbox: Inbox | str, output: str) -> StreamJob:
     """Keep daily totals in which an order line counts once, however often and late it is delivered again.
 
     The state remembers a 32-byte SHA-256 digest of each distinct line rather than its 25 fields.
@@ -61,7 +61,7 @@ def deduplicated_totals_job(spark: SparkSession, inbox: str, output: str, file_f
     # Adding zero turns -0.0 into 0.0, which is the same number but another text.
     fields = [(F.col(f.name) + 0.0).alias(f.name) if f.dataType == DOUBLE else f.name for f in ORDER_FILE]
     digest = F.unhex(F.sha2(F.to_json(F.struct(*fields)), 256))
-    lines = stream_order_files(spark, inbox, file_format).select(*_VALUE_COLUMNS, digest.alias("digest"))
+    lines = stream_order_files(spark, inbox).select(*_VALUE_COLUMNS, digest.alias("digest"))
     return _upsert_totals(lines.dropDuplicates(["digest"]), output, LARGE_STATE)
 
 
@@ -102,7 +102,7 @@ def stream_best_days_by_largest_line(spark: SparkSession, data_dir: str) -> Data
 def stream_best_days_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best selling days as published after each chunk of order lines."""
     replay = Replay.stage(load_table(spark, data_dir, "order_lines"), F.col("chunk"), _VALUE_COLUMNS)
-    snapshots = replay.run(partial(best_days_job, file_format="parquet", history=True))
+    snapshots = replay.run(partial(best_days_job, history=True))
     chunk = F.get(constant(replay.deliveries, "array<int>"), F.col("batch").cast("int"))
     return snapshots.select(chunk.alias("chunk"), "position", "orderdate", "total_sales")
 
@@ -116,11 +116,11 @@ def stream_deduplicated_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily totals of the distinct order lines once all have arrived."""
     orders = load_table(spark, data_dir, "order_lines")
     replay = Replay.stage(orders, in_order_of(orders, "chunk"))
-    return replay.run(partial(deduplicated_totals_job, file_format="parquet"))
+    return replay.run(deduplicated_totals_job)
 
 
 def stream_batch_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the streamed daily totals agree with a batch run over the same order lines."""
     orders = load_table(spark, data_dir, "order_lines")
     replay = Replay.stage(orders, in_order_of(orders, "chunk"), _VALUE_COLUMNS)
-    return reconcile(replay.run(partial(daily_totals_job, file_format="parquet")), orders)
+    return reconcile(replay.run(daily_totals_job), orders)

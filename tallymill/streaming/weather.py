@@ -2,21 +2,20 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.functions.numeric import finite_or_null
 from tallymill.plans.weather import dated, yearly_figures
+from tallymill.sources.inbox import Inbox
 from tallymill.sources.schemas import TABLES
 from tallymill.sources.tables import load_table, stream_table
 from tallymill.streaming.job import StreamJob, snapshot_job
 from tallymill.streaming.replay import Replay, in_order_of
 
 
-def yearly_weather_job(spark: SparkSession, inbox: str, output: str, file_format: str = "csv") -> StreamJob:
+def yearly_weather_job(spark: SparkSession, inbox: Inbox | str, output: str) -> StreamJob:
     """Publish the whole yearly weather report after every batch of readings, however late they are."""
-    readings = dated(stream_table(spark, inbox, TABLES["weather_days"], file_format))
+    readings = dated(stream_table(spark, inbox, TABLES["weather_days"]))
     return snapshot_job(yearly_figures(readings, finite_or_null("avgwindspeed")), output)
 
 
@@ -24,4 +23,4 @@ def stream_weather_yearly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The yearly weather report once all readings have arrived."""
     readings = load_table(spark, data_dir, "weather_days")
     replay = Replay.stage(readings, in_order_of(readings, "chunk"))
-    return replay.run(partial(yearly_weather_job, file_format="parquet"))
+    return replay.run(yearly_weather_job)

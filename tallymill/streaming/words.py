@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.plans.vocabulary import word_counts
 from tallymill.sinks.keyed_table import KeyedTable
+from tallymill.sources.inbox import Inbox
 from tallymill.sources.lines import stream_lines
 from tallymill.sources.schemas import BIGINT, STRING, columns
 from tallymill.sources.tables import load_table
@@ -18,7 +17,7 @@ from tallymill.streaming.replay import Replay, whole_files
 _COUNTS = columns(word=STRING, occurrences=BIGINT)
 
 
-def word_count_job(spark: SparkSession, inbox: str, output: str, archived: bool = False) -> StreamJob:
+def word_count_job(spark: SparkSession, inbox: Inbox | str, output: str) -> StreamJob:
     """Watch a folder of text files and upsert each batch's words into a table of frequencies.
 
     The vocabulary never stops growing, so it lives only in that table and not in streaming state as
@@ -29,10 +28,10 @@ def word_count_job(spark: SparkSession, inbox: str, output: str, archived: bool
     def store(lines: DataFrame, batch: int) -> bool:
         return table.merge(word_counts(lines), batch)
 
-    return StreamJob(spark, output, batch_writer(stream_lines(spark, inbox, archived).select("line"), store), table.read)
+    return StreamJob(spark, output, batch_writer(stream_lines(spark, inbox).select("line"), store), table.read)
 
 
 def stream_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word frequencies once all text files have arrived, with a restart on the way."""
     replay = Replay.stage(load_table(spark, data_dir, "text_lines"), whole_files())
-    return replay.run(partial(word_count_job, archived=True), restart=True)
+    return replay.run(word_count_job, restart=True)
