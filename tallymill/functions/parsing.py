@@ -7,6 +7,7 @@ hide how many fields a line had. Here anything but the plain form of a type read
 from __future__ import annotations
 
 import math
+from collections.abc import Collection
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -95,13 +96,13 @@ def narrowest_type(text: Column) -> Column:
     return kind.otherwise(_RANKS["string"])
 
 
-def common_type(narrowest: int | None, widest: int | None) -> str:
-    """The type of a column, from the least and the greatest :func:`narrowest_type` of its values.
+def common_type(ranks: Collection[int]) -> str:
+    """The type of a column, from the distinct :func:`narrowest_type` ranks of its values.
 
     Number types widen into one another; any other mixture is text, and so is a column without values.
     """
-    if widest is not None and (narrowest == widest or widest <= _RANKS["double"]):
-        return list(FIELD_TYPES)[widest]
+    if ranks and (len(ranks) == 1 or max(ranks) <= _RANKS["double"]):
+        return list(FIELD_TYPES)[max(ranks)]
     return "string"
 
 

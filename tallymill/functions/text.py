@@ -31,13 +31,15 @@ def tokens(line: Column) -> Column:
 def token_count(line: Column) -> Column:
     """The size of :func:`tokens`, found without building the tokens."""
     trimmed = F.rtrim(line)
-    spaces = F.octet_length(trimmed) - F.octet_length(F.replace(trimmed, F.lit(" ")))
-    return F.when((trimmed != "") | (line == ""), spaces + 1).otherwise(0)
+    return F.when((trimmed != "") | (line == ""), _plain_spaces(trimmed) + 1).otherwise(0)
 
 
 def non_space_count(line: Column) -> Column:
     """The number of characters that aren't Unicode separators. Tabs count; no-break spaces don't."""
-    return F.length(F.regexp_replace(line, f"{SPACE}+", ""))
+    # ASCII has one separator, so most lines need no regular expression.
+    is_ascii = F.length(line) == F.octet_length(line)
+    other_spaces = F.when(is_ascii, 0).otherwise(F.regexp_count(line, F.lit(f"[[^ -~]&&{SPACE}]")))
+    return F.length(line) - _plain_spaces(line) - other_spaces
 
 
 def digit_count(line: Column) -> Column:
@@ -58,3 +60,7 @@ def character_class(character: Column) -> Column:
 def is_word_of_length(token: Column, length: int) -> Column:
     """Whether ``token`` has ``length`` characters, of which the first and the last are letters."""
     return (F.length(token) == length) & token.rlike(rf"(?s)\A(?={LETTER}).*{LETTER}\z")
+
+
+def _plain_spaces(line: Column) -> Column:
+    return F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" ")))

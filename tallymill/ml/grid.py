@@ -12,10 +12,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallymill.operators.broadcasting import broadcast_if_small
 from tallymill.workspace import materialize
 
 MAX_LEVELS = 8
 
+# Every axis is at least halved, so beyond a few dimensions the number of cells would have no useful bound.
+MAX_DIMENSIONS = 6
+
 
 def summarize(
     points: DataFrame, columns: Sequence[str], cells: int, max_share: float, by: Sequence[str] = ()
@@ -30,6 +34,8 @@ def summarize(
     ``cells`` cells per group at most.
     """
     dimensions = len(columns)
+    if dimensions > MAX_DIMENSIONS:
+        raise ValueError(f"a grid has at most {MAX_DIMENSIONS} dimensions, not {dimensions}")
     box = {"low": F.lit([0.0] * dimensions), "high": F.lit([1.0] * dimensions), "share": F.lit(1.0)}
     remaining = points.select(*by, *columns).withColumns(box)
     is_crowded = (F.col("share") > max_share) & (F.col("low") != F.col("high"))
@@ -43,7 +49,7 @@ def summarize(
             finished.append(summary)
             break
         finished.append(summary.where(~is_crowded))
-        remaining = remaining.drop(*box).join(crowded.select(*keys, *box), keys)
+        remaining = remaining.drop(*box).join(broadcast_if_small(crowded.select(*keys, *box)), keys)
     return reduce(DataFrame.union, (part.select(*by, "weight", "mean", "variance") for part in finished))
 
 

@@ -97,7 +97,9 @@ def sum_statistics(batches: Iterable[pa.RecordBatch], statistics: Sequence[Stati
         yield pa.record_batch({"slot": np.arange(len(totals)), "total": totals})
 
 
-def measure_against(probes: pa.RecordBatch, columns: Sequence[str], groups: GroupCells, squared: bool) -> pa.RecordBatch:
+def measure_against(
+    probes: pa.RecordBatch, columns: Sequence[str], groups: GroupCells, squared: bool
+) -> pa.RecordBatch:
     """Update the probes' ``own``, ``own_size``, ``other`` and ``score`` with their mean distances to ``groups``."""
     points, scatter = _points(probes, columns), probes["variance"].to_numpy()
     own, own_size, other = (probes[name].to_numpy().copy() for name in ("own", "own_size", "other"))

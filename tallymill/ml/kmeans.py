@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from functools import cached_property, partial
 
 import numpy as np
+from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -112,7 +113,7 @@ class PointCloud:
         runs = list(runs)
         if any(k < 1 for k, _ in runs):
             raise ValueError("k must be at least 1")
-        moving = {run: seeding.choose_start(*self._cells, k, seed, attempts) for run, (k, seed) in enumerate(runs)}
+        moving = {run: self._start(k, seed, attempts) for run, (k, seed) in enumerate(runs)}
         results = {}
         for _ in range(MAX_STEPS):
             results.update(zip(moving, self.evaluate([_ascending(centers) for centers in moving.values()])))
@@ -155,6 +156,16 @@ class PointCloud:
             totals[slot] = total
         return [totals[start:end].reshape(shape.shape) for start, end, shape in zip(ends, ends[1:], shapes)]
 
+    def _start(self, k: int, seed: int, attempts: int) -> np.ndarray:
+        """Centres to begin with: from the grid summary or, in too many dimensions for one, from Spark ML."""
+        if len(self.columns) <= grid.MAX_DIMENSIONS:
+            return seeding.choose_start(*self._cells, k, seed, attempts)
+        any_point = np.reshape(self.points.take(1), (-1, len(self.columns)))
+        if k == 1 or not len(any_point):
+            return any_point
+        vectors = self.points.select(F.array(*self.columns).alias("features"))
+        return np.array(KMeans(k=k, seed=seed).fit(vectors).clusterCenters())
+
     @cached_property
     def _cells(self) -> tuple[np.ndarray, np.ndarray]:
         """The means and weights of the grid summary: a few thousand rows, however many points there are."""

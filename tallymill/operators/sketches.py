@@ -15,14 +15,20 @@ _MERGE_GROUPS = 256
 
 
 def distinct_sketch(value: Column | str) -> Column:
-    """Aggregate: a sketch of the distinct non-null values, for ``hll_sketch_estimate`` or ``hll_union_agg``."""
+    """Aggregate: a sketch of the distinct non-null values, for :func:`sketch_estimate` or ``hll_union_agg``."""
     # Hashing first admits any type, and counts the empty string, which the sketch would skip.
     return F.hll_sketch_agg(F.when(F.isnotnull(value), F.xxhash64(value)), _REGISTER_BITS)
 
 
+def sketch_estimate(sketch: Column | str) -> Column:
+    """The number of values in a :func:`distinct_sketch`, the same for any order and layout of the rows."""
+    # A sketch that was never merged with another uses an estimator that depends on the order of arrival.
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
+
+
 def estimated_distinct(value: Column | str) -> Column:
     """Aggregate: the estimated number of distinct non-null values."""
-    return F.hll_sketch_estimate(distinct_sketch(value))
+    return sketch_estimate(distinct_sketch(value))
 
 
 def frequent_items(frame: DataFrame, column: str, min_share: float) -> DataFrame:

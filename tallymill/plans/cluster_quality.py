@@ -13,6 +13,7 @@ from tallymill.ml.features import Scaling
 from tallymill.ml.kmeans import point_cloud
 from tallymill.ml.silhouette import euclidean_silhouettes, squared_silhouettes
 from tallymill.plans.clustering_study import DEFAULT_K, HIGHEST_K, LOWEST_K, score_each_k, sweep_table
+from tallymill.plans.clusters import train_model
 from tallymill.plans.features import PLANE, SPACE
 from tallymill.sources.memory import from_records
 from tallymill.sources.tables import load_table
@@ -53,10 +54,13 @@ def seed_stability(
 def label_silhouettes(points: DataFrame, features: Sequence[str], label: str = "label") -> DataFrame:
     """The squared-distance silhouette of each label, and of all labelled points, in scaled space."""
     scaling = Scaling.fit(points, features)
-    per_label = squared_silhouettes(scaling.transform(points), scaling.scaled_columns, label)
-    per_label = materialize(per_label, "silhouettes")
-    overall = per_label.agg(F.sum(F.col("points") * F.col("silhouette")) / F.sum("points"))
-    return per_label.withColumn("overall_silhouette", overall.scalar())
+    return _with_overall(squared_silhouettes(scaling.transform(points), scaling.scaled_columns, label))
+
+
+def silhouettes_per_cluster(points: DataFrame, features: Sequence[str], k: int = DEFAULT_K) -> DataFrame:
+    """The squared-distance silhouette of each of ``k`` k-means clusters, and of all points."""
+    model = train_model(points, features, k)
+    return _with_overall(squared_silhouettes(model.assign(points), model.scaling.scaled_columns, "cluster"))
 
 
 def euclidean_label_silhouettes(points: DataFrame, features: Sequence[str], label: str = "label") -> DataFrame:
@@ -65,6 +69,12 @@ def euclidean_label_silhouettes(points: DataFrame, features: Sequence[str], labe
     return euclidean_silhouettes(scaling.transform(points), scaling.scaled_columns, label)
 
 
+def _with_overall(per_group: DataFrame) -> DataFrame:
+    per_group = materialize(per_group, "silhouettes")
+    overall = per_group.agg(F.sum(F.col("points") * F.col("silhouette")) / F.sum("points"))
+    return per_group.withColumn("overall_silhouette", overall.scalar())
+
+
 def best_k_centers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The centres of the three-dimensional points at their best number of clusters."""
     return choose_k(load_table(spark, data_dir, "points_3d"), SPACE)
@@ -75,6 +85,11 @@ def cluster_seed_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     return seed_stability(load_table(spark, data_dir, "points_2d"), PLANE)
 
 
+def silhouette_by_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each of the five clusters of the two-dimensional points stands apart."""
+    return silhouettes_per_cluster(load_table(spark, data_dir, "points_2d"), PLANE)
+
+
 def silhouette_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the labels of the two-dimensional points separate them, by squared distance."""
     return label_silhouettes(load_table(spark, data_dir, "points_2d"), PLANE)

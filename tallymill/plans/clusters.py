@@ -15,7 +15,7 @@ from tallymill.operators.ranking import top_rows_per_group
 from tallymill.plans.clustering_study import DEFAULT_K, center_table
 from tallymill.plans.features import PLANE, SPACE
 from tallymill.sinks.files import write_parquet
-from tallymill.sources.tables import load_table
+from tallymill.sources.tables import as_table, load_table
 from tallymill.workspace import materialize, new_folder
 
 # Five starting centres spaced along the diagonal of the unit cube.
@@ -28,12 +28,24 @@ def train_model(points: DataFrame, features: Sequence[str], k: int = DEFAULT_K)
         return cloud.fit_model(k)
 
 
-def store_assignments(points: DataFrame, model: str, output: str, key: str = "point_id") -> DataFrame:
-    """Write every point's cluster under the model saved at ``model`` as a table, and return that table."""
-    loaded = ClusterModel.load(points.sparkSession, model)
-    features = loaded.scaling.columns
-    assignments = loaded.assign(points.select(key, *features), keep_unusable=True).drop(*features)
-    return write_parquet(assignments, output)
+def train_clusters(
+    spark: SparkSession, points: DataFrame | str, model: str, features: Sequence[str] = PLANE, k: int = DEFAULT_K
+) -> DataFrame:
+    """Learn a scaling and k centres, save them in the new folder ``model``, and list the centres."""
+    with point_cloud(as_table(spark, points), features) as cloud:
+        clustering = cloud.fit(k)
+    ClusterModel(cloud.scaling, clustering.centers).save(spark, model)
+    return center_table(cloud, clustering)
+
+
+def store_assignments(spark: SparkSession, points: DataFrame | str, model: str, output: str) -> DataFrame:
+    """Write every point's cluster under a saved model as a table, and return that table.
+
+    The model's features are replaced by their scaled values; other columns are kept.
+    """
+    loaded = ClusterModel.load(spark, model)
+    assignments = loaded.assign(as_table(spark, points), keep_unusable=True)
+    return write_parquet(assignments.drop(*loaded.scaling.columns), output)
 
 
 def label_profile(points: DataFrame, model: ClusterModel, label: str = "label") -> DataFrame:
@@ -103,8 +115,8 @@ def station_climates(readings: DataFrame, k: int = DEFAULT_K) -> DataFrame:
 def cluster_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every two-dimensional point's cluster, from a model that was saved and loaded again."""
     points, folder = load_table(spark, data_dir, "points_2d"), new_folder(spark, "assignments")
-    train_model(points, PLANE).save(spark, f"{folder}/model")
-    return store_assignments(points, f"{folder}/model", f"{folder}/assignments")
+    train_clusters(spark, points, f"{folder}/model")
+    return store_assignments(spark, points.drop("label"), f"{folder}/model", f"{folder}/assignments")
 
 
 def cluster_label_profile(spark: SparkSession, data_dir: str) -> DataFrame:

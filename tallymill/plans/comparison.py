@@ -16,7 +16,7 @@ from pyspark.sql.types import IntegralType
 
 from tallymill.functions.numeric import is_close, round_half_ceiling
 from tallymill.operators.pairing import pair_sides
-from tallymill.sources.tables import load_table
+from tallymill.sources.tables import as_table, load_table
 
 TOLERANCE = 0.1
 VALUES = ("v1", "v2", "v3")
@@ -52,13 +52,39 @@ def verdicts(tuples: DataFrame, values: Sequence[str] = VALUES, tolerance: float
     return cases.withColumn("passed", F.col("matches_first") | F.col("matches_second"))
 
 
+def compare_tables(
+    spark: SparkSession,
+    candidate: DataFrame | str,
+    first: DataFrame | str,
+    second: DataFrame | str | None = None,
+    tolerance: float = TOLERANCE,
+) -> DataFrame:
+    """Check whether a table of numbers matches an expected table, or either of two, in any row order.
+
+    Columns go by position. The result is one row like those of :func:`verdicts`, or none if all are empty.
+    """
+    sources = {"candidate": candidate, "first": first, "second": first if second is None else second}
+    tables = {side: as_table(spark, source) for side, source in sources.items()}
+    kinds = {side: [_is_whole(table, name) for name in table.columns] for side, table in tables.items()}
+    if not kinds["candidate"] == kinds["first"] == kinds["second"]:
+        raise ValueError("the tables differ in the number of their columns, or in which hold whole numbers")
+    values = [f"v{position}" for position, _ in enumerate(kinds["candidate"], 1)]
+    sides = (table.toDF(*values).withColumn("side", F.lit(side)) for side, table in tables.items())
+    one_case = reduce(DataFrame.union, sides).withColumn("case_id", F.lit(1))
+    return verdicts(one_case, values, tolerance).drop("case_id")
+
+
+def _is_whole(table: DataFrame, column: str) -> bool:
+    return isinstance(table.schema[column].dataType, IntegralType)
+
+
 def _agrees_with(side: str, tuples: DataFrame, values: Sequence[str], tolerance: float) -> Column:
     """Both tuples exist, their whole-number columns are equal and their other columns are close."""
     checks = [F.isnotnull("candidate"), F.isnotnull(side)]
     for name in values:
         candidate, expected = F.col("candidate")[name], F.col(side)[name]
-        is_whole = isinstance(tuples.schema[name].dataType, IntegralType)
-        checks.append(candidate.eqNullSafe(expected) if is_whole else is_close(candidate, expected, tolerance))
+        is_exact = _is_whole(tuples, name)
+        checks.append(candidate.eqNullSafe(expected) if is_exact else is_close(candidate, expected, tolerance))
     return reduce(operator.and_, checks)
 
 

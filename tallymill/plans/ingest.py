@@ -15,10 +15,11 @@ from tallymill.sources.schemas import (
     ORDER_DELIMITER,
     ORDER_FILE,
     STRING,
+    TABLES,
     columns,
     joined,
 )
-from tallymill.sources.tables import load_table, table_path
+from tallymill.sources.tables import TableSource, as_table, table_path
 from tallymill.workspace import new_output
 
 LOADED, QUARANTINED = "loaded", "quarantined"
@@ -73,13 +74,14 @@ def read_quarantine(spark: SparkSession, output: str) -> DataFrame:
     return quarantined_lines(spark.read.schema(TRIAGED_ORDERS).parquet(output))
 
 
-def export_orders(orders: DataFrame, output: str) -> DataFrame:
+def export_orders(spark: SparkSession, orders: TableSource, output: str) -> DataFrame:
     """Write order lines as one folder of order files per chunk, and return what those files hold.
 
     An existing ``output`` is refused. Nothing is shuffled, so a huge chunk is written by many tasks.
     """
-    write_csv(orders.select(*ORDER_FILE.names, "chunk"), output, ORDER_DELIMITER, partition_by=["chunk"])
-    return read_order_files(orders.sparkSession, output)
+    schema = TABLES["order_lines"]
+    write_csv(as_table(spark, orders, schema).select(*schema.names), output, ORDER_DELIMITER, partition_by=["chunk"])
+    return read_order_files(spark, output)
 
 
 def weather_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,6 +104,13 @@ def order_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_order_files(spark, "orders/", new_output(spark, "orders"), archive=table_path(data_dir, "csv_lines"))
 
 
+def order_csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines that loading the archived order files sets aside, each with the reason."""
+    output = new_output(spark, "orders")
+    load_order_files(spark, "orders/", output, archive=table_path(data_dir, "csv_lines"))
+    return read_quarantine(spark, output)
+
+
 def order_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """All order lines, as read back from their export to CSV."""
-    return export_orders(load_table(spark, data_dir, "order_lines"), new_output(spark, "order-export"))
+    return export_orders(spark, table_path(data_dir, "order_lines"), new_output(spark, "order-export"))

@@ -50,6 +50,11 @@ WITH {JUDGED_ORDER_LINES}
 SELECT path, line_no, {_TYPED_ORDER_FIELDS} FROM judged WHERE verdict = 'valid'
 """
 
+QUARANTINED_ORDER_LINES = f"""
+WITH {JUDGED_ORDER_LINES}
+SELECT path, line_no, line, verdict AS reason FROM judged WHERE verdict <> 'valid'
+"""
+
 ORDER_FILE_FAULTS = f"""
 WITH {JUDGED_ORDER_LINES},
 files AS (

@@ -2,36 +2,31 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill import report
 from tallymill.operators.factorization import distinct_factors, factorize_ranges
 from tallymill.operators.ranking import number_rows
-from tallymill.sources.memory import from_records
 from tallymill.sources.schemas import TABLES
-from tallymill.sources.tables import load_table
-
-Ranges = DataFrame | Iterable[tuple[int, int]]
+from tallymill.sources.tables import TableSource, as_table, load_table
 
 
-def ranges_table(spark: SparkSession, ranges: Ranges) -> DataFrame:
-    """A table of ranges as it is, or a list of ``(first, last)`` pairs numbered from 1."""
-    if isinstance(ranges, DataFrame):
-        return ranges
-    return from_records(spark, [(number, *bounds) for number, bounds in enumerate(ranges, 1)], TABLES["number_ranges"])
+def ranges_table(spark: SparkSession, ranges: TableSource) -> DataFrame:
+    """A table of ranges or its path, or a list of ``(first, last)`` pairs, which are numbered from 1."""
+    if not isinstance(ranges, DataFrame | str):
+        ranges = [(number, *bounds) for number, bounds in enumerate(ranges, 1)]
+    return as_table(spark, ranges, TABLES["number_ranges"])
 
 
-def factor_table(spark: SparkSession, ranges: Ranges) -> DataFrame:
+def factor_table(spark: SparkSession, ranges: TableSource) -> DataFrame:
     """List every integer of every range with its prime factors."""
     ranges = ranges_table(spark, ranges)
     report.preview("Distinct factors, ascending", distinct_factors(ranges).orderBy("factor"), rows=100)
     return factorize_ranges(ranges).select("range_id", "n", "factors")
 
 
-def factor_list(spark: SparkSession, ranges: Ranges) -> DataFrame:
+def factor_list(spark: SparkSession, ranges: TableSource) -> DataFrame:
     """List the distinct factors of all integers in the ranges, numbered in ascending order."""
     return number_rows(distinct_factors(ranges_table(spark, ranges)), ["factor"])
 

@@ -18,7 +18,7 @@ from tallymill.operators.splitting import TRAIN, fold_of, random_split, systemat
 from tallymill.sinks.files import write_csv
 from tallymill.sources.memory import from_records
 from tallymill.sources.schemas import TABLES
-from tallymill.sources.tables import CSV_DIALECT, load_table, read_csv, read_table
+from tallymill.sources.tables import CSV_DIALECT, TableSource, as_table, load_table, read_csv
 from tallymill.workspace import new_folder
 
 LEAST_SQUARES = LinearFit()
@@ -35,6 +35,11 @@ L1_SHARES = (0.0, 0.8, 1.0)
 _NEARLY_PERFECT = 1e-4
 
 
+def usable_samples(spark: SparkSession, samples: TableSource) -> DataFrame:
+    """The samples whose ``x`` and ``label`` are finite. Files and tuples are read under the declared schema."""
+    return as_table(spark, samples, TABLES["xy_samples"]).where(all_finite(LEAST_SQUARES.columns))
+
+
 def read_inputs(spark: SparkSession, path: str) -> DataFrame:
     """``(input_id, x)`` from CSV files whose header names ``X`` and, if they have one, ``input_id``."""
     text = spark.read.options(**CSV_DIALECT).csv(path)
@@ -49,7 +54,7 @@ def predict_values(spark: SparkSession, model: LinearModel, values: Sequence[flo
 
 def train_score_export(
     spark: SparkSession,
-    samples: str,
+    samples: TableSource,
     inputs: str,
     output: str,
     penalty: float = 0.0,
@@ -62,10 +67,9 @@ def train_score_export(
     result holds the predictions for all samples, the ad-hoc values and the inputs, told apart by ``origin``.
     """
     folders.require_unused(spark, output)
-    fit = LinearFit(penalty=penalty, l1_share=l1_share)
-    usable = read_table(spark, samples, TABLES["xy_samples"]).where(all_finite(fit.columns))
-    marked = random_split(usable, "sample_id", seed=seed).withColumn("in_training", F.col("split") == TRAIN)
-    model = _fit_and_report(fit, marked.where("in_training"))
+    marked = random_split(usable_samples(spark, samples), "sample_id", seed=seed)
+    marked = marked.withColumn("in_training", F.col("split") == TRAIN)
+    model = _fit_and_report(LinearFit(penalty=penalty, l1_share=l1_share), marked.where("in_training"))
 
     scored_inputs = model.transform(read_inputs(spark, inputs))
     write_csv(scored_inputs.select(F.col("x").alias("X"), "prediction"), output)
@@ -104,9 +108,23 @@ def line_at_values(
     return predictions.select("input_no", "x", slope.alias("slope"), intercept.alias("intercept"), "prediction")
 
 
-def score_with_saved_model(inputs: DataFrame, model: str, output: str) -> DataFrame:
-    """Predict from the model saved at ``model``, write the predictions as CSV and return what was written."""
-    spark = inputs.sparkSession
+def train_line(
+    spark: SparkSession,
+    samples: TableSource,
+    model: str,
+    penalty: float = ELASTIC_NET.penalty,
+    l1_share: float = ELASTIC_NET.l1_share,
+) -> DataFrame:
+    """Fit a line to all samples, save it in the new folder ``model``, and list its terms."""
+    line = _fit_and_report(LinearFit(penalty=penalty, l1_share=l1_share), usable_samples(spark, samples))
+    line.save(spark, model)
+    return line.terms(spark)
+
+
+def score_with_saved_model(spark: SparkSession, inputs: DataFrame | str, model: str, output: str) -> DataFrame:
+    """Predict for a table or for CSV files from a saved line, write the predictions as CSV, and return those."""
+    if isinstance(inputs, str):
+        inputs = read_inputs(spark, inputs)
     predictions = LinearModel.load(spark, model).transform(inputs)
     write_csv(predictions, output)
     return read_csv(spark, output, predictions.schema)
@@ -158,8 +176,9 @@ def regression_elastic_net_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def regression_saved_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions for all inputs from an elastic-net line that was saved and loaded again."""
     folder = new_folder(spark, "scoring")
-    ELASTIC_NET.fit(load_table(spark, data_dir, "xy_samples")).save(spark, f"{folder}/model")
-    return score_with_saved_model(load_table(spark, data_dir, "x_inputs"), f"{folder}/model", f"{folder}/predictions")
+    model, output = f"{folder}/model", f"{folder}/predictions"
+    train_line(spark, load_table(spark, data_dir, "xy_samples"), model)
+    return score_with_saved_model(spark, load_table(spark, data_dir, "x_inputs"), model, output)
 
 
 def regression_holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,10 +32,15 @@ def valued_lines(orders: DataFrame) -> DataFrame:
     return orders.withColumn("value", F.col("quantityordered") * F.col("priceeach")).where(is_finite("value"))
 
 
+def dated_lines(orders: DataFrame) -> DataFrame:
+    """The :func:`valued_lines` that have some text in ``orderdate``."""
+    return valued_lines(orders).where(F.col("orderdate") != "")
+
+
 def sales_by_date(orders: DataFrame, *by: str) -> DataFrame:
     """``lines``, ``total_sales`` and ``largest_line`` per exact ``orderdate`` text, for a table or a stream."""
-    dated = valued_lines(orders).where(F.col("orderdate") != "")
-    return dated.groupBy(*by, "orderdate").agg(
+    by_date = dated_lines(orders).groupBy(*by, "orderdate")
+    return by_date.agg(
         F.count("*").alias("lines"), stable_sum("value").alias("total_sales"), F.max("value").alias("largest_line")
     )
 

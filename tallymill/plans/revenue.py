@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Mapping
 from functools import reduce
 from typing import NamedTuple
 
@@ -12,14 +12,11 @@ from pyspark.sql import functions as F
 from tallymill import report
 from tallymill.sinks.keyed_table import KeyedTable
 from tallymill.sources.memory import from_records
-from tallymill.sources.schemas import BIGINT, INT, columns
-from tallymill.sources.tables import load_table
+from tallymill.sources.tables import TableSource, load_table, read_table
 from tallymill.workspace import new_output
 
 REPORT_YEAR = 2019
 
-_TOTALS = columns(shop_id=BIGINT, year=INT, records=BIGINT, total_euros=BIGINT)
-
 
 class Takings(NamedTuple):
     """What a shop took in a year. A business with one shop can leave ``shop_id`` out."""
@@ -29,45 +26,48 @@ class Takings(NamedTuple):
     shop_id: int = 0
 
 
-Source = DataFrame | Iterable[Takings | tuple]
-
-
-def takings_table(spark: SparkSession, source: Source) -> DataFrame:
-    """A table or a list of :class:`Takings` as non-null ``(shop_id, year, euros)``. A null fails the job."""
-    if not isinstance(source, DataFrame):
+def takings_table(spark: SparkSession, source: TableSource) -> DataFrame:
+    """A table, its path or a list of :class:`Takings` as ``(shop_id, year, euros)``. A null fails the job."""
+    if isinstance(source, str):
+        source = read_table(spark, source)
+    elif not isinstance(source, DataFrame):
         source = from_records(spark, [Takings(*record) for record in source], "year int, euros int, shop_id bigint")
-    elif "shop_id" not in source.columns:
+    if "shop_id" not in map(str.lower, source.columns):
         source = source.withColumn("shop_id", F.lit(0))
     return source.select(_required("shop_id", "bigint"), _required("year", "int"), _required("euros", "int"))
 
 
-def combine_sources(spark: SparkSession, *sources: Source) -> DataFrame:
+def combine_sources(spark: SparkSession, *sources: TableSource) -> DataFrame:
     """All records of all sources, repeats included."""
     return reduce(DataFrame.unionByName, (takings_table(spark, source) for source in sources))
 
 
-def report_single_source(spark: SparkSession, source: Source, year: int = REPORT_YEAR) -> DataFrame:
-    """The first record of ``year`` and the record with the highest amount. Nothing is summed."""
+def report_single_source(spark: SparkSession, source: TableSource, year: int = REPORT_YEAR) -> DataFrame:
+    """Look up a year's first record and the record with the highest amount. Nothing is summed."""
     takings = takings_table(spark, source)
     report.preview("Takings", takings)
-    of_year = takings.where(F.col("year") == year).orderBy("shop_id", "euros")
-    highest = takings.orderBy(F.desc("euros"), "year", "shop_id")
-    return _first_as(f"year_{year}", of_year).union(_first_as("highest", highest))
+    record = F.struct("shop_id", "year", "euros")
+    first_of_year = F.min(F.when(F.col("year") == year, record))
+    highest = F.min_by(record, F.struct(-F.col("euros").cast("long"), "year", "shop_id"))
+    return _findings(takings, {f"year_{year}": first_of_year, "highest": highest})
 
 
-def report_sources(spark: SparkSession, *sources: Source, year: int = REPORT_YEAR, view: str = "takings") -> DataFrame:
-    """The total of ``year`` and the year with the highest total. SQL can see the records as ``view``."""
+def report_sources(
+    spark: SparkSession, *sources: TableSource, year: int = REPORT_YEAR, view: str = "takings"
+) -> DataFrame:
+    """Combine sources of takings, and report a year's total and the year with the highest total.
 
-    def finding(name: str, which_year: Column, total: Column) -> Column:
-        return F.struct(F.lit(name).alias("finding"), which_year.alias("year"), total.alias("total_euros"))
+    SQL can see the combined records as ``view``.
+    """
+
+    def year_total(which_year: Column, total: Column) -> Column:
+        return F.when(total.isNotNull(), F.struct(which_year.alias("year"), total.alias("total_euros")))
 
     takings = combine_sources(spark, *sources)
     takings.createOrReplaceTempView(view)
     totals = takings.groupBy("year").agg(F.sum("euros").alias("total_euros"))
-    findings = F.array(
-        finding(f"year_{year}", F.lit(year), _total_of(year)), finding("highest", _best_year(), F.max("total_euros"))
-    )
-    return totals.agg(findings.alias("findings")).select(F.inline("findings")).where(F.isnotnull("total_euros"))
+    of_year, highest = year_total(F.lit(year), _total_of(year)), year_total(_best_year(), F.max("total_euros"))
+    return _findings(totals, {f"year_{year}": of_year, "highest": highest})
 
 
 def shop_report(takings: DataFrame, year: int = REPORT_YEAR) -> DataFrame:
@@ -80,16 +80,16 @@ def shop_report(takings: DataFrame, year: int = REPORT_YEAR) -> DataFrame:
     )
 
 
-def totals_table(spark: SparkSession, path: str) -> KeyedTable:
-    """The table at ``path`` of ``records`` and ``total_euros`` per shop and year."""
-    return KeyedTable(spark, path, _TOTALS, rules={"records": F.sum, "total_euros": F.sum})
-
+def merge_takings(spark: SparkSession, source: TableSource, table: str, delivery: str) -> DataFrame:
+    """Add a named delivery of takings to the totals per shop and year, and return those totals.
 
-def merge_takings(table: KeyedTable, source: Source, delivery: str) -> bool:
-    """Add a delivery of takings to a :func:`totals_table`; False if it was merged before."""
-    by_shop_and_year = takings_table(table.spark, source).groupBy("shop_id", "year")
+    The totals are kept in the folder ``table``. A delivery that was merged before changes nothing.
+    """
+    by_shop_and_year = takings_table(spark, source).groupBy("shop_id", "year")
     changes = by_shop_and_year.agg(F.count("*").alias("records"), F.sum("euros").alias("total_euros"))
-    return table.merge(changes, delivery)
+    totals = KeyedTable(spark, table, changes.schema, rules={"records": F.sum, "total_euros": F.sum})
+    totals.merge(changes, delivery)
+    return totals.read()
 
 
 def _required(name: str, data_type: str) -> Column:
@@ -98,8 +98,11 @@ def _required(name: str, data_type: str) -> Column:
     return value.alias(name)
 
 
-def _first_as(finding: str, ordered: DataFrame) -> DataFrame:
-    return ordered.limit(1).select(F.lit(finding).alias("finding"), "*")
+def _findings(frame: DataFrame, aggregates: Mapping[str, Column]) -> DataFrame:
+    """One row, named in ``finding``, for each struct-valued aggregate that isn't null. All share one scan."""
+    found = frame.agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
+    rows = found.unpivot([], None, "finding", "figures")
+    return rows.where(F.isnotnull("figures")).select("finding", "figures.*")
 
 
 def _total_of(year: int) -> Column:
@@ -134,7 +137,6 @@ def revenue_shop_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def revenue_totals_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals per shop and year, built from the main ledger with the other sources merged in."""
     main, extra = _sources(spark, data_dir)
-    table = totals_table(spark, new_output(spark, "revenue-totals"))
-    merge_takings(table, main, "main")
-    merge_takings(table, extra, "extra")
-    return table.read()
+    table = new_output(spark, "revenue-totals")
+    merge_takings(spark, main, table, "main")
+    return merge_takings(spark, extra, table, "extra")

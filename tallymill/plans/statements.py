@@ -15,11 +15,21 @@ from tallymill.streaming.replay import Replay, in_order_of
 
 Relation = DataFrame | str | Sequence[Mapping | tuple]
 
-# Order sales per booking year and size of deal. ``arriving_orders`` may be a table or a stream.
+# The ten best selling days. Here and below, ``order_records`` may be a table or a stream.
+BEST_DAYS = """
+    SELECT orderdate, round(sum(quantityordered * priceeach), 2) AS total_sales
+    FROM order_records
+    WHERE orderdate <> '' AND abs(quantityordered * priceeach) < double('inf')
+    GROUP BY orderdate
+    ORDER BY total_sales DESC, orderdate
+    LIMIT 10
+"""
+
+# Order sales per booking year and size of deal.
 SALES_BY_DEAL_SIZE = """
     SELECT year_id AS year, coalesce(deal_sizes.name, 'unknown') AS deal_size,
            count(*) AS lines, round(sum(quantityordered * priceeach), 2) AS order_sales
-    FROM arriving_orders LEFT JOIN deal_sizes ON dealsize = deal_sizes.code
+    FROM order_records LEFT JOIN deal_sizes ON dealsize = deal_sizes.code
     WHERE year_id IS NOT NULL AND abs(quantityordered * priceeach) < double('inf')
     GROUP BY ALL
 """
@@ -79,14 +89,29 @@ def _as_frame(spark: SparkSession, relation: Relation) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist(records))
 
 
-def sql_over_registered_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Yearly order sales by size of deal, from SQL over a stream and a list, beside the shops' takings."""
+def _replay_orders(orders: DataFrame, fields: Sequence[str], statement: str, **relations: Relation) -> DataFrame:
+    """The final answer to ``statement`` when ``fields`` of ``orders`` arrive as the stream ``order_records``."""
+
+    def job(spark: SparkSession, inbox: Inbox, output: str) -> StreamJob:
+        return sql_job(spark, statement, {"order_records": stream_order_files(spark, inbox), **relations}, output)
+
+    return Replay.stage(orders, in_order_of(orders, "chunk"), fields).run(job)
 
-    def sales_job(spark: SparkSession, inbox: Inbox, output: str) -> StreamJob:
-        relations = {"arriving_orders": stream_order_files(spark, inbox), "deal_sizes": DEAL_SIZES}
-        return sql_job(spark, SALES_BY_DEAL_SIZE, relations, output)
 
+def sql_best_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best selling days, from SQL over the table of order lines."""
+    return run_sql(spark, BEST_DAYS, {"order_records": load_table(spark, data_dir, "order_lines")})
+
+
+def stream_sql_best_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best selling days, from the same SQL over the order lines as they arrive."""
     orders = load_table(spark, data_dir, "order_lines")
-    replay = Replay.stage(orders, in_order_of(orders, "chunk"), ["year_id", "dealsize", "quantityordered", "priceeach"])
+    return _replay_orders(orders, ["orderdate", "quantityordered", "priceeach"], BEST_DAYS)
+
+
+def sql_over_registered_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly order sales by size of deal, from SQL over a stream and a list, beside the shops' takings."""
+    orders, fields = load_table(spark, data_dir, "order_lines"), ["year_id", "dealsize", "quantityordered", "priceeach"]
+    sales = _replay_orders(orders, fields, SALES_BY_DEAL_SIZE, deal_sizes=DEAL_SIZES)
     revenue = {name: table_path(data_dir, name) for name in ("revenue_main", "revenue_extra")}
-    return run_sql(spark, SALES_BESIDE_TAKINGS, {"sales_by_deal_size": replay.run(sales_job), **revenue})
+    return run_sql(spark, SALES_BESIDE_TAKINGS, {"sales_by_deal_size": sales, **revenue})

@@ -1,8 +1,10 @@
-"""The result of the ready-made query in :mod:`tallymill.plans.statements`, stated in DuckDB SQL."""
+"""The results of the ready-made queries in :mod:`tallymill.plans.statements`, stated in DuckDB SQL."""
 
-from tallymill.plans.retail_sql import DATED_LINES
+from tallymill.plans.retail_sql import BEST_DAYS, DATED_LINES
 from tallymill.plans.revenue_sql import TAKINGS
 
+BEST_DAYS_IN_CENTS = f"SELECT orderdate, round(total_sales, 2) AS total_sales FROM ({BEST_DAYS})"
+
 DEAL_SALES_BESIDE_TAKINGS = f"""
 WITH {DATED_LINES}, {TAKINGS},
 deal_sales AS (

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallymill.ml.linear import trend_line
 from tallymill.operators.ranges import expand_ranges
 from tallymill.operators.ranking import top_rows_per_group
-from tallymill.operators.sketches import distinct_sketch, frequent_items
+from tallymill.operators.sketches import distinct_sketch, frequent_items, sketch_estimate
 from tallymill.plans.corpus import ARTICLES, LYRICS
 from tallymill.sources.tables import load_table
 from tallymill.workspace import materialize
@@ -68,8 +68,8 @@ def vocabulary_sizes(lines: DataFrame) -> DataFrame:
     by_folder = words(_with_folder(lines), "folder").groupBy("folder")
     sketched = by_folder.agg(F.count("*").alias("words"), distinct_sketch("word").alias("sketch"))
     sketches = materialize(sketched, "vocabularies")
-    overall = sketches.agg(F.hll_sketch_estimate(F.hll_union_agg("sketch"))).scalar()
-    estimates = {"distinct_words": F.hll_sketch_estimate("sketch"), "distinct_words_overall": overall}
+    overall = sketches.agg(sketch_estimate(F.hll_union_agg("sketch"))).scalar()
+    estimates = {"distinct_words": sketch_estimate("sketch"), "distinct_words_overall": overall}
     return sketches.withColumns(estimates).drop("sketch")
 
 

@@ -16,8 +16,8 @@ from tallymill.sinks.files import write_parquet
 from tallymill.sinks.keyed_table import KeyedTable
 from tallymill.sources.delimited import DelimitedFiles
 from tallymill.sources.lines import read_lines
-from tallymill.sources.schemas import BIGINT, DATE, DOUBLE, INT, STRING, columns
-from tallymill.sources.tables import load_table, table_path
+from tallymill.sources.schemas import DATE, DOUBLE, STRING, TABLES
+from tallymill.sources.tables import TableSource, as_table, load_table, table_path
 from tallymill.workspace import new_output
 
 TREND_ORIGIN = date(2015, 1, 1)
@@ -31,15 +31,8 @@ _REPORT_FIELDS = {
     7: StructField("avgwindspeed", STRING),
 }
 
-_STATION_YEARS = columns(
-    station_id=BIGINT,
-    year=INT,
-    records=BIGINT,
-    min_temperature=DOUBLE,
-    max_temperature=DOUBLE,
-    wind_total=DOUBLE,
-    wind_readings=BIGINT,
-)
+# How a delivery's figures for a station and year combine with the stored ones.
+_MERGE_RULES = dict(records=F.sum, min_temperature=F.min, max_temperature=F.max, wind_total=F.sum, wind_readings=F.sum)
 
 
 def with_year(readings: DataFrame) -> DataFrame:
@@ -117,10 +110,11 @@ def station_trends(readings: DataFrame) -> DataFrame:
     )
 
 
-def merge_station_years(readings: DataFrame, table: str, delivery: str) -> bool:
-    """Merge a delivery of readings into the figures per station and year; False if it was merged before.
+def merge_station_years(spark: SparkSession, readings: TableSource, table: str, delivery: str) -> DataFrame:
+    """Merge a named delivery of readings into the figures per station and year, and return those figures.
 
-    The table keeps the sum and count behind each mean, so late readings need no earlier delivery.
+    The folder ``table`` keeps the sum and count behind each mean, so late readings need no earlier
+    delivery. A delivery that was merged before changes nothing.
     """
     wind = finite_or_null("avgwindspeed")
     figures = [
@@ -129,15 +123,11 @@ def merge_station_years(readings: DataFrame, table: str, delivery: str) -> bool:
         F.sum(wind).alias("wind_total"),
         F.count(wind).alias("wind_readings"),
     ]
-    changes = dated(readings).groupBy("station_id", "year").agg(*figures)
-    return _station_year_table(readings.sparkSession, table).merge(changes, delivery)
-
-
-def read_station_years(spark: SparkSession, table: str) -> DataFrame:
-    """The figures that :func:`merge_station_years` keeps."""
-    figures = _station_year_table(spark, table).read()
+    changes = dated(as_table(spark, readings, TABLES["weather_days"])).groupBy("station_id", "year").agg(*figures)
+    stored = KeyedTable(spark, table, changes.schema, _MERGE_RULES)
+    stored.merge(changes, delivery)
     mean_wind = F.try_divide("wind_total", "wind_readings")
-    return figures.withColumn("avg_wind_speed", mean_wind).drop("wind_total", "wind_readings")
+    return stored.read().withColumn("avg_wind_speed", mean_wind).drop("wind_total", "wind_readings")
 
 
 def _temperature_range() -> list[Column]:
@@ -147,11 +137,6 @@ def _temperature_range() -> list[Column]:
     ]
 
 
-def _station_year_table(spark: SparkSession, path: str) -> KeyedTable:
-    rules = dict(records=F.sum, min_temperature=F.min, max_temperature=F.max, wind_total=F.sum, wind_readings=F.sum)
-    return KeyedTable(spark, path, _STATION_YEARS, rules)
-
-
 def weather_yearly_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The yearly report over the archived weather files."""
     return report_weather_files(spark, "weather/", archive=table_path(data_dir, "csv_lines"))
@@ -187,6 +172,5 @@ def weather_station_year_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     readings = load_table(spark, data_dir, "weather_days")
     (newest,) = readings.agg(F.max("chunk")).first()
     table = new_output(spark, "station-years")
-    merge_station_years(readings.where(F.col("chunk") < F.lit(newest)), table, "history")
-    merge_station_years(readings.where(F.col("chunk") == F.lit(newest)), table, f"chunk-{newest}")
-    return read_station_years(spark, table)
+    merge_station_years(spark, readings.where(F.col("chunk") < F.lit(newest)), table, "history")
+    return merge_station_years(spark, readings.where(F.col("chunk") == F.lit(newest)), table, f"chunk-{newest}")

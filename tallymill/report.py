@@ -17,20 +17,21 @@ def is_wanted() -> bool:
     return log.isEnabledFor(logging.INFO)
 
 
+def text(title: str, body: str) -> None:
+    """Report some lines of text."""
+    log.info("%s\n%s\n", title, body.rstrip())
+
+
 def schema(title: str, frame: DataFrame) -> None:
     """Report the names and types of the columns of ``frame``."""
     if is_wanted():
-        log.info("%s\n%s", title, frame.schema.treeString())
+        text(title, frame.schema.treeString())
 
 
 def preview(title: str, frame: DataFrame, rows: int = 20) -> None:
-    """Report the first ``rows`` rows of ``frame``."""
-    if is_wanted():
-        log.info("%s\n%s", title, as_text(frame, rows))
-
-
-def as_text(frame: DataFrame, rows: int = 20) -> str:
-    """The first ``rows`` rows of ``frame`` as aligned text under their column names."""
+    """Report the first ``rows`` rows of ``frame``, aligned under their column names."""
+    if not is_wanted():
+        return
     cells = [frame.columns] + [["null" if value is None else str(value) for value in row] for row in frame.take(rows)]
     widths = [max(map(len, column)) for column in zip(*cells)]
-    return "\n".join("  ".join(map(str.ljust, row, widths)).rstrip() for row in cells)
+    text(title, "\n".join("  ".join(map(str.ljust, row, widths)).rstrip() for row in cells))

@@ -7,7 +7,12 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# HotSpot never compiles a method of over 8,000 bytes. For a stage whose generated code is that long, as
+# when dozens of fields are parsed, this makes Spark use its per-operator code, which is then twice as fast.
+COMPILABLE_CODE = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
 DEFAULT_SETTINGS = {
+    **COMPILABLE_CODE,
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     # Recording the Python call site of every column expression costs more than building it.

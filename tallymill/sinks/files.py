@@ -12,7 +12,7 @@ from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 
 from tallymill import folders
-from tallymill.session import temporary_settings
+from tallymill.session import COMPILABLE_CODE, temporary_settings
 from tallymill.sources.tables import CSV_DIALECT
 
 # A CSV file with line breaks inside quotes can't be split among tasks, so files are kept this short.
@@ -52,5 +52,6 @@ def write_files(frame: DataFrame, folder: str, file_format: str, partition_by: S
     """Write ``frame`` as ``parquet`` or ``csv`` files, with one subfolder per value of ``partition_by``."""
     spark = frame.sparkSession
     folders.require_unused(spark, folder)
-    with temporary_settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": str(_OPEN_FILES[file_format])}):
+    settings = {**COMPILABLE_CODE, "spark.sql.maxConcurrentOutputFileWriters": str(_OPEN_FILES[file_format])}
+    with temporary_settings(spark, settings):
         frame.write.save(folder, file_format, "errorifexists", list(partition_by), **options)

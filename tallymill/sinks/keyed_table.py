@@ -46,14 +46,15 @@ class KeyedTable:
     Every merge adds one folder, named after its delivery, and touches no other. So the data and the
     record of having merged it appear together, and a stopped merge leaves the table as it was. Up to
     ``max_pending`` merges in a row store only their changed keys, which :meth:`read` folds in; the
-    next one stores the whole table anew. A table has one writer at a time.
+    next one stores the whole table anew. The folders before that one may then be emptied, but their
+    names must stay. A table has one writer at a time.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     rules: Mapping[str, Callable[[str], Column]]
-    max_pending: int = 0
+    max_pending: int = 8
 
     def merge(self, changes: DataFrame, delivery: str | int) -> bool:
         """Update old keys and insert new ones from ``changes``, which has one row per key.

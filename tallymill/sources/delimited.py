@@ -8,6 +8,7 @@ reader is for files whose faults must be found, counted and traced to their line
 from __future__ import annotations
 
 import operator
+from collections import Counter
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import reduce
@@ -50,8 +51,8 @@ class DelimitedFiles:
 
     def read_checked(self, schema: StructType) -> DataFrame:
         """Like :meth:`read_traced`, with the raw ``line`` and the ``reason`` why it is invalid, or null."""
-        records = self._records(number_lines(self.lines))
-        return records.select("path", "line_no", *_typed_fields(schema), "line", _fault(schema).alias("reason"))
+        records = self._records(number_lines(self.lines)).select("*", *_typed_fields(schema))
+        return records.select("path", "line_no", *schema.names, "line", _fault(schema).alias("reason"))
 
     def infer_schema(self, declared: Mapping[int, StructField] | None = None) -> StructType:
         """The names in the first file's header, made unique, with the types that :meth:`profile` finds.
@@ -85,6 +86,7 @@ class DelimitedFiles:
     def audit(self, schema: StructType) -> DataFrame:
         """Per file: the header positions that differ from ``schema``, and its records counted by fault."""
         lines = self._split(mark_headers(self.lines).where(F.col("is_header") | _is_record()))
+        lines = lines.select("*", *_typed_fields(schema))
         header = F.when(F.col("is_header"), F.col("line")).alias("header")
         # Counting by header text first leaves a few rows per file, and keeps the scan on a hash aggregate.
         tallies = lines.select("path", header, _fault(schema).alias("fault")).groupBy("path", "header", "fault").count()
@@ -112,18 +114,19 @@ class DelimitedFiles:
         return header[0][0] if header else []
 
     def _profile(self) -> list[_FieldProfile]:
-        """One scan of the records; what comes back is one row per header field."""
+        """One scan of the records; what comes back is one count per header field and type."""
         names = self._first_header()
         texts = self._records(self.lines).select(F.posexplode("fields").alias("index", "text"))
-        kinds = texts.where(F.col("index") < len(names)).withColumn("kind", evaluated_once(narrowest_type(F.col("text"))))
-        summary = kinds.groupBy("index").agg(F.count("*"), F.count("kind"), F.min("kind"), F.max("kind"))
-        found = {index: figures for index, *figures in summary.collect()}
-        records = found[0][0] if found else 0
-        profile = []
-        for index, name in enumerate(names):
-            _, filled, narrowest, widest = found.get(index, (0, 0, None, None))
-            profile.append(_FieldProfile(index + 1, name, common_type(narrowest, widest), records - filled))
-        return profile
+        tallies = texts.where(F.col("index") < len(names)).groupBy("index", narrowest_type(F.col("text"))).count()
+        found = [Counter() for _ in names]
+        for index, kind, count in tallies.collect():
+            found[index][kind] = count
+        # Every record has a first field, if only an empty one.
+        records = found[0].total() if found else 0
+        return [
+            _FieldProfile(position, name, common_type(kinds.keys() - {None}), records - kinds.total() + kinds[None])
+            for position, (name, kinds) in enumerate(zip(names, found), 1)
+        ]
 
 
 def _is_record() -> Column:
@@ -138,9 +141,9 @@ def _typed_fields(schema: StructType) -> list[Column]:
 
 
 def _fault(schema: StructType) -> Column:
-    """Why a record's ``fields`` don't fit ``schema``; null if they do."""
+    """Why a record, given as its raw ``fields`` and its typed ones, doesn't fit ``schema``; null if it does."""
     unreadable = [
-        (F.get("fields", index) != "") & F.isnull(parse_value(F.get("fields", index), field.dataType.simpleString()))
+        F.isnull(field.name) & (F.get("fields", index) != "")
         for index, field in enumerate(schema)
         if isinstance(field.dataType, NumericType)
     ]
@@ -152,5 +155,5 @@ def _mismatches(header: Column, schema: StructType) -> Column:
     """The positions, from 1, at which ``header`` lacks the name in ``schema``. Case doesn't matter."""
     names = F.lit([name.lower() for name in schema.names])
     differs = F.zip_with(names, F.coalesce(header, F.array()), lambda name, found: ~name.eqNullSafe(F.lower(found)))
-    positions = F.transform(F.slice(differs, 1, len(schema)), lambda is_different, index: F.when(is_different, index + 1))
+    positions = F.transform(F.slice(differs, 1, len(schema)), lambda is_wrong, index: F.when(is_wrong, index + 1))
     return F.array_compact(positions)

@@ -9,8 +9,8 @@ from tallymill.sources.inbox import Inbox
 from tallymill.sources.schemas import ORDER_DELIMITER, ORDER_FILE, TABLES
 from tallymill.sources.tables import CSV_DIALECT, stream_table
 
-# Quoted text may span lines. Naming the line end keeps carriage returns inside it as they are.
-_ORDER_CSV = {**CSV_DIALECT, "sep": ORDER_DELIMITER, "multiLine": "true", "lineSep": "\n"}
+# Quoted text may span lines. A file's header decides whether its lines end in LF or CR LF.
+_ORDER_CSV = {**CSV_DIALECT, "sep": ORDER_DELIMITER, "multiLine": "true"}
 
 
 def read_order_files(spark: SparkSession, folder: str) -> DataFrame:

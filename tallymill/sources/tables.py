@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallymill.sources.inbox import Inbox
+from tallymill.sources.memory import from_records
 from tallymill.sources.schemas import TABLES
 
 # A header line, and quotes inside a field doubled.
 CSV_DIALECT = {"header": "true", "escape": '"'}
 
+# A table as a job takes it: as itself, as the path of Parquet or CSV data, or as tuples in memory.
+TableSource = DataFrame | str | Iterable[Sequence]
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where the table ``name`` lies in a data folder."""
@@ -39,6 +45,13 @@ def read_table(spark: SparkSession, path: str, schema: StructType | None = None,
     return spark.read.load(path, "parquet", schema)
 
 
+def as_table(spark: SparkSession, source: TableSource, schema: StructType | None = None) -> DataFrame:
+    """A DataFrame as it is, a path as :func:`read_table` reads it, or tuples in the order of ``schema``."""
+    if isinstance(source, DataFrame):
+        return source
+    return read_table(spark, source, schema) if isinstance(source, str) else from_records(spark, source, schema)
+
+
 def stream_table(spark: SparkSession, inbox: Inbox | str, schema: StructType) -> DataFrame:
     """The rows of the files that arrive in ``inbox``, under ``schema``. CSV fields go by position."""
     inbox = Inbox.of(inbox)

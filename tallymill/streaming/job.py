@@ -14,32 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallymill import folders, report
-from tallymill.session import shuffle_partitions, temporary_settings
+from tallymill.session import temporary_settings
 from tallymill.sinks.batch_log import BatchLog
 from tallymill.sources.memory import from_records
-
-# State that grows with the input lives on disk rather than on the heap, and checkpoints only its changes.
-LARGE_STATE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
-# On a mounted file system, Spark's default way of renaming checkpoint files starts several processes per file.
-_PLAIN_RENAMES = {
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
-    )
-}
-
-_CORES_PER_SMALL_STORE = 8
-
-
-def small_state(spark: SparkSession) -> dict[str, str]:
-    """Settings for state with few keys, such as days. Every state partition writes a file per batch."""
-    partitions = max(spark.sparkContext.defaultParallelism // _CORES_PER_SMALL_STORE, 2)
-    return {"spark.sql.shuffle.partitions": str(min(partitions, shuffle_partitions(spark)))}
+from tallymill.streaming.settings import checkpoint_settings, small_state
+from tallymill.workspace import scratch_scope
 
 
 @dataclass(frozen=True)
@@ -52,34 +31,38 @@ class StreamJob:
     result: Callable[[], DataFrame]
     settings: Mapping[str, str] = field(default_factory=dict)
 
-    def start(self) -> StreamingQuery:
-        """Start in the background. The query copies the session's settings, so its own don't leak."""
-        renames = _PLAIN_RENAMES if folders.is_mounted(self.spark, self.output) else {}
-        with temporary_settings(self.spark, {**renames, **self.settings}):
-            return self.writer.start(checkpointLocation=f"{self.output}/checkpoint")
-
     @contextmanager
-    def running(self) -> Iterator[StreamingQuery]:
-        """Run during a ``with`` block, then finish the pending input and stop."""
-        query = self.start()
-        try:
+    def running(self, interval: str = "0 seconds") -> Iterator[StreamingQuery]:
+        """Look for new files every ``interval`` during a ``with`` block, then finish the pending input and stop."""
+        with self._started(processingTime=interval) as query:
             yield query
             query.processAllAvailable()
-        finally:
-            query.stop()
 
     def catch_up(self) -> DataFrame:
-        """Process the files that have arrived so far, stop, and return the result."""
-        with self.running():
-            pass
+        """Process the files that have arrived so far, stop, and return the result. This suits a scheduled run."""
+        with self._started(availableNow=True) as query:
+            query.awaitTermination()
         return self.result()
 
+    @contextmanager
+    def _started(self, **trigger) -> Iterator[StreamingQuery]:
+        """A query copies the session's settings when it starts, so the job's own apply to it alone."""
+        checkpoint = f"{self.output}/checkpoint"
+        with temporary_settings(self.spark, {**checkpoint_settings(self.spark, checkpoint), **self.settings}):
+            query = self.writer.trigger(**trigger).start(checkpointLocation=checkpoint)
+        try:
+            yield query
+        finally:
+            query.stop()
+
 
 def batch_writer(stream: DataFrame, store: Callable[[DataFrame, int], bool], mode: str = "append") -> DataStreamWriter:
     """A writer that hands each micro-batch to ``store``, which returns False if it has that batch already."""
 
     def on_batch(rows: DataFrame, batch: int) -> None:
-        if not store(rows, batch):
+        with scratch_scope():
+            is_new = store(rows, batch)
+        if not is_new:
             # A batch that is repeated after a failure must still run, for Spark to rebuild its state.
             rows.write.format("noop").mode("append").save()
 
@@ -87,7 +70,10 @@ def batch_writer(stream: DataFrame, store: Callable[[DataFrame, int], bool], mod
 
 
 def snapshot_job(
-    aggregate: DataFrame, output: str, finish: Callable[[DataFrame], DataFrame] = lambda rows: rows, history: bool = False
+    aggregate: DataFrame,
+    output: str,
+    finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    history: bool = False,
 ) -> StreamJob:
     """Publish a whole small aggregate, passed through ``finish``, to ``output/snapshots`` after every batch.
 

@@ -34,7 +34,7 @@ def late_orders_job(
     spark: SparkSession, inbox: Inbox | str, output: str, grace_days: int = GRACE_DAYS
 ) -> StreamJob:
     """Keep each day's on-time and late sales, and set the late order lines aside."""
-    totals = KeyedTable(spark, f"{output}/totals", _TOTALS, dict.fromkeys(_TOTALS.names[1:], F.sum), max_pending=8)
+    totals = KeyedTable(spark, f"{output}/totals", _TOTALS, dict.fromkeys(_TOTALS.names[1:], F.sum))
     late = late_lines(spark, output)
     latest_day, figures = F.max(F.unix_date("day")), _daily_figures()
 

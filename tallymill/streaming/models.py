@@ -1,4 +1,7 @@
-"""Models on streams: scoring arriving rows with a fixed model, and keeping a model current."""
+"""Models on streams: scoring arriving rows with a fixed model, and keeping a model current.
+
+A job takes its ``model`` as itself or as the folder in which it was saved.
+"""
 
 from __future__ import annotations
 
@@ -32,8 +35,10 @@ DECAY = 0.5
 _DRIFT_DELIVERIES = 5
 
 
-def scoring_job(spark: SparkSession, inbox: Inbox | str, output: str, model: LinearModel) -> StreamJob:
+def scoring_job(spark: SparkSession, inbox: Inbox | str, output: str, model: LinearModel | str) -> StreamJob:
     """Append a prediction for every arriving ``input_id,x`` to an output folder."""
+    if isinstance(model, str):
+        model = LinearModel.load(spark, model)
     return append_job(model.transform(stream_table(spark, inbox, TABLES["x_inputs"])), output)
 
 
@@ -52,11 +57,13 @@ def refit_job(spark: SparkSession, inbox: Inbox | str, output: str) -> StreamJob
     return replace(job, result=current_line)
 
 
-def assignment_job(spark: SparkSession, inbox: Inbox | str, output: str, model: ClusterModel) -> StreamJob:
+def assignment_job(spark: SparkSession, inbox: Inbox | str, output: str, model: ClusterModel | str) -> StreamJob:
     """Append the cluster of every readable point in arriving CSV files to an output folder.
 
     The files' first fields are the model's features. Scaling and centres stay as they were trained.
     """
+    if isinstance(model, str):
+        model = ClusterModel.load(spark, model)
     scaling = model.scaling
     schema = joined(LINE_ADDRESS, doubles(scaling.scaled_columns), columns(cluster=INT), doubles(model.center_columns))
     assignments = BatchLog(spark, f"{output}/assignments", schema)
@@ -70,7 +77,7 @@ def assignment_job(spark: SparkSession, inbox: Inbox | str, output: str, model:
 
 
 def moving_centers_job(
-    spark: SparkSession, inbox: Inbox | str, output: str, model: ClusterModel, decay: float = DECAY
+    spark: SparkSession, inbox: Inbox | str, output: str, model: ClusterModel | str, decay: float = DECAY
 ) -> StreamJob:
     """Move a model's centres towards the points of every batch, so that they follow drifting data.
 
@@ -80,6 +87,8 @@ def moving_centers_job(
     """
     if not 0 <= decay <= 1:
         raise ValueError("decay must lie between 0 and 1")
+    if isinstance(model, str):
+        model = ClusterModel.load(spark, model)
     scaling = model.scaling
     coordinates = doubles([*scaling.scaled_columns, *scaling.columns])
     schema = joined(columns(cluster=INT), coordinates, columns(points=BIGINT, weight=DOUBLE))
@@ -98,7 +107,7 @@ def moving_centers_job(
         weights = decay * weights + step.sizes
         centers = centers + (step.sizes / np.maximum(weights, 1))[:, None] * (step.means - centers)
         clusters = enumerate(zip(centers.tolist(), step.sizes.tolist(), weights.tolist()))
-        rows = [(number, *center, *scaling.restore(center), size, weight) for number, (center, size, weight) in clusters]
+        rows = [(number, *center, *scaling.restore(center), *counts) for number, (center, *counts) in clusters]
         return trail.publish(from_records(spark, rows, schema), batch)
 
     points = stream_table(spark, inbox, doubles(scaling.columns))

@@ -15,14 +15,15 @@ from pyspark.sql import functions as F
 from tallymill import report
 from tallymill.functions.columns import constant
 from tallymill.operators.ranking import top_rows
-from tallymill.plans.retail import TOP, highest_first, sales_by_date
+from tallymill.plans.retail import TOP, dated_lines, highest_first, sales_by_date
 from tallymill.sinks.keyed_table import KeyedTable, newest
 from tallymill.sources.inbox import Inbox
 from tallymill.sources.order_files import stream_order_files
 from tallymill.sources.schemas import DOUBLE, ORDER_DELIMITER, ORDER_FILE
 from tallymill.sources.tables import load_table
-from tallymill.streaming.job import LARGE_STATE, StreamJob, batch_writer, small_state, snapshot_job
+from tallymill.streaming.job import StreamJob, batch_writer, snapshot_job
 from tallymill.streaming.replay import Replay, in_order_of
+from tallymill.streaming.settings import LARGE_STATE, small_state
 
 _VALUE_COLUMNS = ("orderdate", "quantityordered", "priceeach")
 
@@ -56,13 +57,15 @@ def daily_totals_job(spark: SparkSession, inbox: Inbox | str, output: str) -> St
 def deduplicated_totals_job(spark: SparkSession, inbox: Inbox | str, output: str) -> StreamJob:
     """Keep daily totals in which an order line counts once, however often and late it is delivered again.
 
-    The state remembers a 32-byte SHA-256 digest of each distinct line rather than its 25 fields.
+    The state remembers a 32-byte SHA-256 digest of each distinct line rather than its 25 fields. The
+    digest spreads a busy day over all state partitions, and the date before it keeps the keys that a
+    batch looks up close together on disk.
     """
     # Adding zero turns -0.0 into 0.0, which is the same number but another text.
     fields = [(F.col(f.name) + 0.0).alias(f.name) if f.dataType == DOUBLE else f.name for f in ORDER_FILE]
     digest = F.unhex(F.sha2(F.to_json(F.struct(*fields)), 256))
-    lines = stream_order_files(spark, inbox).select(*_VALUE_COLUMNS, digest.alias("digest"))
-    return _upsert_totals(lines.dropDuplicates(["digest"]), output, LARGE_STATE)
+    lines = dated_lines(stream_order_files(spark, inbox)).select(*_VALUE_COLUMNS, digest.alias("digest"))
+    return _upsert_totals(lines.dropDuplicates(["orderdate", "digest"]), output, LARGE_STATE)
 
 
 def reconcile(streamed: DataFrame, orders: DataFrame) -> DataFrame:
@@ -80,7 +83,7 @@ def _upsert_totals(orders: DataFrame, output: str, settings: Mapping[str, str])
     spark = orders.sparkSession
     totals = sales_by_date(orders).select("orderdate", "lines", "total_sales")
     rules = {"lines": newest, "total_sales": newest}
-    table = KeyedTable(spark, f"{output}/totals", totals.schema, rules, max_pending=8)
+    table = KeyedTable(spark, f"{output}/totals", totals.schema, rules)
     return StreamJob(spark, output, batch_writer(totals, table.merge, "update"), table.read, settings)
 
 

@@ -23,7 +23,7 @@ def word_count_job(spark: SparkSession, inbox: Inbox | str, output: str) -> Stre
     The vocabulary never stops growing, so it lives only in that table and not in streaming state as
     well: a batch is counted on its own and added to the stored counts.
     """
-    table = KeyedTable(spark, f"{output}/words", _COUNTS, {"occurrences": F.sum}, max_pending=8)
+    table = KeyedTable(spark, f"{output}/words", _COUNTS, {"occurrences": F.sum})
 
     def store(lines: DataFrame, batch: int) -> bool:
         return table.merge(word_counts(lines), batch)

@@ -53,11 +53,14 @@ CASES = [
     (ingest.points_csv_load, ingest_sql.POINT_RECORDS),
     (ingest.order_csv_validation, ingest_sql.ORDER_FILE_FAULTS),
     (ingest.order_csv_load, ingest_sql.VALID_ORDER_RECORDS),
+    (ingest.order_csv_quarantine, ingest_sql.QUARANTINED_ORDER_LINES),
     (ingest.order_csv_export, ingest_sql.EXPORTED_ORDERS),
     (revenue.revenue_single_source_report, revenue_sql.SINGLE_SOURCE_FINDINGS),
     (revenue.revenue_multi_source_report, revenue_sql.MULTI_SOURCE_FINDINGS),
     (revenue.revenue_shop_report, revenue_sql.SHOP_REPORT),
     (revenue.revenue_totals_merge, revenue_sql.SHOP_YEAR_TOTALS),
+    (statements.sql_best_days, statements_sql.BEST_DAYS_IN_CENTS),
+    (statements.stream_sql_best_days, statements_sql.BEST_DAYS_IN_CENTS),
     (statements.sql_over_registered_tables, statements_sql.DEAL_SALES_BESIDE_TAKINGS),
     (corpus.article_corpus_report, corpus_sql.ARTICLE_SUMMARY),
     (corpus.article_first_lines, corpus_sql.FIRST_ARTICLE_LINES),
