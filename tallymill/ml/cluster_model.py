@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.columns import constant
 from tallymill.ml.features import Scaling
+from tallymill.sinks.files import write_files
 from tallymill.sources.memory import from_records
 
 _SAVED_MODEL = "columns array<string>, lows array<double>, highs array<double>, centers array<array<double>>"
@@ -44,7 +45,7 @@ class ClusterModel:
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store the model as a one-row Parquet table. An existing ``folder`` is refused."""
         record = (self.scaling.columns, self.scaling.lows, self.scaling.highs, self.centers.tolist())
-        from_records(spark, [record], _SAVED_MODEL).write.parquet(folder)
+        write_files(from_records(spark, [record], _SAVED_MODEL), folder, "parquet")
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> ClusterModel:

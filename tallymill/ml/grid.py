@@ -65,12 +65,15 @@ def cell_figures(columns: Sequence[str]) -> list[Column]:
 
 
 def _cell_in_box(columns: Sequence[str], cells: int) -> Column:
-    """The number of a point's cell in its box, which gets as many cells as befit its share of the points."""
+    """The number of a point's cell in its box, which gets as many cells as befit its share of the points.
+
+    A point outside the box belongs to the nearest cell.
+    """
     steps = f"greatest(2, floor(pow({cells} * share, 1 / {len(columns)}) + 1e-9))"
     number = "0"
     for axis, name in enumerate(columns):
         along = f"coalesce(try_divide(`{name}` - low[{axis}], high[{axis}] - low[{axis}]), 0)"
-        number = f"({number}) * {steps} + least(floor({along} * {steps}), {steps} - 1)"
+        number = f"({number}) * {steps} + floor(least(greatest({along}, 0) * {steps}, {steps} - 1))"
     return F.expr(number)
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tallymill.functions.numeric import all_finite
 from tallymill.ml import grid, kernels, seeding
 from tallymill.ml.cluster_model import ClusterModel, with_nearest
-from tallymill.ml.features import Scaling
+from tallymill.ml.features import Scaling, assemble
 from tallymill.workspace import cached
 
 log = logging.getLogger(__name__)
@@ -100,6 +100,14 @@ class PointCloud:
         """The finite rows of ``frame``, scaled over their own range. Every step reads ``frame`` anew."""
         return cls(frame, Scaling.fit(frame, columns))
 
+    @cached_property
+    def cells(self) -> tuple[np.ndarray, np.ndarray]:
+        """The means and weights of the grid summary: a few thousand rows, however many points there are."""
+        summary = grid.summarize(self.points, self.columns, _GRID_CELLS, _MAX_CELL_SHARE)
+        rows = sorted(summary.select("mean", "weight").collect())
+        means = np.reshape([mean for mean, _ in rows], (-1, len(self.columns)))
+        return np.asfortranarray(means), np.array([weight for _, weight in rows], dtype=float)
+
     def fit(self, k: int, seed: int = DEFAULT_SEED) -> Clustering:
         """``k`` non-empty clusters in ascending order of their centres; fewer if distinct points are fewer."""
         return self.fit_many([(k, seed)])[0]
@@ -159,21 +167,13 @@ class PointCloud:
     def _start(self, k: int, seed: int, attempts: int) -> np.ndarray:
         """Centres to begin with: from the grid summary or, in too many dimensions for one, from Spark ML."""
         if len(self.columns) <= grid.MAX_DIMENSIONS:
-            return seeding.choose_start(*self._cells, k, seed, attempts)
+            return seeding.choose_start(*self.cells, k, seed, attempts)
         any_point = np.reshape(self.points.take(1), (-1, len(self.columns)))
         if k == 1 or not len(any_point):
             return any_point
-        vectors = self.points.select(F.array(*self.columns).alias("features"))
+        vectors = assemble(self.points, self.columns, as_vector=True)
         return np.array(KMeans(k=k, seed=seed).fit(vectors).clusterCenters())
 
-    @cached_property
-    def _cells(self) -> tuple[np.ndarray, np.ndarray]:
-        """The means and weights of the grid summary: a few thousand rows, however many points there are."""
-        summary = grid.summarize(self.points, self.columns, _GRID_CELLS, _MAX_CELL_SHARE)
-        rows = sorted(summary.select("mean", "weight").collect())
-        means = np.reshape([mean for mean, _ in rows], (-1, len(self.columns)))
-        return np.asfortranarray(means), np.array([weight for _, weight in rows], dtype=float)
-
     def _next_centers(self, clustering: Clustering, k: int) -> np.ndarray | None:
         """Where the centres go next, or None if they stay. A missing cluster starts at the farthest point."""
         occupied = clustering.sizes > 0

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.numeric import all_finite
 from tallymill.ml.moments import Moments, measure, pool
+from tallymill.sinks.files import write_files
 from tallymill.sources.memory import from_records
 
 _SAVED_MODEL = "features array<string>, coefficients array<double>, intercept double"
@@ -57,7 +58,8 @@ class LinearModel:
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store the model as a one-row Parquet table. An existing ``folder`` is refused."""
-        from_records(spark, [(self.features, self.coefficients, self.intercept)], _SAVED_MODEL).write.parquet(folder)
+        record = (self.features, self.coefficients, self.intercept)
+        write_files(from_records(spark, [record], _SAVED_MODEL), folder, "parquet")
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> LinearModel:

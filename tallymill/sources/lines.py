@@ -31,8 +31,8 @@ def read_lines(spark: SparkSession, pattern: str, archive: str | None = None) ->
     """``path`` and ``line`` for the files that ``pattern`` names, in ``archive`` if one is given.
 
     A pattern is a file, a folder with everything below it, or a path in which ``*`` and ``?`` stand
-    for parts of a name. A third column tells :func:`number_lines` and :func:`mark_headers` where each
-    line came from.
+    for parts of a name; ``folder/*`` is the whole folder. A third column tells :func:`number_lines` and
+    :func:`mark_headers` where each line came from.
     """
     if archive:
         return spark.read.schema(LINES).parquet(archive).where(_matches(F.col("path"), pattern))
@@ -118,6 +118,7 @@ def _fixed_start(pattern: str) -> str:
 
 def _matches(path: Column, pattern: str) -> Column:
     """Whether ``pattern`` names ``path``. The part before any wildcard is pushed into the Parquet scan."""
+    pattern = re.sub(r"/\*\Z", "/", pattern)
     start = _fixed_start(pattern)
     if start == pattern:
         return path.startswith(pattern) if pattern.endswith("/") else (path == pattern) | path.startswith(pattern + "/")

@@ -9,8 +9,14 @@ from tallymill.sources.inbox import Inbox
 from tallymill.sources.schemas import ORDER_DELIMITER, ORDER_FILE, TABLES
 from tallymill.sources.tables import CSV_DIALECT, stream_table
 
-# Quoted text may span lines. A file's header decides whether its lines end in LF or CR LF.
-_ORDER_CSV = {**CSV_DIALECT, "sep": ORDER_DELIMITER, "multiLine": "true"}
+_ORDER_CSV = {
+    **CSV_DIALECT,
+    "sep": ORDER_DELIMITER,
+    # Quoted text may span lines. A file's header decides whether its lines end in LF or CR LF.
+    "multiLine": "true",
+    # Left unset this is NUL, which would then vanish from quoted text.
+    "charToEscapeQuoteEscaping": '"',
+}
 
 
 def read_order_files(spark: SparkSession, folder: str) -> DataFrame:

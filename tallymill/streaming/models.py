@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.numeric import all_finite
 from tallymill.ml.cluster_model import ClusterModel
+from tallymill.ml.drift import follow
 from tallymill.ml.kmeans import PointCloud
 from tallymill.ml.linear import LinearModel, trend_line
 from tallymill.plans.clusters import train_model
@@ -83,7 +84,8 @@ def moving_centers_job(
 
     A centre becomes the weighted mean of itself and its new points. Its ``weight`` is the number of
     points it has had, faded by ``decay`` per batch: 1 remembers everything and 0 only the last batch.
-    The scaling stays fixed. The result lists the centres after every ``batch``.
+    When a new group appears, the least useful centre jumps to it. The scaling stays fixed. The result
+    lists the centres after every ``batch``.
     """
     if not 0 <= decay <= 1:
         raise ValueError("decay must lie between 0 and 1")
@@ -103,10 +105,8 @@ def moving_centers_job(
 
     def store(points: DataFrame, batch: int) -> bool:
         centers, weights = current_state()
-        (step,) = PointCloud(points, scaling).evaluate([centers])
-        weights = decay * weights + step.sizes
-        centers = centers + (step.sizes / np.maximum(weights, 1))[:, None] * (step.means - centers)
-        clusters = enumerate(zip(centers.tolist(), step.sizes.tolist(), weights.tolist()))
+        step = follow(PointCloud(points, scaling), centers, decay * weights)
+        clusters = enumerate(zip(step.centers.tolist(), step.new_points.tolist(), step.weights.tolist()))
         rows = [(number, *center, *scaling.restore(center), *counts) for number, (center, *counts) in clusters]
         return trail.publish(from_records(spark, rows, schema), batch)
 

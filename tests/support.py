@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from hypothesis import Phase, settings
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -18,6 +19,9 @@ ORDER_HEADER = ";".join(ORDER_FILE.names).upper()
 # Small inputs would otherwise end up in a single partition.
 MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
+# Each generated example is a Spark job, so there are few of them, each with many values, and none is shrunk.
+in_batches = settings(max_examples=8, deadline=None, derandomize=True, phases=[Phase.explicit, Phase.generate])
+
 
 def write_tables(folder, **rows):
     """Write all standard tables into ``folder``; those not given are empty."""
@@ -52,7 +56,8 @@ def order_row(orderdate, quantity, price, chunk=0, **others):
 
 def order_line(orderdate, quantity, price, **others):
     """A line of an order file whose other fields are empty."""
-    return ";".join("" if value is None else str(value) for value in order_row(orderdate, quantity, price, **others)[:-1])
+    fields = order_row(orderdate, quantity, price, **others)[: len(ORDER_FILE)]
+    return ";".join("" if value is None else str(value) for value in fields)
 
 
 def rows_of(frame):
