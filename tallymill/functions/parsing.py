@@ -7,7 +7,7 @@ hide how many fields a line had. Here anything but the plain form of a type read
 from __future__ import annotations
 
 import math
-from collections.abc import Collection
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -31,9 +31,14 @@ _DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _BOOLEAN = r"\A(?i:true|false)\z"
 _PATTERNS = {"int": _WHOLE, "bigint": _WHOLE, "double": _DECIMAL, "date": _DATE, "boolean": _BOOLEAN}
 
-# Numbers so short that they surely fit their type.
-_SHORT_WHOLE = r"\A-?[0-9]{1,9}+\z"
-_SHORT_DECIMAL = r"\A-?[0-9]{1,99}+\.[0-9]++\z"
+# The usual text of each type, which fits it without having to be converted.
+_SURELY = {
+    "int": "-?[0-9]{1,9}+",
+    "bigint": "-?[0-9]{1,18}+",
+    "double": r"-?[0-9]{1,99}+(?:\.[0-9]++)?+",
+    "date": "[1-9][0-9]{3}-(?:0[1-9]|1[0-2])-(?:0[1-9]|1[0-9]|2[0-8])",
+    "boolean": "(?i:true|false)",
+}
 
 # The characters that numbers and dates consist of.
 _NUMERALS = r"\A[-+.0-9eE]++\z"
@@ -44,25 +49,24 @@ _ORDER_TIME = r"\A([0-9]{1,2})/([0-9]{1,2})/(?!0000)([0-9]{4}) (?:[01]?[0-9]|2[0
 # What stands between a field's opening quote and its closing one, if it has one.
 _QUOTED_TEXT = '(?:[^"]++|"")*+'
 
+# In a marked line: the first LF, a CR with the unquoted text after it, or a doubled quote. The groups stay.
+_MARK_OR_DOUBLED_QUOTE = r'\A\n|\r([^\n]*+)|(")"'
+
 
-def split_fields(line: Column, delimiter: str) -> Column:
+def split_fields(line: Column, delimiter: str, width: int | None = None) -> Column:
     """The fields of one delimited line, as an array of strings.
 
     A field in double quotes may hold the delimiter, and ``""`` inside it is one quote. An unclosed
-    quote runs to the end of the line. A backslash is plain text.
+    quote runs to the end of the line. A backslash is plain text. Given a ``width``, fields beyond that
+    many may be left out, which saves the work of splitting them.
     """
-    if len(delimiter) != 1 or delimiter.isalnum() or delimiter == '"':
-        raise ValueError(f"unusable delimiter {delimiter!r}")
-    separator = "\\" + delimiter
-    field = F.lit(f'{separator}((?:"{_QUOTED_TEXT})?+[^{separator}]*+)')
-    quote_aware = F.transform(F.regexp_extract_all(F.concat(F.lit(delimiter), line), field), _unquote)
-    return F.when(line.contains('"'), quote_aware).otherwise(F.split(line, separator))
-
-
-def _unquote(field: Column) -> Column:
-    """Anything after the closing quote is kept as it stands."""
-    inside, after = (F.regexp_extract(field, f'(?s)\\A"({_QUOTED_TEXT})"?(.*)', group) for group in (1, 2))
-    return F.when(field.startswith('"'), F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)).otherwise(field)
+    separator = _as_pattern(delimiter)
+    # A line holds no LF or CR, so they can mark where each field begins and where its quoted part ends.
+    field = f'{separator}(?:"({_QUOTED_TEXT})"?)?+([^{separator}]*+)'
+    marked = F.regexp_replace(F.concat(F.lit(delimiter), line), field, "\n$1\r$2")
+    quote_aware = F.split(F.regexp_replace(marked, _MARK_OR_DOUBLED_QUOTE, "$1$2"), "\n")
+    wanted = F.substring_index(line, delimiter, width) if width else line
+    return F.when(wanted.contains('"'), quote_aware).otherwise(F.split(wanted, separator))
 
 
 def parse_value(text: Column, data_type: str) -> Column:
@@ -87,8 +91,8 @@ def narrowest_type(text: Column) -> Column:
     kind = (
         F.when(text == "", None)
         .when(starts_unlike_a_number, F.when(is_boolean, _RANKS["boolean"]).otherwise(_RANKS["string"]))
-        .when(text.rlike(_SHORT_WHOLE), _RANKS["int"])
-        .when(text.rlike(_SHORT_DECIMAL), _RANKS["double"])
+        .when(text.contains(".") & text.rlike(rf"\A{_SURELY['double']}\z"), _RANKS["double"])
+        .when(text.rlike(rf"\A{_SURELY['int']}\z"), _RANKS["int"])
         .when(~text.rlike(_NUMERALS), _RANKS["string"])
     )
     for data_type in ("date", "int", "bigint", "double"):
@@ -96,16 +100,34 @@ def narrowest_type(text: Column) -> Column:
     return kind.otherwise(_RANKS["string"])
 
 
-def common_type(ranks: Collection[int]) -> str:
-    """The type of a column, from the distinct :func:`narrowest_type` ranks of its values.
+def surely_fits(line: Column, delimiter: str, types: Mapping[int, str | None]) -> Column:
+    """A quick, cautious test that the fields at some positions, from 1, are empty or of the given ``types``.
+
+    It takes one regular expression and no splitting. False only means that the line needs a closer look.
+    """
+    separator = _as_pattern(delimiter)
+    fields = {position: f"(?:{_SURELY[name]})?+" if name else "" for position, name in types.items()}
+    leading = separator.join(fields.get(position, f'[^"{separator}]*+') for position in range(1, max(types) + 1))
+    return line.rlike(rf"\A{leading}(?:{separator}|\z)")
+
+
+def common_type(ranks: Iterable[int | None]) -> str | None:
+    """The type of a column, from the :func:`narrowest_type` ranks of its fields; None if all are empty.
 
-    Number types widen into one another; any other mixture is text, and so is a column without values.
+    Number types widen into one another; any other mixture is text.
     """
-    if ranks and (len(ranks) == 1 or max(ranks) <= _RANKS["double"]):
-        return list(FIELD_TYPES)[max(ranks)]
-    return "string"
+    ranks = set(ranks) - {None}
+    if not ranks:
+        return None
+    return list(FIELD_TYPES)[max(ranks)] if len(ranks) == 1 or max(ranks) <= _RANKS["double"] else "string"
 
 
 def order_day(text: Column) -> Column:
     """The date in text such as ``2/24/2021 0:00``; null for other forms and for times that don't exist."""
     return F.when(text.rlike(_ORDER_TIME), F.regexp_replace(text, _ORDER_TIME, "$3-$1-$2").try_cast("date"))
+
+
+def _as_pattern(delimiter: str) -> str:
+    if len(delimiter) != 1 or delimiter.isalnum() or delimiter in '".+-':
+        raise ValueError(f"unusable delimiter {delimiter!r}")
+    return "\\" + delimiter

@@ -33,6 +33,21 @@ def top_rows_per_group(frame: DataFrame, by: Sequence[str], order: Order, count:
     return frame.select(*by, position, *others).where(F.col("position") <= count)
 
 
+def highest_per_group(frame: DataFrame, by: Sequence[str], score: str, tiebreak: Order, count: int) -> DataFrame:
+    """:func:`top_rows_per_group` by a falling, non-null ``score``, for a few large groups, at two scans and no big sort.
+
+    The first scan deals each group into ``count`` lots and finds each lot's best score. At least ``count``
+    rows reach the lowest of those, so the second scan can drop every row below it.
+    """
+    # Structs compare equal on null fields, so a null group joins like any other.
+    rows = frame.withColumn("_group", F.struct(*by))
+    lots = frame.groupBy(*by, F.pmod(F.hash(score), F.lit(count))).agg(F.max(score).alias("best"))
+    bar = F.when(F.count("*") == count, F.min("best")).alias("_bar")
+    bars = broadcast_if_small(lots.groupBy(F.struct(*by).alias("_group")).agg(bar))
+    contenders = rows.join(bars, "_group").where(F.isnull("_bar") | (F.col(score) >= F.col("_bar")))
+    return top_rows_per_group(contenders.select(*frame.columns), by, [F.desc(score), *tiebreak], count)
+
+
 def number_rows(frame: DataFrame, order: Order, by: Sequence[str] = ()) -> DataFrame:
     """Add ``position``: each row's number in ``order`` within its group, from 1, for groups of any size.
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallymill.functions.numeric import all_finite, is_finite
 from tallymill.ml.cluster_model import ClusterModel
 from tallymill.ml.kmeans import PointCloud, point_cloud
-from tallymill.operators.ranking import top_rows_per_group
+from tallymill.operators.ranking import highest_per_group
 from tallymill.plans.clustering_study import DEFAULT_K, center_table
 from tallymill.plans.features import PLANE, SPACE
 from tallymill.sinks.files import write_parquet
@@ -60,7 +60,7 @@ def label_profile(points: DataFrame, model: ClusterModel, label: str = "label")
 def farthest_points(points: DataFrame, model: ClusterModel, top: int = 10, key: str = "point_id") -> DataFrame:
     """In each cluster, the ``top`` points farthest from its centre."""
     placed = model.assign(points).select("cluster", key, "distance", *model.center_columns)
-    return top_rows_per_group(placed, ["cluster"], [F.desc("distance"), key], top)
+    return highest_per_group(placed, ["cluster"], "distance", tiebreak=[key], count=top)
 
 
 def refine_centers(

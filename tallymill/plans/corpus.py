@@ -24,7 +24,7 @@ EXCLUDED_TERM = "DisCo"
 
 def file_stats(lines: DataFrame) -> DataFrame:
     """Per file: its lines, words, non-space characters and digits."""
-    return lines.groupBy("path").agg(*_totals())
+    return lines.groupBy("path").agg(*(F.sum(count).alias(name) for name, count in _line_counts().items()))
 
 
 def token_counts(lines: DataFrame) -> DataFrame:
@@ -38,10 +38,9 @@ def fixed_length_word_counts(lines: DataFrame, length: int = WORD_LENGTH, exclud
 
     ``excluded`` is dropped before the words are lower-cased, so its other spellings still count.
     """
-    token = F.col("token")
     tokens = lines.select(F.explode(F.split("line", " ")).alias("token"))
-    words = tokens.where(text.is_word_of_length(token, length) & (token != excluded))
-    return words.groupBy(F.lower(token).alias("word")).agg(F.count("*").alias("occurrences"))
+    words = tokens.where(_is_counted_word(length, excluded))
+    return words.groupBy(F.lower("token").alias("word")).agg(F.count("*").alias("occurrences"))
 
 
 def character_counts(lines: DataFrame) -> DataFrame:
@@ -53,15 +52,23 @@ def character_counts(lines: DataFrame) -> DataFrame:
 
 
 def corpus_summary(lines: DataFrame, excluded: str = EXCLUDED_TERM) -> DataFrame:
-    """One row: the totals of :func:`file_stats`, and the five-letter words with the most common of them."""
-    totals = lines.agg(*_totals())
-    word_figures = F.struct(
-        F.coalesce(F.sum("occurrences"), F.lit(0)).alias("five_letter_words"),
+    """One row: the totals of :func:`file_stats`, and the five-letter words with the most common of them.
+
+    One scan serves both: a line's counts travel with its first token, and all tokens other than
+    five-letter words are tallied together under a null word.
+    """
+    counts = _line_counts()
+    tokens = lines.withColumns(counts).select(*counts, F.posexplode(F.split("line", " ")).alias("index", "token"))
+    word = F.when(_is_counted_word(WORD_LENGTH, excluded), F.lower("token"))
+    once_per_line = (F.sum(F.when(F.col("index") == 0, F.col(name))).alias(name) for name in counts)
+    tallies = tokens.withColumn("word", word).groupBy("word").agg(*once_per_line, F.count("word").alias("occurrences"))
+    summary = tallies.agg(
+        *(F.sum(name).alias(name) for name in counts),
+        F.sum("occurrences").alias("five_letter_words"),
         F.min_by("word", F.struct(-F.col("occurrences"), "word")).alias("top_word"),
-        F.coalesce(F.max("occurrences"), F.lit(0)).alias("top_word_count"),
+        F.max("occurrences").alias("top_word_count"),
     )
-    words = fixed_length_word_counts(lines, WORD_LENGTH, excluded).agg(word_figures)
-    return totals.withColumn("figures", words.scalar()).select(*totals.columns, "figures.*")
+    return summary.fillna(0)
 
 
 def report_corpus(
@@ -78,15 +85,18 @@ def count_words(spark: SparkSession, pattern: str, archive: str | None = None) -
     return token_counts(read_lines(spark, pattern, archive))
 
 
-def _totals() -> list[Column]:
+def _is_counted_word(length: int, excluded: str) -> Column:
+    return text.is_word_of_length(F.col("token"), length) & (F.col("token") != excluded)
+
+
+def _line_counts() -> dict[str, Column]:
     line = F.col("line")
-    per_line = {
+    return {
+        "lines": F.lit(1),
         "words": text.token_count(line),
         "non_space_chars": text.non_space_count(line),
         "digit_chars": text.digit_count(line),
     }
-    sums = [F.coalesce(F.sum(count), F.lit(0)).alias(name) for name, count in per_line.items()]
-    return [F.count("*").alias("lines"), *sums]
 
 
 def _articles(spark: SparkSession, data_dir: str) -> DataFrame:

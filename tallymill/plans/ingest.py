@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.sinks.files import write_csv, write_parquet
-from tallymill.sources.delimited import DelimitedFiles
+from tallymill.sources.delimited import RecordFormat
+from tallymill.sources.inference import UntypedFiles
 from tallymill.sources.lines import read_lines
 from tallymill.sources.order_files import read_order_files
 from tallymill.sources.schemas import (
@@ -22,28 +23,30 @@ from tallymill.sources.schemas import (
 from tallymill.sources.tables import TableSource, as_table, table_path
 from tallymill.workspace import new_output
 
+ORDER_RECORDS = RecordFormat(ORDER_FILE, ORDER_DELIMITER)
+
 LOADED, QUARANTINED = "loaded", "quarantined"
 TRIAGED_ORDERS = joined(LINE_ADDRESS, ORDER_FILE, columns(line=STRING, reason=STRING, outcome=STRING))
 
 
 def infer_schema(spark: SparkSession, folder: str, delimiter: str = ",", archive: str | None = None) -> DataFrame:
     """Infer the name and type of every column of CSV files, and count its missing values."""
-    return DelimitedFiles(read_lines(spark, folder, archive), delimiter).profile()
+    return UntypedFiles(spark, folder, delimiter, archive).profile()
 
 
 def load_point_files(spark: SparkSession, folder: str, archive: str | None = None) -> DataFrame:
     """Read labelled points from CSV files; unreadable values become null and no line is lost."""
-    return DelimitedFiles(read_lines(spark, folder, archive)).read_traced(LABELLED_POINT_FILE)
+    return RecordFormat(LABELLED_POINT_FILE).read(read_lines(spark, folder, archive))
 
 
 def validate_order_files(spark: SparkSession, folder: str, archive: str | None = None) -> DataFrame:
     """Check each raw order file for misnamed headers, wrong field counts and unreadable numbers."""
-    return DelimitedFiles(read_lines(spark, folder, archive), ORDER_DELIMITER).audit(ORDER_FILE)
+    return ORDER_RECORDS.audit(read_lines(spark, folder, archive))
 
 
 def triage_orders(lines: DataFrame) -> DataFrame:
     """Every record of raw order files with its ``outcome``. Quarantined ones keep their ``line``."""
-    checked = DelimitedFiles(lines, ORDER_DELIMITER).read_checked(ORDER_FILE)
+    checked = ORDER_RECORDS.read_checked(lines)
     is_invalid = F.isnotnull("reason")
     marks = {"line": F.when(is_invalid, F.col("line")), "outcome": F.when(is_invalid, QUARANTINED).otherwise(LOADED)}
     return checked.withColumns(marks).select(*TRIAGED_ORDERS.names)

@@ -15,8 +15,8 @@ from tallymill.functions.parsing import order_day
 from tallymill.ml.linear import trend_line
 from tallymill.operators.ranking import top_rows, top_rows_per_group
 from tallymill.operators.sketches import estimated_distinct
-from tallymill.sources.delimited import DelimitedFiles
-from tallymill.sources.lines import read_lines
+from tallymill.sources.delimited import RecordFormat
+from tallymill.sources.inference import UntypedFiles
 from tallymill.sources.schemas import ORDER_DELIMITER, ORDER_FILE
 from tallymill.sources.tables import load_table, table_path
 from tallymill.workspace import materialize
@@ -29,7 +29,8 @@ _VALUE_FIELDS = {2: ORDER_FILE["quantityordered"], 3: ORDER_FILE["priceeach"], 6
 
 def valued_lines(orders: DataFrame) -> DataFrame:
     """The order lines that have a finite ``value``, with that value."""
-    return orders.withColumn("value", F.col("quantityordered") * F.col("priceeach")).where(is_finite("value"))
+    value = evaluated_once(F.col("quantityordered") * F.col("priceeach"))
+    return orders.withColumn("value", value).where(is_finite("value"))
 
 
 def dated_lines(orders: DataFrame) -> DataFrame:
@@ -72,11 +73,12 @@ def report_best_days(
     spark: SparkSession, folder: str, top: int = TOP, view: str = "retail_orders", archive: str | None = None
 ) -> DataFrame:
     """Find the best selling days in raw order files, and leave the records available to SQL as ``view``."""
-    files = DelimitedFiles(read_lines(spark, folder, archive), ORDER_DELIMITER)
-    orders = files.read(files.infer_schema(_VALUE_FIELDS))
+    files = UntypedFiles(spark, folder, ORDER_DELIMITER, archive)
+    orders = files.read(declared=_VALUE_FIELDS)
     report.schema("Order records", orders)
     orders.createOrReplaceTempView(view)
-    return best_days(orders, top=top)
+    leading_fields = RecordFormat(ORDER_FILE[: max(_VALUE_FIELDS)], ORDER_DELIMITER)
+    return best_days(leading_fields.parse(files.records), top=top)
 
 
 def best_days_per_product_line(orders: DataFrame, top: int = TOP) -> DataFrame:

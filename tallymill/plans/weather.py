@@ -12,10 +12,10 @@ from tallymill import report
 from tallymill.functions.numeric import finite_or_null, is_finite, mean_to_hundredths
 from tallymill.functions.parsing import parse_value
 from tallymill.ml.linear import trend_line
+from tallymill.operators.ranking import highest_per_group
 from tallymill.sinks.files import write_parquet
 from tallymill.sinks.keyed_table import KeyedTable
-from tallymill.sources.delimited import DelimitedFiles
-from tallymill.sources.lines import read_lines
+from tallymill.sources.inference import UntypedFiles
 from tallymill.sources.schemas import DATE, DOUBLE, STRING, TABLES
 from tallymill.sources.tables import TableSource, as_table, load_table, table_path
 from tallymill.workspace import new_output
@@ -64,8 +64,7 @@ def yearly_figures(readings: DataFrame, wind_speed: Column) -> DataFrame:
 
 def report_weather_files(spark: SparkSession, folder: str, archive: str | None = None) -> DataFrame:
     """Report each year's temperature extremes, record count and mean wind speed from weather CSV files."""
-    files = DelimitedFiles(read_lines(spark, folder, archive))
-    readings = files.read(files.infer_schema(_REPORT_FIELDS))
+    readings = UntypedFiles(spark, folder, archive=archive).read(declared=_REPORT_FIELDS)
     report.schema("Weather readings", readings)
     report.preview("First readings", readings, rows=3)
     report.preview("Overall temperature extremes", temperature_extremes(readings))
@@ -84,13 +83,12 @@ def store_by_year(readings: DataFrame, output: str) -> DataFrame:
 
 def record_days(readings: DataFrame) -> DataFrame:
     """Each year's hottest and coldest reading, with ties going to the earliest date, then the lowest station."""
-    contenders = F.expr(
-        "stack(2, 'hottest', -temperaturemax, temperaturemax, 'coldest', temperaturemin, temperaturemin)"
-    ).alias("extreme", "rank", "temperature")
-    entries = dated(readings).select("*", contenders).where(is_finite("temperature"))
-    winner = F.min(F.struct("rank", "date", "station_id", "temperature")).alias("winner")
-    winners = entries.groupBy("year", "extreme").agg(winner)
-    return winners.select("year", "extreme", "winner.station_id", "winner.date", "winner.temperature")
+    both_extremes = F.expr(
+        "stack(2, 'hottest', temperaturemax, temperaturemax, 'coldest', temperaturemin, -temperaturemin)"
+    ).alias("extreme", "temperature", "score")
+    entries = dated(readings).select("year", "station_id", "date", both_extremes).where(is_finite("score"))
+    winners = highest_per_group(entries, ["year", "extreme"], "score", tiebreak=["date", "station_id"], count=1)
+    return winners.select("year", "extreme", "station_id", "date", "temperature")
 
 
 def temperature_quantiles(readings: DataFrame) -> DataFrame:

@@ -8,152 +8,90 @@ reader is for files whose faults must be found, counted and traced to their line
 from __future__ import annotations
 
 import operator
-from collections import Counter
-from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import reduce
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StructField, StructType
+from pyspark.sql.types import NumericType, StructType
 
 from tallymill.functions.columns import evaluated_once
-from tallymill.functions.parsing import FIELD_TYPES, common_type, narrowest_type, parse_value, split_fields
-from tallymill.sources.lines import mark_headers, number_lines
-from tallymill.sources.memory import from_records
+from tallymill.functions.parsing import parse_value, split_fields
+from tallymill.sources.lines import is_record, number_lines
 
 WRONG_FIELD_COUNT = "wrong_field_count"
 BAD_NUMBER = "bad_number"
 
 
-class _FieldProfile(NamedTuple):
-    position: int
-    name: str
-    data_type: str
-    null_values: int
+def with_fields(lines: DataFrame, delimiter: str, width: int | None = None) -> DataFrame:
+    """Add each ``line``'s ``fields`` as text. Those beyond the first ``width`` may be missing."""
+    return lines.withColumn("fields", evaluated_once(split_fields(F.col("line"), delimiter, width)))
 
 
 @dataclass(frozen=True)
-class DelimitedFiles:
-    """Whole files, as :func:`~tallymill.sources.lines.read_lines` gives them, with ``delimiter`` between fields."""
+class RecordFormat:
+    """Records with the fields of ``schema`` and ``delimiter`` between them."""
 
-    lines: DataFrame
+    schema: StructType
     delimiter: str = ","
 
-    def read(self, schema: StructType) -> DataFrame:
-        """Every record under ``schema``. Missing, empty and unreadable fields are null; surplus ones are ignored."""
-        return self._records(self.lines).select(*_typed_fields(schema))
+    def parse(self, records: DataFrame, *keep: str) -> DataFrame:
+        """The columns ``keep`` and the typed fields of each record's ``line``.
 
-    def read_traced(self, schema: StructType) -> DataFrame:
-        """Like :meth:`read`, with each record led by its ``path`` and ``line_no``."""
-        return self._records(number_lines(self.lines)).select("path", "line_no", *_typed_fields(schema))
+        Missing, empty and unreadable fields are null; surplus ones aren't read.
+        """
+        return with_fields(records, self.delimiter, len(self.schema)).select(*keep, *self._typed_fields())
 
-    def read_checked(self, schema: StructType) -> DataFrame:
-        """Like :meth:`read_traced`, with the raw ``line`` and the ``reason`` why it is invalid, or null."""
-        records = self._records(number_lines(self.lines)).select("*", *_typed_fields(schema))
-        return records.select("path", "line_no", *schema.names, "line", _fault(schema).alias("reason"))
+    def read(self, lines: DataFrame) -> DataFrame:
+        """The records among the ``lines`` of whole files, each led by its ``path`` and ``line_no``."""
+        return self.parse(number_lines(lines).where(is_record()), "path", "line_no")
 
-    def infer_schema(self, declared: Mapping[int, StructField] | None = None) -> StructType:
-        """The names in the first file's header, made unique, with the types that :meth:`profile` finds.
+    def read_checked(self, lines: DataFrame) -> DataFrame:
+        """Like :meth:`read`, with the raw ``line`` and the ``reason`` why it is invalid, or null."""
+        return self._check(number_lines(lines).where(is_record()))
 
-        ``declared`` fixes the field at some positions, counted from 1. Jobs declare the fields that they
-        compute with, so that one stray word or misnamed header can't change their meaning.
-        """
-        declared = declared or {}
-        found = {field.position: field for field in self._profile()}
-        taken = {field.name.lower() for field in declared.values()}
-        schema = StructType()
-        for position in range(1, max([0, *found, *declared]) + 1):
-            if position in declared:
-                schema.add(declared[position])
-                continue
-            _, name, data_type, _ = found.get(position, (position, "", "string", 0))
-            while not name or name.lower() in taken:
-                name = f"{name}_{position}"
-            taken.add(name.lower())
-            schema.add(name, FIELD_TYPES[data_type])
-        return schema
-
-    def profile(self) -> DataFrame:
-        """``(position, name, data_type, null_values)`` for each field in the first file's header.
-
-        The type is the narrowest that fits every non-empty value in all files; nothing is sampled.
-        """
-        schema = "position int, name string, data_type string, null_values bigint"
-        return from_records(self.lines.sparkSession, self._profile(), schema)
-
-    def audit(self, schema: StructType) -> DataFrame:
-        """Per file: the header positions that differ from ``schema``, and its records counted by fault."""
-        lines = self._split(mark_headers(self.lines).where(F.col("is_header") | _is_record()))
-        lines = lines.select("*", *_typed_fields(schema))
-        header = F.when(F.col("is_header"), F.col("line")).alias("header")
+    def audit(self, lines: DataFrame) -> DataFrame:
+        """Per file: the header positions that differ from the schema, and its records counted by fault."""
+        is_header = F.col("line_no") == 1
+        checked = self._check(number_lines(lines).where(is_header | is_record()))
         # Counting by header text first leaves a few rows per file, and keeps the scan on a hash aggregate.
-        tallies = lines.select("path", header, _fault(schema).alias("fault")).groupBy("path", "header", "fault").count()
+        tallies = checked.groupBy("path", F.when(is_header, F.col("line")).alias("header"), "reason").count()
 
         def records(condition: Column) -> Column:
             return F.sum(F.when(F.isnull("header") & condition, F.col("count")).otherwise(0))
 
         return tallies.groupBy("path").agg(
-            _mismatches(split_fields(F.max("header"), self.delimiter), schema).alias("header_mismatches"),
+            self._mismatches(F.max("header")).alias("header_mismatches"),
             records(F.lit(True)).alias("records"),
-            records(F.col("fault") == WRONG_FIELD_COUNT).alias("wrong_field_count"),
-            records(F.col("fault") == BAD_NUMBER).alias("bad_numbers"),
-            records(F.isnull("fault")).alias("valid_records"),
+            records(F.col("reason") == WRONG_FIELD_COUNT).alias("wrong_field_count"),
+            records(F.col("reason") == BAD_NUMBER).alias("bad_numbers"),
+            records(F.isnull("reason")).alias("valid_records"),
         )
 
-    def _split(self, lines: DataFrame) -> DataFrame:
-        return lines.withColumn("fields", evaluated_once(split_fields(F.col("line"), self.delimiter)))
-
-    def _records(self, lines: DataFrame) -> DataFrame:
-        return self._split(mark_headers(lines).where(_is_record()))
-
-    def _first_header(self) -> list[str]:
-        first = mark_headers(self.lines).where("is_header").orderBy("path").limit(1)
-        header = first.select(split_fields(F.col("line"), self.delimiter)).collect()
-        return header[0][0] if header else []
-
-    def _profile(self) -> list[_FieldProfile]:
-        """One scan of the records; what comes back is one count per header field and type."""
-        names = self._first_header()
-        texts = self._records(self.lines).select(F.posexplode("fields").alias("index", "text"))
-        tallies = texts.where(F.col("index") < len(names)).groupBy("index", narrowest_type(F.col("text"))).count()
-        found = [Counter() for _ in names]
-        for index, kind, count in tallies.collect():
-            found[index][kind] = count
-        # Every record has a first field, if only an empty one.
-        records = found[0].total() if found else 0
+    def _typed_fields(self) -> list[Column]:
         return [
-            _FieldProfile(position, name, common_type(kinds.keys() - {None}), records - kinds.total() + kinds[None])
-            for position, (name, kinds) in enumerate(zip(names, found), 1)
+            parse_value(_text(index), field.dataType.simpleString()).alias(field.name)
+            for index, field in enumerate(self.schema)
         ]
 
+    def _check(self, lines: DataFrame) -> DataFrame:
+        typed = with_fields(lines, self.delimiter).select("*", *self._typed_fields())
+        unreadable = [
+            F.isnull(field.name) & (_text(index) != "")
+            for index, field in enumerate(self.schema)
+            if isinstance(field.dataType, NumericType)
+        ]
+        has_bad_number = reduce(operator.or_, unreadable, F.lit(False))
+        reason = F.when(F.size("fields") != len(self.schema), WRONG_FIELD_COUNT).when(has_bad_number, BAD_NUMBER)
+        return typed.withColumn("reason", reason).drop("fields")
 
-def _is_record() -> Column:
-    return ~F.col("is_header") & (F.trim("line") != "")
-
-
-def _typed_fields(schema: StructType) -> list[Column]:
-    return [
-        parse_value(F.get("fields", index), field.dataType.simpleString()).alias(field.name)
-        for index, field in enumerate(schema)
-    ]
-
-
-def _fault(schema: StructType) -> Column:
-    """Why a record, given as its raw ``fields`` and its typed ones, doesn't fit ``schema``; null if it does."""
-    unreadable = [
-        F.isnull(field.name) & (F.get("fields", index) != "")
-        for index, field in enumerate(schema)
-        if isinstance(field.dataType, NumericType)
-    ]
-    has_bad_number = reduce(operator.or_, unreadable, F.lit(False))
-    return F.when(F.size("fields") != len(schema), WRONG_FIELD_COUNT).when(has_bad_number, BAD_NUMBER)
+    def _mismatches(self, header: Column) -> Column:
+        """The positions, from 1, at which the line ``header`` lacks the declared name. Case doesn't matter."""
+        declared = F.lit([name.lower() for name in self.schema.names])
+        written = F.slice(split_fields(F.coalesce(F.lower(header), F.lit("")), self.delimiter), 1, len(self.schema))
+        differs = F.zip_with(declared, written, lambda name, found: ~name.eqNullSafe(found))
+        return F.array_compact(F.transform(differs, lambda is_wrong, index: F.when(is_wrong, index + 1)))
 
 
-def _mismatches(header: Column, schema: StructType) -> Column:
-    """The positions, from 1, at which ``header`` lacks the name in ``schema``. Case doesn't matter."""
-    names = F.lit([name.lower() for name in schema.names])
-    differs = F.zip_with(names, F.coalesce(header, F.array()), lambda name, found: ~name.eqNullSafe(F.lower(found)))
-    positions = F.transform(F.slice(differs, 1, len(schema)), lambda is_wrong, index: F.when(is_wrong, index + 1))
-    return F.array_compact(positions)
+def _text(index: int) -> Column:
+    return F.expr(f"get(fields, {index})")

@@ -4,17 +4,18 @@ A *line archive* is a Parquet table ``(path, line_no, line)`` that holds many fi
 how millions of small files are best kept. Jobs take a file pattern and, optionally, the archive to
 look it up in; nothing after the reader depends on where the lines came from.
 
+A pattern is a file, a folder with everything below it, or a path in which ``*`` and ``?`` stand for
+parts of a name; ``folder/*`` is the whole folder.
+
 Spark reads a large file as blocks in parallel, and no reader here brings a file together in one task.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator
+from urllib.parse import urlsplit
 
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.text import split_lines
@@ -26,19 +27,29 @@ from tallymill.workspace import materialize
 
 _WILDCARDS = {"*": "[^/]*", "?": "[^/]"}
 
+# No line holds a carriage return, so with this delimiter Spark's CSV reader leaves every line whole.
+_UNSPLIT_CSV = {"sep": "\r", "quote": ""}
+
 
 def read_lines(spark: SparkSession, pattern: str, archive: str | None = None) -> DataFrame:
     """``path`` and ``line`` for the files that ``pattern`` names, in ``archive`` if one is given.
 
-    A pattern is a file, a folder with everything below it, or a path in which ``*`` and ``?`` stand
-    for parts of a name; ``folder/*`` is the whole folder. A third column tells :func:`number_lines` and
-    :func:`mark_headers` where each line came from.
+    A third column tells the functions below where in its file each line came from.
     """
     if archive:
         return spark.read.schema(LINES).parquet(archive).where(_matches(F.col("path"), pattern))
-    name = pattern.rsplit("/", 1)[-1]
-    name_filter = name if _fixed_start(name) != name else None
-    return _with_origin(spark.read.text(pattern, recursiveFileLookup=True, pathGlobFilter=name_filter))
+    return _with_origin(_reader(spark, pattern).text(pattern))
+
+
+def read_record_lines(spark: SparkSession, pattern: str, archive: str | None = None) -> DataFrame:
+    """The ``line`` of every record: all that the files hold except their headers and blank lines.
+
+    Real files aren't numbered for this. Spark's CSV reader drops their headers, and it takes a line of
+    nothing but tabs for blank too.
+    """
+    if archive:
+        return read_lines(spark, pattern, archive).where(is_record()).select("line")
+    return _reader(spark, pattern).csv(pattern, "line string", header=True, **_UNSPLIT_CSV)
 
 
 def stream_lines(spark: SparkSession, inbox: Inbox | str) -> DataFrame:
@@ -48,6 +59,11 @@ def stream_lines(spark: SparkSession, inbox: Inbox | str) -> DataFrame:
     return reader.schema(LINES).parquet(inbox.path) if inbox.parquet else _with_origin(reader.text(inbox.path))
 
 
+def is_record() -> Column:
+    """Whether a numbered line comes after its file's header and isn't blank."""
+    return (F.col("line_no") > 1) & (F.trim("line") != "")
+
+
 def number_lines(lines: DataFrame) -> DataFrame:
     """``(path, line_no, line)`` for whole files as they were read. Archived lines have their numbers already.
 
@@ -64,26 +80,6 @@ def number_lines(lines: DataFrame) -> DataFrame:
     return lines.join(broadcast_if_small(shifts), ["path", "block"]).select("path", line_no.alias("line_no"), "line")
 
 
-def mark_headers(lines: DataFrame) -> DataFrame:
-    """Add ``is_header`` to whole files as they were read: whether a line is the first of its file.
-
-    Unlike numbering this stores nothing, as a header is simply where a file's first block begins.
-    """
-    if _is_numbered(lines):
-        return lines.withColumn("is_header", F.col("line_no") == 1)
-
-    def mark_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last_seen = ""
-        for batch in batches:
-            opened_file = pc.if_else(pc.equal(batch["block"], 0), batch["path"], "")
-            seen = pa.concat_arrays([pa.array([last_seen], opened_file.type), opened_file])
-            last_seen = seen[-1].as_py()
-            is_header = pc.and_(pc.not_equal(opened_file, seen[:-1]), pc.not_equal(opened_file, ""))
-            yield batch.append_column("is_header", is_header)
-
-    return lines.mapInArrow(mark_task, "path string, block bigint, line string, is_header boolean")
-
-
 def first_lines(lines: DataFrame, count: int = 10) -> DataFrame:
     """``(position, path, line_no, line)`` for the first ``count`` lines of whole files, taken in order of path."""
     if _is_numbered(lines):
@@ -94,12 +90,32 @@ def first_lines(lines: DataFrame, count: int = 10) -> DataFrame:
     return first.select("position", *LINES.names)
 
 
+def peek(lines: DataFrame, count: int) -> list[str]:
+    """Up to ``count`` opening lines of the first non-empty file in order of path. No other file is read."""
+    if _is_numbered(lines):
+        paths = lines.where(F.col("line_no") == 1).select("path").orderBy("path").take(1)
+        starts = lines.where(F.col("line_no").between(1, count)).orderBy("line_no")
+        files = (F.col("path") == path for (path,) in paths)
+    else:
+        starts = lines.where(F.col("block") == 0)
+        files = (F.col("path").endswith(urlsplit(file).path) for file in sorted(lines.inputFiles()))
+    for in_file in files:
+        if rows := starts.where(in_file).select("line").take(count):
+            return [line for (line,) in rows]
+    return []
+
+
 def lines_of_texts(texts: DataFrame, key: str, text: str) -> DataFrame:
     """``(key, line_no, line)`` from a table whose column ``text`` holds the content of whole files."""
     lines = texts.select(key, F.posexplode(split_lines(F.col(text))).alias("index", "line"))
     return lines.select(key, (F.col("index") + 1).alias("line_no"), "line")
 
 
+def _reader(spark: SparkSession, pattern: str) -> DataFrameReader:
+    reader, name = spark.read.option("recursiveFileLookup", True), pattern.rsplit("/", 1)[-1]
+    return reader if _fixed_start(name) == name else reader.option("pathGlobFilter", name)
+
+
 def _is_numbered(lines: DataFrame) -> bool:
     return "line_no" in lines.columns
 
@@ -119,8 +135,8 @@ def _fixed_start(pattern: str) -> str:
 def _matches(path: Column, pattern: str) -> Column:
     """Whether ``pattern`` names ``path``. The part before any wildcard is pushed into the Parquet scan."""
     pattern = re.sub(r"/\*\Z", "/", pattern)
-    start = _fixed_start(pattern)
+    start, is_folder = _fixed_start(pattern), pattern.endswith("/")
     if start == pattern:
-        return path.startswith(pattern) if pattern.endswith("/") else (path == pattern) | path.startswith(pattern + "/")
+        return path.startswith(pattern) if is_folder else (path == pattern) | path.startswith(pattern + "/")
     body = "".join(_WILDCARDS.get(character) or re.escape(character) for character in pattern)
-    return path.startswith(start) & path.rlike(rf"\A{body}" if pattern.endswith("/") else rf"\A{body}\z")
+    return path.startswith(start) & path.rlike(rf"\A{body}" if is_folder else rf"\A{body}\z")

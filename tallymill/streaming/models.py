@@ -21,7 +21,7 @@ from tallymill.plans.clusters import train_model
 from tallymill.plans.features import PLANE
 from tallymill.plans.regression import LEAST_SQUARES
 from tallymill.sinks.batch_log import BatchLog
-from tallymill.sources.delimited import DelimitedFiles
+from tallymill.sources.delimited import RecordFormat
 from tallymill.sources.inbox import Inbox
 from tallymill.sources.lines import read_lines, stream_lines
 from tallymill.sources.memory import from_records
@@ -70,7 +70,7 @@ def assignment_job(spark: SparkSession, inbox: Inbox | str, output: str, model:
     assignments = BatchLog(spark, f"{output}/assignments", schema)
 
     def store(lines: DataFrame, batch: int) -> bool:
-        points = DelimitedFiles(lines).read_traced(doubles(scaling.columns))
+        points = RecordFormat(doubles(scaling.columns)).read(lines)
         return assignments.publish(model.assign(points).select(*schema.names), batch)
 
     writer = batch_writer(stream_lines(spark, inbox), store)

@@ -6,7 +6,6 @@ no watermark, so a row counts however late it comes.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,13 +18,14 @@ from tallymill.plans.retail import TOP, dated_lines, highest_first, sales_by_dat
 from tallymill.sinks.keyed_table import KeyedTable, newest
 from tallymill.sources.inbox import Inbox
 from tallymill.sources.order_files import stream_order_files
-from tallymill.sources.schemas import DOUBLE, ORDER_DELIMITER, ORDER_FILE
+from tallymill.sources.schemas import BIGINT, DOUBLE, ORDER_DELIMITER, ORDER_FILE, STRING, columns
 from tallymill.sources.tables import load_table
 from tallymill.streaming.job import StreamJob, batch_writer, snapshot_job
 from tallymill.streaming.replay import Replay, in_order_of
 from tallymill.streaming.settings import LARGE_STATE, small_state
 
 _VALUE_COLUMNS = ("orderdate", "quantityordered", "priceeach")
+_TOTALS = columns(orderdate=STRING, lines=BIGINT, total_sales=DOUBLE)
 
 # Two totals agree within half a cent plus this share of their size.
 _RELATIVE_TOLERANCE = 1e-9
@@ -51,7 +51,9 @@ def best_days_job(
 
 def daily_totals_job(spark: SparkSession, inbox: Inbox | str, output: str) -> StreamJob:
     """Watch a folder of order files and upsert each batch's changed days into a table of daily totals."""
-    return _upsert_totals(stream_order_files(spark, inbox), output, small_state(spark))
+    table = KeyedTable(spark, f"{output}/totals", _TOTALS, {"lines": newest, "total_sales": newest})
+    totals = sales_by_date(stream_order_files(spark, inbox)).select(*_TOTALS.names)
+    return StreamJob(spark, output, batch_writer(totals, table.merge, "update"), table.read, small_state(spark))
 
 
 def deduplicated_totals_job(spark: SparkSession, inbox: Inbox | str, output: str) -> StreamJob:
@@ -65,7 +67,13 @@ def deduplicated_totals_job(spark: SparkSession, inbox: Inbox | str, output: str
     fields = [(F.col(f.name) + 0.0).alias(f.name) if f.dataType == DOUBLE else f.name for f in ORDER_FILE]
     digest = F.unhex(F.sha2(F.to_json(F.struct(*fields)), 256))
     lines = dated_lines(stream_order_files(spark, inbox)).select(*_VALUE_COLUMNS, digest.alias("digest"))
-    return _upsert_totals(lines.dropDuplicates(["orderdate", "digest"]), output, LARGE_STATE)
+    table = KeyedTable(spark, f"{output}/totals", _TOTALS, {"lines": F.sum, "total_sales": F.sum})
+
+    def store(new_lines: DataFrame, batch: int) -> bool:
+        return table.merge(sales_by_date(new_lines), batch)
+
+    writer = batch_writer(lines.dropDuplicates(["orderdate", "digest"]), store)
+    return StreamJob(spark, output, writer, table.read, LARGE_STATE)
 
 
 def reconcile(streamed: DataFrame, orders: DataFrame) -> DataFrame:
@@ -79,27 +87,20 @@ def reconcile(streamed: DataFrame, orders: DataFrame) -> DataFrame:
     return compared
 
 
-def _upsert_totals(orders: DataFrame, output: str, settings: Mapping[str, str]) -> StreamJob:
-    spark = orders.sparkSession
-    totals = sales_by_date(orders).select("orderdate", "lines", "total_sales")
-    rules = {"lines": newest, "total_sales": newest}
-    table = KeyedTable(spark, f"{output}/totals", totals.schema, rules)
-    return StreamJob(spark, output, batch_writer(totals, table.merge, "update"), table.read, settings)
-
-
-def _replay_as_csv(spark: SparkSession, data_dir: str) -> Replay:
-    orders = load_table(spark, data_dir, "order_lines")
-    return Replay.stage(orders, in_order_of(orders, "chunk"), ORDER_FILE.names, ORDER_DELIMITER)
+def _replay(orders: DataFrame) -> Replay:
+    return Replay.stage(orders, in_order_of(orders, "chunk"), _VALUE_COLUMNS)
 
 
 def stream_best_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten best selling days once all order lines have arrived, with a restart on the way."""
-    return _replay_as_csv(spark, data_dir).run(best_days_job, restart=True)
+    """The ten best selling days once all order lines have arrived as CSV files, with a restart on the way."""
+    orders = load_table(spark, data_dir, "order_lines")
+    replay = Replay.stage(orders, in_order_of(orders, "chunk"), ORDER_FILE.names, ORDER_DELIMITER)
+    return replay.run(best_days_job, restart=True)
 
 
 def stream_best_days_by_largest_line(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten days with the most valuable single line once all order lines have arrived."""
-    return _replay_as_csv(spark, data_dir).run(partial(best_days_job, measure="largest_line"))
+    return _replay(load_table(spark, data_dir, "order_lines")).run(partial(best_days_job, measure="largest_line"))
 
 
 def stream_best_days_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,7 +113,7 @@ def stream_best_days_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_daily_totals_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of daily totals once all order lines have arrived, with a restart on the way."""
-    return _replay_as_csv(spark, data_dir).run(daily_totals_job, restart=True)
+    return _replay(load_table(spark, data_dir, "order_lines")).run(daily_totals_job, restart=True)
 
 
 def stream_deduplicated_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,5 +126,4 @@ def stream_deduplicated_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_batch_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the streamed daily totals agree with a batch run over the same order lines."""
     orders = load_table(spark, data_dir, "order_lines")
-    replay = Replay.stage(orders, in_order_of(orders, "chunk"), _VALUE_COLUMNS)
-    return reconcile(replay.run(daily_totals_job), orders)
+    return reconcile(_replay(orders).run(daily_totals_job), orders)

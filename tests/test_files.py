@@ -13,7 +13,8 @@ from tallymill.ml.features import assemble
 from tallymill.plans import corpus, ingest, retail, weather
 from tallymill.session import temporary_settings
 from tallymill.sinks.files import write_csv
-from tallymill.sources.lines import first_lines, number_lines, read_lines
+from tallymill.sources.inference import UntypedFiles
+from tallymill.sources.lines import first_lines, number_lines, read_lines, read_record_lines
 from tallymill.sources.memory import from_records
 from tallymill.sources.order_files import read_order_files
 from tallymill.sources.schemas import ORDER_FILE
@@ -21,12 +22,8 @@ from tallymill.sources.tables import read_csv, table_path
 from tests import awkward_tables
 from tests.support import ORDER_HEADER, assert_same_rows, in_batches, order_line, order_row, rows_of, write_file
 
-# Files are read as blocks of a few lines, and reach Python two lines at a time.
-TINY_BLOCKS = {
-    "spark.sql.files.maxPartitionBytes": "300",
-    "spark.sql.files.openCostInBytes": "1",
-    "spark.sql.execution.arrow.maxRecordsPerBatch": "2",
-}
+# Files are read as blocks of a few lines.
+TINY_BLOCKS = {"spark.sql.files.maxPartitionBytes": "300", "spark.sql.files.openCostInBytes": "1"}
 
 
 @pytest.fixture(scope="module")
@@ -91,6 +88,25 @@ def test_windows_line_ends_and_compressed_files(spark, tmp_path):
     assert_same_rows(result, expected)
 
 
+def test_record_lines_come_unchanged(spark, tmp_path):
+    records = ["header", '"open, quote', '"a""b",\\"', "# no comment", "  padded\t ", "nul\0inside", "x" * 100_000]
+    write_file(tmp_path / "a b%.csv", "header", *records, "", "  ")
+
+    assert [line for (line,) in read_record_lines(spark, str(tmp_path)).collect()] == records
+
+
+def test_one_late_value_widens_a_type_and_names_are_made_unique(spark, tmp_path):
+    write_file(tmp_path / "a empty.csv")
+    write_file(tmp_path / "b 100%.csv", "n,N,,day,late,never", *["1,2,3,2020-01-01,,"] * 1500, "1.5,2,3,,,")
+    write_file(tmp_path / "c.csv", "other,names", "1,3000000000,x,,true")
+
+    records = UntypedFiles(spark, str(tmp_path)).read()
+
+    assert records.columns == ["n", "N_2", "_3", "day", "late", "never"]
+    assert [data_type for _, data_type in records.dtypes] == ["double", "bigint", "string", "date", "boolean", "string"]
+    assert records.count() == 1502
+
+
 def test_every_record_is_loaded_or_quarantined(spark, tmp_path):
     good, bad_number = order_line("1/1/2021 0:00", 2, 3.5), order_line("1/1/2021 0:00", 2, "3,5")
     path = write_file(tmp_path / "orders.csv", ORDER_HEADER, good, "", bad_number, "cut;short", good)

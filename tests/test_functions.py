@@ -64,6 +64,8 @@ def test_fields_are_split_as_pythons_csv_module_splits_them(spark, lines, delimi
     expected = [next(csv.reader([line], delimiter=delimiter)) or [""] for line in lines]
 
     assert evaluate(spark, lambda line: parsing.split_fields(line, delimiter), lines) == expected
+    leading = evaluate(spark, lambda line: parsing.split_fields(line, delimiter, width=2), lines)
+    assert [fields[:2] for fields in leading] == [fields[:2] for fields in expected]
 
 
 @pytest.mark.parametrize("delimiter", ["\t", "|", " ", "^"])

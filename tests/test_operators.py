@@ -12,7 +12,7 @@ from tallymill.operators.broadcasting import broadcast_if_small
 from tallymill.operators.indexing import with_index
 from tallymill.operators.pairing import pair_sides
 from tallymill.operators.ranges import cut_ranges
-from tallymill.operators.ranking import number_rows
+from tallymill.operators.ranking import highest_per_group, number_rows, top_rows_per_group
 from tallymill.plans import primes
 from tallymill.session import temporary_settings
 from tallymill.sources.memory import from_records
@@ -32,6 +32,15 @@ def test_rows_are_numbered_across_slices_as_one_window_would(spark):
     assert_same_rows(numbered, frame.withColumn("position", F.row_number().over(window)))
 
 
+@pytest.mark.parametrize("count", [1, 10])
+def test_the_highest_rows_are_found_among_ties_and_in_small_groups(spark, count):
+    frame = spark.range(5000).selectExpr("nullif(least(id div 4, 5), 0) AS part", "id * id % 101 AS score", "id")
+
+    result = highest_per_group(frame, ["part"], "score", ["id"], count)
+
+    assert_same_rows(result, top_rows_per_group(frame, ["part"], [F.desc("score"), "id"], count))
+
+
 def test_only_a_small_table_is_broadcast(spark):
     frame = spark.range(10)
 

@@ -22,6 +22,7 @@ def plan_of(spark, stored_dir, capsys):
         (features.label_index, 1, 0),
         (ingest.points_csv_load, 1, 0),
         (comparison.comparison_verdicts, 1, 1),
+        (corpus.article_corpus_report, 1, 2),
         (corpus.lyrics_word_count, 1, 1),
         (primes.prime_factor_table, 1, 1),
         (retail.retail_best_days, 1, 1),
