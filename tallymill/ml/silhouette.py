@@ -30,6 +30,9 @@ CELLS_PER_PAGE = 100_000
 _GRID_CELLS = 1024
 _MAX_CELL_SHARE = 0.1
 
+# Cells are few bytes but much work, as each is measured against all others.
+_CELLS_PER_TASK = 2048
+
 
 def clustering_silhouettes(cloud: PointCloud, clusterings: Sequence[Clustering]) -> list[float]:
     """The mean squared-distance silhouette of each clustering of ``cloud``, all in one scan."""
@@ -62,6 +65,7 @@ def euclidean_silhouettes(
     """
     cells = grid.summarize(_members(points, columns, group), columns, _GRID_CELLS, _MAX_CELL_SHARE, by=["member_of"])
     probes = cells.withColumns({name: F.get("mean", axis) for axis, name in enumerate(columns)}).drop("mean")
+    probes = probes.repartition(cells.count() // _CELLS_PER_TASK + 1)
     return _score_groups(probes, cells, columns, False, cells_per_page).withColumnRenamed("member_of", group)
 
 

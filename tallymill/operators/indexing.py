@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.operators.ranking import number_rows
@@ -18,7 +18,7 @@ def frequency_index(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     All columns are counted in one scan, and any of them may have billions of distinct values.
     """
-    numbered = number_rows(_value_counts(frame, columns), _most_frequent_first(), by=["column_name"])
+    numbered = number_rows(_value_counts(frame, columns), [F.desc("occurrences"), "value"], by=["column_name"])
     return numbered.withColumn("value_index", F.col("position") - 1).drop("position")
 
 
@@ -28,24 +28,21 @@ def with_index(frame: DataFrame, column: str, name: str, max_broadcast: int = MA
     The ``max_broadcast`` most frequent values are broadcast. Only rows with rarer values are shuffled,
     and none of those values can be frequent enough to overload a task.
     """
-    counts = _value_counts(frame, [column])
-    frequent = counts.orderBy(*_most_frequent_first()).select("value").take(max_broadcast + 1)
-    entries = [(row.value, float(index)) for index, row in enumerate(frequent[:max_broadcast])]
-    dictionary = from_records(frame.sparkSession, entries, "value string, index double").toDF(column, name)
-    indexed = frame.join(F.broadcast(dictionary), column, "left")
-    if len(frequent) > max_broadcast:
-        is_rare = F.col(column).isNotNull() & F.col(name).isNull()
-        all_values = frequency_index(frame, [column]).select("value", F.col("value_index").cast("double"))
-        rare = indexed.where(is_rare).drop(name).join(all_values.toDF(column, name), column)
-        indexed = indexed.where(~is_rare).unionByName(rare)
-    return indexed.select(*frame.columns, name)
+    counts = _value_counts(frame, [column]).take(max_broadcast + 1)
+    if len(counts) <= max_broadcast:
+        counts.sort(key=lambda row: (-row.occurrences, row.value))
+        entries = [(row.value, float(index)) for index, row in enumerate(counts)]
+        dictionary = from_records(frame.sparkSession, entries, "value string, index double").toDF(column, name)
+        return frame.join(F.broadcast(dictionary), column, "left").select(*frame.columns, name)
+
+    dictionary = frequency_index(frame, [column]).selectExpr("value", "double(value_index)").toDF(column, name)
+    indexed = frame.join(F.broadcast(dictionary.where(F.col(name) < max_broadcast)), column, "left")
+    is_rare = F.isnotnull(column) & F.isnull(name)
+    rare = indexed.where(is_rare).drop(name).join(dictionary, column)
+    return indexed.where(~is_rare).unionByName(rare).select(*frame.columns, name)
 
 
 def _value_counts(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     pairs = [F.struct(F.lit(name).alias("column_name"), F.col(name).alias("value")) for name in columns]
     values = frame.select(F.inline(F.array(*pairs))).where(F.col("value").isNotNull())
     return values.groupBy("column_name", "value").agg(F.count("*").alias("occurrences"))
-
-
-def _most_frequent_first() -> list[Column]:
-    return [F.desc("occurrences"), F.asc("value")]

@@ -7,11 +7,22 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.session import shuffle_partitions
+
 # 2**14 HyperLogLog registers: a standard error of 0.8% in at most 16 KB.
 _REGISTER_BITS = 14
 
-# Frequent-item sketches of all tasks are first merged into this many, in parallel.
-_MERGE_GROUPS = 256
+_TASKS_PER_CORE = 4
+
+
+def in_few_tasks(frame: DataFrame) -> DataFrame:
+    """``frame``, read by a number of tasks that follows the cluster's size rather than the table's.
+
+    Each task makes one sketch per group, and one task merges those of a group. With only a few groups,
+    the sketches of a million input blocks would make that merge the slowest step. Nothing is shuffled.
+    """
+    spark = frame.sparkSession
+    return frame.coalesce(_TASKS_PER_CORE * max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark)))
 
 
 def distinct_sketch(value: Column | str) -> Column:
@@ -42,13 +53,7 @@ def frequent_items(frame: DataFrame, column: str, min_share: float) -> DataFrame
         raise ValueError("min_share must lie between 0.0001 and 1")
     # A sketch that tracks m values errs by at most 2.625 * total / m.
     tracked, candidates = math.ceil(6 / min_share), math.ceil(2 / min_share)
-    items = frame.select(F.col(column).alias("item")).where(F.col("item").isNotNull())
-    partial = items.groupBy((F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group")).agg(
-        F.expr(f"approx_top_k_accumulate(item, {tracked})").alias("sketch"), F.count("*").alias("total")
-    )
-    # Grouping by a constant gives no row for no input, where a global aggregate would fail.
-    merged = partial.groupBy(F.lit(True).alias("everything")).agg(
-        F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), F.sum("total").alias("total")
-    )
-    estimates = F.inline(F.expr(f"approx_top_k_estimate(sketch, {candidates})")).alias("item", "estimated_count")
-    return merged.select(estimates, "total").where(F.col("estimated_count") / F.col("total") >= min_share)
+    items = in_few_tasks(frame.select(F.col(column).alias("item")).where(F.isnotnull("item")))
+    top = items.selectExpr(f"approx_top_k(item, {candidates}, {tracked}) AS candidates", "count(*) AS total")
+    estimates = top.select(F.inline("candidates").alias("item", "estimated_count"), "total")
+    return estimates.where(F.col("estimated_count") / F.col("total") >= min_share)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallymill.ml.linear import trend_line
 from tallymill.operators.ranges import expand_ranges
 from tallymill.operators.ranking import top_rows_per_group
-from tallymill.operators.sketches import distinct_sketch, frequent_items, sketch_estimate
+from tallymill.operators.sketches import distinct_sketch, frequent_items, in_few_tasks, sketch_estimate
 from tallymill.plans.corpus import ARTICLES, LYRICS
 from tallymill.sources.tables import load_table
 from tallymill.workspace import materialize
@@ -65,7 +65,7 @@ def rank_frequency_fit(lines: DataFrame) -> DataFrame:
 
 def vocabulary_sizes(lines: DataFrame) -> DataFrame:
     """Per corpus: its words, and estimates of the distinct words in it and in all corpora, from one scan."""
-    by_folder = words(_with_folder(lines), "folder").groupBy("folder")
+    by_folder = in_few_tasks(words(_with_folder(lines), "folder")).groupBy("folder")
     sketched = by_folder.agg(F.count("*").alias("words"), distinct_sketch("word").alias("sketch"))
     sketches = materialize(sketched, "vocabularies")
     overall = sketches.agg(sketch_estimate(F.hll_union_agg("sketch"))).scalar()

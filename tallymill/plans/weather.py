@@ -13,6 +13,7 @@ from tallymill.functions.numeric import finite_or_null, is_finite, mean_to_hundr
 from tallymill.functions.parsing import parse_value
 from tallymill.ml.linear import trend_line
 from tallymill.operators.ranking import highest_per_group
+from tallymill.operators.sketches import in_few_tasks
 from tallymill.sinks.files import write_parquet
 from tallymill.sinks.keyed_table import KeyedTable
 from tallymill.sources.inference import UntypedFiles
@@ -66,7 +67,7 @@ def report_weather_files(spark: SparkSession, folder: str, archive: str | None =
     """Report each year's temperature extremes, record count and mean wind speed from weather CSV files."""
     readings = UntypedFiles(spark, folder, archive=archive).read(declared=_REPORT_FIELDS)
     report.schema("Weather readings", readings)
-    report.preview("First readings", readings, rows=3)
+    report.preview("Weather readings", readings, rows=3)
     report.preview("Overall temperature extremes", temperature_extremes(readings))
     readings = with_year(readings)
     report.schema("Weather readings with their year", readings)
@@ -92,9 +93,9 @@ def record_days(readings: DataFrame) -> DataFrame:
 
 
 def temperature_quantiles(readings: DataFrame) -> DataFrame:
-    """Each year's 1st, 50th and 99th percentile of the daily maximum, to a ten-thousandth of its readings."""
-    usable = dated(readings).where(is_finite("temperaturemax"))
-    quantiles = F.percentile_approx("temperaturemax", [0.01, 0.5, 0.99], accuracy=10_000)
+    """Each year's 1st, 50th and 99th percentile of the daily maximum, to a 2,000th of its readings."""
+    usable = in_few_tasks(dated(readings).where(is_finite("temperaturemax")))
+    quantiles = F.percentile_approx("temperaturemax", [0.01, 0.5, 0.99], accuracy=2_000)
     estimates = (quantiles[index].alias(name) for index, name in enumerate(("p01", "p50", "p99")))
     return usable.groupBy("year").agg(F.count("*").alias("readings"), *estimates)
 

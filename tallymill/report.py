@@ -32,6 +32,8 @@ def preview(title: str, frame: DataFrame, rows: int = 20) -> None:
     """Report the first ``rows`` rows of ``frame``, aligned under their column names."""
     if not is_wanted():
         return
-    cells = [frame.columns] + [["null" if value is None else str(value) for value in row] for row in frame.take(rows)]
+    head = frame.take(rows + 1)
+    cells = [frame.columns] + [["null" if value is None else str(value) for value in row] for row in head[:rows]]
     widths = [max(map(len, column)) for column in zip(*cells)]
-    text(title, "\n".join("  ".join(map(str.ljust, row, widths)).rstrip() for row in cells))
+    table = "\n".join("  ".join(map(str.ljust, row, widths)).rstrip() for row in cells)
+    text(f"{title} (first {rows} rows)" if len(head) > rows else title, table)

@@ -72,7 +72,6 @@ def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    master = spark.sparkContext.master
-    if master == "local" or master.startswith("local["):
+    if spark.sparkContext.master.startswith("local"):
         return tempfile.gettempdir()
     raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
