@@ -10,6 +10,7 @@ import threading
 from collections.abc import Callable, Sequence
 from inspect import Parameter
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 import tallymill
@@ -33,8 +34,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(message)s")
     report.log.setLevel(logging.WARNING if options.quiet else logging.INFO)
     try:
-        _run(build_session(options.master), options)
-    except (ValueError, FileExistsError) as error:
+        _run(build_session(options.master, {"spark.log.level": options.log_level}), options)
+    except (AnalysisException, FileExistsError, ValueError) as error:
         parser.exit(2, f"{parser.prog}: {error}\n")
 
 
@@ -73,6 +74,7 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: Parameter) -> No
 def _add_run_options(command: argparse.ArgumentParser) -> None:
     group = command.add_argument_group("running")
     group.add_argument("--master", help="Spark master; default: that of spark-submit, or local[*]")
+    group.add_argument("--log-level", default="ERROR", help="of Spark's own log; default: %(default)s")
     group.add_argument("--save", metavar="FOLDER", help="write the whole result to this new folder, as Parquet")
     group.add_argument("--rows", type=int, default=20, help="rows of the result to print; default: %(default)s")
     group.add_argument("--quiet", action="store_true", help="skip previews and schema reports")

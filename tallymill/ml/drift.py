@@ -31,7 +31,7 @@ class Step(NamedTuple):
 def follow(batch: PointCloud, centers: np.ndarray, weights: np.ndarray) -> Step:
     """One k-means step over the points of ``batch`` together with ``centers``, which count by their ``weights``."""
     starts = [centers]
-    cells, cell_weights = batch.cells
+    cells, cell_weights = batch.cells if batch.has_grid else ([], [])
     if len(cells):
         everything = np.vstack([cells, centers]), np.concatenate([cell_weights, weights])
         fresh = seeding.choose_start(*everything, len(centers), DEFAULT_SEED, ATTEMPTS)

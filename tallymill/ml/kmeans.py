@@ -26,6 +26,7 @@ from tallymill.workspace import cached
 
 log = logging.getLogger(__name__)
 
+DEFAULT_K = 5
 DEFAULT_SEED = 1
 ATTEMPTS = 12
 
@@ -94,6 +95,7 @@ class PointCloud:
         self.scaling = scaling
         self.columns = scaling.scaled_columns
         self.points = scaling.transform(frame).select(*self.columns)
+        self.has_grid = len(self.columns) <= grid.MAX_DIMENSIONS
 
     @classmethod
     def of(cls, frame: DataFrame, columns: Sequence[str]) -> PointCloud:
@@ -166,7 +168,7 @@ class PointCloud:
 
     def _start(self, k: int, seed: int, attempts: int) -> np.ndarray:
         """Centres to begin with: from the grid summary or, in too many dimensions for one, from Spark ML."""
-        if len(self.columns) <= grid.MAX_DIMENSIONS:
+        if self.has_grid:
             return seeding.choose_start(*self.cells, k, seed, attempts)
         any_point = np.reshape(self.points.take(1), (-1, len(self.columns)))
         if k == 1 or not len(any_point):

@@ -34,7 +34,7 @@ def top_rows_per_group(frame: DataFrame, by: Sequence[str], order: Order, count:
 
 
 def highest_per_group(frame: DataFrame, by: Sequence[str], score: str, tiebreak: Order, count: int) -> DataFrame:
-    """:func:`top_rows_per_group` by a falling, non-null ``score``, for a few large groups, at two scans and no big sort.
+    """:func:`top_rows_per_group` by a falling, non-null ``score``, for large groups: two scans instead of a sort.
 
     The first scan deals each group into ``count`` lots and finds each lot's best score. At least ``count``
     rows reach the lowest of those, so the second scan can drop every row below it.

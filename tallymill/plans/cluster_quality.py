@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from tallymill import report
 from tallymill.ml.agreement import rand_indexes
 from tallymill.ml.features import Scaling
-from tallymill.ml.kmeans import point_cloud
+from tallymill.ml.kmeans import DEFAULT_K, point_cloud
 from tallymill.ml.silhouette import euclidean_silhouettes, squared_silhouettes
-from tallymill.plans.clustering_study import DEFAULT_K, HIGHEST_K, LOWEST_K, score_each_k, sweep_table
+from tallymill.plans.clustering_study import HIGHEST_K, LOWEST_K, score_each_k, sweep_table
 from tallymill.plans.clusters import train_model
-from tallymill.plans.features import PLANE, SPACE
 from tallymill.sources.memory import from_records
+from tallymill.sources.schemas import PLANE, SPACE
 from tallymill.sources.tables import load_table
 from tallymill.workspace import materialize
 

@@ -14,16 +14,14 @@ from pyspark.sql import functions as F
 
 from tallymill import report
 from tallymill.functions.numeric import all_finite
-from tallymill.ml.kmeans import DEFAULT_SEED, Clustering, PointCloud, point_cloud
+from tallymill.ml.kmeans import DEFAULT_K, DEFAULT_SEED, Clustering, PointCloud, point_cloud
 from tallymill.ml.silhouette import clustering_silhouettes
 from tallymill.operators.indexing import with_index
-from tallymill.plans.features import PLANE, SPACE
 from tallymill.sources.memory import from_records
-from tallymill.sources.schemas import BIGINT, DOUBLE, INT, LABELLED_POINT_FILE, POINT_3D_FILE, columns
+from tallymill.sources.schemas import BIGINT, DOUBLE, INT, LABELLED_POINT_FILE, PLANE, POINT_3D_FILE, SPACE, columns
 from tallymill.sources.tables import read_table, table_path
 from tallymill.workspace import cached
 
-DEFAULT_K = 5
 LOWEST_K, HIGHEST_K = 2, 13
 FATAL = "Fatal"
 CHOSEN_CLUSTERS = 2

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.numeric import all_finite, is_finite
 from tallymill.ml.cluster_model import ClusterModel
-from tallymill.ml.kmeans import PointCloud, point_cloud
+from tallymill.ml.kmeans import DEFAULT_K, PointCloud, point_cloud
 from tallymill.operators.ranking import highest_per_group
-from tallymill.plans.clustering_study import DEFAULT_K, center_table
-from tallymill.plans.features import PLANE, SPACE
+from tallymill.plans.clustering_study import center_table
 from tallymill.sinks.files import write_parquet
+from tallymill.sources.schemas import PLANE, SPACE
 from tallymill.sources.tables import as_table, load_table
 from tallymill.workspace import materialize, new_folder
 

@@ -6,11 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.ml.features import Scaling, assemble
 from tallymill.operators.indexing import frequency_index, with_index
+from tallymill.sources.schemas import SPACE
 from tallymill.sources.tables import load_table
 
-PLANE = ("a", "b")
-SPACE = ("a", "b", "c")
-
 ORDER_CATEGORIES = ("status", "productline", "productcode", "customername")
 
 

@@ -19,13 +19,11 @@ from pyspark.sql import functions as F
 from tallymill import folders, report
 from tallymill.functions.numeric import all_finite
 from tallymill.ml.features import Scaling
-from tallymill.ml.kmeans import DEFAULT_SEED
+from tallymill.ml.kmeans import DEFAULT_K, DEFAULT_SEED
 from tallymill.operators.splitting import TRAIN, random_split
-from tallymill.plans.clustering_study import DEFAULT_K
-from tallymill.plans.features import PLANE
 from tallymill.plans.regression import ELASTIC_NET, usable_samples
 from tallymill.sources.memory import from_records
-from tallymill.sources.schemas import BIGINT, DOUBLE, INT, columns, doubles, joined
+from tallymill.sources.schemas import BIGINT, DOUBLE, INT, PLANE, columns, doubles, joined
 from tallymill.sources.tables import TableSource, as_table, load_table
 from tallymill.workspace import cached, new_output
 

@@ -14,8 +14,8 @@ small AS (
 ),
 factored AS (
     SELECT range_id, n::INT AS n,
-           (CASE WHEN n < 2 THEN [1] WHEN small IS NULL THEN [n] WHEN rest > 1 THEN small || [rest] ELSE small END)::INT[]
-               AS factors
+           (CASE WHEN n < 2 THEN [1] WHEN small IS NULL THEN [n] WHEN rest > 1 THEN small || [rest]
+                 ELSE small END)::INT[] AS factors
     FROM integers LEFT JOIN small USING (n)
 )"""
 

@@ -54,8 +54,12 @@ ORDER_FILE = columns(
     contactfirstname=STRING,
     dealsize=STRING,
 )
-LABELLED_POINT_FILE = columns(a=DOUBLE, b=DOUBLE, label=STRING)
-POINT_3D_FILE = columns(a=DOUBLE, b=DOUBLE, c=DOUBLE)
+
+# The coordinates of two- and three-dimensional points, and the fields of their files.
+PLANE = ("a", "b")
+SPACE = ("a", "b", "c")
+LABELLED_POINT_FILE = joined(doubles(PLANE), columns(label=STRING))
+POINT_3D_FILE = doubles(SPACE)
 
 LINE_ADDRESS = columns(path=STRING, line_no=INT)
 LINES = joined(LINE_ADDRESS, columns(line=STRING))

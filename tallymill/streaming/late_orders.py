@@ -23,7 +23,7 @@ from tallymill.sources.schemas import BIGINT, DATE, DOUBLE, TABLES, columns
 from tallymill.sources.tables import load_table
 from tallymill.streaming.job import StreamJob, batch_writer
 from tallymill.streaming.replay import Replay, in_order_of
-from tallymill.workspace import cached
+from tallymill.workspace import materialize
 
 GRACE_DAYS = 31
 
@@ -39,13 +39,13 @@ def late_orders_job(
     latest_day, figures = F.max(F.unix_date("day")), _daily_figures()
 
     def store(rows: DataFrame, batch: int) -> bool:
-        with cached(sales_by_day(rows, "chunk").where(F.isnotnull("day"))) as days:
-            (latest_so_far,) = totals.read().agg(latest_day).first()
-            is_late = _is_late(latest_so_far, days.groupBy("chunk").agg(latest_day).collect(), grace_days)
-            lines = valued_lines(rows).withColumn("day", order_day(F.col("orderdate")))
-            # The totals also hold the latest day, so they go last: a repeated batch finds the same late rows.
-            late.publish(lines.where(is_late).select(*rows.columns), batch)
-            return totals.merge(days.withColumn("is_late", is_late).groupBy("day").agg(*figures), batch)
+        days = materialize(sales_by_day(rows, "chunk").where(F.isnotnull("day")), "days")
+        (latest_so_far,) = totals.read().agg(latest_day).first()
+        is_late = _is_late(latest_so_far, days.groupBy("chunk").agg(latest_day).collect(), grace_days)
+        lines = valued_lines(rows).withColumn("day", order_day(F.col("orderdate")))
+        # The totals also hold the latest day, so they go last: a repeated batch finds the same late rows.
+        late.publish(lines.where(is_late).select(*rows.columns), batch)
+        return totals.merge(days.withColumn("is_late", is_late).groupBy("day").agg(*figures), batch)
 
     return StreamJob(spark, output, batch_writer(stream_order_files(spark, inbox), store), totals.read)
 
@@ -56,7 +56,10 @@ def late_lines(spark: SparkSession, output: str) -> BatchLog:
 
 
 def _is_late(latest: int | None, latest_by_chunk: Iterable[tuple[int | None, int]], grace_days: int) -> Column:
-    """Days are numbers here. A batch's rows without a chunk count as one chunk after its others."""
+    """Whether a row's ``day`` was closed when its ``chunk`` came, given the ``latest`` day of earlier batches.
+
+    Days are numbers here. A batch's rows without a chunk count as one chunk after its others.
+    """
     first_open_day = {}
     for chunk, latest_in_chunk in sorted(latest_by_chunk, key=lambda row: (row[0] is None, row[0])):
         if latest is not None:

@@ -18,14 +18,13 @@ from tallymill.ml.drift import follow
 from tallymill.ml.kmeans import PointCloud
 from tallymill.ml.linear import LinearModel, trend_line
 from tallymill.plans.clusters import train_model
-from tallymill.plans.features import PLANE
 from tallymill.plans.regression import LEAST_SQUARES
 from tallymill.sinks.batch_log import BatchLog
 from tallymill.sources.delimited import RecordFormat
 from tallymill.sources.inbox import Inbox
 from tallymill.sources.lines import read_lines, stream_lines
 from tallymill.sources.memory import from_records
-from tallymill.sources.schemas import BIGINT, DOUBLE, INT, LINE_ADDRESS, TABLES, columns, doubles, joined
+from tallymill.sources.schemas import BIGINT, DOUBLE, INT, LINE_ADDRESS, PLANE, TABLES, columns, doubles, joined
 from tallymill.sources.tables import load_table, stream_table, table_path
 from tallymill.streaming.job import StreamJob, append_job, batch_writer, snapshot_job
 from tallymill.streaming.replay import Replay, in_order_of, whole_files

@@ -1,4 +1,4 @@
-"""Replaying a stored table through a streaming job, to backfill its output or to rehearse a restart.
+"""Replaying a stored table through a streaming job, to run it over history or to rehearse a restart.
 
 The table is written once, in parallel, as one folder of files per delivery. Each folder is then moved
 into the watched folder in one step, so a delivery makes exactly one micro-batch however many files it has.
@@ -36,7 +36,7 @@ def whole_files(deliveries: int = DELIVERIES) -> Column:
 
 @dataclass(frozen=True)
 class Replay:
-    """Deliveries waiting in a scratch ``folder``, in the order in which they will arrive."""
+    """Deliveries waiting in a scratch ``folder``, in the order in which they will arrive, as ``parquet`` or CSV."""
 
     spark: SparkSession
     folder: str
@@ -55,8 +55,8 @@ class Replay:
             write_csv(numbered, f"{folder}/waiting", delimiter, partition_by=["delivery"])
         else:
             write_files(numbered, f"{folder}/waiting", "parquet", partition_by=["delivery"])
-        names = folders.children(spark, f"{folder}/waiting")
-        return cls(spark, folder, sorted(int(name.removeprefix("delivery=")) for name in names), not delimiter)
+        numbers = [int(name.removeprefix("delivery=")) for name in folders.children(spark, f"{folder}/waiting")]
+        return cls(spark, folder, sorted(numbers), parquet=not delimiter)
 
     def run(self, build_job: Callable[[SparkSession, Inbox, str], StreamJob], restart: bool = False) -> DataFrame:
         """Feed every delivery to ``build_job(spark, inbox, output)`` and return that job's final result.

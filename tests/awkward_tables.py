@@ -88,8 +88,8 @@ _TEXT_LINES = [
     *numbered(
         "articles/a",
         "DisCo Disco DISCO disco state State 1abcd abcd1 a-1-b",
-        "tab\there no break wide　space ²½Ⅷ ٢７9",
-        "𝑥aro𝑦 🎵 état ÉTATS � a b c abcd\u0085",
+        "tab\there no\u00a0break wide\u3000space ²½Ⅷ ٢７9",
+        "𝑥aro𝑦 🎵 e\u0301tat ÉTATS \ufffd a\u2028b\u2029c abcd\u0085",
     ),
     *numbered("articles/deep/b.md", *["page header"] * 6),
     *numbered("lyrics/song.txt", "la la  La", "", "  ", " la"),
@@ -156,7 +156,7 @@ ROWS = {
     "order_lines": _ORDER_LINES,
     "csv_lines": _CSV_LINES,
     "text_lines": _TEXT_LINES,
-    "documents": list(enumerate([None, "", "\n", "a", "a\r\n\r\nb\rc\n", " a \n\n", "a b\x0bc\n\r", "a"])),
+    "documents": list(enumerate([None, "", "\n", "a", "a\r\n\r\nb\rc\n", " a \n\n", "a\u2028b\x0bc\n\r", "a"])),
     "weather_days": _WEATHER_DAYS,
     "revenue_main": [(2, 2019, 5), (2, 2019, 4), (3, 2018, 2**31 - 1), (1, 2020, 2**31 - 1), (3, 2018, 2**31 - 1)],
     "revenue_extra": [(1, None, 2020, 2**31 - 1), (2, "web", 2019, -9), (9, "web", 2023, -1), (9, None, 2015, -1)],

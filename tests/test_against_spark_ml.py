@@ -12,9 +12,9 @@ from tallymill.ml.features import Scaling, assemble
 from tallymill.ml.linear import LinearFit
 from tallymill.operators.indexing import with_index
 from tallymill.plans import portable_models
-from tallymill.plans.features import PLANE, SPACE
 from tallymill.plans.regression import ELASTIC_NET
 from tallymill.sources.memory import from_records
+from tallymill.sources.schemas import PLANE, SPACE
 from tallymill.sources.tables import load_table
 from tests import brute_force as brute
 from tests.support import assert_same_rows, read_rows, rows_of

@@ -44,6 +44,14 @@ def test_a_query_result_is_saved_whole_and_never_overwritten(spark, run, awkward
         run(*command)
 
 
+@pytest.mark.parametrize("command", [["word-count"], ["query", "no_such_query"], ["sql", "SELECT 1"]], ids=" ".join)
+def test_a_mistake_in_the_arguments_ends_with_a_message(run, capsys, tmp_path, command):
+    with pytest.raises(SystemExit, match="2"):
+        run(*command, tmp_path / "missing")
+
+    assert capsys.readouterr().err.startswith("tallymill: ")
+
+
 def test_several_sources_and_a_typed_option(run, tmp_path):
     ledger = write_file(tmp_path / "ledger.csv", "year,euros", "2020,5", "2021,6")
     web = write_file(tmp_path / "web.csv", "shop_id,year,euros", "3,2020,2")
@@ -84,9 +92,10 @@ def test_whole_numbers_must_be_equal_and_doubles_close(run, tmp_path):
     candidate = write_file(tmp_path / "candidate.csv", "k,score", "30,0.50", "20,0.90")
     other_k = write_file(tmp_path / "other.csv", "k,score", "20,0.90", "31,0.50")
     close = write_file(tmp_path / "close.csv", "k,score", "20,0.99", "30,0.41")
+    command = ["compare", candidate, other_k, "--second", close]
 
-    assert run("compare", candidate, other_k, "--second", close)[1] == ["2", "false", "false", "false"]
-    assert run("compare", candidate, other_k, "--second", close, "--tolerance", 0.25)[1][1:] == ["false", "true", "true"]
+    assert run(*command)[1] == ["2", "false", "false", "false"]
+    assert run(*command, "--tolerance", 0.25)[1] == ["2", "false", "true", "true"]
 
 
 def test_a_watched_folder_is_caught_up_once(run, tmp_path):

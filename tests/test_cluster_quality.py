@@ -136,7 +136,11 @@ def test_a_single_label_has_no_silhouette(spark, job):
 
 @pytest.mark.parametrize(
     "query",
-    [cluster_quality.best_k_centers, cluster_quality.silhouette_by_cluster, cluster_quality.approx_euclidean_silhouette],
+    [
+        cluster_quality.best_k_centers,
+        cluster_quality.silhouette_by_cluster,
+        cluster_quality.approx_euclidean_silhouette,
+    ],
 )
 def test_no_points_give_no_rows(spark, empty_dir, query):
     assert query(spark, empty_dir).collect() == []

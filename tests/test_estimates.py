@@ -45,7 +45,8 @@ def test_frequent_words(spark, any_data_dir):
 
 @pytest.mark.parametrize("is_frequent", ["id < 3000", "id >= 297000", "id % 100 = 0"], ids=["first", "last", "spread"])
 def test_items_at_the_threshold_are_found_among_many_rare_ones(spark, is_frequent):
-    items = spark.range(300_000, numPartitions=5).selectExpr(f"string(if({is_frequent}, -1 - id div 100 % 10, id)) item")
+    one_of_ten_or_unique = f"string(if({is_frequent}, -1 - id div 100 % 10, id)) AS item"
+    items = spark.range(300_000, numPartitions=5).selectExpr(one_of_ten_or_unique)
 
     assert_frequent(rows_of(frequent_items(items, "item", 0.001)), Counter(items.toArrow()["item"].to_pylist()))
 

@@ -1,4 +1,7 @@
-"""Jobs over real files: they give what they give over an archive, however Spark cuts the files into blocks."""
+"""Jobs over real files: they give what they give over an archive, however Spark cuts the files into blocks.
+
+All file contents here, the malformed lines included, are made up for the tests.
+"""
 
 import gzip
 from collections import defaultdict
@@ -25,6 +28,8 @@ from tests.support import ORDER_HEADER, assert_same_rows, in_batches, order_line
 # Files are read as blocks of a few lines.
 TINY_BLOCKS = {"spark.sql.files.maxPartitionBytes": "300", "spark.sql.files.openCostInBytes": "1"}
 
+HARD_TEXT = st.text('a;"\\ \t\r\n#\0é🎵\ufeff', max_size=6)
+
 
 @pytest.fixture(scope="module")
 def files_dir(tmp_path_factory):
@@ -139,7 +144,7 @@ def test_weather_report_shows_its_steps_and_sorts_its_years(spark, files_dir, re
 
 
 @in_batches
-@given(values=st.lists(st.tuples(st.text('a;"\\ \t\r\n#\0é🎵﻿', max_size=6), st.floats()), min_size=150, max_size=150))
+@given(values=st.lists(st.tuples(HARD_TEXT, st.floats()), min_size=150, max_size=150))
 def test_any_text_and_number_survive_an_export(spark, tmp_path_factory, values):
     def rows(clean):
         return [

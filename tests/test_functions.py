@@ -34,7 +34,7 @@ def java_split(line):
 
 
 @in_batches
-@given(lines=texts("a é\t "))
+@given(lines=texts("a é\t\u00a0"))
 @example(lines=["a b  c  ", "", "   ", " a"])
 def test_tokens_follow_the_java_rule(spark, lines):
     assert evaluate(spark, text.tokens, lines) == [java_split(line) for line in lines]
@@ -42,7 +42,7 @@ def test_tokens_follow_the_java_rule(spark, lines):
 
 
 @in_batches
-@given(lines=texts("a7 \t  　٢²𝟘🎵"))
+@given(lines=texts("a7 \t\u00a0\u2028\u3000٢²𝟘🎵"))
 def test_characters_are_counted_by_unicode_category(spark, lines):
     categories = [[unicodedata.category(character) for character in line] for line in lines]
 
@@ -59,7 +59,7 @@ def test_lines_end_as_in_a_text_file(spark, contents):
 
 
 @in_batches
-@given(lines=texts('a;,"\\  '), delimiter=st.sampled_from(";,"))
+@given(lines=texts('a;,"\\ \u2028'), delimiter=st.sampled_from(";,"))
 def test_fields_are_split_as_pythons_csv_module_splits_them(spark, lines, delimiter):
     expected = [next(csv.reader([line], delimiter=delimiter)) or [""] for line in lines]
 
@@ -80,7 +80,7 @@ def test_other_delimiters(spark, delimiter):
 @pytest.mark.parametrize(
     ("data_type", "readable", "unreadable"),
     [
-        ("int", {"7": 7, "+007": 7, "-2147483648": -(2**31)}, ["", " 7", "7.0", "2147483648", "٢", "7 "]),
+        ("int", {"7": 7, "+007": 7, "-2147483648": -(2**31)}, ["", " 7", "7.0", "2147483648", "٢", "7\u2028"]),
         ("double", {"1.": 1.0, ".5": 0.5, "-1E+2": -100.0}, ["", ".", "NaN", "1e999", "1,5", "1d", "0x1p3"]),
         ("date", {"2020-02-29": date(2020, 2, 29)}, ["2021-02-29", "2021-1-1", "2021-01-01 00:00", "0000-01-01"]),
         ("boolean", {"TRUE": True, "false": False}, ["t", "1", "yes"]),

@@ -25,10 +25,10 @@ def test_worked_example(spark, reports):
     samples = from_records(spark, SEVEN_SAMPLES, XY)
 
     plain = regression.least_squares_summary(samples).first()
-    elastic = regression.line_at_values(samples).collect()
+    elastic = [row.prediction for row in regression.line_at_values(samples).collect()]
 
     assert (plain.slope, plain.intercept) == approx((1.1486806996738, -0.1332641565372), abs=1e-12)
-    assert [row.prediction for row in elastic] == approx([-0.1318904662448, 3.1602652355684, 7.1036165707073], abs=1e-12)
+    assert elastic == approx([-0.1318904662448, 3.1602652355684, 7.1036165707073], abs=1e-12)
     assert "l1_share 0.0 0.8" in " ".join(reports.text.split())
 
 

@@ -1,4 +1,7 @@
-"""The streaming jobs over folders of real files, through stops, failures and late deliveries."""
+"""The streaming jobs over folders of real files, through stops, failures and late deliveries.
+
+All file contents here, the malformed lines included, are made up for the tests.
+"""
 
 import os
 from datetime import date
@@ -121,12 +124,13 @@ def test_late_lines_go_to_the_side_output(spark, inbox, output, files_per_batch)
 
 
 def test_reconciliation_shows_what_differs_or_is_missing(spark, reports):
-    streamed = from_records(spark, [(MAY, 10.004), (JUNE, 10.01), ("extra", 1.0)], "orderdate string, total_sales double")
+    totals = [(MAY, 10.004), (JUNE, 10.01), ("extra", 1.0)]
+    streamed = from_records(spark, totals, "orderdate string, total_sales double")
     orders = from_records(spark, [order_row(day, 2, 5.0) for day in (MAY, JUNE, JULY)], TABLES["order_lines"])
 
-    result = sales.reconcile(streamed, orders)
+    result = sales.reconcile(streamed, orders).select("orderdate", "agrees")
 
-    assert_same_rows(result.select("orderdate", "agrees"), [(MAY, True), (JUNE, False), (JULY, False), ("extra", False)])
+    assert_same_rows(result, [(MAY, True), (JUNE, False), (JULY, False), ("extra", False)])
     assert [day in reports.text for day in (MAY, JUNE, JULY, "extra")] == [False, True, True, True]
 
 
