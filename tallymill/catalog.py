@@ -102,6 +102,7 @@ STREAM_JOBS: dict[str, Callable[..., StreamJob]] = {
     "watch-daily-totals": sales.daily_totals_job,
     "watch-distinct-orders": sales.deduplicated_totals_job,
     "watch-late-orders": late_orders.late_orders_job,
+    "watch-sql": statements.order_sql_job,
     "watch-weather": weather_stream.yearly_weather_job,
     "watch-words": words.word_count_job,
     "watch-scores": models.scoring_job,

@@ -66,7 +66,8 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: Parameter) -> No
     elif default is False:
         command.add_argument(flag, action="store_true")
     elif isinstance(default, tuple):
-        command.add_argument(flag, nargs="+", default=default, help=f"default: {' '.join(default)}")
+        listed = " ".join(map(str, default))
+        command.add_argument(flag, nargs="+", type=type(default[0]), default=default, help=f"default: {listed}")
     else:
         command.add_argument(flag, type=type(default), default=default, help="default: %(default)s")
 

@@ -36,7 +36,10 @@ def children(spark: SparkSession, path: str) -> list[str]:
     file_system, location = _locate(spark, path)
     if not file_system.exists(location):
         return []
-    names = (status.getPath().getName() for status in file_system.listStatus(location))
+    # Joined inside the JVM, as fetching thousands of names one by one would take seconds.
+    paths = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(location))
+    listing = _java_class(spark, "scala.collection.immutable.ArraySeq").unsafeWrapArray(paths).mkString("\n")
+    names = (child.rsplit("/", 1)[-1] for child in listing.splitlines())
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
@@ -66,5 +69,9 @@ class TemporaryFolder:
 
 def _locate(spark: SparkSession, path: str):
     """The Hadoop ``FileSystem`` and ``Path`` objects behind ``path``."""
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    location = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def _java_class(spark: SparkSession, name: str):
+    return getattr(spark._jvm, name)

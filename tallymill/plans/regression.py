@@ -36,7 +36,9 @@ _NEARLY_PERFECT = 1e-4
 
 
 def usable_samples(spark: SparkSession, samples: TableSource) -> DataFrame:
-    """The samples whose ``x`` and ``label`` are finite. Files and tuples are read under the declared schema."""
+    """The finite samples in a table, at a path, or in a list of ``(x, label)`` pairs, which are numbered from 1."""
+    if not isinstance(samples, DataFrame | str):
+        samples = [(number, *pair) for number, pair in enumerate(samples, 1)]
     return as_table(spark, samples, TABLES["xy_samples"]).where(all_finite(LEAST_SQUARES.columns))
 
 
@@ -60,11 +62,12 @@ def train_score_export(
     penalty: float = 0.0,
     l1_share: float = 0.0,
     seed: int = 1,
+    values: Sequence[float] = AD_HOC_VALUES,
 ) -> DataFrame:
     """Fit a line to 70% of the samples, predict for a CSV file of inputs and export those predictions.
 
     ``output`` becomes a CSV folder with the header ``X,prediction``; an existing one is refused. The
-    result holds the predictions for all samples, the ad-hoc values and the inputs, told apart by ``origin``.
+    result holds the predictions for all samples, the ad-hoc ``values`` and the inputs, told apart by ``origin``.
     """
     folders.require_unused(spark, output)
     marked = random_split(usable_samples(spark, samples), "sample_id", seed=seed)
@@ -78,7 +81,7 @@ def train_score_export(
     return (
         model.transform(marked)
         .selectExpr("'sample' AS origin", "sample_id AS id", "x", "label", "in_training", "prediction")
-        .union(predict_values(spark, model).selectExpr("'value'", "input_no", "x", *no_sample, "prediction"))
+        .union(predict_values(spark, model, values).selectExpr("'value'", "input_no", "x", *no_sample, "prediction"))
         .union(scored_inputs.selectExpr("'file'", "input_id", "x", *no_sample, "prediction"))
     )
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -25,9 +26,9 @@ BEST_DAYS = """
     LIMIT 10
 """
 
-# Order sales per booking year and size of deal.
+# Order sales per booking year and size of deal. The broadcast side is the three rows of DEAL_SIZES.
 SALES_BY_DEAL_SIZE = """
-    SELECT year_id AS year, coalesce(deal_sizes.name, 'unknown') AS deal_size,
+    SELECT /*+ BROADCAST(deal_sizes) */ year_id AS year, coalesce(deal_sizes.name, 'unknown') AS deal_size,
            count(*) AS lines, round(sum(quantityordered * priceeach), 2) AS order_sales
     FROM order_records LEFT JOIN deal_sizes ON dealsize = deal_sizes.code
     WHERE year_id IS NOT NULL AND abs(quantityordered * priceeach) < double('inf')
@@ -78,6 +79,17 @@ def sql_job(
     return publishers[mode](run_sql(spark, statement, relations), output)
 
 
+def order_sql_job(
+    spark: SparkSession, inbox: Inbox | str, output: str, statement: str, mode: str = "complete"
+) -> StreamJob:
+    """Watch a folder of order files and keep the answer to an SQL statement over them current.
+
+    The statement sees the files as ``order_records``, and the names of their deal sizes as ``deal_sizes``.
+    """
+    relations = {"order_records": stream_order_files(spark, inbox), "deal_sizes": DEAL_SIZES}
+    return sql_job(spark, statement, relations, output, mode)
+
+
 def _as_frame(spark: SparkSession, relation: Relation) -> DataFrame:
     if isinstance(relation, DataFrame):
         return relation
@@ -89,13 +101,9 @@ def _as_frame(spark: SparkSession, relation: Relation) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist(records))
 
 
-def _replay_orders(orders: DataFrame, fields: Sequence[str], statement: str, **relations: Relation) -> DataFrame:
-    """The final answer to ``statement`` when ``fields`` of ``orders`` arrive as the stream ``order_records``."""
-
-    def job(spark: SparkSession, inbox: Inbox, output: str) -> StreamJob:
-        return sql_job(spark, statement, {"order_records": stream_order_files(spark, inbox), **relations}, output)
-
-    return Replay.stage(orders, in_order_of(orders, "chunk"), fields).run(job)
+def _over_replayed_orders(spark: SparkSession, data_dir: str, statement: str, *fields: str) -> DataFrame:
+    orders = load_table(spark, data_dir, "order_lines")
+    return Replay.stage(orders, in_order_of(orders, "chunk"), fields).run(partial(order_sql_job, statement=statement))
 
 
 def sql_best_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,13 +113,12 @@ def sql_best_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_sql_best_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best selling days, from the same SQL over the order lines as they arrive."""
-    orders = load_table(spark, data_dir, "order_lines")
-    return _replay_orders(orders, ["orderdate", "quantityordered", "priceeach"], BEST_DAYS)
+    return _over_replayed_orders(spark, data_dir, BEST_DAYS, "orderdate", "quantityordered", "priceeach")
 
 
 def sql_over_registered_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly order sales by size of deal, from SQL over a stream and a list, beside the shops' takings."""
-    orders, fields = load_table(spark, data_dir, "order_lines"), ["year_id", "dealsize", "quantityordered", "priceeach"]
-    sales = _replay_orders(orders, fields, SALES_BY_DEAL_SIZE, deal_sizes=DEAL_SIZES)
+    fields = ("year_id", "dealsize", "quantityordered", "priceeach")
+    sales = _over_replayed_orders(spark, data_dir, SALES_BY_DEAL_SIZE, *fields)
     revenue = {name: table_path(data_dir, name) for name in ("revenue_main", "revenue_extra")}
     return run_sql(spark, SALES_BESIDE_TAKINGS, {"sales_by_deal_size": sales, **revenue})

@@ -24,7 +24,7 @@ from tallymill.workspace import new_output
 TREND_ORIGIN = date(2015, 1, 1)
 DAYS_PER_YEAR = 365.25
 
-# The fields of a weather file that the yearly report needs. Wind speed stays text, for an exact mean.
+# The fields that the yearly report needs, by their usual position. Wind speed stays text, for an exact mean.
 _REPORT_FIELDS = {
     2: StructField("date", DATE),
     3: StructField("temperaturemin", DOUBLE),
@@ -63,9 +63,17 @@ def yearly_figures(readings: DataFrame, wind_speed: Column) -> DataFrame:
     )
 
 
-def report_weather_files(spark: SparkSession, folder: str, archive: str | None = None) -> DataFrame:
-    """Report each year's temperature extremes, record count and mean wind speed from weather CSV files."""
-    readings = UntypedFiles(spark, folder, archive=archive).read(declared=_REPORT_FIELDS)
+def report_weather_files(
+    spark: SparkSession, folder: str, by_name: bool = False, archive: str | None = None
+) -> DataFrame:
+    """Report each year's temperature extremes, record count and mean wind speed from weather CSV files.
+
+    ``date``, ``temperaturemin``, ``temperaturemax`` and ``avgwindspeed`` are fields 2, 3, 4 and 7 or, with
+    ``by_name``, wherever the first file's header has them.
+    """
+    files = UntypedFiles(spark, folder, archive=archive)
+    fields = {files.position_of(field.name) if by_name else usual: field for usual, field in _REPORT_FIELDS.items()}
+    readings = files.read(declared=fields)
     report.schema("Weather readings", readings)
     report.preview("Weather readings", readings, rows=3)
     report.preview("Overall temperature extremes", temperature_extremes(readings))

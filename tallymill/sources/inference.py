@@ -32,6 +32,13 @@ class UntypedFiles:
         self._names = dict(enumerate(header[0] if header else [], 1))
         self._opening_records = from_records(spark, opening[1:], "line string").where(F.trim("line") != "")
 
+    def position_of(self, name: str) -> int:
+        """The position, from 1, of the first column that the header calls ``name``, in any case."""
+        for position, written in self._names.items():
+            if written.lower() == name.lower():
+                return position
+        raise ValueError(f"the header has no column {name}")
+
     def profile(self) -> DataFrame:
         """``(position, name, data_type, null_values)`` for each column, from one scan."""
         found = self._count_types(self.records, self._names)

@@ -7,6 +7,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tallymill import folders
 from tallymill.sources.inbox import Inbox
 from tallymill.sources.memory import from_records
 from tallymill.sources.schemas import TABLES
@@ -39,9 +40,12 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, d
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType | None = None, delimiter: str = ",") -> DataFrame:
-    """Parquet if ``path`` ends in ``.parquet``, otherwise CSV as :func:`read_csv` reads it."""
-    if not path.rstrip("/").endswith(".parquet"):
-        return read_csv(spark, path, schema, delimiter)
+    """Parquet if ``path`` or the first file below it ends in ``.parquet``, otherwise CSV as in :func:`read_csv`."""
+    first = path.rstrip("/")
+    while not first.endswith(".parquet"):
+        if not (names := folders.children(spark, first)):
+            return read_csv(spark, path, schema, delimiter)
+        first = f"{first}/{names[0]}"
     return spark.read.load(path, "parquet", schema)
 
 

@@ -57,7 +57,7 @@ def test_portable_line_predicts_like_the_fit_to_its_training_rows(spark, filled_
 
 def test_an_exported_line_loads_in_spark_ml(spark, tmp_path):
     folder = str(tmp_path / "model")
-    portable_models.export_line(spark, [(key, float(key), 2.0 * key + 1) for key in range(30)], folder, penalty=0.0)
+    portable_models.export_line(spark, [(float(x), 2.0 * x + 1) for x in range(30)], folder, penalty=0.0)
 
     scored = PipelineModel.load(folder).transform(from_records(spark, [(100.0,)], "x double"))
 

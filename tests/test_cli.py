@@ -35,11 +35,11 @@ def test_queries_are_listed_with_their_purpose(capsys):
     assert all(len(line.split()) > 3 for line in lines)
 
 
-def test_a_query_result_is_saved_whole_and_never_overwritten(spark, run, awkward_dir, tmp_path):
+def test_a_query_result_is_saved_whole_and_never_overwritten(run, awkward_dir, tmp_path):
     command = ["query", "text_file_stats", awkward_dir, "--rows", 2, "--save", tmp_path / "stats"]
 
     assert len(run(*command)) == 1 + 2
-    assert spark.read.parquet(str(tmp_path / "stats")).count() == 11
+    assert run("sql", "SELECT count(*) FROM saved", f"saved={tmp_path}/stats")[1] == ["11"]
     with pytest.raises(SystemExit, match="2"):
         run(*command)
 
@@ -78,6 +78,15 @@ def test_a_line_is_trained_and_then_scores_a_file_and_a_stream(run, tmp_path):
     assert run("watch-scores", tmp_path / "inbox", tmp_path / "stream", tmp_path / "model", "--once") == expected
 
 
+def test_a_list_of_numbers_as_an_option(run, tmp_path):
+    samples = write_file(tmp_path / "samples.csv", "sample_id,x,label", *(f"{x},{x},{2 * x}" for x in range(9)))
+    inputs = write_file(tmp_path / "inputs.csv", "X", "10")
+
+    result = run("regression", samples, inputs, tmp_path / "predictions", "--values", -1.5, 4)
+
+    assert [float(row[-1]) for row in result[1:] if row[0] != "sample"] == pytest.approx([-3, 8, 20])
+
+
 def test_clusters_are_trained_on_named_features_and_then_assigned(spark, run, tmp_path):
     points = write_file(tmp_path / "points.csv", "name,height,weight", "p,1,10", "q,2,11", "r,9,90")
 
@@ -104,3 +113,10 @@ def test_a_watched_folder_is_caught_up_once(run, tmp_path):
     result = run("watch-best-days", tmp_path / "inbox", tmp_path / "output", "--measure", "largest_line", "--once")
 
     assert result == [["position", "orderdate", "largest_line"], ["1", "day", "6.0"]]
+
+
+def test_sql_over_a_watched_folder(run, tmp_path):
+    write_file(tmp_path / "inbox" / "a.csv", ORDER_HEADER, order_line("day", 2, 3.0, dealsize="M"))
+    statement = "SELECT name, count(*) FROM order_records JOIN deal_sizes ON dealsize = code GROUP BY name"
+
+    assert run("watch-sql", tmp_path / "inbox", tmp_path / "output", statement, "--once")[1:] == [["medium", "1"]]

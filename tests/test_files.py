@@ -143,6 +143,13 @@ def test_weather_report_shows_its_steps_and_sorts_its_years(spark, files_dir, re
     assert extremes.split()[-3:] == ["-40.0", "1.0", "50.0"]
 
 
+def test_weather_columns_can_be_found_by_name(spark, tmp_path):
+    header = "Date,temperaturemin,temperaturemax,avgwindspeed"
+    path = write_file(tmp_path / "one-station.csv", header, "2020-01-01,-1,3,0.37", "2020-07-01,12,28,0.38")
+
+    assert rows_of(weather.report_weather_files(spark, path, by_name=True)) == [(2020, 28.0, -1.0, 2, 0.38)]
+
+
 @in_batches
 @given(values=st.lists(st.tuples(HARD_TEXT, st.floats()), min_size=150, max_size=150))
 def test_any_text_and_number_survive_an_export(spark, tmp_path_factory, values):
