@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tallymill.functions.columns import constant
+from tallymill.ml.distances import own_center, with_nearest
 from tallymill.ml.features import Scaling
 from tallymill.sinks.files import write_files
 from tallymill.sources.memory import from_records
@@ -35,10 +33,7 @@ class ClusterModel:
         Rows with a value that isn't finite are dropped or, with ``keep_unusable``, get only nulls.
         """
         scaled = self.scaling.transform(frame, keep_unusable)
-        center = [
-            F.get(constant(axis, "array<double>"), "cluster").alias(name)
-            for name, axis in zip(self.center_columns, self.centers.T.tolist())
-        ]
+        center = [value.alias(name) for name, value in zip(self.center_columns, own_center(self.centers))]
         placed = with_nearest(scaled, self.scaling.scaled_columns, self.centers)
         return placed.select(*scaled.columns, "cluster", *center, "distance")
 
@@ -52,17 +47,3 @@ class ClusterModel:
         """The model that :meth:`save` stored."""
         columns, lows, highs, centers = spark.read.schema(_SAVED_MODEL).parquet(folder).first()
         return cls(Scaling(tuple(columns), tuple(lows), tuple(highs)), np.reshape(centers, (-1, len(columns))))
-
-
-def with_nearest(points: DataFrame, columns: Sequence[str], centers: np.ndarray) -> DataFrame:
-    """Add the number of the nearest centre as ``cluster``, ties going to the lower, and the ``distance`` to it."""
-    squares = ", ".join(
-        " + ".join(f"(`{name}` - {value!r}D) * (`{name}` - {value!r}D)" for name, value in zip(columns, center))
-        for center in centers.tolist()
-    )
-    nearest = {
-        "cluster": F.expr("int(array_position(squares, array_min(squares)) - 1)"),
-        "distance": F.expr("sqrt(array_min(squares))"),
-    }
-    measured = points.withColumn("squares", F.expr(f"array({squares})").cast("array<double>"))
-    return measured.withColumns(nearest).drop("squares")

@@ -6,7 +6,6 @@ far from all of them. So each batch is also clustered afresh, and that wins if i
 
 from __future__ import annotations
 
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -36,9 +35,9 @@ def follow(batch: PointCloud, centers: np.ndarray, weights: np.ndarray) -> Step:
         everything = np.vstack([cells, centers]), np.concatenate([cell_weights, weights])
         fresh = seeding.choose_start(*everything, len(centers), DEFAULT_SEED, ATTEMPTS)
         starts.append(_in_place_of(centers, fresh))
-    batch_totals = batch.sum_up([partial(cluster_totals, centers=start) for start in starts])
     moved, *afresh = (
-        _step(start, totals, cluster_totals(centers, start, weights)) for start, totals in zip(starts, batch_totals)
+        _step(start, totals, cluster_totals(centers, start, weights))
+        for start, totals in zip(starts, batch.cluster_totals(starts))
     )
     return next((step for step in afresh if step.cost < _FAR_BETTER * moved.cost), moved)
 

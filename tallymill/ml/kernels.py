@@ -1,8 +1,8 @@
 """The NumPy arithmetic that tasks apply to their Arrow batches of points.
 
-Distances to many centres don't suit column expressions: from about forty coordinates on, the generated
-method is too long for the JVM to compile and runs many times slower. This module travels to the
-executors by value, so they don't need the package. It must import nothing else from the package.
+It serves where there are too many centres for the column expressions in :mod:`tallymill.ml.distances`.
+This module travels to the executors by value, so they don't need the package. It must import nothing
+else from the package.
 
 Arrays of points and of centres have one row per point.
 """
@@ -68,22 +68,17 @@ def overlap_counts(points: np.ndarray, centers: np.ndarray, other_centers: np.nd
     return np.bincount(combination, minlength=len(centers) * len(other_centers)).reshape(len(centers), -1)
 
 
-def silhouettes(own: np.ndarray, own_size: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """Scores from mean distances to the own group, the point itself included, and to the nearest other group."""
-    within = own * own_size / np.maximum(own_size - 1, 1)
-    is_scored = (own_size > 1) & (within != other) & np.isfinite(other)
-    return np.divide(other - within, np.maximum(other, within), out=np.zeros(len(own)), where=is_scored)
-
-
 def silhouette_total(
     points: np.ndarray, centers: np.ndarray, sizes: np.ndarray, means: np.ndarray, variances: np.ndarray
 ) -> np.ndarray:
     """The sum of the squared-distance silhouettes of points that belong to their nearest centre."""
-    own_entries = nearest(points, centers)[0], np.arange(len(points))
+    cluster, point = nearest(points, centers)[0], np.arange(len(points))
     to_clusters = squared_distances(points, means) + variances[:, None]
-    own = to_clusters[own_entries]
-    to_clusters[own_entries] = np.inf
-    return silhouettes(own, sizes[own_entries[0]], to_clusters.min(axis=0)).sum()
+    within = to_clusters[cluster, point] * (sizes / np.maximum(sizes - 1, 1))[cluster]
+    to_clusters[cluster, point] = np.inf
+    between = to_clusters.min(axis=0)
+    is_scored = (sizes[cluster] > 1) & (within != between)
+    return ((between - within)[is_scored] / np.maximum(between, within)[is_scored]).sum()
 
 
 def sum_statistics(batches: Iterable[pa.RecordBatch], statistics: Sequence[Statistic]) -> Iterator[pa.RecordBatch]:
@@ -100,7 +95,7 @@ def sum_statistics(batches: Iterable[pa.RecordBatch], statistics: Sequence[Stati
 def measure_against(
     probes: pa.RecordBatch, columns: Sequence[str], groups: GroupCells, squared: bool
 ) -> pa.RecordBatch:
-    """Update the probes' ``own``, ``own_size``, ``other`` and ``score`` with their mean distances to ``groups``."""
+    """Update the probes' ``own``, ``own_size`` and ``other`` with their mean distances to ``groups``."""
     points, scatter = _points(probes, columns), probes["variance"].to_numpy()
     own, own_size, other = (probes[name].to_numpy().copy() for name in ("own", "own_size", "other"))
     own_group = pc.index_in(probes["member_of"], groups.names).fill_null(-1).to_numpy()
@@ -117,7 +112,7 @@ def measure_against(
         own[part] += (to_groups * is_own).sum(axis=0)
         other[part] = np.minimum(other[part], np.where(is_own, np.inf, to_groups).min(axis=0))
     own_size += np.where(own_group >= 0, sizes[own_group], 0)
-    updates = {"own": own, "own_size": own_size, "other": other, "score": silhouettes(own, own_size, other)}
+    updates = {"own": own, "own_size": own_size, "other": other}
     return pa.record_batch([updates.get(name, probes[name]) for name in probes.schema.names], schema=probes.schema)
 
 

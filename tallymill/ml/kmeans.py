@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.numeric import all_finite
 from tallymill.ml import grid, kernels, seeding
-from tallymill.ml.cluster_model import ClusterModel, with_nearest
+from tallymill.ml.cluster_model import ClusterModel
+from tallymill.ml.distances import MAX_INLINED_COORDINATES, own_center, with_nearest
 from tallymill.ml.features import Scaling, assemble
 from tallymill.workspace import cached
 
@@ -148,12 +149,17 @@ class PointCloud:
         return clustering, steps
 
     def evaluate(self, center_sets: Sequence[np.ndarray]) -> list[Clustering]:
-        """Give every point to its nearest centre in each set and describe the clusters, in one scan."""
-        if any(map(len, center_sets)):
-            totals = self.sum_up([partial(kernels.cluster_totals, centers=centers) for centers in center_sets])
-        else:
-            totals = [np.zeros((0, 2 + len(self.columns)))] * len(center_sets)
-        return list(map(Clustering.from_totals, center_sets, totals))
+        """Give every point to its nearest centre in each set and describe the clusters."""
+        return list(map(Clustering.from_totals, center_sets, self.cluster_totals(center_sets)))
+
+    def cluster_totals(self, center_sets: Sequence[np.ndarray]) -> list[np.ndarray]:
+        """The :func:`~tallymill.ml.kernels.cluster_totals` of all points under each set of centres.
+
+        A few centres are an aggregation inside the JVM. Many share one scan through NumPy.
+        """
+        if sum(centers.size for centers in center_sets) <= MAX_INLINED_COORDINATES:
+            return [self._aggregate_clusters(centers) for centers in center_sets]
+        return self.sum_up([partial(kernels.cluster_totals, centers=centers) for centers in center_sets])
 
     def sum_up(self, statistics: Sequence[kernels.Statistic]) -> list[np.ndarray]:
         """Each statistic, a function from points to an array of fixed shape, summed over all points in one scan."""
@@ -166,6 +172,14 @@ class PointCloud:
             totals[slot] = total
         return [totals[start:end].reshape(shape.shape) for start, end, shape in zip(ends, ends[1:], shapes)]
 
+    def _aggregate_clusters(self, centers: np.ndarray) -> np.ndarray:
+        offsets = (F.col(name) - center for name, center in zip(self.columns, own_center(centers)))
+        sums = map(F.sum, (F.lit(1), F.col("distance") * F.col("distance"), *offsets))
+        totals = np.zeros((len(centers), 2 + len(self.columns)))
+        for cluster, *row in with_nearest(self.points, self.columns, centers).groupBy("cluster").agg(*sums).collect():
+            totals[cluster] = row
+        return totals
+
     def _start(self, k: int, seed: int, attempts: int) -> np.ndarray:
         """Centres to begin with: from the grid summary or, in too many dimensions for one, from Spark ML."""
         if self.has_grid:

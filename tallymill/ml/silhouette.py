@@ -6,6 +6,10 @@ its own group and B the least mean distance to another group; it is 0 for a poin
 The mean *squared* distance from a point to a group is its squared distance to the group's mean plus
 the group's variance, so that silhouette is exact from one summary row per group. Plain distance has
 no such identity, and is estimated from a fine grid summary of each group instead.
+
+Below, a *probe* is a point, or a cell that stands in for its points. Measuring a probe gives it its mean
+distance to its ``own`` group, itself included, that group's ``own_size``, and the least mean distance to
+any ``other`` group.
 """
 
 from __future__ import annotations
@@ -16,10 +20,11 @@ from functools import partial
 
 import numpy as np
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallymill.ml import grid, kernels
+from tallymill.ml.distances import MAX_INLINED_COORDINATES, squared_distance
 from tallymill.ml.kernels import GroupCells, measure_against
 from tallymill.ml.kmeans import Clustering, PointCloud
 from tallymill.workspace import materialize
@@ -52,7 +57,10 @@ def squared_silhouettes(
     members = _members(points, columns, group)
     groups = materialize(members.groupBy("member_of").agg(*grid.cell_figures(columns)), "groups")
     probes = members.withColumns({"weight": F.lit(1), "variance": F.lit(0.0)})
-    return _score_groups(probes, groups, columns, True, cells_per_page).withColumnRenamed("member_of", group)
+    few = groups.take(MAX_INLINED_COORDINATES + 1)
+    if 0 < len(few) * len(columns) <= MAX_INLINED_COORDINATES:
+        return _mean_scores(_measure_inline(probes, few, columns), group)
+    return _mean_scores(_measure_in_pages(probes, groups, columns, cells_per_page, squared=True), group)
 
 
 def euclidean_silhouettes(
@@ -60,36 +68,51 @@ def euclidean_silhouettes(
 ) -> DataFrame:
     """``(group, points, silhouette)`` under plain distance, estimated for points in the unit cube.
 
-    Each grid cell stands in for its points. Beyond the scans that build the grid, the work depends on
-    the number of groups and not on the number of points. In two dimensions the error stays below about
-    0.01; it grows with each further one, as the cells get coarser.
+    Beyond the scans that build the grid, the work depends on the number of groups and not on the number
+    of points. In two dimensions the error stays below about 0.01; it grows with each further one, as the
+    cells get coarser.
     """
     cells = grid.summarize(_members(points, columns, group), columns, _GRID_CELLS, _MAX_CELL_SHARE, by=["member_of"])
     probes = cells.withColumns({name: F.get("mean", axis) for axis, name in enumerate(columns)}).drop("mean")
     probes = probes.repartition(cells.count() // _CELLS_PER_TASK + 1)
-    return _score_groups(probes, cells, columns, False, cells_per_page).withColumnRenamed("member_of", group)
+    return _mean_scores(_measure_in_pages(probes, cells, columns, cells_per_page, squared=False), group)
 
 
 def _members(points: DataFrame, columns: Sequence[str], group: str) -> DataFrame:
     return points.where(F.isnotnull(group)).select(F.col(group).alias("member_of"), *columns)
 
 
-def _score_groups(
-    probes: DataFrame, cells: DataFrame, columns: Sequence[str], squared: bool, cells_per_page: int
+def _mean_scores(measured: DataFrame, group: str) -> DataFrame:
+    within, between = F.try_divide(F.col("own") * F.col("own_size"), F.col("own_size") - 1), F.col("other")
+    score = F.when(within != between, (between - within) / F.greatest(within, between)).otherwise(0.0)
+    points, total = F.sum("weight"), F.sum(F.when(between < math.inf, F.col("weight") * score))
+    groups = measured.groupBy(F.col("member_of").alias(group))
+    return groups.agg(points.alias("points"), (total / points).alias("silhouette"))
+
+
+def _measure_inline(points: DataFrame, groups: Sequence[Row], columns: Sequence[str]) -> DataFrame:
+    own, own_size, others = [], [], []
+    for name, size, mean, variance in groups:
+        is_own, distance = F.col("member_of") == name, squared_distance(columns, mean) + variance
+        own.append(F.when(is_own, distance))
+        own_size.append(F.when(is_own, size))
+        others.append(F.when(~is_own, distance))
+    nearest_other = F.least(F.lit(math.inf), *others)
+    return points.withColumns({"own": F.coalesce(*own), "own_size": F.coalesce(*own_size), "other": nearest_other})
+
+
+def _measure_in_pages(
+    probes: DataFrame, cells: DataFrame, columns: Sequence[str], cells_per_page: int, squared: bool
 ) -> DataFrame:
-    """The weighted mean silhouette of each group's probes, measured against the ``cells`` of all groups."""
-    nothing_yet = {"own": 0.0, "own_size": 0.0, "other": math.inf, "score": 0.0}
-    probes = probes.withColumns({name: F.lit(value) for name, value in nothing_yet.items()})
+    probes = probes.withColumns({"own": F.lit(0.0), "own_size": F.lit(0.0), "other": F.lit(math.inf)})
     pages = math.ceil(cells.count() / cells_per_page)
     for number in range(pages):
         page = cells.where(F.pmod(F.xxhash64("member_of"), F.lit(pages)) == number)
-        probes = _measure(materialize(probes, "silhouettes") if number else probes, page, columns, squared)
-    points = F.sum("weight")
-    total_score = F.sum(F.when(F.col("other") < math.inf, F.col("weight") * F.col("score")))
-    return probes.groupBy("member_of").agg(points.alias("points"), (total_score / points).alias("silhouette"))
+        probes = _measure_page(materialize(probes, "silhouettes") if number else probes, page, columns, squared)
+    return probes
 
 
-def _measure(probes: DataFrame, page: DataFrame, columns: Sequence[str], squared: bool) -> DataFrame:
+def _measure_page(probes: DataFrame, page: DataFrame, columns: Sequence[str], squared: bool) -> DataFrame:
     cells = page.toArrow().sort_by("member_of")
     if not len(cells):
         return probes
