@@ -2,18 +2,18 @@
 
 A watermark would close the days too, but it drops late rows unseen and moves with batch boundaries.
 Here a row is late if its day lies more than the grace period before the latest day in all lower
-chunks. Chunks must arrive whole and in ascending order; a batch may hold any number of them.
+chunks. Chunks must arrive in ascending order; a batch may hold several of them, or part of one. The
+files of a batch that lie outside any chunk count as one delivery after all others.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallymill.functions.columns import constant
+from tallymill.functions.columns import evaluated_once
 from tallymill.functions.parsing import order_day
+from tallymill.operators.broadcasting import broadcast_if_small
 from tallymill.plans.retail import sales_by_day, valued_lines
 from tallymill.sinks.batch_log import BatchLog
 from tallymill.sinks.keyed_table import KeyedTable
@@ -28,24 +28,26 @@ from tallymill.workspace import materialize
 GRACE_DAYS = 31
 
 _TOTALS = columns(day=DATE, on_time_lines=BIGINT, on_time_sales=DOUBLE, late_lines=BIGINT, late_sales=DOUBLE)
+_DELIVERIES = columns(delivery=BIGINT, latest_day=DATE)
+_ABOVE_ALL_CHUNKS = 2**31
 
 
-def late_orders_job(
-    spark: SparkSession, inbox: Inbox | str, output: str, grace_days: int = GRACE_DAYS
-) -> StreamJob:
+def late_orders_job(spark: SparkSession, inbox: Inbox | str, output: str, grace_days: int = GRACE_DAYS) -> StreamJob:
     """Keep each day's on-time and late sales, and set the late order lines aside."""
     totals = KeyedTable(spark, f"{output}/totals", _TOTALS, dict.fromkeys(_TOTALS.names[1:], F.sum))
+    deliveries = KeyedTable(spark, f"{output}/deliveries", _DELIVERIES, {"latest_day": F.max})
     late = late_lines(spark, output)
-    latest_day, figures = F.max(F.unix_date("day")), _daily_figures()
+    is_late = F.col("day") < F.col("first_open_day")
+
+    def store(orders: DataFrame, batch: int) -> bool:
+        rows = orders.withColumn("delivery", F.coalesce("chunk", F.lit(_ABOVE_ALL_CHUNKS + batch)))
+        days = materialize(sales_by_day(rows, "delivery").where(F.isnotnull("day")), "days")
+        deliveries.merge(days.groupBy("delivery").agg(F.max("day").alias("latest_day")), batch)
+        deadlines = broadcast_if_small(_first_open_days(deliveries.read(), grace_days))
 
-    def store(rows: DataFrame, batch: int) -> bool:
-        days = materialize(sales_by_day(rows, "chunk").where(F.isnotnull("day")), "days")
-        (latest_so_far,) = totals.read().agg(latest_day).first()
-        is_late = _is_late(latest_so_far, days.groupBy("chunk").agg(latest_day).collect(), grace_days)
-        lines = valued_lines(rows).withColumn("day", order_day(F.col("orderdate")))
-        # The totals also hold the latest day, so they go last: a repeated batch finds the same late rows.
-        late.publish(lines.where(is_late).select(*rows.columns), batch)
-        return totals.merge(days.withColumn("is_late", is_late).groupBy("day").agg(*figures), batch)
+        lines = valued_lines(rows).withColumn("day", evaluated_once(order_day(F.col("orderdate"))))
+        late.publish(lines.join(deadlines, "delivery").where(is_late).select(*orders.columns), batch)
+        return totals.merge(days.join(deadlines, "delivery").groupBy("day").agg(*_daily_figures(is_late)), batch)
 
     return StreamJob(spark, output, batch_writer(stream_order_files(spark, inbox), store), totals.read)
 
@@ -55,27 +57,22 @@ def late_lines(spark: SparkSession, output: str) -> BatchLog:
     return BatchLog(spark, f"{output}/late", TABLES["order_lines"])
 
 
-def _is_late(latest: int | None, latest_by_chunk: Iterable[tuple[int | None, int]], grace_days: int) -> Column:
-    """Whether a row's ``day`` was closed when its ``chunk`` came, given the ``latest`` day of earlier batches.
-
-    Days are numbers here. A batch's rows without a chunk count as one chunk after its others.
-    """
-    first_open_day = {}
-    for chunk, latest_in_chunk in sorted(latest_by_chunk, key=lambda row: (row[0] is None, row[0])):
-        if latest is not None:
-            first_open_day[chunk] = latest - grace_days
-        latest = latest_in_chunk if latest is None else max(latest, latest_in_chunk)
-    chunk_key = F.coalesce(F.col("chunk").cast("string"), F.lit("null"))
-    limit = F.try_element_at(constant(first_open_day, "map<string, int>"), chunk_key)
-    return F.coalesce(F.unix_date("day") < limit, F.lit(False))
+def _first_open_days(deliveries: DataFrame, grace_days: int) -> DataFrame:
+    """Per delivery, the earliest day that was still open when it came; null for the first."""
+    # One row per delivery: their number, not that of the orders, bounds this window.
+    earlier = Window.orderBy("delivery").rowsBetween(Window.unboundedPreceding, -1)
+    first_open_day = F.date_sub(F.max("latest_day").over(earlier), grace_days)
+    return deliveries.select("delivery", first_open_day.alias("first_open_day"))
 
 
-def _daily_figures() -> list[Column]:
-    figures = []
-    for kind, belongs in (("on_time", "NOT is_late"), ("late", "is_late")):
-        figures.append(F.expr(f"sum(if({belongs}, lines, 0)) AS {kind}_lines"))
-        figures.append(F.expr(f"sum(if({belongs}, total_sales, 0)) AS {kind}_sales"))
-    return figures
+def _daily_figures(is_late: Column) -> list[Column]:
+    lines, sales = F.col("lines"), F.col("total_sales")
+    return [
+        F.sum(F.when(is_late, 0).otherwise(lines)).alias("on_time_lines"),
+        F.sum(F.when(is_late, 0).otherwise(sales)).alias("on_time_sales"),
+        F.sum(F.when(is_late, lines).otherwise(0)).alias("late_lines"),
+        F.sum(F.when(is_late, sales).otherwise(0)).alias("late_sales"),
+    ]
 
 
 def stream_late_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -81,29 +81,36 @@ def test_a_resumed_job_takes_up_even_very_old_files_once(spark, inbox, output):
         assert_same_rows(run().catch_up(), [(MAY, 2, 5.0), (JUNE, 1, 2.0)])
 
 
-@pytest.mark.parametrize("after_publishing", [False, True], ids=["before publishing", "after publishing"])
+def fail_while_catching_up(job, published):
+    """Let ``job`` publish that many folders, and stop it before Spark records the batch as done."""
+    done = []
+
+    def rename_then_fail(*arguments, rename=folders.rename):
+        if published:
+            done.append(rename(*arguments))
+        if len(done) == published:
+            raise OSError("stopped on purpose")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(folders, "rename", rename_then_fail)
+        job.catch_up()
+
+
+@pytest.mark.parametrize("published", [0, 1])
 @pytest.mark.parametrize(
     ("build_job", "expected"),
     [
         (sales.best_days_job, [(1, MAY, 9.0)]),
         (sales.daily_totals_job, [(MAY, 4, 9.0)]),
         (sales.deduplicated_totals_job, [(MAY, 3, 7.0)]),
-        (late_orders.late_orders_job, [(date(2021, 5, 1), 4, 9.0, 0, 0.0)]),
     ],
 )
-def test_a_batch_that_fails_is_counted_once(spark, inbox, output, monkeypatch, build_job, expected, after_publishing):
-    def failing_rename(*arguments, rename=folders.rename):
-        if after_publishing:
-            rename(*arguments)
-        raise OSError("stopped on purpose")
-
+def test_a_batch_that_fails_is_counted_once(spark, inbox, output, build_job, expected, published):
     run = partial(build_job, spark, str(inbox), output)
     deliver_orders(inbox / "a.csv", (MAY, 1, 1.0))
     run().catch_up()
     deliver_orders(inbox / "b.csv", (MAY, 1, 2.0))
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(folders, "rename", failing_rename)
-        run().catch_up()
+    fail_while_catching_up(run(), published)
 
     deliver_orders(inbox / "c.csv", (MAY, 1, 2.0), (MAY, 1, 4.0))
 
@@ -111,9 +118,10 @@ def test_a_batch_that_fails_is_counted_once(spark, inbox, output, monkeypatch, b
 
 
 @pytest.mark.parametrize("files_per_batch", [1, None])
-def test_late_lines_go_to_the_side_output(spark, inbox, output, files_per_batch):
+def test_late_lines_are_set_aside_whatever_the_batch_boundaries(spark, inbox, output, files_per_batch):
     deliver_orders(inbox / "chunk=0" / "a.csv", (JUNE, 1, 1.0), modified=1000)
-    deliver_orders(inbox / "chunk=1" / "a.csv", (MAY, 1, 2.0), (JULY, 1, 4.0), modified=2000)
+    deliver_orders(inbox / "chunk=1" / "a.csv", (JULY, 1, 4.0), modified=2000)
+    deliver_orders(inbox / "chunk=1" / "b.csv", (MAY, 1, 2.0), modified=2500)
     deliver_orders(inbox / "chunk=2" / "a.csv", (MAY, 1, 8.0), (JUNE, 1, 16.0), modified=3000)
 
     result = late_orders.late_orders_job(spark, Inbox(str(inbox), files_per_batch=files_per_batch), output).catch_up()
@@ -123,6 +131,28 @@ def test_late_lines_go_to_the_side_output(spark, inbox, output, files_per_batch)
     assert_same_rows(late, [order_row(MAY, 1, 8.0, chunk=2), order_row(JUNE, 1, 16.0, chunk=2)])
 
 
+@pytest.mark.parametrize("published", [0, 1, 2, 3])
+def test_late_lines_count_once_wherever_their_batch_fails(spark, inbox, output, published):
+    run = partial(late_orders.late_orders_job, spark, str(inbox), output)
+    deliver_orders(inbox / "chunk=0" / "a.csv", (JULY, 1, 1.0), (MAY, 1, 2.0))
+    deliver_orders(inbox / "chunk=1" / "a.csv", (MAY, 1, 4.0))
+    fail_while_catching_up(run(), published)
+
+    deliver_orders(inbox / "chunk=2" / "a.csv", (JULY, 1, 8.0))
+
+    assert_same_rows(run().catch_up(), [(date(2021, 5, 1), 1, 2.0, 1, 4.0), (date(2021, 7, 3), 2, 9.0, 0, 0.0)])
+    assert_same_rows(late_orders.late_lines(spark, output).read().drop("batch"), [order_row(MAY, 1, 4.0, chunk=1)])
+
+
+def test_without_chunks_each_batch_is_a_delivery(spark, inbox, output):
+    deliver_orders(inbox / "a.csv", (JULY, 1, 1.0), (MAY, 1, 2.0), modified=1000)
+    deliver_orders(inbox / "b.csv", (MAY, 1, 4.0), modified=2000)
+
+    result = late_orders.late_orders_job(spark, Inbox(str(inbox), files_per_batch=1), output).catch_up()
+
+    assert [row[1:] for row in sorted(rows_of(result))] == [(1, 2.0, 1, 4.0), (1, 1.0, 0, 0.0)]
+
+
 def test_reconciliation_shows_what_differs_or_is_missing(spark, reports):
     totals = [(MAY, 10.004), (JUNE, 10.01), ("extra", 1.0)]
     streamed = from_records(spark, totals, "orderdate string, total_sales double")
