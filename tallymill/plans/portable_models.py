@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.feature import MinMaxScaler, VectorAssembler
@@ -44,7 +44,7 @@ def export_line(
     regression = LinearRegression(regParam=penalty, elasticNetParam=l1_share)
     report.text("Model parameters", regression.explainParams())
     stages = [VectorAssembler(inputCols=["x"], outputCol="features"), regression]
-    fitted = Pipeline(stages=stages).fit(marked.where(F.col("split") == TRAIN))
+    fitted = _fit(stages, marked.where(F.col("split") == TRAIN))
     fitted.save(model)
     return fitted.transform(marked).drop("features").withColumn("residual", F.col("label") - F.col("prediction"))
 
@@ -64,7 +64,7 @@ def export_clusters(
         KMeans(k=k, seed=DEFAULT_SEED),
     ]
     with cached(as_table(spark, points).select(*features).where(all_finite(features))) as usable:
-        fitted = Pipeline(stages=stages).fit(usable)
+        fitted = _fit(stages, usable)
         _, scaler, kmeans = fitted.stages
         sizes = kmeans.summary.clusterSizes
         silhouette = ClusteringEvaluator().evaluate(fitted.transform(usable)) if sum(map(bool, sizes)) > 1 else None
@@ -76,6 +76,12 @@ def export_clusters(
     return from_records(spark, rows, schema)
 
 
+def _fit(stages: list, rows: DataFrame) -> PipelineModel:
+    if rows.isEmpty():
+        raise ValueError("there are no usable rows to fit, so no model was saved")
+    return Pipeline(stages=stages).fit(rows)
+
+
 def portable_regression_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training and test predictions of an elastic-net line that was saved as a Spark ML model."""
     return export_line(spark, load_table(spark, data_dir, "xy_samples"), new_output(spark, "line-model"))

@@ -44,8 +44,8 @@ def read_lines(spark: SparkSession, pattern: str, archive: str | None = None) ->
 def read_record_lines(spark: SparkSession, pattern: str, archive: str | None = None) -> DataFrame:
     """The ``line`` of every record: all that the files hold except their headers and blank lines.
 
-    Real files aren't numbered for this. Spark's CSV reader drops their headers, and it takes a line of
-    nothing but tabs for blank too.
+    Real files aren't numbered for this. Spark's CSV reader drops their headers; it looks for a header past
+    any blank lines, and takes a line of nothing but tabs for blank too.
     """
     if archive:
         return read_lines(spark, pattern, archive).where(is_record()).select("line")

@@ -55,6 +55,12 @@ def test_portable_line_predicts_like_the_fit_to_its_training_rows(spark, filled_
     assert_same_rows(samples.drop("split"), brute.finite_rows(read_rows(filled_dir, "xy_samples"), [1, 2]))
 
 
+@pytest.mark.parametrize("query", [portable_models.portable_regression_model, portable_models.portable_cluster_model])
+def test_nothing_is_exported_without_rows(spark, empty_dir, query):
+    with pytest.raises(ValueError, match="no usable rows"):
+        query(spark, empty_dir)
+
+
 def test_an_exported_line_loads_in_spark_ml(spark, tmp_path):
     folder = str(tmp_path / "model")
     portable_models.export_line(spark, [(float(x), 2.0 * x + 1) for x in range(30)], folder, penalty=0.0)
