@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -24,6 +25,19 @@ def is_mounted(spark: SparkSession, path: str) -> bool:
     return _locate(spark, path)[0].getUri().getScheme() == "file"
 
 
+def as_uri(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme and authority that Spark reads it under, for libraries with other defaults."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Make a small new file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(content)
+
+
 def create(spark: SparkSession, path: str) -> None:
     """Make a folder with its parents, unless it is there already."""
     file_system, location = _locate(spark, path)

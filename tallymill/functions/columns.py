@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,6 +23,11 @@ def evaluated_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` computed once per row, even if ``body`` uses it for each element of an array."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
 def constant(value: list | dict, data_type: str) -> Column:
     """Nested lists and dicts as a single literal of ``data_type``, however many elements they hold."""
     return F.from_json(F.lit(json.dumps(value)), data_type, {"mode": "FAILFAST"})

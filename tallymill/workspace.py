@@ -19,9 +19,14 @@ from tallymill.sinks.files import write_parquet
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
+def lasting_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
+    """A fresh, empty scratch folder that lasts until the application ends."""
+    return TemporaryFolder(spark, _shared_root(spark), f"tallymill-{purpose}")
+
+
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh, empty scratch folder. It lasts until the application or the enclosing :func:`scratch_scope` ends."""
-    folder = TemporaryFolder(spark, _shared_root(spark), f"tallymill-{purpose}")
+    folder = lasting_folder(spark, purpose)
     if scope := _scope.get():
         scope.callback(folder.discard)
     return folder.path
