@@ -8,9 +8,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallymill.llm.tables import whole_text
 from tallymill.shipping import ship_package
 
 # The arrays that a task works with are a few dozen times as large as this much text.
@@ -42,6 +44,18 @@ def map_blocks(
     return frame.mapInArrow(run, fields)
 
 
+def filter_by_text(docs: DataFrame, keeps: Callable[[pa.Array], np.ndarray]) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose whole texts ``keeps`` marks true."""
+    ship_package(docs.sparkSession)
+
+    @F.arrow_udf("boolean")
+    def is_kept(texts: pa.Array) -> pa.Array:
+        marks = [keeps(block["text"]) for block in text_blocks([pa.record_batch({"text": texts})])]
+        return pa.chunked_array(marks, pa.bool_()).combine_chunks()
+
+    return docs.where(is_kept(whole_text()))
+
+
 def bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of non-null ``texts`` end to end, and the bounds of each text in them."""
     texts = texts.cast(pa.large_binary())

@@ -13,6 +13,8 @@ SCHEMAS = {
     "benchmark": "item_id long, text string",
 }
 
+KEY_TYPE = "struct<doc_id: long, version: long>"
+
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the corpus tables in a data folder."""
@@ -38,6 +40,11 @@ def row_key() -> Column:
     return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(whole_text()).alias("version"))
 
 
+def keyed_texts(docs: DataFrame) -> DataFrame:
+    """Just the :func:`row_key`, as ``key``, and the :func:`whole_text` of each row."""
+    return docs.select(row_key().alias("key"), whole_text().alias("text"))
+
+
 def keyed_rows(docs: DataFrame) -> DataFrame:
     """The :func:`row_key` as ``key``, and all columns packed into ``row``, where no name can clash with ours."""
     return docs.select(row_key().alias("key"), F.struct("*").alias("row"))
