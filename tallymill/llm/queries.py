@@ -2,17 +2,33 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.llm import bpe
+from tallymill.llm.decontamination import Decontaminator
+from tallymill.llm.labelled import in_fold
+from tallymill.llm.line_dedup import LineDedup
+from tallymill.llm.minhash import MinHash
+from tallymill.llm.quality import RuleEnsemble
+from tallymill.llm.substring_dedup import SubstringDedup
 from tallymill.llm.tables import load
 from tallymill.llm.token_counts import count_tokens
 from tallymill.llm.token_files import read_token_files, write_token_files
+from tallymill.llm.toxicity import ToxicityModel
 from tallymill.workspace import new_output
 
 END_OF_DOCUMENT_ID = 0
 CONTEXT_TOKENS = 512
+NEAR_DUPLICATE_SIMILARITY = 0.85
+
+# The scores from which a document counts as toxic and as good.
+TOXIC_SCORE = 0.7
+GOOD_SCORE = 0.3
+
+# The labels that each classifier never sees, so that it can be measured on them.
+TOXICITY_HOLDOUT = {"fold": 1, "folds": 3}
+QUALITY_HOLDOUT = {"fold": 0, "folds": 5}
 
 
 def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,3 +52,49 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The classifier that the labels of a data folder give, without the held-out ones."""
+    labels = load(spark, data_dir, "labels").where(~in_fold(**TOXICITY_HOLDOUT))
+    return ToxicityModel.fit(load(spark, data_dir, "documents"), labels)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, with the terms and examples that say so."""
+    scores = toxicity_model(spark, data_dir).score(load(spark, data_dir, "documents"))
+    return _with_verdicts(scores, in_fold(**TOXICITY_HOLDOUT), TOXIC_SCORE)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is good prose."""
+    docs, held_out = load(spark, data_dir, "documents"), in_fold(**QUALITY_HOLDOUT)
+    model = RuleEnsemble.fit(docs, load(spark, data_dir, "labels").where(~held_out))
+    return _with_verdicts(model.score(docs), held_out, GOOD_SCORE)
+
+
+def boilerplate_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines that many sources carry."""
+    return LineDedup().report(load(spark, data_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document repeat earlier passages, and a digest of the rest."""
+    remainders = SubstringDedup().remove_repeats(load(spark, data_dir, "documents"))
+    return remainders.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near duplicates that each document belongs to, and whether it is the one to keep."""
+    return MinHash(NEAR_DUPLICATE_SIMILARITY).components(load(spark, data_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds text of a benchmark item, and where."""
+    return Decontaminator().report(load(spark, data_dir, "documents"), load(spark, data_dir, "benchmark"))
+
+
+def _with_verdicts(scores: DataFrame, held_out: Column, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int")
+    evidence = scores.drop("doc_id", "score").columns
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"), *evidence)
