@@ -121,7 +121,8 @@ def _per_row(spans: DataFrame, *lists: Column) -> DataFrame:
 
 
 def _spans(verdict: int, *fields: str) -> Column:
-    return F.collect_set(F.when(F.col("verdict") == verdict, F.struct("start", "windows", *fields)))
+    """Aggregate: the spans with a verdict, in text order."""
+    return F.sort_array(F.collect_set(F.when(F.col("verdict") == verdict, F.struct("start", "windows", *fields))))
 
 
 def _distinct_rows_in_order(block: pa.RecordBatch) -> pa.RecordBatch:
