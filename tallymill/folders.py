@@ -7,6 +7,9 @@ from contextlib import closing
 
 from pyspark.sql import SparkSession
 
+# Spark skips files and folders whose names begin like this.
+_HIDDEN = ("_", ".")
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is at ``path``."""
@@ -54,7 +57,22 @@ def children(spark: SparkSession, path: str) -> list[str]:
     paths = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(location))
     listing = _java_class(spark, "scala.collection.immutable.ArraySeq").unsafeWrapArray(paths).mkString("\n")
     names = (child.rsplit("/", 1)[-1] for child in listing.splitlines())
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+    return sorted(name for name in names if not name.startswith(_HIDDEN))
+
+
+def first_match(spark: SparkSession, pattern: str) -> str:
+    """The first file or folder that a path with wildcards names, except hidden ones; else ``pattern`` itself."""
+    if not any(wildcard in pattern for wildcard in "*?[{"):
+        return pattern
+    file_system, location = _locate(spark, pattern)
+    paths = (status.getPath() for status in file_system.globStatus(location) or ())
+    return next((path.toString() for path in paths if not path.getName().startswith(_HIDDEN)), pattern)
+
+
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of all files at or below ``path``."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:

@@ -18,6 +18,12 @@ from tallymill.sources.schemas import INT, columns, joined
 
 _VERSION = "merged_in_version"
 
+# Changed keys are marked by their hash in a bitmap of this many 64-bit words, which bounds its broadcast.
+_BITMAP_WORDS = 1 << 17
+
+# A version counts as much larger than the changes after it from this many times their bytes.
+_MUCH_LARGER = 2
+
 
 def newest(column: str) -> Column:
     """Merge rule: the value from the latest delivery replaces the earlier one."""
@@ -25,12 +31,25 @@ def newest(column: str) -> Column:
 
 
 class _Version(NamedTuple):
-    """The parts of a folder name such as ``00000012-changes-march``."""
+    """The parts of a folder name such as ``00000012-changes-march``.
+
+    The kind says which merges the folder holds: all so far (``whole``), its own (``changes``), or those
+    from a number on (``since9``).
+    """
 
     number: str
     kind: str
     delivery: str
 
+    @classmethod
+    def covering(cls, first: int, number: int, delivery: str) -> _Version:
+        kind = "whole" if first == 0 else "changes" if first == number else f"since{first}"
+        return cls(f"{number:08d}", kind, delivery)
+
+    @property
+    def first(self) -> int:
+        return int({"whole": 0, "changes": self.number}.get(self.kind, self.kind.removeprefix("since")))
+
     @property
     def folder(self) -> str:
         return "-".join(self)
@@ -44,10 +63,10 @@ class KeyedTable:
     ``F.max`` or :func:`newest`.
 
     Every merge adds one folder, named after its delivery, and touches no other. So the data and the
-    record of having merged it appear together, and a stopped merge leaves the table as it was. Up to
-    ``max_pending`` merges in a row store only their changed keys, which :meth:`read` folds in; the
-    next one stores the whole table anew. The folders before that one may then be emptied, but their
-    names must stay. A table has one writer at a time.
+    record of having merged it appear together, and a stopped merge leaves the table as it was. A merge
+    stores only its changed keys, which :meth:`read` folds in. Once ``max_pending`` such folders wait, the
+    next merge takes them in, but no version that is much larger than all after it. So the table is rewritten
+    only when its changes have grown to a like size. A table has one writer at a time.
     """
 
     spark: SparkSession
@@ -68,35 +87,73 @@ class KeyedTable:
         number = int(versions[-1].number) + 1 if versions else 0
         live = _live(versions)
         rows = changes.select(*self.schema.names).withColumn(_VERSION, F.lit(number))
-        rewrite = len(live) > self.max_pending
-        if rewrite:
-            rows = self._fold(self._scan(live).unionByName(rows)).withColumn(_VERSION, F.lit(number))
-        version = _Version(f"{number:08d}", "whole" if rewrite or not live else "changes", label)
-        write_atomically(rows, self.path, version.folder)
+        absorbed = self._of_like_size(live) if len(live) > self.max_pending else []
+        if absorbed:
+            rows = self._fold(self._scan(absorbed).unionByName(rows)).withColumn(_VERSION, F.lit(number))
+        write_atomically(rows, self.path, _Version.covering(absorbed[0].first if absorbed else number, number, label).folder)
         return True
 
     def read(self) -> DataFrame:
-        """The table as it stands. Later merges don't affect the returned DataFrame."""
+        """The table as it stands. Later merges don't affect the returned DataFrame.
+
+        While the changes are small beside the table, its untouched keys pass through without a shuffle.
+        """
         live = _live(self._versions())
         if not live:
             return from_records(self.spark, [], self.schema)
-        rows = self._scan(live)
-        return self._fold(rows) if len(live) > 1 else rows.drop(_VERSION)
+        base, *changes = live
+        if not changes:
+            return self._scan(live).drop(_VERSION)
+        if self._bytes(base) < _MUCH_LARGER * sum(map(self._bytes, changes)):
+            return self._fold(self._scan(live))
+        return self._fold_changed_keys(self._scan([base]), self._scan(changes))
+
+    def superseded(self) -> list[str]:
+        """The folders whose rows later ones have taken in. The owner may empty them, but their names must stay."""
+        versions = self._versions()
+        live = _live(versions)
+        return [f"{self.path}/{version.folder}" for version in versions if version not in live]
+
+    @property
+    def _keys(self) -> list[str]:
+        return [name for name in self.schema.names if name not in self.rules]
 
     def _versions(self) -> list[_Version]:
         return [_Version(*name.split("-", 2)) for name in folders.children(self.spark, self.path)]
 
+    def _bytes(self, version: _Version) -> int:
+        return folders.size(self.spark, f"{self.path}/{version.folder}")
+
+    def _of_like_size(self, live: list[_Version]) -> list[_Version]:
+        """The versions from the earliest one that isn't much larger than all after it; at least the last."""
+        sizes = list(map(self._bytes, live))
+        alike = (index for index, size in enumerate(sizes) if size < _MUCH_LARGER * sum(sizes[index + 1 :]))
+        return live[next(alike, -1) :]
+
     def _scan(self, versions: list[_Version]) -> DataFrame:
         reader = self.spark.read.schema(joined(self.schema, columns(**{_VERSION: INT})))
         return reader.parquet(*(f"{self.path}/{version.folder}" for version in versions))
 
     def _fold(self, rows: DataFrame) -> DataFrame:
-        keys = [name for name in self.schema.names if name not in self.rules]
-        folded = rows.groupBy(*keys).agg(*(rule(name).alias(name) for name, rule in self.rules.items()))
+        folded = rows.groupBy(*self._keys).agg(*(rule(name).alias(name) for name, rule in self.rules.items()))
         return folded.select(*self.schema.names)
 
+    def _fold_changed_keys(self, base: DataFrame, changes: DataFrame) -> DataFrame:
+        """An unchanged key that shares its bit with a changed one is folded too, which leaves it as it is."""
+        key_hash = F.xxhash64(*self._keys)
+        word = F.pmod(F.shiftright(key_hash, 6), F.lit(_BITMAP_WORDS)).alias("_word")
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), key_hash.bitwiseAND(63).cast("int"))
+        bitmap = changes.groupBy(word).agg(F.bit_or(bit).alias("_bits"))
+        rows = base.select("*", word).join(F.broadcast(bitmap), "_word", "left")
+        is_marked = F.coalesce("_bits", F.lit(0)).bitwiseAND(bit) != 0
+        folded = self._fold(rows.where(is_marked).select(*changes.columns).unionByName(changes))
+        return rows.where(~is_marked).select(*self.schema.names).unionByName(folded)
+
 
 def _live(versions: list[_Version]) -> list[_Version]:
-    """The last whole version and the changes after it."""
-    whole = [index for index, version in enumerate(versions) if version.kind == "whole"]
-    return versions[whole[-1] :] if whole else []
+    """The versions that no later one has taken in. The first of them is whole."""
+    live = []
+    for version in reversed(versions):
+        if not live or int(version.number) < live[-1].first:
+            live.append(version)
+    return live[::-1]

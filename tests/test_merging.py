@@ -1,6 +1,7 @@
 """Tables that deliveries are merged into, and reports over takings held in memory."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -91,3 +92,22 @@ def test_late_readings_update_their_own_year(spark, tmp_path):
         figures = weather.merge_station_years(spark, latest, str(tmp_path), "latest")
 
     assert_same_rows(figures, [(1, 2019, 3, -1.0, 25.0, 3.5), (1, 2020, 1, 1.0, 2.0, None)])
+
+
+def test_small_merges_never_rewrite_a_large_table_and_reads_pass_its_other_keys_by(spark, tmp_path):
+    large = spark.range(200_000).selectExpr("id", "xxhash64(id) % 1000000 AS total")
+    table = KeyedTable(spark, str(tmp_path), large.schema, {"total": F.sum})
+    table.merge(large, "large")
+    changes = [(key, 1) for key in (None, 7, -1) * 6]
+
+    for number, change in enumerate(changes):
+        table.merge(from_records(spark, [change], "id long, total long"), number)
+
+    assert spark.read.parquet(f"{tmp_path}/0*").count() < 200_000 + 30
+    for folder in table.superseded():
+        for file in Path(folder).iterdir():
+            file.unlink()
+    expected = large.union(from_records(spark, changes, "id long, total long")).groupBy("id").sum("total")
+    assert table.read().count() == 200_002 and table.read().exceptAll(expected).isEmpty()
+    untouched = table.read()._jdf.queryExecution().optimizedPlan().children().head()
+    assert untouched.nodeName() != "Aggregate" and not table.merge(large, 0)
