@@ -27,14 +27,18 @@ class Step(NamedTuple):
     cost: float
 
 
-def follow(batch: PointCloud, centers: np.ndarray, weights: np.ndarray) -> Step:
-    """One k-means step over the points of ``batch`` together with ``centers``, which count by their ``weights``."""
-    starts = [centers]
-    cells, cell_weights = batch.cells if batch.has_grid else ([], [])
-    if len(cells):
-        everything = np.vstack([cells, centers]), np.concatenate([cell_weights, weights])
-        fresh = seeding.choose_start(*everything, len(centers), DEFAULT_SEED, ATTEMPTS)
-        starts.append(_in_place_of(centers, fresh))
+def follow(batch: PointCloud, centers: np.ndarray, weights: np.ndarray, k: int) -> Step:
+    """One k-means step over the points of ``batch`` together with ``centers``, which count by their ``weights``.
+
+    While there are fewer than ``k`` centres, as many are added as the points allow.
+    """
+    cells, cell_weights = batch.cells
+    if not len(cells):
+        return Step(centers, weights, np.zeros(len(centers), np.int64), 0.0)
+    places, place = np.unique(np.vstack([cells, centers]), axis=0, return_inverse=True)
+    place_weights = np.bincount(place.ravel(), np.concatenate([cell_weights, weights]))
+    fresh = _in_place_of(centers, seeding.choose_start(places, place_weights, k, DEFAULT_SEED, ATTEMPTS))
+    starts = [fresh] if len(fresh) > len(centers) else [centers, fresh]
     moved, *afresh = (
         _step(start, totals, cluster_totals(centers, start, weights))
         for start, totals in zip(starts, batch.cluster_totals(starts))
@@ -52,9 +56,9 @@ def _step(start: np.ndarray, new_totals: np.ndarray, old_totals: np.ndarray) ->
 
 def _in_place_of(old: np.ndarray, fresh: np.ndarray) -> np.ndarray:
     """Let each fresh centre take the number of an old one, closest pairs first, so that clusters keep theirs."""
-    placed, distances = old.copy(), squared_distances(fresh, old)
-    for _ in fresh:
+    placed, distances, unplaced = old.copy(), squared_distances(fresh, old), np.ones(len(fresh), bool)
+    for _ in range(min(distances.shape)):
         number, chosen = np.unravel_index(distances.argmin(), distances.shape)
-        placed[number] = fresh[chosen]
+        placed[number], unplaced[chosen] = fresh[chosen], False
         distances[number, :] = distances[:, chosen] = np.inf
-    return placed
+    return np.vstack([placed, fresh[unplaced]])

@@ -8,17 +8,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
+from itertools import count
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.operators.broadcasting import broadcast_if_small
 from tallymill.workspace import materialize
 
-MAX_LEVELS = 8
-
-# Every axis is at least halved, so beyond a few dimensions the number of cells would have no useful bound.
-MAX_DIMENSIONS = 6
+# Every axis is at least halved, so beyond a few the number of cells would have no useful bound. Points with
+# more dimensions are put into cells by this many fixed random projections, which show groups along any of them.
+_MAX_AXES = 6
 
 
 def summarize(
@@ -31,21 +32,20 @@ def summarize(
     The first level divides the unit cube into about ``cells`` cells. A cell that holds more than
     ``max_share`` of its group, as when one far point squeezes all others into a corner, gets a grid of
     its own over just the space that its points take up. Each level costs one scan and adds about
-    ``cells`` cells per group at most.
+    ``cells`` cells per group at most. Levels go on until no cell of different points is crowded.
     """
-    dimensions = len(columns)
-    if dimensions > MAX_DIMENSIONS:
-        raise ValueError(f"a grid has at most {MAX_DIMENSIONS} dimensions, not {dimensions}")
-    box = {"low": F.lit([0.0] * dimensions), "high": F.lit([1.0] * dimensions), "share": F.lit(1.0)}
-    remaining = points.select(*by, *columns).withColumns(box)
+    projections = _projections(columns) if len(columns) > _MAX_AXES else {}
+    axes = list(projections or columns)
+    box = {"low": F.lit([0.0] * len(axes)), "high": F.lit([1.0] * len(axes)), "share": F.lit(1.0)}
+    remaining = points.select(*by, *columns).withColumns(box | projections)
     is_crowded = (F.col("share") > max_share) & (F.col("low") != F.col("high"))
     keys, finished = list(by), []
-    for level in range(MAX_LEVELS):
+    for level in count():
         keys.append(f"cell_{level}")
-        remaining = remaining.withColumn(keys[-1], _cell_in_box(columns, cells))
-        summary = _keep(_aggregate(remaining, columns, keys), is_single_grid=not by)
+        remaining = remaining.withColumn(keys[-1], _cell_in_box(axes, cells))
+        summary = _keep(_aggregate(remaining, columns, axes, keys), is_single_grid=not by)
         crowded = summary.where(is_crowded)
-        if level == MAX_LEVELS - 1 or crowded.isEmpty():
+        if crowded.isEmpty():
             finished.append(summary)
             break
         finished.append(summary.where(~is_crowded))
@@ -64,6 +64,13 @@ def cell_figures(columns: Sequence[str]) -> list[Column]:
     return [F.expr("count(*) AS weight"), F.expr(f"array({means}) AS mean"), F.expr(f"{variance} AS variance")]
 
 
+def _projections(columns: Sequence[str]) -> dict[str, Column]:
+    """Coordinates along orthogonal directions through the middle of the unit cube, which lies at 0.5."""
+    directions, _ = np.linalg.qr(np.random.default_rng(0).normal(size=(len(columns), _MAX_AXES)))
+    terms = ([f"{step!r}D * (`{name}` - 0.5)" for name, step in zip(columns, steps)] for steps in directions.T.tolist())
+    return {f"_axis_{number}": F.expr(" + ".join(["0.5", *along])) for number, along in enumerate(terms)}
+
+
 def _cell_in_box(columns: Sequence[str], cells: int) -> Column:
     """The number of a point's cell in its box, which gets as many cells as befit its share of the points.
 
@@ -77,11 +84,11 @@ def _cell_in_box(columns: Sequence[str], cells: int) -> Column:
     return F.expr(number)
 
 
-def _aggregate(points: DataFrame, columns: Sequence[str], keys: Sequence[str]) -> DataFrame:
+def _aggregate(points: DataFrame, columns: Sequence[str], axes: Sequence[str], keys: Sequence[str]) -> DataFrame:
     cells = points.groupBy(*keys).agg(
         *cell_figures(columns),
-        F.array(*map(F.min, columns)).alias("low"),
-        F.array(*map(F.max, columns)).alias("high"),
+        F.array(*map(F.min, axes)).alias("low"),
+        F.array(*map(F.max, axes)).alias("high"),
         F.max("share").alias("share"),
     )
     # This window spans the cells of one box, whose number the grid bounds.

@@ -7,14 +7,12 @@ ML's ``KMeans`` would scan the points for every run and can't start from given c
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property, partial
 
 import numpy as np
-from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,11 +20,9 @@ from tallymill.functions.numeric import all_finite
 from tallymill.ml import grid, kernels, seeding
 from tallymill.ml.cluster_model import ClusterModel
 from tallymill.ml.distances import MAX_INLINED_COORDINATES, own_center, with_nearest
-from tallymill.ml.features import Scaling, assemble
+from tallymill.ml.features import Scaling
 from tallymill.workspace import cached
 
-log = logging.getLogger(__name__)
-
 DEFAULT_K = 5
 DEFAULT_SEED = 1
 ATTEMPTS = 12
@@ -35,7 +31,7 @@ ATTEMPTS = 12
 # units, and would lower the cost by no more than the share SETTLED_GAIN.
 SETTLED_SHIFT = 0.0025
 SETTLED_GAIN = 0.0025
-MAX_STEPS = 100
+MAX_STEPS = 10_000
 
 _GRID_CELLS = 4096
 _MAX_CELL_SHARE = 0.125
@@ -96,7 +92,6 @@ class PointCloud:
         self.scaling = scaling
         self.columns = scaling.scaled_columns
         self.points = scaling.transform(frame).select(*self.columns)
-        self.has_grid = len(self.columns) <= grid.MAX_DIMENSIONS
 
     @classmethod
     def of(cls, frame: DataFrame, columns: Sequence[str]) -> PointCloud:
@@ -124,17 +119,15 @@ class PointCloud:
         runs = list(runs)
         if any(k < 1 for k, _ in runs):
             raise ValueError("k must be at least 1")
-        moving = {run: self._start(k, seed, attempts) for run, (k, seed) in enumerate(runs)}
+        moving = {run: seeding.choose_start(*self.cells, k, seed, attempts) for run, (k, seed) in enumerate(runs)}
         results = {}
         for _ in range(MAX_STEPS):
             results.update(zip(moving, self.evaluate([_ascending(centers) for centers in moving.values()])))
             moved = {run: self._next_centers(results[run], k=runs[run][0]) for run in moving}
             moving = {run: centers for run, centers in moved.items() if centers is not None}
             if not moving:
-                break
-        else:
-            log.warning("%d k-means runs had not settled after %d steps", len(moving), MAX_STEPS)
-        return list(results.values())
+                return list(results.values())
+        raise ArithmeticError(f"{len(moving)} k-means runs had not settled after {MAX_STEPS} steps")
 
     def refine(self, start: np.ndarray, tolerance: float, max_steps: int) -> tuple[Clustering, int]:
         """Plain k-means from given centres, which keep their order, and the number of steps it took.
@@ -180,16 +173,6 @@ class PointCloud:
             totals[cluster] = row
         return totals
 
-    def _start(self, k: int, seed: int, attempts: int) -> np.ndarray:
-        """Centres to begin with: from the grid summary or, in too many dimensions for one, from Spark ML."""
-        if self.has_grid:
-            return seeding.choose_start(*self.cells, k, seed, attempts)
-        any_point = np.reshape(self.points.take(1), (-1, len(self.columns)))
-        if k == 1 or not len(any_point):
-            return any_point
-        vectors = assemble(self.points, self.columns, as_vector=True)
-        return np.array(KMeans(k=k, seed=seed).fit(vectors).clusterCenters())
-
     def _next_centers(self, clustering: Clustering, k: int) -> np.ndarray | None:
         """Where the centres go next, or None if they stay. A missing cluster starts at the farthest point."""
         occupied = clustering.sizes > 0

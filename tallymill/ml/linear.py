@@ -132,8 +132,8 @@ class LinearFit:
                 pull = with_label[index] - row @ weights + row[index] * weights[index]
                 weights[index] = (pull - math.copysign(l1, pull)) / row[index] if abs(pull) > l1 else 0.0
             if np.abs(weights - before).max() <= self.tolerance:
-                break
-        return weights
+                return weights
+        raise ArithmeticError(f"the fit had not converged after {self.max_iterations} sweeps; allow more")
 
 
 def cross_validated_rmse(fit: LinearFit, folds: Iterable[Moments]) -> float:

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from tallymill.functions.numeric import all_finite
 from tallymill.ml.cluster_model import ClusterModel
 from tallymill.ml.drift import follow
-from tallymill.ml.kmeans import PointCloud
+from tallymill.ml.features import Scaling
+from tallymill.ml.kmeans import DEFAULT_K, PointCloud
 from tallymill.ml.linear import LinearModel, trend_line
 from tallymill.plans.clusters import train_model
 from tallymill.plans.regression import LEAST_SQUARES
@@ -77,14 +78,15 @@ def assignment_job(spark: SparkSession, inbox: Inbox | str, output: str, model:
 
 
 def moving_centers_job(
-    spark: SparkSession, inbox: Inbox | str, output: str, model: ClusterModel | str, decay: float = DECAY
+    spark: SparkSession, inbox: Inbox | str, output: str, model: ClusterModel | str, decay: float = DECAY, k: int = 0
 ) -> StreamJob:
     """Move a model's centres towards the points of every batch, so that they follow drifting data.
 
     A centre becomes the weighted mean of itself and its new points. Its ``weight`` is the number of
     points it has had, faded by ``decay`` per batch: 1 remembers everything and 0 only the last batch.
-    When a new group appears, the least useful centre jumps to it. The scaling stays fixed. The result
-    lists the centres after every ``batch``.
+    When a new group appears, the least useful centre jumps to it. A model with fewer than ``k`` centres
+    gains the missing ones as points arrive. The scaling stays fixed. The result lists the centres after
+    every ``batch``.
     """
     if not 0 <= decay <= 1:
         raise ValueError("decay must lie between 0 and 1")
@@ -104,7 +106,7 @@ def moving_centers_job(
 
     def store(points: DataFrame, batch: int) -> bool:
         centers, weights = current_state()
-        step = follow(PointCloud(points, scaling), centers, decay * weights)
+        step = follow(PointCloud(points, scaling), centers, decay * weights, max(k, len(centers), 1))
         clusters = enumerate(zip(step.centers.tolist(), step.new_points.tolist(), step.weights.tolist()))
         rows = [(number, *center, *scaling.restore(center), *counts) for number, (center, *counts) in clusters]
         return trail.publish(from_records(spark, rows, schema), batch)
@@ -143,8 +145,8 @@ def stream_cluster_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_cluster_update(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The path of five centres as the points arrive in record order, starting from a fit to the first delivery."""
+    """The path of five centres as the points arrive in record order, scaled over the range of all of them."""
     points = load_table(spark, data_dir, "points_2d").where(all_finite(PLANE))
-    delivery = in_order_of(points, "point_id", _DRIFT_DELIVERIES)
-    model = train_model(points.where(delivery == 0), PLANE)
-    return Replay.stage(points, delivery, PLANE).run(partial(moving_centers_job, model=model))
+    untrained = ClusterModel(Scaling.fit(points, PLANE), np.empty((0, len(PLANE))))
+    replay = Replay.stage(points, in_order_of(points, "point_id", _DRIFT_DELIVERIES))
+    return replay.run(partial(moving_centers_job, model=untrained, k=DEFAULT_K))

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pytest import approx
 
+from tallymill.ml import grid, kmeans
 from tallymill.ml.cluster_model import ClusterModel
 from tallymill.plans import clustering_study, clusters
 from tallymill.sources.memory import from_records
@@ -187,7 +188,7 @@ def blobs(dimensions, sizes):
         pytest.param(blobs(3, [2000, 2000, 5, 5, 5]), 5, id="rare groups"),
         pytest.param(np.random.default_rng(1).random((2000, 2)), 5, id="no groups"),
         pytest.param(np.array([[0.0], [1e-9], [2e-9], *[[1.0]] * 40]), 5, id="distinct points share a cell"),
-        pytest.param(blobs(20, [100] * 3), 3, id="too many features for a grid"),
+        pytest.param(blobs(20, [100] * 3), 3, id="more features than a grid has axes"),
         pytest.param(blobs(20, [10]), 1, id="one cluster of many features"),
     ],
 )
@@ -218,3 +219,27 @@ def test_a_saved_model_loads_unchanged_and_is_never_overwritten(spark, tmp_path)
     assert (loaded.scaling, loaded.centers.tolist()) == (model.scaling, model.centers.tolist())
     with pytest.raises(FileExistsError):
         model.save(spark, folder)
+
+
+def test_groups_that_differ_only_in_a_seventh_feature_are_found(spark):
+    points = np.random.default_rng(3).normal(0, 0.01, (900, 7))
+    points[:, 6] += np.repeat([0, 1, 2], 300)
+    points[:2, :6] = [[-1] * 6, [1] * 6]
+    frame = from_records(spark, points.tolist(), doubles("abcdefg"))
+
+    for clustering in kmeans.PointCloud.of(frame, "abcdefg").fit_many((3, seed) for seed in range(5)):
+        assert clustering.sizes.tolist() == [300] * 3
+
+
+def test_a_clustering_that_has_not_settled_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr(kmeans, "MAX_STEPS", 2)
+    monkeypatch.setattr(kmeans, "SETTLED_SHIFT", -1)
+
+    with pytest.raises(ArithmeticError, match="not settled"):
+        kmeans.PointCloud.of(from_records(spark, [(0.0,), (1.0,)], "a double"), ["a"]).fit(1)
+
+
+def test_a_grid_refines_for_as_long_as_a_cell_is_crowded(spark):
+    points = from_records(spark, [(10.0 ** (-3 * n),) for n in range(13)], "a double")
+
+    assert [row.weight for row in grid.summarize(points, ["a"], 16, 0.1).collect()] == [1] * 13
