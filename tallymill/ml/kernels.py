@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,16 +24,6 @@ Statistic = Callable[[np.ndarray], np.ndarray]
 _DISTANCES_AT_ONCE = 2**18
 
 
-class GroupCells(NamedTuple):
-    """Groups of points, each summarised by one or more consecutive cells that begin at ``starts``."""
-
-    names: pa.Array
-    starts: np.ndarray
-    weights: np.ndarray
-    means: np.ndarray
-    variances: np.ndarray
-
-
 def squared_distances(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
     """One row per centre and one column per point."""
     distances = np.zeros((len(centers), len(points)))
@@ -92,22 +81,16 @@ def sum_statistics(batches: Iterable[pa.RecordBatch], statistics: Sequence[Stati
         yield pa.record_batch({"slot": np.arange(len(totals)), "total": totals})
 
 
-def measure_against(
-    probes: pa.RecordBatch, columns: Sequence[str], groups: GroupCells, squared: bool
-) -> pa.RecordBatch:
-    """Update the probes' ``own``, ``own_size`` and ``other`` with their mean distances to ``groups``."""
-    points, scatter = _points(probes, columns), probes["variance"].to_numpy()
+def measure_against(probes: pa.RecordBatch, columns: Sequence[str], groups: pa.Table) -> pa.RecordBatch:
+    """Update the probes' ``own``, ``own_size`` and ``other`` with their mean squared distances to ``groups``."""
+    points = _points(probes, columns)
     own, own_size, other = (probes[name].to_numpy().copy() for name in ("own", "own_size", "other"))
-    own_group = pc.index_in(probes["member_of"], groups.names).fill_null(-1).to_numpy()
-    sizes = np.add.reduceat(groups.weights, groups.starts)
-    # Scatter across the line between two cells lengthens their mean distance; scatter along it cancels out.
-    scatter_share = 1 if squared else max(1 - 1 / len(columns), 0.5)
-    step = max(_DISTANCES_AT_ONCE // len(groups.weights), 1)
+    own_group = pc.index_in(probes["member_of"], groups["member_of"]).fill_null(-1).to_numpy()
+    sizes, variances = groups["weight"].to_numpy(), groups["variance"].to_numpy()
+    means = pc.list_flatten(groups["mean"]).to_numpy().reshape(-1, len(columns))
+    step = max(_DISTANCES_AT_ONCE // len(groups), 1)
     for part in (slice(start, start + step) for start in range(0, len(points), step)):
-        to_cells = squared_distances(points[part], groups.means)
-        to_cells += scatter_share * np.add.outer(groups.variances, scatter[part])
-        weighted = groups.weights[:, None] * (to_cells if squared else np.sqrt(to_cells))
-        to_groups = np.add.reduceat(weighted, groups.starts) / sizes[:, None]
+        to_groups = squared_distances(points[part], means) + variances[:, None]
         is_own = np.equal.outer(np.arange(len(sizes)), own_group[part])
         own[part] += (to_groups * is_own).sum(axis=0)
         other[part] = np.minimum(other[part], np.where(is_own, np.inf, to_groups).min(axis=0))

@@ -18,14 +18,14 @@ import math
 from collections.abc import Sequence
 from functools import partial
 
-import numpy as np
-import pyarrow.compute as pc
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallymill.ml import grid, kernels
 from tallymill.ml.distances import MAX_INLINED_COORDINATES, squared_distance
-from tallymill.ml.kernels import GroupCells, measure_against
+from tallymill.ml.group_distances import measure_cells
+from tallymill.ml.kernels import measure_against
 from tallymill.ml.kmeans import Clustering, PointCloud
 from tallymill.workspace import materialize
 
@@ -34,9 +34,9 @@ CELLS_PER_PAGE = 100_000
 
 _GRID_CELLS = 1024
 _MAX_CELL_SHARE = 0.1
+_MAX_SITE_SHARE = 0.05
 
-# Cells are few bytes but much work, as each is measured against all others.
-_CELLS_PER_TASK = 2048
+_CELLS_PER_TASK = 16_384
 
 
 def clustering_silhouettes(cloud: PointCloud, clusterings: Sequence[Clustering]) -> list[float]:
@@ -56,26 +56,26 @@ def squared_silhouettes(
     """``(group, points, silhouette)`` under squared distance, exactly. Null if there is only one group."""
     members = _members(points, columns, group)
     groups = materialize(members.groupBy("member_of").agg(*grid.cell_figures(columns)), "groups")
-    probes = members.withColumns({"weight": F.lit(1), "variance": F.lit(0.0)})
+    probes = members.withColumn("weight", F.lit(1))
     few = groups.take(MAX_INLINED_COORDINATES + 1)
     if 0 < len(few) * len(columns) <= MAX_INLINED_COORDINATES:
         return _mean_scores(_measure_inline(probes, few, columns), group)
-    return _mean_scores(_measure_in_pages(probes, groups, columns, cells_per_page, squared=True), group)
+    return _mean_scores(_measure_in_pages(probes, groups, columns, cells_per_page), group)
 
 
 def euclidean_silhouettes(
-    points: DataFrame, columns: Sequence[str], group: str, cells_per_page: int = CELLS_PER_PAGE
+    points: DataFrame, columns: Sequence[str], group: str, cells_per_page: int = _CELLS_PER_TASK
 ) -> DataFrame:
     """``(group, points, silhouette)`` under plain distance, estimated for points in the unit cube.
 
-    Beyond the scans that build the grid, the work depends on the number of groups and not on the number
+    Beyond the scans that build the grids, the work grows with the number of groups and not with the number
     of points. In two dimensions the error stays below about 0.01; it grows with each further one, as the
     cells get coarser.
     """
-    cells = grid.summarize(_members(points, columns, group), columns, _GRID_CELLS, _MAX_CELL_SHARE, by=["member_of"])
-    probes = cells.withColumns({name: F.get("mean", axis) for axis, name in enumerate(columns)}).drop("mean")
-    probes = probes.repartition(cells.count() // _CELLS_PER_TASK + 1)
-    return _mean_scores(_measure_in_pages(probes, cells, columns, cells_per_page, squared=False), group)
+    members = _members(points, columns, group)
+    cells = grid.summarize(members, columns, _GRID_CELLS, _MAX_CELL_SHARE, by=["member_of"])
+    sites = grid.summarize(members, columns, _GRID_CELLS, _MAX_SITE_SHARE)
+    return _mean_scores(measure_cells(cells, sites, cells_per_page), group)
 
 
 def _members(points: DataFrame, columns: Sequence[str], group: str) -> DataFrame:
@@ -101,32 +101,22 @@ def _measure_inline(points: DataFrame, groups: Sequence[Row], columns: Sequence[
     return points.withColumns({"own": F.coalesce(*own), "own_size": F.coalesce(*own_size), "other": nearest_other})
 
 
-def _measure_in_pages(
-    probes: DataFrame, cells: DataFrame, columns: Sequence[str], cells_per_page: int, squared: bool
-) -> DataFrame:
+def _measure_in_pages(probes: DataFrame, groups: DataFrame, columns: Sequence[str], cells_per_page: int) -> DataFrame:
     probes = probes.withColumns({"own": F.lit(0.0), "own_size": F.lit(0.0), "other": F.lit(math.inf)})
-    pages = math.ceil(cells.count() / cells_per_page)
+    pages = math.ceil(groups.count() / cells_per_page)
     for number in range(pages):
-        page = cells.where(F.pmod(F.xxhash64("member_of"), F.lit(pages)) == number)
-        probes = _measure_page(materialize(probes, "silhouettes") if number else probes, page, columns, squared)
+        page = groups.where(F.pmod(F.xxhash64("member_of"), F.lit(pages)) == number).toArrow()
+        probes = _measure_page(probes, page, columns) if len(page) else probes
     return probes
 
 
-def _measure_page(probes: DataFrame, page: DataFrame, columns: Sequence[str], squared: bool) -> DataFrame:
-    cells = page.toArrow().sort_by("member_of")
-    if not len(cells):
-        return probes
-    names, lengths = pc.value_counts(cells["member_of"]).flatten()
-    groups = GroupCells(
-        names=names,
-        starts=np.cumsum(lengths.to_numpy()) - lengths.to_numpy(),
-        weights=cells["weight"].to_numpy().astype(float),
-        means=pc.list_flatten(cells["mean"]).to_numpy().reshape(-1, len(columns)),
-        variances=cells["variance"].to_numpy(),
-    )
-    shared = probes.sparkSession.sparkContext.broadcast(tuple(groups))
+def _measure_page(probes: DataFrame, page: pa.Table, columns: Sequence[str]) -> DataFrame:
+    """The probes are stored, so that the executors can let go of this page before they get the next."""
+    shared = probes.sparkSession.sparkContext.broadcast(page)
 
     def measure_task(batches):
-        return (measure_against(batch, columns, GroupCells(*shared.value), squared) for batch in batches)
+        return (measure_against(batch, columns, shared.value) for batch in batches)
 
-    return probes.mapInArrow(measure_task, probes.schema)
+    measured = materialize(probes.mapInArrow(measure_task, probes.schema), "silhouettes")
+    shared.destroy()
+    return measured

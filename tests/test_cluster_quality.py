@@ -150,3 +150,16 @@ def test_seeds_agree_without_points(spark, empty_dir):
     expected = [(seed, [], 0.0, seed == 1, 1.0) for seed in range(1, 9)]
 
     assert rows_of(cluster_quality.cluster_seed_stability(spark, empty_dir)) == expected
+
+
+@pytest.mark.parametrize("spread", [0.002, 0.03, 0.3])
+def test_plain_distance_silhouettes_of_many_labels_whether_apart_or_mixed(spark, spread):
+    random = np.random.default_rng(6)
+    labels = np.repeat(np.arange(60), random.choice([1, 2, 10, 120], 60))
+    points = random.random((60, 2))[labels] + random.normal(0, spread, (len(labels), 2))
+    names = labels.astype(str).tolist()
+    frame = from_records(spark, [(*point, name) for point, name in zip(points.tolist(), names)], LABELLED)
+
+    result = cluster_quality.euclidean_label_silhouettes(frame, ["a", "b"])
+
+    assert_same_rows(result, per_group(brute.scale(points), names, squared=False), tolerance=0.02)
