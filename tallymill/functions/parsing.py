@@ -29,7 +29,7 @@ _WHOLE = r"\A[+-]?[0-9]++\z"
 _DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 _DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _BOOLEAN = r"\A(?i:true|false)\z"
-_PATTERNS = {"int": _WHOLE, "bigint": _WHOLE, "double": _DECIMAL, "date": _DATE, "boolean": _BOOLEAN}
+PATTERNS = {"int": _WHOLE, "bigint": _WHOLE, "double": _DECIMAL, "date": _DATE, "boolean": _BOOLEAN}
 
 # The usual text of each type, which fits it without having to be converted.
 _SURELY = {
@@ -73,9 +73,9 @@ def parse_value(text: Column, data_type: str) -> Column:
     """``text`` as one of the ``FIELD_TYPES``; null if it is empty, unreadable or too large for the type."""
     if data_type == "string":
         return F.nullif(text, F.lit(""))
-    if data_type not in _PATTERNS:
+    if data_type not in PATTERNS:
         raise ValueError(f"cannot read fields of type {data_type}")
-    value, is_readable = text.try_cast(data_type), text.rlike(_PATTERNS[data_type])
+    value, is_readable = text.try_cast(data_type), text.rlike(PATTERNS[data_type])
     if data_type == "double":
         is_readable &= F.abs(value) < math.inf
     return F.when(is_readable, value)

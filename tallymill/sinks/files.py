@@ -9,11 +9,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from tallymill import folders
 from tallymill.session import COMPILABLE_CODE, temporary_settings
-from tallymill.sources.tables import CSV_DIALECT
+from tallymill.sources.tables import CSV_DIALECT, MULTILINE_MARK
 
 # A CSV file with line breaks inside quotes can't be split among tasks, so files are kept this short.
 MAX_RECORDS_PER_FILE = 500_000
@@ -41,11 +42,17 @@ def write_csv(frame: DataFrame, folder: str, delimiter: str = ",", partition_by:
     """Write ``frame`` as UTF-8 CSV files, each with a header.
 
     Text stays exactly as it is, except that an empty string can't be told from null. Spark ML vector
-    columns have no CSV form and are left out.
+    columns have no CSV form and are left out. If any text has a line break, the folder gets a mark that
+    tells this package's readers so.
     """
     plain = frame.drop(*(field.name for field in frame.schema if isinstance(field.dataType, VectorUDT)))
+    texts = F.concat_ws("", *(F.col(f"`{name}`") for name, data_type in plain.dtypes if data_type == "string"))
+    seen = Observation()
+    watched = plain.observe(seen, F.count_if(texts.contains("\n") | texts.contains("\r")).alias("line_breaks"))
     options = {"sep": delimiter, "maxRecordsPerFile": MAX_RECORDS_PER_FILE, **_LOSSLESS_CSV}
-    write_files(plain, folder, "csv", partition_by, **options)
+    write_files(watched, folder, "csv", partition_by, **options)
+    if seen.get.get("line_breaks"):
+        folders.write_bytes(frame.sparkSession, f"{folder}/{MULTILINE_MARK}", b"")
 
 
 def write_files(frame: DataFrame, folder: str, file_format: str, partition_by: Sequence[str] = (), **options) -> None:

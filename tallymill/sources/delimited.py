@@ -13,10 +13,10 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StructType
+from pyspark.sql.types import DataType, NumericType, StructType
 
 from tallymill.functions.columns import evaluated_once
-from tallymill.functions.parsing import parse_value, split_fields
+from tallymill.functions.parsing import FIELD_TYPES, parse_value, split_fields
 from tallymill.sources.lines import is_record, number_lines
 
 WRONG_FIELD_COUNT = "wrong_field_count"
@@ -42,6 +42,10 @@ class RecordFormat:
         """
         return with_fields(records, self.delimiter, len(self.schema)).select(*keep, *self._typed_fields())
 
+    def parse_valid(self, records: DataFrame) -> DataFrame:
+        """The typed fields of the records that have exactly the declared fields and no unreadable number."""
+        return self._check(records).where(F.isnull("reason")).select(*self.schema.names)
+
     def read(self, lines: DataFrame) -> DataFrame:
         """The records among the ``lines`` of whole files, each led by its ``path`` and ``line_no``."""
         return self.parse(number_lines(lines).where(is_record()), "path", "line_no")
@@ -69,10 +73,7 @@ class RecordFormat:
         )
 
     def _typed_fields(self) -> list[Column]:
-        return [
-            parse_value(_text(index), field.dataType.simpleString()).alias(field.name)
-            for index, field in enumerate(self.schema)
-        ]
+        return [_typed(_text(index), field.dataType).alias(field.name) for index, field in enumerate(self.schema)]
 
     def _check(self, lines: DataFrame) -> DataFrame:
         typed = with_fields(lines, self.delimiter).select("*", *self._typed_fields())
@@ -95,3 +96,9 @@ class RecordFormat:
 
 def _text(index: int) -> Column:
     return F.expr(f"get(fields, {index})")
+
+
+def _typed(text: Column, data_type: DataType) -> Column:
+    """Types without a strict form of their own, such as timestamps and decimals, are left to Spark's cast."""
+    name = data_type.simpleString()
+    return parse_value(text, name) if name in FIELD_TYPES else text.try_cast(data_type)

@@ -18,11 +18,13 @@ class Inbox:
 
     The files are CSV or plain text; with ``parquet`` they are typed tables or line archives.
     ``files_per_batch`` works off a backlog in steps of that many files, oldest first.
+    ``multiline`` says that quoted text may span lines, which needs well-formed CSV and gives each file to one task.
     """
 
     path: str
     parquet: bool = False
     files_per_batch: int | None = None
+    multiline: bool = False
 
     @classmethod
     def of(cls, inbox: Inbox | str) -> Inbox:

@@ -65,6 +65,12 @@ class UntypedFiles:
             schema.add(name, FIELD_TYPES[types.get(position) or "string"])
         return RecordFormat(schema, self.delimiter).parse(self.records)
 
+    def read_fields(self, fields: Mapping[int, StructField]) -> DataFrame:
+        """Just the declared ``fields`` of every record, by their positions from 1. Nothing is inferred."""
+        leading = [fields.get(at, StructField(f"_{at}", FIELD_TYPES["string"])) for at in range(1, max(fields) + 1)]
+        records = RecordFormat(StructType(leading), self.delimiter).parse(self.records)
+        return records.select(*(field.name for field in fields.values()))
+
     def _infer_types(self, positions: Collection[int]) -> dict[int, str | None]:
         """The opening records give first types. Of all others, only those that might widen one are split."""
         found = self._count_types(self._opening_records, positions)

@@ -59,6 +59,14 @@ def stream_lines(spark: SparkSession, inbox: Inbox | str) -> DataFrame:
     return reader.schema(LINES).parquet(inbox.path) if inbox.parquet else _with_origin(reader.text(inbox.path))
 
 
+def stream_record_lines(spark: SparkSession, inbox: Inbox | str) -> DataFrame:
+    """Like :func:`read_record_lines`, for the delimited files or line archives that arrive in ``inbox``."""
+    inbox = Inbox.of(inbox)
+    if inbox.parquet:
+        return stream_lines(spark, inbox).where(is_record()).select("line")
+    return inbox.reader(spark).csv(inbox.path, "line string", header=True, **_UNSPLIT_CSV)
+
+
 def is_record() -> Column:
     """Whether a numbered line comes after its file's header and isn't blank."""
     return (F.col("line_no") > 1) & (F.trim("line") != "")

@@ -1,37 +1,43 @@
-"""Well-formed order files: ``;``-separated CSV with a header, one folder ``chunk=N`` per delivery."""
+"""Order files: ``;``-separated CSV with a header, often in one folder ``chunk=N`` per delivery."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.sources.delimited import RecordFormat
 from tallymill.sources.inbox import Inbox
+from tallymill.sources.lines import stream_record_lines
 from tallymill.sources.schemas import ORDER_DELIMITER, ORDER_FILE, TABLES
-from tallymill.sources.tables import CSV_DIALECT, stream_table
+from tallymill.sources.tables import CSV_DIALECT, MULTILINE_CSV, stream_table
 
-_ORDER_CSV = {
-    **CSV_DIALECT,
-    "sep": ORDER_DELIMITER,
-    # Quoted text may span lines. A file's header decides whether its lines end in LF or CR LF.
-    "multiLine": "true",
-    # Left unset this is NUL, which would then vanish from quoted text.
-    "charToEscapeQuoteEscaping": '"',
-}
+_EXPORTED_CSV = {**CSV_DIALECT, **MULTILINE_CSV, "sep": ORDER_DELIMITER}
+
+
+def order_format(last_field: str = ORDER_FILE.names[-1]) -> RecordFormat:
+    """Order records up to ``last_field``. The fields after it aren't even split."""
+    return RecordFormat(ORDER_FILE[: ORDER_FILE.names.index(last_field) + 1], ORDER_DELIMITER)
 
 
 def read_order_files(spark: SparkSession, folder: str) -> DataFrame:
     """The order lines in an exported folder, with ``chunk`` taken from each file's location."""
-    return spark.read.schema(TABLES["order_lines"]).options(**_ORDER_CSV).csv(folder)
+    return spark.read.schema(TABLES["order_lines"]).options(**_EXPORTED_CSV).csv(folder)
 
 
-def stream_order_files(spark: SparkSession, inbox: Inbox | str) -> DataFrame:
-    """The order lines of the files that arrive in ``inbox``.
+def stream_order_files(spark: SparkSession, inbox: Inbox | str, last_field: str = ORDER_FILE.names[-1]) -> DataFrame:
+    """The order lines of the files that arrive in ``inbox``, with ``chunk`` and at least the fields to ``last_field``.
 
-    CSV fields go by position, and ``chunk`` is null for a file outside any ``chunk=N`` folder. Parquet
-    files carry ``chunk`` as a column.
+    Each line of a CSV file is one record, read exactly as the batch jobs read it: a broken line spoils no other,
+    and a large file is shared among tasks. Only a ``multiline`` inbox may have line breaks in quotes; there a
+    malformed record stops the job. ``chunk`` is null for a CSV file outside any ``chunk=N`` folder.
     """
     inbox = Inbox.of(inbox)
     if inbox.parquet:
         return stream_table(spark, inbox, TABLES["order_lines"])
     chunk = F.regexp_extract("_metadata.file_path", r"/chunk=(-?[0-9]+)/[^/]*\z", 1).try_cast("int")
-    return inbox.reader(spark).schema(ORDER_FILE).options(**_ORDER_CSV).csv(inbox.path).withColumn("chunk", chunk)
+    if inbox.multiline:
+        reader = inbox.reader(spark).schema(ORDER_FILE).options(**_EXPORTED_CSV)
+        return reader.csv(inbox.path, mode="FAILFAST").withColumn("chunk", chunk)
+    records = order_format(last_field)
+    lines = stream_record_lines(spark, inbox).withColumn("chunk", chunk)
+    return records.parse(lines, "chunk").select(*records.schema.names, "chunk")

@@ -4,17 +4,24 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.types import StructField, StructType
 
 from tallymill import folders
 from tallymill.sources.inbox import Inbox
 from tallymill.sources.memory import from_records
-from tallymill.sources.schemas import TABLES
+from tallymill.sources.schemas import STRING, TABLES
 
 # A header line, and quotes inside a field doubled.
 CSV_DIALECT = {"header": "true", "escape": '"'}
 
+# Quoted text may span lines. Left unset, the second option is NUL, which would then vanish from quoted text.
+MULTILINE_CSV = {"multiLine": "true", "charToEscapeQuoteEscaping": '"'}
+
+# A file of this name marks a CSV folder that has line breaks in quotes. Without it, every line is a record,
+# so that large files can be shared among tasks.
+MULTILINE_MARK = "_MULTILINE"
+
 # A table as a job takes it: as itself, as the path of Parquet or CSV data, or as tuples in memory.
 TableSource = DataFrame | str | Iterable[Sequence]
 
@@ -35,18 +42,46 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, d
     Under a declared ``schema`` fields go by position, whatever the header calls them, and unreadable
     ones are null. Without one, Spark takes the names from the header and infers the types.
     """
-    reader = spark.read.options(sep=delimiter, **CSV_DIALECT)
+    reader = _csv_reader(spark, path, delimiter)
     return reader.csv(path, inferSchema=True) if schema is None else reader.csv(path, schema)
 
 
-def read_table(spark: SparkSession, path: str, schema: StructType | None = None, delimiter: str = ",") -> DataFrame:
-    """Parquet if ``path`` or the first file below it ends in ``.parquet``, otherwise CSV as in :func:`read_csv`."""
-    first = path.rstrip("/")
+def read_csv_by_name(spark: SparkSession, path: str, schema: StructType, optional: Sequence[str] = ()) -> DataFrame:
+    """The columns of ``schema``, wherever the header of the CSV files has them and in any case.
+
+    Those that are ``optional`` are left out if missing. Any other missing column is a :class:`ValueError`, and a file
+    whose header differs from the others stops the job. Files without any line give no rows.
+    """
+    header = [name.lower() for name in _csv_reader(spark, path).csv(path).columns]
+    wanted = [name for name in schema.names if name in header or name not in optional]
+    if not header:
+        return from_records(spark, [], schema).select(*wanted)
+    if missing := [name for name in wanted if name not in header]:
+        raise ValueError(f"the header of {path} lacks {', '.join(missing)}")
+    declared = StructType([schema[name] if name in wanted else StructField(name, STRING) for name in header])
+    return _csv_reader(spark, path).csv(path, declared, enforceSchema=False).select(*wanted)
+
+
+def is_parquet(spark: SparkSession, path: str) -> bool:
+    """Whether ``path``, which may have wildcards, or the first file below it ends in ``.parquet``."""
+    first = folders.first_match(spark, path).rstrip("/")
     while not first.endswith(".parquet"):
         if not (names := folders.children(spark, first)):
-            return read_csv(spark, path, schema, delimiter)
+            return False
         first = f"{first}/{names[0]}"
-    return spark.read.load(path, "parquet", schema)
+    return True
+
+
+def is_multiline(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder of CSV files that were written with line breaks in quotes."""
+    return folders.exists(spark, f"{path}/{MULTILINE_MARK}")
+
+
+def read_table(spark: SparkSession, path: str, schema: StructType | None = None, delimiter: str = ",") -> DataFrame:
+    """Parquet if :func:`is_parquet` says so, otherwise CSV as in :func:`read_csv`."""
+    if is_parquet(spark, path):
+        return spark.read.load(path, "parquet", schema)
+    return read_csv(spark, path, schema, delimiter)
 
 
 def as_table(spark: SparkSession, source: TableSource, schema: StructType | None = None) -> DataFrame:
@@ -60,4 +95,10 @@ def stream_table(spark: SparkSession, inbox: Inbox | str, schema: StructType) ->
     """The rows of the files that arrive in ``inbox``, under ``schema``. CSV fields go by position."""
     inbox = Inbox.of(inbox)
     reader = inbox.reader(spark).schema(schema)
-    return reader.parquet(inbox.path) if inbox.parquet else reader.options(**CSV_DIALECT).csv(inbox.path)
+    if inbox.parquet:
+        return reader.parquet(inbox.path)
+    return reader.options(**CSV_DIALECT, **(MULTILINE_CSV if inbox.multiline else {})).csv(inbox.path)
+
+
+def _csv_reader(spark: SparkSession, path: str, delimiter: str = ",") -> DataFrameReader:
+    return spark.read.options(sep=delimiter, **CSV_DIALECT, **(MULTILINE_CSV if is_multiline(spark, path) else {}))

@@ -23,7 +23,7 @@ from tallymill.sources.schemas import BIGINT, DATE, DOUBLE, TABLES, columns
 from tallymill.sources.tables import load_table
 from tallymill.streaming.job import StreamJob, batch_writer
 from tallymill.streaming.replay import Replay, in_order_of
-from tallymill.workspace import materialize
+from tallymill.workspace import cached, materialize
 
 GRACE_DAYS = 31
 
@@ -40,6 +40,10 @@ def late_orders_job(spark: SparkSession, inbox: Inbox | str, output: str, grace_
     is_late = F.col("day") < F.col("first_open_day")
 
     def store(orders: DataFrame, batch: int) -> bool:
+        with cached(orders):
+            return account_for(orders, batch)
+
+    def account_for(orders: DataFrame, batch: int) -> bool:
         rows = orders.withColumn("delivery", F.coalesce("chunk", F.lit(_ABOVE_ALL_CHUNKS + batch)))
         days = materialize(sales_by_day(rows, "delivery").where(F.isnotnull("day")), "days")
         deliveries.merge(days.groupBy("delivery").agg(F.max("day").alias("latest_day")), batch)

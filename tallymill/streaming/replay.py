@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from tallymill import folders
 from tallymill.sinks.files import write_csv, write_files
 from tallymill.sources.inbox import Inbox
+from tallymill.sources.schemas import ORDER_DELIMITER, ORDER_FILE
+from tallymill.sources.tables import is_multiline
 from tallymill.streaming.job import StreamJob
 from tallymill.workspace import new_folder
 
@@ -58,13 +60,20 @@ class Replay:
         numbers = [int(name.removeprefix("delivery=")) for name in folders.children(spark, f"{folder}/waiting")]
         return cls(spark, folder, sorted(numbers), parquet=not delimiter)
 
+    @classmethod
+    def of_orders(cls, orders: DataFrame, delivery: Column | None = None) -> Replay:
+        """Write order lines as order files with all their fields; by default in a few deliveries, low chunks first."""
+        delivery = in_order_of(orders, "chunk") if delivery is None else delivery
+        return cls.stage(orders, delivery, ORDER_FILE.names, ORDER_DELIMITER)
+
     def run(self, build_job: Callable[[SparkSession, Inbox, str], StreamJob], restart: bool = False) -> DataFrame:
         """Feed every delivery to ``build_job(spark, inbox, output)`` and return that job's final result.
 
         With ``restart`` the job is stopped halfway, and a new one is built that resumes from the
         checkpoint and finds the delivery that arrived meanwhile.
         """
-        inbox, output = Inbox(f"{self.folder}/inbox", self.parquet), f"{self.folder}/output"
+        inbox = Inbox(f"{self.folder}/inbox", self.parquet, multiline=is_multiline(self.spark, f"{self.folder}/waiting"))
+        output = f"{self.folder}/output"
         folders.create(self.spark, inbox.path)
         before_stop = len(self.deliveries) // 2 if restart else 0
         if before_stop:

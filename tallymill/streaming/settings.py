@@ -17,13 +17,11 @@ LARGE_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-# On a mounted file system Spark's default way of renaming starts several processes per file, and Hadoop
-# already keeps a checksum beside each file.
+# On a mounted file system Spark's default way of renaming starts several processes per file.
 _MOUNTED_CHECKPOINT = {
     "spark.sql.streaming.checkpointFileManagerClass": (
         "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
     ),
-    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
 
 _CORES_PER_SMALL_STORE = 8
