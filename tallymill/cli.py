@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import argparse
 import inspect
-import logging
 import signal
 import threading
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from inspect import Parameter
 
 from pyspark.errors import AnalysisException
@@ -31,10 +31,9 @@ def main(argv: Sequence[str] | None = None) -> None:
             print(f"{name:36}{_summary(query)}")
         return
 
-    logging.basicConfig(format="%(message)s")
-    report.log.setLevel(logging.WARNING if options.quiet else logging.INFO)
     try:
-        _run(build_session(options.master, {"spark.log.level": options.log_level}), options)
+        with report.sent_to(None) if options.quiet else nullcontext():
+            _run(build_session(options.master, {"spark.log.level": options.log_level}), options)
     except (AnalysisException, FileExistsError, ValueError) as error:
         parser.exit(2, f"{parser.prog}: {error}\n")
 
@@ -87,6 +86,7 @@ def _add_stream_options(command: argparse.ArgumentParser) -> None:
     group.add_argument("--interval", default="5 seconds", help="how often to look for files; default: %(default)s")
     group.add_argument("--files-per-batch", type=int, metavar="N", help="work off a backlog N files at a time")
     group.add_argument("--parquet", action="store_true", help="the arriving files are Parquet")
+    group.add_argument("--multiline", action="store_true", help="quoted text in well-formed CSV may span lines")
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -95,7 +95,7 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     if options.command in BATCH_JOBS:
         result = _call(BATCH_JOBS[options.command], spark, vars(options))
     else:
-        inbox = Inbox(options.inbox, options.parquet, options.files_per_batch)
+        inbox = Inbox(options.inbox, options.parquet, options.files_per_batch, options.multiline)
         job = _call(STREAM_JOBS[options.command], spark, {**vars(options), "inbox": inbox})
         result = job.catch_up() if options.once else _watch(job, options.interval)
     if options.save:

@@ -1,11 +1,10 @@
-"""Floating-point tests, sums, means and rounding that give the same answer in any row order."""
+"""Floating-point tests, sums and rounding that give the same answer in any row order."""
 
 from __future__ import annotations
 
 import math
 import operator
 from collections.abc import Iterable
-from decimal import Decimal
 from functools import reduce
 
 from pyspark.sql import Column
@@ -49,25 +48,6 @@ def in_cents(amount: Column | str) -> Column:
     return F.round(as_column(amount) * 100)
 
 
-def mean_to_hundredths(number: Column) -> Column:
-    """Aggregate: the exact decimal mean of ``number``, rounded to two places with halves to even.
-
-    ``number`` holds finite doubles or their text. Rounding a floating-point mean would miss exact
-    halves, so the remainder of a decimal division decides. Decimals keep 22 places; a group with a
-    value of 10**8 or more falls back to the floating-point mean.
-    """
-    approximate = number.cast("double")
-    # Text with a huge negative exponent is zero as a double, and very slow to read as a decimal.
-    exact = F.when(approximate == 0, F.lit(Decimal(0))).otherwise(number.try_cast("decimal(30,22)"))
-    total, count = F.try_sum(exact), F.count(number)
-    step, half_step = count * F.lit(Decimal("0.01")), count * F.lit(Decimal("0.005"))
-    magnitude = F.abs(total)
-    steps, remainder = F.call_function("div", magnitude, step), magnitude % step
-    round_up = (remainder > half_step) | ((remainder == half_step) & (steps % 2 == 1))
-    hundredths = F.signum(total).cast("long") * (steps + round_up.cast("long"))
-    return F.coalesce(F.when(F.count(exact) == count, hundredths / 100), F.bround(F.avg(approximate), 2))
-
-
 def round_half_ceiling(value: Column | str, places: int) -> Column:
     """``value`` rounded to ``places`` decimals with halves towards +infinity; null unless finite."""
     factor = 10.0**places

@@ -19,10 +19,13 @@ def ranges_table(spark: SparkSession, ranges: TableSource) -> DataFrame:
     return as_table(spark, ranges, TABLES["number_ranges"])
 
 
-def factor_table(spark: SparkSession, ranges: TableSource) -> DataFrame:
-    """List every integer of every range with its prime factors."""
+def factor_table(spark: SparkSession, ranges: TableSource, factors_output: str | None = None) -> DataFrame:
+    """List every integer of every range with its prime factors.
+
+    All distinct factors are reported as a table in ascending order, in the new folder ``factors_output`` if given.
+    """
     ranges = ranges_table(spark, ranges)
-    report.preview("Distinct factors, ascending", distinct_factors(ranges).orderBy("factor"), rows=100)
+    report.table("Distinct factors, ascending", distinct_factors(ranges), "factor", factors_output)
     return factorize_ranges(ranges).select("range_id", "n", "factors")
 
 

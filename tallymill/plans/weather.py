@@ -4,15 +4,16 @@ from __future__ import annotations
 
 from datetime import date
 
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from tallymill import report
-from tallymill.functions.numeric import finite_or_null, is_finite, mean_to_hundredths
+from tallymill.functions.numeric import finite_or_null, is_finite
 from tallymill.functions.parsing import parse_value
 from tallymill.ml.linear import trend_line
-from tallymill.operators.ranking import highest_per_group
+from tallymill.operators import exact_mean
 from tallymill.operators.sketches import in_few_tasks
 from tallymill.sinks.files import write_parquet
 from tallymill.sinks.keyed_table import KeyedTable
@@ -56,33 +57,51 @@ def temperature_extremes(readings: DataFrame) -> DataFrame:
     )
 
 
-def yearly_figures(readings: DataFrame, wind_speed: Column) -> DataFrame:
-    """Per ``year`` of a table or stream: dated records, temperature range and rounded mean wind speed."""
-    return readings.groupBy("year").agg(
-        F.count("year").alias("records"), *_temperature_range(), mean_to_hundredths(wind_speed).alias("avg_wind_speed")
+def yearly_tallies(readings: DataFrame, wind_speed: Column) -> DataFrame:
+    """What :func:`yearly_figures` needs of a table or stream with ``year``: a few rows for each year."""
+    pieces, is_reading = exact_mean.with_pieces(readings, wind_speed), F.col("piece") == 0
+    return pieces.groupBy("year", "power").agg(
+        F.count_if(is_reading & F.isnotnull("year")).alias("records"),
+        *_temperature_range(),
+        F.count_if(is_reading & F.isnotnull("digits")).alias("wind_readings"),
+        exact_mean.sum_of_digits().alias("wind_digits"),
     )
 
 
+def yearly_figures(tallies: DataFrame) -> DataFrame:
+    """Per ``year``: dated records, temperature range and the exact mean wind speed, rounded to two places."""
+    figures = [_MERGE_RULES[name](name).alias(name) for name in ("records", "min_temperature", "max_temperature")]
+    wind = F.struct(F.collect_list(F.struct("power", "wind_digits")).alias("sums"), F.sum("wind_readings").alias("n"))
+    years = tallies.groupBy("year").agg(*figures, wind.alias("wind"))
+    return exact_mean.with_rounded_mean(years, "avg_wind_speed", F.col("wind.sums"), F.col("wind.n"), 2).drop("wind")
+
+
 def report_weather_files(
     spark: SparkSession, folder: str, by_name: bool = False, archive: str | None = None
 ) -> DataFrame:
     """Report each year's temperature extremes, record count and mean wind speed from weather CSV files.
 
     ``date``, ``temperaturemin``, ``temperaturemax`` and ``avgwindspeed`` are fields 2, 3, 4 and 7 or, with
-    ``by_name``, wherever the first file's header has them.
+    ``by_name``, wherever the first file's header has them. The figures count every readable number, even where a
+    stray word has made the inferred type of its column text.
     """
     files = UntypedFiles(spark, folder, archive=archive)
     fields = {files.position_of(field.name) if by_name else usual: field for usual, field in _REPORT_FIELDS.items()}
-    readings = files.read(declared=fields)
-    report.schema("Weather readings", readings)
-    report.preview("Weather readings", readings, rows=3)
-    report.preview("Overall temperature extremes", temperature_extremes(readings))
-    readings = with_year(readings)
-    report.schema("Weather readings with their year", readings)
+    inferred = files.read(declared={at: field for at, field in fields.items() if field.name == "date"})
+    report.schema("Weather readings", inferred)
+    report.preview("Weather readings", inferred, rows=3)
+    report.schema("Weather readings with their year", with_year(inferred))
 
     wind_text = F.col("avgwindspeed")
-    figures = yearly_figures(readings, F.when(parse_value(wind_text, "double").isNotNull(), wind_text))
-    return figures.select("year", "max_temperature", "min_temperature", "records", "avg_wind_speed").orderBy("year")
+    wind_as_written = F.when(parse_value(wind_text, "double").isNotNull(), wind_text)
+    figures = yearly_figures(yearly_tallies(with_year(files.read_fields(fields)), wind_as_written))
+    figures = figures.select("year", "max_temperature", "min_temperature", "records", "avg_wind_speed")
+    # One row per year of four digits, however many readings there are.
+    years = figures.toArrow().sort_by("year", null_placement="at_start")
+    lowest, highest = pc.min(years["min_temperature"]).as_py(), pc.max(years["max_temperature"]).as_py()
+    report.text("Overall temperature extremes", f"lowest {lowest}, highest {highest}")
+    report.schema("Yearly figures", figures)
+    return spark.createDataFrame(years, figures.schema)
 
 
 def store_by_year(readings: DataFrame, output: str) -> DataFrame:
@@ -92,12 +111,14 @@ def store_by_year(readings: DataFrame, output: str) -> DataFrame:
 
 def record_days(readings: DataFrame) -> DataFrame:
     """Each year's hottest and coldest reading, with ties going to the earliest date, then the lowest station."""
-    both_extremes = F.expr(
-        "stack(2, 'hottest', temperaturemax, temperaturemax, 'coldest', temperaturemin, -temperaturemin)"
-    ).alias("extreme", "temperature", "score")
-    entries = dated(readings).select("year", "station_id", "date", both_extremes).where(is_finite("score"))
-    winners = highest_per_group(entries, ["year", "extreme"], "score", tiebreak=["date", "station_id"], count=1)
-    return winners.select("year", "extreme", "station_id", "date", "temperature")
+
+    def extreme(name: str, temperature: str, sign: int) -> Column:
+        rank = F.when(is_finite(temperature), F.struct(sign * F.col(temperature) + 0.0, "date", "station_id"))
+        reading = F.struct(F.lit(name).alias("extreme"), "station_id", "date", F.col(temperature).alias("temperature"))
+        return F.min_by(reading, rank)
+
+    both = F.array(extreme("hottest", "temperaturemax", -1), extreme("coldest", "temperaturemin", 1))
+    return dated(readings).groupBy("year").agg(both.alias("both")).select("year", F.inline(F.array_compact("both")))
 
 
 def temperature_quantiles(readings: DataFrame) -> DataFrame:

@@ -84,7 +84,7 @@ def snapshot_job(
 
     def store(rows: DataFrame, batch: int) -> bool:
         is_new = snapshots.publish(finish(rows), batch)
-        if is_new and report.is_wanted():
+        if is_new:
             report.preview(f"Batch {batch}", snapshots.latest())
         return is_new
 

@@ -18,7 +18,7 @@ from tallymill.plans.retail import TOP, dated_lines, highest_first, sales_by_dat
 from tallymill.sinks.keyed_table import KeyedTable, newest
 from tallymill.sources.inbox import Inbox
 from tallymill.sources.order_files import stream_order_files
-from tallymill.sources.schemas import BIGINT, DOUBLE, ORDER_DELIMITER, ORDER_FILE, STRING, columns
+from tallymill.sources.schemas import BIGINT, DOUBLE, ORDER_FILE, STRING, columns
 from tallymill.sources.tables import load_table
 from tallymill.streaming.job import StreamJob, batch_writer, snapshot_job
 from tallymill.streaming.replay import Replay, in_order_of
@@ -44,7 +44,7 @@ def best_days_job(
     ``measure`` is ``total_sales`` or ``largest_line``. The state is one row per date, because a late or
     negative line can move any day into the top or out of it.
     """
-    totals = sales_by_date(stream_order_files(spark, inbox)).select("orderdate", measure)
+    totals = sales_by_date(stream_order_files(spark, inbox, last_field="orderdate")).select("orderdate", measure)
     rank = partial(top_rows, order=highest_first(measure, "orderdate"), count=top)
     return snapshot_job(totals, output, rank, history)
 
@@ -52,7 +52,7 @@ def best_days_job(
 def daily_totals_job(spark: SparkSession, inbox: Inbox | str, output: str) -> StreamJob:
     """Watch a folder of order files and upsert each batch's changed days into a table of daily totals."""
     table = KeyedTable(spark, f"{output}/totals", _TOTALS, {"lines": newest, "total_sales": newest})
-    totals = sales_by_date(stream_order_files(spark, inbox)).select(*_TOTALS.names)
+    totals = sales_by_date(stream_order_files(spark, inbox, last_field="orderdate")).select(*_TOTALS.names)
     return StreamJob(spark, output, batch_writer(totals, table.merge, "update"), table.read, small_state(spark))
 
 
@@ -76,36 +76,34 @@ def deduplicated_totals_job(spark: SparkSession, inbox: Inbox | str, output: str
     return StreamJob(spark, output, writer, table.read, LARGE_STATE)
 
 
-def reconcile(streamed: DataFrame, orders: DataFrame) -> DataFrame:
-    """Per date on either side: the ``streamed`` total, a batch total of ``orders``, and whether they agree."""
+def reconcile(streamed: DataFrame, orders: DataFrame, differences_output: str | None = None) -> DataFrame:
+    """Per date on either side: the ``streamed`` total, a batch total of ``orders``, and whether they agree.
+
+    All days that don't are reported as a table, in the new folder ``differences_output`` if given.
+    """
     stream_side = streamed.select("orderdate", F.col("total_sales").alias("stream_total"))
     batch_side = sales_by_date(orders).select("orderdate", F.col("total_sales").alias("batch_total"))
     difference = F.abs(F.col("stream_total") - F.col("batch_total"))
     agrees = F.coalesce(difference <= 0.005 + _RELATIVE_TOLERANCE * F.abs("batch_total"), F.lit(False))
     compared = stream_side.join(batch_side, "orderdate", "full").withColumn("agrees", agrees)
-    report.preview("Days that differ or that one side lacks", compared.where(~F.col("agrees")), rows=100)
+    report.table("Days that differ or that one side lacks", compared.where("NOT agrees"), "orderdate", differences_output)
     return compared
 
 
-def _replay(orders: DataFrame) -> Replay:
-    return Replay.stage(orders, in_order_of(orders, "chunk"), _VALUE_COLUMNS)
-
-
 def stream_best_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best selling days once all order lines have arrived as CSV files, with a restart on the way."""
-    orders = load_table(spark, data_dir, "order_lines")
-    replay = Replay.stage(orders, in_order_of(orders, "chunk"), ORDER_FILE.names, ORDER_DELIMITER)
-    return replay.run(best_days_job, restart=True)
+    return Replay.of_orders(load_table(spark, data_dir, "order_lines")).run(best_days_job, restart=True)
 
 
 def stream_best_days_by_largest_line(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten days with the most valuable single line once all order lines have arrived."""
-    return _replay(load_table(spark, data_dir, "order_lines")).run(partial(best_days_job, measure="largest_line"))
+    replay = Replay.of_orders(load_table(spark, data_dir, "order_lines"))
+    return replay.run(partial(best_days_job, measure="largest_line"))
 
 
 def stream_best_days_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best selling days as published after each chunk of order lines."""
-    replay = Replay.stage(load_table(spark, data_dir, "order_lines"), F.col("chunk"), _VALUE_COLUMNS)
+    replay = Replay.of_orders(load_table(spark, data_dir, "order_lines"), F.col("chunk"))
     snapshots = replay.run(partial(best_days_job, history=True))
     chunk = F.get(constant(replay.deliveries, "array<int>"), F.col("batch").cast("int"))
     return snapshots.select(chunk.alias("chunk"), "position", "orderdate", "total_sales")
@@ -113,7 +111,7 @@ def stream_best_days_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_daily_totals_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of daily totals once all order lines have arrived, with a restart on the way."""
-    return _replay(load_table(spark, data_dir, "order_lines")).run(daily_totals_job, restart=True)
+    return Replay.of_orders(load_table(spark, data_dir, "order_lines")).run(daily_totals_job, restart=True)
 
 
 def stream_deduplicated_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,4 +124,4 @@ def stream_deduplicated_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_batch_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the streamed daily totals agree with a batch run over the same order lines."""
     orders = load_table(spark, data_dir, "order_lines")
-    return reconcile(_replay(orders).run(daily_totals_job), orders)
+    return reconcile(Replay.of_orders(orders).run(daily_totals_job), orders)

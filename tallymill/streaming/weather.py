@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.functions.numeric import finite_or_null
-from tallymill.plans.weather import dated, yearly_figures
+from tallymill.plans.weather import dated, yearly_figures, yearly_tallies
 from tallymill.sources.inbox import Inbox
 from tallymill.sources.schemas import TABLES
 from tallymill.sources.tables import load_table, stream_table
@@ -16,7 +16,7 @@ from tallymill.streaming.replay import Replay, in_order_of
 def yearly_weather_job(spark: SparkSession, inbox: Inbox | str, output: str) -> StreamJob:
     """Publish the whole yearly weather report after every batch of readings, however late they are."""
     readings = dated(stream_table(spark, inbox, TABLES["weather_days"]))
-    return snapshot_job(yearly_figures(readings, finite_or_null("avgwindspeed")), output)
+    return snapshot_job(yearly_tallies(readings, finite_or_null("avgwindspeed")), output, yearly_figures)
 
 
 def stream_weather_yearly(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,11 @@
-import logging
 import os
 
 import pytest
 
+from tallymill import report
 from tallymill.session import build_session
 from tests import awkward_tables
-from tests.support import write_tables
+from tests.support import Reports, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -48,7 +48,8 @@ def filled_dir(request):
 
 
 @pytest.fixture
-def reports(caplog):
-    """What the jobs report during a test, as ``reports.text``."""
-    caplog.set_level(logging.INFO, logger="tallymill.report")
-    return caplog
+def reports():
+    """What the jobs report during a test."""
+    received = Reports()
+    with report.sent_to(received.messages.append):
+        yield received

@@ -23,6 +23,17 @@ MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 in_batches = settings(max_examples=8, deadline=None, derandomize=True, phases=[Phase.explicit, Phase.generate])
 
 
+class Reports:
+    """The ``messages`` that jobs have reported, and all of them as one ``text``."""
+
+    def __init__(self):
+        self.messages = []
+
+    @property
+    def text(self):
+        return "\n".join(self.messages)
+
+
 def write_tables(folder, **rows):
     """Write all standard tables into ``folder``; those not given are empty."""
     for name, schema in TABLES.items():

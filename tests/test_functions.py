@@ -13,6 +13,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tallymill.functions import numeric, parsing, text
+from tallymill.operators import exact_mean
 from tallymill.sources.memory import from_records
 from tests.support import INF, NAN, in_batches, rows_of
 
@@ -99,17 +100,37 @@ def test_order_days(spark):
     assert evaluate(spark, parsing.order_day, [*days, *others]) == [*days.values(), *[None] * len(others)]
 
 
+def exact_means(frame):
+    figures = [exact_mean.sum_of_digits().alias("digits"), F.expr("count_if(piece = 0 AND isnotnull(digits)) AS n")]
+    sums = exact_mean.with_pieces(frame, F.col("value")).groupBy("key", "power").agg(*figures)
+    groups = sums.groupBy("key").agg(F.expr("collect_list((power, digits)) AS sums"), F.sum("n").alias("n"))
+    return [row.mean for row in exact_mean.with_rounded_mean(groups, "mean", "sums", "n", 2).orderBy("key").collect()]
+
+
 @in_batches
 @given(groups=st.lists(st.lists(st.integers(-400, 400), min_size=1, max_size=4), min_size=60, max_size=60))
 @example(groups=[[25], [75], [201], [-25], [24, 26]])
 def test_means_round_exact_halves_to_even(spark, groups):
     rows = [(key, steps / 200) for key, group in enumerate(groups) for steps in group]
-    frame = from_records(spark, rows, "key int, value double")
 
-    result = frame.groupBy("key").agg(numeric.mean_to_hundredths(F.col("value")))
+    result = exact_means(from_records(spark, rows, "key int, value double"))
+
+    assert result == [float(round(Fraction(sum(group), 200 * len(group)), 2)) for group in groups]
+
+
+def test_means_are_exact_for_numbers_of_any_size_and_length(spark):
+    means = {
+        ("1e300", "+.075", "-1E300"): 0.02,
+        ("0.025" + "0" * 70 + "1",): 0.03,
+        ("0.05", "1e-999999999"): 0.03,
+        ("0.07", "-1e-99999999999999999999999"): 0.03,
+        ("0.1", "1e-500", "-10e-501", "0e999999999"): 0.02,
+        ("123456789012345678901234567890.", "-123456789012345678901234567889"): 0.5,
+        (None,): None,
+    }
+    rows = [(key, number) for key, group in enumerate(means) for number in group]
 
-    expected = [float(round(Fraction(sum(group), 200 * len(group)), 2)) for group in groups]
-    assert sorted(rows_of(result)) == list(enumerate(expected))
+    assert exact_means(from_records(spark, rows, "key int, value string")) == list(means.values())
 
 
 def test_a_sum_keeps_its_cents_beside_a_huge_amount(spark):
