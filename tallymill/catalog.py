@@ -72,6 +72,7 @@ BATCH_JOBS: dict[str, Callable[..., DataFrame]] = {
     "list-quarantine": ingest.read_quarantine,
     "export-orders": ingest.export_orders,
     "best-days": retail.report_best_days,
+    "profile-orders": retail.profile_order_files,
     "revenue-lookup": revenue.report_single_source,
     "revenue-report": revenue.report_sources,
     "revenue-merge": revenue.merge_takings,
@@ -82,12 +83,15 @@ BATCH_JOBS: dict[str, Callable[..., DataFrame]] = {
     "factors": primes.factor_table,
     "distinct-factors": primes.factor_list,
     "regression": regression.train_score_export,
+    "score-samples": regression.score_samples,
     "train-line": regression.train_line,
     "score": regression.score_with_saved_model,
     "export-line": portable_models.export_line,
     "centers-2d": clustering_study.centers_2d,
     "centers-3d": clustering_study.centers_3d,
     "fatal-centers": clustering_study.fatal_centers,
+    "train-fatal": clustering_study.train_fatal_model,
+    "score-fatal": clustering_study.score_point_files,
     "sweep-k": clustering_study.sweep_k,
     "clustering-study": clustering_study.run_study,
     "train-clusters": clusters.train_clusters,
@@ -103,6 +107,7 @@ STREAM_JOBS: dict[str, Callable[..., StreamJob]] = {
     "watch-distinct-orders": sales.deduplicated_totals_job,
     "watch-late-orders": late_orders.late_orders_job,
     "watch-sql": statements.order_sql_job,
+    "watch-table": statements.table_sql_job,
     "watch-weather": weather_stream.yearly_weather_job,
     "watch-words": words.word_count_job,
     "watch-scores": models.scoring_job,

@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.operators.ranking import number_rows
+from tallymill.sinks.files import write_files
 from tallymill.sources.memory import from_records
 
 MAX_BROADCAST_VALUES = 10_000
 
+_DICTIONARY = "value string, index double"
+
 
 def frequency_index(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``(column_name, value, occurrences, value_index)`` for all non-null values of ``columns``.
@@ -22,24 +26,53 @@ def frequency_index(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     return numbered.withColumn("value_index", F.col("position") - 1).drop("position")
 
 
-def with_index(frame: DataFrame, column: str, name: str, max_broadcast: int = MAX_BROADCAST_VALUES) -> DataFrame:
-    """Add the index of each row's value in ``column`` as the double ``name``; null for a null value.
+@dataclass(frozen=True)
+class ValueIndex:
+    """A fitted numbering: a ``dictionary`` of ``value`` and ``index`` with ``size`` rows.
 
-    The ``max_broadcast`` most frequent values are broadcast. Only rows with rarer values are shuffled,
-    and none of those values can be frequent enough to overload a task.
+    The ``max_broadcast`` most frequent values are broadcast. Only rows with other values are shuffled, and
+    none of those was frequent enough in training to overload a task.
     """
-    counts = _value_counts(frame, [column]).take(max_broadcast + 1)
-    if len(counts) <= max_broadcast:
+
+    dictionary: DataFrame
+    size: int
+    max_broadcast: int = MAX_BROADCAST_VALUES
+
+    @classmethod
+    def fit(cls, frame: DataFrame, column: str, max_broadcast: int = MAX_BROADCAST_VALUES) -> ValueIndex:
+        """Number the non-null values of ``column``."""
+        counts = _value_counts(frame, [column]).take(max_broadcast + 1)
+        if len(counts) > max_broadcast:
+            dictionary = frequency_index(frame, [column]).selectExpr("value", "double(value_index) AS index")
+            return cls(dictionary, dictionary.count(), max_broadcast)
         counts.sort(key=lambda row: (-row.occurrences, row.value))
         entries = [(row.value, float(index)) for index, row in enumerate(counts)]
-        dictionary = from_records(frame.sparkSession, entries, "value string, index double").toDF(column, name)
-        return frame.join(F.broadcast(dictionary), column, "left").select(*frame.columns, name)
-
-    dictionary = frequency_index(frame, [column]).selectExpr("value", "double(value_index)").toDF(column, name)
-    indexed = frame.join(F.broadcast(dictionary.where(F.col(name) < max_broadcast)), column, "left")
-    is_rare = F.isnotnull(column) & F.isnull(name)
-    rare = indexed.where(is_rare).drop(name).join(dictionary, column)
-    return indexed.where(~is_rare).unionByName(rare).select(*frame.columns, name)
+        return cls(from_records(frame.sparkSession, entries, _DICTIONARY), len(entries), max_broadcast)
+
+    def transform(self, frame: DataFrame, column: str, name: str) -> DataFrame:
+        """Add the index of each row's value in ``column`` as the double ``name``; null for a null or unseen value."""
+        dictionary = self.dictionary.toDF(column, name)
+        indexed = frame.join(F.broadcast(dictionary.where(F.col(name) < self.max_broadcast)), column, "left")
+        if self.size > self.max_broadcast:
+            is_rare = F.isnotnull(column) & F.isnull(name)
+            rare = indexed.where(is_rare).drop(name).join(dictionary, column, "left")
+            indexed = indexed.where(~is_rare).unionByName(rare)
+        return indexed.select(*frame.columns, name)
+
+    def save(self, folder: str) -> None:
+        """Store the dictionary as a Parquet table. An existing ``folder`` is refused."""
+        write_files(self.dictionary, folder, "parquet")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> ValueIndex:
+        """The index that :meth:`save` stored."""
+        dictionary = spark.read.schema(_DICTIONARY).parquet(folder)
+        return cls(dictionary, dictionary.count())
+
+
+def with_index(frame: DataFrame, column: str, name: str, max_broadcast: int = MAX_BROADCAST_VALUES) -> DataFrame:
+    """Fit a :class:`ValueIndex` to ``column`` and apply it to the same rows."""
+    return ValueIndex.fit(frame, column, max_broadcast).transform(frame, column, name)
 
 
 def _value_counts(frame: DataFrame, columns: Sequence[str]) -> DataFrame:

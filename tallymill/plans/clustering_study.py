@@ -12,19 +12,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill import report
-from tallymill.functions.numeric import all_finite
+from tallymill import folders
+from tallymill.ml.fatal_model import FatalModel
 from tallymill.ml.kmeans import DEFAULT_K, DEFAULT_SEED, Clustering, PointCloud, point_cloud
 from tallymill.ml.silhouette import clustering_silhouettes
-from tallymill.operators.indexing import with_index
+from tallymill.plans.ingest import load_point_files
 from tallymill.sources.memory import from_records
 from tallymill.sources.schemas import BIGINT, DOUBLE, INT, LABELLED_POINT_FILE, PLANE, POINT_3D_FILE, SPACE, columns
-from tallymill.sources.tables import read_table, table_path
-from tallymill.workspace import cached
+from tallymill.sources.tables import TableSource, as_table, read_table, table_path
+from tallymill.workspace import cached, new_output
 
 LOWEST_K, HIGHEST_K = 2, 13
-FATAL = "Fatal"
-CHOSEN_CLUSTERS = 2
 
 TASKS = ("centers_2d", "centers_3d", "fatal_centers", "silhouettes")
 
@@ -52,18 +50,21 @@ def rank_fatal_clusters(points: DataFrame, k: int = DEFAULT_K) -> DataFrame:
 
     ``chosen`` marks the first two, provided that they have any.
     """
-    with cached(points.select(*PLANE, "label").where(all_finite(PLANE) & (F.col("label") != ""))) as labelled:
-        indexed = with_index(labelled, "label", "label_num")
-        report.preview("Points with their label index", indexed)
-        model = PointCloud.of(indexed, [*PLANE, "label_num"]).fit_model(k)
-        clusters = model.assign(indexed).groupBy("cluster")
-        counts = clusters.agg(F.count("*"), F.count_if(F.col("label") == FATAL).alias("fatal")).collect()
-    rows = []
-    for position, (cluster, size, fatal) in enumerate(sorted(counts, key=lambda row: (-row.fatal, row.cluster)), 1):
-        center = model.centers[cluster].tolist()
-        chosen = position <= CHOSEN_CLUSTERS and fatal > 0
-        rows.append((position, chosen, *center, *model.scaling.restore(center)[: len(PLANE)], size, fatal))
-    return from_records(points.sparkSession, rows, _FATAL_RANKING)
+    return _ranking_table(points.sparkSession, FatalModel.fit(points, k))
+
+
+def train_fatal_model(spark: SparkSession, points: TableSource, model: str, k: int = DEFAULT_K) -> DataFrame:
+    """Save the Fatal clustering of labelled points in the new folder ``model``, and list its clusters."""
+    folders.require_unused(spark, model)
+    trained = FatalModel.fit(as_table(spark, points, LABELLED_POINT_FILE), k)
+    trained.save(spark, model)
+    return _ranking_table(spark, trained)
+
+
+def score_point_files(spark: SparkSession, model: str, folder: str, archive: str | None = None) -> DataFrame:
+    """Tell for each point in CSV files whether it falls in one of the chosen clusters of a saved Fatal clustering."""
+    points = load_point_files(spark, folder, archive)
+    return FatalModel.load(spark, model).score(points).drop(*LABELLED_POINT_FILE.names)
 
 
 def score_each_k(cloud: PointCloud, low: int, high: int) -> list[tuple[Clustering, float]]:
@@ -131,6 +132,14 @@ def run_study(
         return from_records(spark, [(task, *answer) for task in tasks for answer in answers[task]()], _STUDY)
 
 
+def _ranking_table(spark: SparkSession, model: FatalModel) -> DataFrame:
+    rows = []
+    for position, chosen, cluster, *counts in model.ranking:
+        center = model.clusters.centers[cluster].tolist()
+        rows.append((position, chosen, *center, *model.clusters.scaling.restore(center)[: len(PLANE)], *counts))
+    return from_records(spark, rows, _FATAL_RANKING)
+
+
 def _center_answers(cloud: PointCloud, k: int) -> list[tuple]:
     clustering = cloud.fit(k)
     clusters = enumerate(zip(clustering.centers.tolist(), clustering.sizes.tolist()), 1)
@@ -149,3 +158,10 @@ def _silhouette_answers(cloud: PointCloud, low: int, high: int) -> list[tuple]:
 def clustering_study_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole study over the stored points."""
     return run_study(spark, table_path(data_dir, "points_2d"), table_path(data_dir, "points_3d"))
+
+
+def fatal_cluster_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archived point files, judged by a Fatal clustering of the stored points that was saved and loaded again."""
+    model = new_output(spark, "fatal-model")
+    train_fatal_model(spark, table_path(data_dir, "points_2d"), model)
+    return score_point_files(spark, model, "points/", archive=table_path(data_dir, "csv_lines"))

@@ -14,11 +14,12 @@ from tallymill import folders, report
 from tallymill.functions.numeric import all_finite
 from tallymill.ml.linear import LinearFit, LinearModel, cross_validated_rmse, prediction_errors
 from tallymill.ml.moments import measure, measure_folds
+from tallymill.operators.ranking import number_rows
 from tallymill.operators.splitting import TRAIN, fold_of, random_split, systematic_split
 from tallymill.sinks.files import write_csv
 from tallymill.sources.memory import from_records
 from tallymill.sources.schemas import TABLES
-from tallymill.sources.tables import CSV_DIALECT, TableSource, as_table, load_table, read_csv
+from tallymill.sources.tables import TableSource, is_parquet, load_table, read_csv, read_csv_by_name
 from tallymill.workspace import new_folder
 
 LEAST_SQUARES = LinearFit()
@@ -36,17 +37,37 @@ _NEARLY_PERFECT = 1e-4
 
 
 def usable_samples(spark: SparkSession, samples: TableSource) -> DataFrame:
-    """The finite samples in a table, at a path, or in a list of ``(x, label)`` pairs, which are numbered from 1."""
-    if not isinstance(samples, DataFrame | str):
-        samples = [(number, *pair) for number, pair in enumerate(samples, 1)]
-    return as_table(spark, samples, TABLES["xy_samples"]).where(all_finite(LEAST_SQUARES.columns))
+    """The finite samples in a table, at a path, or in a list of ``(x, label)`` pairs, which are numbered from 1.
+
+    Columns are found by name. Samples without ``sample_id`` are numbered in order of their values, so that equal
+    ones stay apart and no number depends on how the samples are spread over files.
+    """
+    schema = TABLES["xy_samples"]
+    if isinstance(samples, str):
+        is_csv = not is_parquet(spark, samples)
+        samples = read_csv_by_name(spark, samples, schema, ["sample_id"]) if is_csv else spark.read.parquet(samples)
+    elif not isinstance(samples, DataFrame):
+        samples = from_records(spark, [(number, *pair) for number, pair in enumerate(samples, 1)], schema)
+    usable = samples.where(all_finite(LEAST_SQUARES.columns))
+    if "sample_id" in map(str.lower, usable.columns):
+        return usable
+    numbered = number_rows(usable.select(*LEAST_SQUARES.columns).withColumn("tie", F.rand(1)), ["x", "label", "tie"])
+    return numbered.select(F.col("position").alias("sample_id"), *LEAST_SQUARES.columns)
 
 
 def read_inputs(spark: SparkSession, path: str) -> DataFrame:
     """``(input_id, x)`` from CSV files whose header names ``X`` and, if they have one, ``input_id``."""
-    text = spark.read.options(**CSV_DIALECT).csv(path)
-    input_id = F.col("input_id") if "input_id" in map(str.lower, text.columns) else F.lit(None)
-    return text.select(input_id.try_cast("bigint").alias("input_id"), F.col("x").try_cast("double").alias("x"))
+    inputs = read_csv_by_name(spark, path, TABLES["x_inputs"], ["input_id"])
+    return inputs if "input_id" in inputs.columns else inputs.selectExpr("bigint(NULL) AS input_id", "x")
+
+
+def score_samples(spark: SparkSession, samples: TableSource, seed: int = 1) -> DataFrame:
+    """Fit a least-squares line to 70% of the samples, which need only ``X`` and ``label``, and predict for all."""
+    marked = _with_training_marks(usable_samples(spark, samples), seed)
+    scored = LEAST_SQUARES.fit(marked.where("in_training")).transform(marked.select("x", "label", "in_training"))
+    report.schema("Scored samples", scored)
+    report.preview("Scored samples", scored)
+    return scored
 
 
 def predict_values(spark: SparkSession, model: LinearModel, values: Sequence[float] = AD_HOC_VALUES) -> DataFrame:
@@ -70,11 +91,11 @@ def train_score_export(
     result holds the predictions for all samples, the ad-hoc ``values`` and the inputs, told apart by ``origin``.
     """
     folders.require_unused(spark, output)
-    marked = random_split(usable_samples(spark, samples), "sample_id", seed=seed)
-    marked = marked.withColumn("in_training", F.col("split") == TRAIN)
+    marked = _with_training_marks(usable_samples(spark, samples), seed)
     model = _fit_and_report(LinearFit(penalty=penalty, l1_share=l1_share), marked.where("in_training"))
 
     scored_inputs = model.transform(read_inputs(spark, inputs))
+    report.schema("Scored inputs", scored_inputs)
     write_csv(scored_inputs.select(F.col("x").alias("X"), "prediction"), output)
 
     no_sample = ["double(NULL) AS label", "boolean(NULL) AS in_training"]
@@ -154,6 +175,10 @@ def select_penalty(
     return from_records(samples.sparkSession, rows, schema)
 
 
+def _with_training_marks(samples: DataFrame, seed: int) -> DataFrame:
+    return random_split(samples, "sample_id", seed=seed).withColumn("in_training", F.col("split") == TRAIN)
+
+
 def _fit_and_report(fit: LinearFit, samples: DataFrame) -> LinearModel:
     report.preview("Model parameters", fit.parameters(samples.sparkSession))
     model = fit.fit(samples)

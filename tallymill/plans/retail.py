@@ -13,10 +13,12 @@ from tallymill.functions.columns import evaluated_once
 from tallymill.functions.numeric import in_cents, is_finite, stable_sum
 from tallymill.functions.parsing import order_day
 from tallymill.ml.linear import trend_line
+from tallymill.operators.profiling import profile_columns
 from tallymill.operators.ranking import top_rows, top_rows_per_group
 from tallymill.operators.sketches import estimated_distinct
-from tallymill.sources.delimited import RecordFormat
 from tallymill.sources.inference import UntypedFiles
+from tallymill.sources.lines import read_record_lines
+from tallymill.sources.order_files import order_format
 from tallymill.sources.schemas import ORDER_DELIMITER, ORDER_FILE
 from tallymill.sources.tables import load_table, table_path
 from tallymill.workspace import materialize
@@ -72,13 +74,25 @@ def best_days(orders: DataFrame, measure: str = "total_sales", top: int = TOP) -
 def report_best_days(
     spark: SparkSession, folder: str, top: int = TOP, view: str = "retail_orders", archive: str | None = None
 ) -> DataFrame:
-    """Find the best selling days in raw order files, and leave the records available to SQL as ``view``."""
+    """Find the best selling days in raw order files, and leave the records available to SQL.
+
+    ``view`` has all records under the inferred schema, in which one repeated header makes a column text. The view
+    of that name with ``_typed`` added has the valid records under their declared types.
+    """
     files = UntypedFiles(spark, folder, ORDER_DELIMITER, archive)
     orders = files.read(declared=_VALUE_FIELDS)
     report.schema("Order records", orders)
     orders.createOrReplaceTempView(view)
-    leading_fields = RecordFormat(ORDER_FILE[: max(_VALUE_FIELDS)], ORDER_DELIMITER)
-    return best_days(leading_fields.parse(files.records), top=top)
+    order_format().parse_valid(files.records).createOrReplaceTempView(f"{view}_typed")
+    return best_days(files.read_fields(_VALUE_FIELDS), top=top)
+
+
+def profile_order_files(
+    spark: SparkSession, folder: str, view: str = "retail_orders_typed", archive: str | None = None
+) -> DataFrame:
+    """Profile each column of the valid records in raw order files, and leave those available to SQL as ``view``."""
+    order_format().parse_valid(read_record_lines(spark, folder, archive)).createOrReplaceTempView(view)
+    return profile_columns(spark.table(view))
 
 
 def best_days_per_product_line(orders: DataFrame, top: int = TOP) -> DataFrame:
@@ -135,6 +149,11 @@ def retail_best_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return report_best_days(spark, "orders/", archive=table_path(data_dir, "csv_lines"))
 
 
+def sql_typed_order_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type, nulls, distinct values, range and mean of each column of the archived order files."""
+    return profile_order_files(spark, "orders/", archive=table_path(data_dir, "csv_lines"))
+
+
 def retail_best_days_by_largest_line(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten days with the most valuable single order line."""
     return best_days(load_table(spark, data_dir, "order_lines"), "largest_line")

@@ -3,16 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from tallymill import report
+from tallymill.functions.parsing import PATTERNS
+from tallymill.sources.delimited import RecordFormat
 from tallymill.sources.inbox import Inbox
+from tallymill.sources.inference import UntypedFiles
+from tallymill.sources.lines import read_lines, stream_record_lines
 from tallymill.sources.order_files import stream_order_files
 from tallymill.sources.tables import load_table, read_table, table_path
 from tallymill.streaming.job import StreamJob, append_job, snapshot_job
-from tallymill.streaming.replay import Replay, in_order_of
+from tallymill.streaming.replay import Replay, whole_files
 
 Relation = DataFrame | str | Sequence[Mapping | tuple]
 
@@ -46,6 +52,26 @@ SALES_BESIDE_TAKINGS = """
     FROM sales_by_deal_size FULL JOIN takings USING (year)
 """
 
+# Fog, snow and precipitation per station and year, given the text of the fields in _WEATHER_FIELDS. One stray word
+# makes an inferred column text, so the statement reads each value anew, whatever the type of its column.
+STATION_YEARS = """
+    WITH readings AS (
+        SELECT if({station} RLIKE r'{number}', try_cast({station} AS decimal(38, 18)), NULL) AS station,
+               if({date} RLIKE r'{day}', year(try_cast({date} AS date)), NULL) AS year,
+               if({precipitation} RLIKE r'{number}', double({precipitation}), NULL) AS precipitation,
+               if({snow} RLIKE r'{number}', double({snow}), NULL) AS snow,
+               lower({fog}) = 'true' AS fog
+        FROM records
+    )
+    SELECT try_cast(station AS bigint) AS station_id, year, count(*) AS records, count_if(fog) AS fog_records,
+           max(if(abs(snow) < double('inf'), snow, NULL)) AS max_snowdepth,
+           sum(if(abs(precipitation) < double('inf'), precipitation, NULL)) AS total_precipitation
+    FROM readings
+    WHERE station = try_cast(station AS bigint) AND year IS NOT NULL
+    GROUP BY ALL
+"""
+_WEATHER_FIELDS = {"station": 1, "date": 2, "precipitation": 5, "snow": 6, "fog": 9}
+
 DEAL_SIZES = [{"code": "S", "name": "small"}, {"code": "M", "name": "medium"}, {"code": "L", "name": "large"}]
 
 
@@ -71,12 +97,38 @@ def sql_job(
     """Keep the answer to a statement over a stream current.
 
     In ``complete`` mode, for aggregates, the whole answer is published after every batch; in
-    ``append`` mode new rows are added to it.
+    ``append`` mode new rows are added to it. A statement's state may be of any size, so it is spread
+    over the session's own number of shuffle partitions.
     """
     publishers = {"complete": snapshot_job, "append": append_job}
     if mode not in publishers:
         raise ValueError(f"mode must be complete or append, not {mode}")
-    return publishers[mode](run_sql(spark, statement, relations), output)
+    answer = run_sql(spark, statement, relations)
+    for name in relations:
+        if spark.table(name).isStreaming:
+            report.schema(f"Stream {name}", spark.table(name))
+    report.schema("Result", answer)
+    return replace(publishers[mode](answer, output), settings={})
+
+
+def table_sql_job(
+    spark: SparkSession,
+    inbox: Inbox | str,
+    output: str,
+    statement: str,
+    like: DataFrame | str,
+    delimiter: str = ",",
+    name: str = "records",
+    mode: str = "complete",
+) -> StreamJob:
+    """Watch a folder of CSV files that have a static table's columns, and keep the answer to SQL over them current.
+
+    ``like`` is that table, or the path of its Parquet or CSV data. Fields go by position, and an unreadable one is
+    null. The statement sees the arriving files as ``name``.
+    """
+    static = like if isinstance(like, DataFrame) else read_table(spark, like, delimiter=delimiter)
+    records = RecordFormat(static.schema, delimiter).parse(stream_record_lines(spark, inbox))
+    return sql_job(spark, statement, {name: records}, output, mode)
 
 
 def order_sql_job(
@@ -101,9 +153,14 @@ def _as_frame(spark: SparkSession, relation: Relation) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist(records))
 
 
-def _over_replayed_orders(spark: SparkSession, data_dir: str, statement: str, *fields: str) -> DataFrame:
-    orders = load_table(spark, data_dir, "order_lines")
-    return Replay.stage(orders, in_order_of(orders, "chunk"), fields).run(partial(order_sql_job, statement=statement))
+def _over_replayed_orders(spark: SparkSession, data_dir: str, statement: str) -> DataFrame:
+    return Replay.of_orders(load_table(spark, data_dir, "order_lines")).run(partial(order_sql_job, statement=statement))
+
+
+def _field_as_text(table: DataFrame, position: int) -> str:
+    if position > len(table.columns):
+        return "string(NULL)"
+    return "string(`{}`)".format(table.columns[position - 1].replace("`", "``"))
 
 
 def sql_best_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,12 +170,21 @@ def sql_best_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_sql_best_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best selling days, from the same SQL over the order lines as they arrive."""
-    return _over_replayed_orders(spark, data_dir, BEST_DAYS, "orderdate", "quantityordered", "priceeach")
+    return _over_replayed_orders(spark, data_dir, BEST_DAYS)
 
 
 def sql_over_registered_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly order sales by size of deal, from SQL over a stream and a list, beside the shops' takings."""
-    fields = ("year_id", "dealsize", "quantityordered", "priceeach")
-    sales = _over_replayed_orders(spark, data_dir, SALES_BY_DEAL_SIZE, *fields)
+    sales = _over_replayed_orders(spark, data_dir, SALES_BY_DEAL_SIZE)
     revenue = {name: table_path(data_dir, name) for name in ("revenue_main", "revenue_extra")}
     return run_sql(spark, SALES_BESIDE_TAKINGS, {"sales_by_deal_size": sales, **revenue})
+
+
+def stream_sql_static_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's yearly fog, snow and precipitation, from SQL over weather files under their inferred schema."""
+    archive = table_path(data_dir, "csv_lines")
+    static = UntypedFiles(spark, "weather/", archive=archive).read()
+    fields = {name: _field_as_text(static, position) for name, position in _WEATHER_FIELDS.items()}
+    statement = STATION_YEARS.format(number=PATTERNS["double"], day=PATTERNS["date"], **fields)
+    replay = Replay.stage(read_lines(spark, "weather/", archive), whole_files())
+    return replay.run(partial(table_sql_job, statement=statement, like=static))

@@ -12,6 +12,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from tallymill import report
 from tallymill.ml.features import assemble
 from tallymill.plans import corpus, ingest, retail, weather
 from tallymill.session import temporary_settings
@@ -21,7 +22,7 @@ from tallymill.sources.lines import first_lines, number_lines, read_lines, read_
 from tallymill.sources.memory import from_records
 from tallymill.sources.order_files import read_order_files
 from tallymill.sources.schemas import ORDER_FILE
-from tallymill.sources.tables import read_csv, table_path
+from tallymill.sources.tables import is_multiline, read_csv, read_table, table_path
 from tests import awkward_tables
 from tests.support import ORDER_HEADER, assert_same_rows, in_batches, order_line, order_row, rows_of, write_file
 
@@ -131,16 +132,26 @@ def test_best_days_report_the_inferred_schema_and_leave_a_view(spark, stored_dir
     assert [name.lower() for name in types] == ORDER_FILE.names
     assert (types["quantityordered"], types["priceeach"], types["CITY"]) == ("int", "double", "string")
     assert "DEALSIZE: string" in reports.text
+    assert spark.sql("SELECT max(sales) FROM retail_orders_typed").first()[0] > 0
 
 
 def test_weather_report_shows_its_steps_and_sorts_its_years(spark, files_dir, reports):
     result = weather.report_weather_files(spark, f"{files_dir}/weather")
 
     assert [row.year for row in result.collect()] == [None, 2019, 2020, 2022, 2023]
-    before, preview, extremes, after = reports.messages
+    before, preview, after, extremes, aggregate = reports.messages
     assert "year: integer" not in before and "year: integer" in after
     assert len(preview.splitlines()) == 2 + 3
-    assert extremes.split()[-3:] == ["-40.0", "1.0", "50.0"]
+    assert "lowest -40.0, highest 50.0" in extremes and "avg_wind_speed: double" in aggregate
+
+
+def test_jobs_report_by_default_and_can_be_silenced(spark, stored_dir, capsys):
+    weather.weather_yearly_report(spark, stored_dir)
+    assert "avgwindspeed: double" in capsys.readouterr().err
+
+    with report.sent_to(None):
+        weather.weather_yearly_report(spark, stored_dir)
+    assert capsys.readouterr().err == ""
 
 
 def test_weather_columns_can_be_found_by_name(spark, tmp_path):
@@ -196,3 +207,20 @@ def test_readings_are_stored_in_a_folder_per_year(spark, awkward_dir):
     folders = {file.split("/")[-2] for file in weather.weather_with_year(spark, awkward_dir).inputFiles()}
 
     assert folders == {f"year={year}" for year in (2018, 2019, 2020, 2021, "__HIVE_DEFAULT_PARTITION__")}
+
+
+@pytest.mark.parametrize("label", ["Fatal\nnot", 'x\r\n9,9,"Fatal"', "plain, with a comma"])
+def test_written_csv_reads_back_and_is_multiline_only_if_it_must_be(spark, tmp_path, label):
+    points = from_records(spark, [(1.0, 2.0, "Minor"), (3.0, 4.0, label)], "a double, b double, label string")
+
+    write_csv(points, str(tmp_path / "points"))
+
+    assert_same_rows(read_table(spark, str(tmp_path / "points"), points.schema), points)
+    assert is_multiline(spark, str(tmp_path / "points")) == ("\n" in label)
+
+
+def test_a_pattern_of_parquet_folders_is_read_as_parquet(spark, tmp_path):
+    spark.range(6).withColumn("day", F.col("id") % 2).write.partitionBy("day").parquet(str(tmp_path / "table"))
+
+    for pattern in ("table/day=*", "t?ble/*", "table/day={0,1}"):
+        assert sorted(row.id for row in read_table(spark, f"{tmp_path}/{pattern}").collect()) == list(range(6))

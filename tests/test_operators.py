@@ -4,12 +4,13 @@ import math
 import random
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tallymill.operators.broadcasting import broadcast_if_small
-from tallymill.operators.indexing import with_index
+from tallymill.operators.indexing import ValueIndex, with_index
 from tallymill.operators.pairing import pair_sides
 from tallymill.operators.ranges import cut_ranges
 from tallymill.operators.ranking import highest_per_group, number_rows, top_rows_per_group
@@ -102,3 +103,21 @@ def test_factors_are_ascending_primes_whose_product_is_the_integer(spark):
     assert all(math.prod(factors) == n and factors == sorted(factors) for _, n, factors in result)
     for factor in {factor for row in result for factor in row.factors}:
         assert factor > 1 and all(factor % divisor for divisor in range(2, math.isqrt(factor) + 1))
+
+
+def test_all_distinct_factors_are_reported_in_order(spark, tmp_path, reports):
+    primes.factor_table(spark, [(2, 8000)], str(tmp_path / "factors"))
+
+    written = [factor for file in sorted(tmp_path.glob("factors/*.parquet")) for factor in pq.read_table(file)["factor"].to_pylist()]
+    assert written == [n for n in range(2, 8001) if all(n % divisor for divisor in range(2, int(n**0.5) + 1))]
+    assert f"1007 rows in {tmp_path}/factors" in reports.text
+
+
+@pytest.mark.parametrize("max_broadcast", [1, 100])
+def test_a_saved_index_numbers_new_rows(spark, tmp_path, max_broadcast):
+    fitted = ValueIndex.fit(from_records(spark, zip("bbbaac"), "label string"), "label", max_broadcast)
+    fitted.save(str(tmp_path / "index"))
+    new_rows = from_records(spark, zip(["c", "b", "unseen", None]), "label string")
+
+    for index in (fitted, ValueIndex.load(spark, str(tmp_path / "index"))):
+        assert_same_rows(index.transform(new_rows, "label", "at"), [("c", 2.0), ("b", 0.0), ("unseen", None), (None, None)])

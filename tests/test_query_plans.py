@@ -62,3 +62,25 @@ def test_filters_and_columns_reach_the_scan(plan_of, query, pushed_filter, read_
 )
 def test_top_rows_per_group_are_limited_before_the_shuffle(plan_of, query):
     assert "row_number(), 10, Partial" in plan_of(query)
+
+
+@pytest.mark.parametrize(
+    ("query", "eager_jobs"),
+    [
+        (corpus.lyrics_word_count, 0),
+        (retail.retail_daily_totals, 0),
+        (weather.weather_yearly_record_days, 0),
+        (comparison.comparison_verdicts, 2),
+        (retail.retail_best_days, 6),
+        (weather.weather_yearly_report, 10),
+    ],
+)
+def test_jobs_that_run_before_the_result_is_asked_for(spark, stored_dir, query, eager_jobs):
+    context, group = spark.sparkContext, f"building {query.__name__}"
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        query(spark, stored_dir)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+
+    assert len(context.statusTracker().getJobIdsForGroup(group)) <= eager_jobs

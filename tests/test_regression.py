@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pytest import approx
 
-from tallymill.ml.linear import LinearModel
+from tallymill.ml.linear import LinearFit, LinearModel
 from tallymill.operators.splitting import random_split
 from tallymill.plans import regression
 from tallymill.sources.memory import from_records
@@ -122,3 +122,30 @@ def test_a_saved_line_loads_unchanged_and_is_never_overwritten(spark, tmp_path):
     assert LinearModel.load(spark, folder) == model
     with pytest.raises(FileExistsError):
         model.save(spark, folder)
+
+
+def test_sample_files_need_only_x_and_label_in_any_order(spark, tmp_path, reports):
+    lines = [f"{2 * (n % 4) + 1},{n % 4}" for n in range(400)]
+    write_file(tmp_path / "one" / "all.csv", "label,X", *lines, "NaN,1", "?,2")
+    for number in range(4):
+        write_file(tmp_path / "many" / f"{number}.csv", "label,X", *lines[number::4])
+
+    scored = regression.score_samples(spark, str(tmp_path / "one"))
+
+    rows = scored.collect()
+    assert len(rows) == 400 and all(row.prediction == approx(row.label) for row in rows)
+    assert all(47 < sum(row.in_training for row in rows if row.x == x) < 93 for x in range(4))
+    assert_same_rows(regression.score_samples(spark, str(tmp_path / "many")), scored)
+    assert "prediction: double" in reports.text
+
+
+def test_a_sample_file_without_labels_is_refused(spark, tmp_path):
+    with pytest.raises(ValueError, match="lacks label"):
+        regression.score_samples(spark, write_file(tmp_path / "samples.csv", "X,y", "1,2"))
+
+
+def test_a_fit_that_has_not_converged_is_an_error(spark):
+    samples = from_records(spark, [(1.0, 1.1, 1.0), (2.0, 1.9, 3.0), (3.0, 3.2, 4.0)], "x double, z double, label double")
+
+    with pytest.raises(ArithmeticError, match="not converged"):
+        LinearFit(("x", "z"), penalty=0.01, l1_share=0.5, max_iterations=1).fit(samples)

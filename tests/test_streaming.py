@@ -6,24 +6,39 @@ All file contents here, the malformed lines included, are made up for the tests.
 import os
 from datetime import date
 from functools import partial
+from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tallymill import folders
 from tallymill.ml.cluster_model import ClusterModel
 from tallymill.ml.features import Scaling
 from tallymill.ml.linear import LinearModel
-from tallymill.plans import ingest, statements
+from tallymill.plans import ingest, retail, statements
+from tallymill.session import shuffle_partitions, temporary_settings
 from tallymill.sources.inbox import Inbox
 from tallymill.sources.memory import from_records
 from tallymill.sources.order_files import stream_order_files
 from tallymill.sources.schemas import TABLES
+from tallymill.sources.tables import load_table
 from tallymill.streaming import late_orders, models, sales, weather, words
 from tallymill.streaming.ingest import ingest_job, ingested_records
+from tallymill.streaming.job import append_job
+from tallymill.streaming.replay import Replay
 from tests import brute_force as brute
-from tests.support import ORDER_HEADER, assert_same_rows, order_line, order_row, rows_of, write_file
+from tests.support import (
+    ORDER_HEADER,
+    assert_same_rows,
+    order_line,
+    order_row,
+    read_rows,
+    rows_of,
+    write_file,
+    write_tables,
+)
 
 MAY, JUNE, JULY = "5/1/2021 0:00", "6/1/2021 0:00", "7/3/2021 0:00"
 
@@ -273,3 +288,61 @@ def test_sql_appends_rows_of_a_stream_joined_with_a_list(spark, inbox, output):
     statement = "SELECT name, quantityordered FROM arrivals JOIN holidays ON orderdate = day"
 
     assert rows_of(statements.sql_job(spark, statement, relations, output, "append").catch_up()) == [("May Day", 1)]
+
+
+def test_streamed_and_batch_days_agree_on_dirty_files(spark, inbox, output):
+    unclosed = order_line(MAY, 1, 10.0, status='"Shipped')
+    dirty = [unclosed, order_line(JUNE, 100, 10.0), ORDER_HEADER, "", order_line(MAY, " 7", 1.0), order_line(MAY, 1, 1.0)]
+    write_file(inbox / "a.csv", ORDER_HEADER, *dirty, order_line(JULY, 1, "2d"), order_line(JULY, 1, 2.0)[:22])
+
+    streamed = sales.best_days_job(spark, str(inbox), output).catch_up()
+
+    assert_same_rows(streamed, [(1, JUNE, 1000.0), (2, MAY, 11.0), (3, JULY, 2.0)])
+    assert_same_rows(streamed, retail.report_best_days(spark, str(inbox)))
+
+
+def test_a_large_arriving_file_is_shared_among_tasks(spark, inbox, output):
+    deliver_orders(inbox / "a.csv", *[(MAY, 1, 1.0)] * 200)
+    tasks = stream_order_files(spark, str(inbox)).select(F.spark_partition_id().alias("task"))
+
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        rows = append_job(tasks, output).catch_up().collect()
+
+    assert len(rows) == 200 and len(set(rows)) > 3
+
+
+def test_a_multiline_inbox_keeps_line_breaks_and_stops_at_a_malformed_record(spark, inbox, output):
+    run = partial(sales.daily_totals_job, spark, Inbox(str(inbox), multiline=True), output)
+    deliver_orders(inbox / "a.csv", ('"first\nof May"', 1, 2.0))
+    assert rows_of(run().catch_up()) == [("first\nof May", 1, 2.0)]
+
+    deliver_orders(inbox / "b.csv", ('"unclosed', 1, 2.0), (JUNE, 1, 2.0))
+    with pytest.raises(StreamingQueryException):
+        run().catch_up()
+
+
+def test_replayed_orders_are_whole_order_files(spark, stored_dir):
+    replay = Replay.of_orders(load_table(spark, stored_dir, "order_lines"))
+
+    files = list(Path(replay.folder).glob("waiting/*/*.csv"))
+    assert len(files) >= 3 and {file.read_text().split("\n")[0] for file in files} == {ORDER_HEADER.lower()}
+
+
+def test_sql_takes_a_static_tables_schema_and_the_sessions_partitions(spark, inbox, output, reports):
+    like = spark.sql("SELECT 'x' AS shop, 1.25 AS euros, TIMESTAMP_NTZ '2020-01-01' AS at")
+    write_file(inbox / "a.csv", "any|other|names", "a|1.10|2021-03-04 05:06:07", '"a"|2.20|never', "b|?")
+    statement = "SELECT shop, double(sum(euros)), max(hour(at)) FROM records GROUP BY shop"
+
+    result = statements.table_sql_job(spark, str(inbox), output, statement, like, "|").catch_up()
+
+    assert_same_rows(result, [("a", 3.3, 5), ("b", None, None)])
+    assert "euros: decimal(3,2)" in reports.messages[0]
+    assert len(folders.children(spark, f"{output}/checkpoint/state/0")) == shuffle_partitions(spark)
+
+
+def test_moving_centers_grow_to_five_after_a_first_delivery_of_one_point(spark, stored_dir, tmp_path):
+    points = [*read_rows(stored_dir, "points_2d"), (-(10**9), 0.0, 5.0, "Minor")]
+
+    batches = models.stream_cluster_update(spark, write_tables(tmp_path, points_2d=points)).groupBy("batch").count()
+
+    assert sorted(rows_of(batches)) == [(0, 1), (1, 5)]
