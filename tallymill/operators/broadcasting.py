@@ -1,12 +1,17 @@
-"""Broadcasting behind a check of the real size."""
+"""Broadcasting behind a check of the real size, or in a form whose size is fixed."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_ROWS = 200_000
 
+# A bitmap of keys has at most this many rows, each a word of 64 bits.
+BITMAP_WORDS = 1 << 20
+
 
 def broadcast_if_small(frame: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """The narrow table ``frame``, computed now and marked for broadcast if it has at most ``max_rows`` rows.
@@ -18,3 +23,19 @@ def broadcast_if_small(frame: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) ->
     if len(rows) > max_rows:
         return frame
     return F.broadcast(frame.sparkSession.createDataFrame(rows, frame.schema))
+
+
+def sieve(
+    frame: DataFrame, keys: DataFrame, on: Sequence[str], words: int = BITMAP_WORDS
+) -> tuple[DataFrame, DataFrame]:
+    """Divide ``frame``, without a shuffle, into rows that may match a row of ``keys`` and rows that surely don't.
+
+    The keys are broadcast as a bitmap of their hashes. The more there are, the more rows may match, up to all of them.
+    """
+    key_hash = F.xxhash64(*on)
+    word = F.pmod(F.shiftright(key_hash, 6), F.lit(words)).alias("_word")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), key_hash.bitwiseAND(63).cast("int"))
+    bitmap = keys.groupBy(word).agg(F.bit_or(bit).alias("_bits"))
+    rows = frame.select("*", word).join(F.broadcast(bitmap), "_word", "left")
+    is_marked = F.coalesce("_bits", F.lit(0)).bitwiseAND(bit) != 0
+    return rows.where(is_marked).select(frame.columns), rows.where(~is_marked).select(frame.columns)

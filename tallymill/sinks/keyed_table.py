@@ -12,15 +12,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallymill import folders
+from tallymill.operators.broadcasting import sieve
 from tallymill.sinks.batch_log import write_atomically
 from tallymill.sources.memory import from_records
 from tallymill.sources.schemas import INT, columns, joined
 
 _VERSION = "merged_in_version"
 
-# Changed keys are marked by their hash in a bitmap of this many 64-bit words, which bounds its broadcast.
-_BITMAP_WORDS = 1 << 17
-
 # A version counts as much larger than the changes after it from this many times their bytes.
 _MUCH_LARGER = 2
 
@@ -90,7 +88,8 @@ class KeyedTable:
         absorbed = self._of_like_size(live) if len(live) > self.max_pending else []
         if absorbed:
             rows = self._fold(self._scan(absorbed).unionByName(rows)).withColumn(_VERSION, F.lit(number))
-        write_atomically(rows, self.path, _Version.covering(absorbed[0].first if absorbed else number, number, label).folder)
+        version = _Version.covering(absorbed[0].first if absorbed else number, number, label)
+        write_atomically(rows, self.path, version.folder)
         return True
 
     def read(self) -> DataFrame:
@@ -106,7 +105,8 @@ class KeyedTable:
             return self._scan(live).drop(_VERSION)
         if self._bytes(base) < _MUCH_LARGER * sum(map(self._bytes, changes)):
             return self._fold(self._scan(live))
-        return self._fold_changed_keys(self._scan([base]), self._scan(changes))
+        touched, untouched = sieve(self._scan([base]), self._scan(changes), self._keys)
+        return untouched.drop(_VERSION).unionByName(self._fold(touched.unionByName(self._scan(changes))))
 
     def superseded(self) -> list[str]:
         """The folders whose rows later ones have taken in. The owner may empty them, but their names must stay."""
@@ -138,17 +138,6 @@ class KeyedTable:
         folded = rows.groupBy(*self._keys).agg(*(rule(name).alias(name) for name, rule in self.rules.items()))
         return folded.select(*self.schema.names)
 
-    def _fold_changed_keys(self, base: DataFrame, changes: DataFrame) -> DataFrame:
-        """An unchanged key that shares its bit with a changed one is folded too, which leaves it as it is."""
-        key_hash = F.xxhash64(*self._keys)
-        word = F.pmod(F.shiftright(key_hash, 6), F.lit(_BITMAP_WORDS)).alias("_word")
-        bit = F.call_function("shiftleft", F.lit(1).cast("long"), key_hash.bitwiseAND(63).cast("int"))
-        bitmap = changes.groupBy(word).agg(F.bit_or(bit).alias("_bits"))
-        rows = base.select("*", word).join(F.broadcast(bitmap), "_word", "left")
-        is_marked = F.coalesce("_bits", F.lit(0)).bitwiseAND(bit) != 0
-        folded = self._fold(rows.where(is_marked).select(*changes.columns).unionByName(changes))
-        return rows.where(~is_marked).select(*self.schema.names).unionByName(folded)
-
 
 def _live(versions: list[_Version]) -> list[_Version]:
     """The versions that no later one has taken in. The first of them is whole."""

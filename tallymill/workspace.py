@@ -7,7 +7,7 @@ leave that setting out; it then uses the machine's temporary folder.
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
@@ -56,6 +56,13 @@ def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     return write_parquet(frame, new_output(frame.sparkSession, purpose))
 
 
+def materialize_alone(spark: SparkSession, build: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """Like :func:`materialize` for the result of ``build``, whose own scratch tables are then freed."""
+    output = new_output(spark, purpose)
+    with scratch_scope():
+        return write_parquet(build(), output)
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep ``frame`` on the executors for a ``with`` block. Lost blocks are computed again from the source.

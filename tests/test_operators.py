@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tallymill.operators.broadcasting import sieve
 from tallymill.operators.broadcasting import broadcast_if_small
 from tallymill.operators.indexing import ValueIndex, with_index
 from tallymill.operators.pairing import pair_sides
@@ -108,7 +109,7 @@ def test_factors_are_ascending_primes_whose_product_is_the_integer(spark):
 def test_all_distinct_factors_are_reported_in_order(spark, tmp_path, reports):
     primes.factor_table(spark, [(2, 8000)], str(tmp_path / "factors"))
 
-    written = [factor for file in sorted(tmp_path.glob("factors/*.parquet")) for factor in pq.read_table(file)["factor"].to_pylist()]
+    written = pq.read_table(sorted(tmp_path.glob("factors/*.parquet")))["factor"].to_pylist()
     assert written == [n for n in range(2, 8001) if all(n % divisor for divisor in range(2, int(n**0.5) + 1))]
     assert f"1007 rows in {tmp_path}/factors" in reports.text
 
@@ -117,7 +118,19 @@ def test_all_distinct_factors_are_reported_in_order(spark, tmp_path, reports):
 def test_a_saved_index_numbers_new_rows(spark, tmp_path, max_broadcast):
     fitted = ValueIndex.fit(from_records(spark, zip("bbbaac"), "label string"), "label", max_broadcast)
     fitted.save(str(tmp_path / "index"))
-    new_rows = from_records(spark, zip(["c", "b", "unseen", None]), "label string")
+    expected = {"c": 2.0, "b": 0.0, "unseen": None, None: None}
+    new_rows = from_records(spark, zip(expected), "label string")
 
     for index in (fitted, ValueIndex.load(spark, str(tmp_path / "index"))):
-        assert_same_rows(index.transform(new_rows, "label", "at"), [("c", 2.0), ("b", 0.0), ("unseen", None), (None, None)])
+        assert_same_rows(index.transform(new_rows, "label", "at"), expected.items())
+
+
+@pytest.mark.parametrize(("words", "most_passing"), [(1 << 20, 105), (1, 1001)])
+def test_a_sieve_never_holds_back_a_matching_row(spark, words, most_passing):
+    rows = from_records(spark, zip([None, *range(1000)]), "key long")
+    keys = rows.where("key IS NULL OR key % 10 = 0")
+
+    passing, held_back = sieve(rows, keys, ["key"], words)
+
+    assert_same_rows(passing.union(held_back), rows)
+    assert keys.exceptAll(passing).isEmpty() and passing.count() <= most_passing
