@@ -50,9 +50,10 @@ class FatalModel:
             report.preview("Points with their label index", indexed)
             with cached(indexed.select(*_FEATURES, (F.col("label") == FATAL).alias("is_fatal"))) as numeric:
                 clusters = PointCloud.of(numeric, _FEATURES).fit_model(k)
-                counts = clusters.assign(numeric).groupBy("cluster").agg(F.count("*"), F.count_if("is_fatal").alias("fatal"))
-                ranked = enumerate(sorted(counts.collect(), key=lambda row: (-row.fatal, row.cluster)), 1)
-        ranking = [RankedCluster(position, position <= CHOSEN_CLUSTERS and row.fatal > 0, *row) for position, row in ranked]
+                fatal = F.count_if("is_fatal").alias("fatal")
+                counts = clusters.assign(numeric).groupBy("cluster").agg(F.count("*"), fatal).collect()
+        ranked = enumerate(sorted(counts, key=lambda row: (-row.fatal, row.cluster)), 1)
+        ranking = [RankedCluster(place, place <= CHOSEN_CLUSTERS and row.fatal > 0, *row) for place, row in ranked]
         return cls(labels, clusters, ranking)
 
     def score(self, points: DataFrame) -> DataFrame:
@@ -79,5 +80,6 @@ class FatalModel:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> FatalModel:
         """The model that :meth:`save` stored."""
-        ranking = sorted(map(RankedCluster._make, spark.read.schema(_SAVED_RANKING).parquet(f"{folder}/ranking").collect()))
+        rows = spark.read.schema(_SAVED_RANKING).parquet(f"{folder}/ranking").collect()
+        ranking = sorted(RankedCluster(*row) for row in rows)
         return cls(ValueIndex.load(spark, f"{folder}/labels"), ClusterModel.load(spark, f"{folder}/clusters"), ranking)

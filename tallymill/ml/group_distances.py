@@ -30,15 +30,16 @@ _BOUNDS = "site long, group long, value double, slope array<double>, bend double
 
 
 def measure_cells(cells: DataFrame, sites: DataFrame, cells_per_page: int) -> DataFrame:
-    """Each cell's ``member_of`` and ``weight``, its mean distance to its ``own`` group of ``own_size``, and the ``other``.
+    """Per cell: ``member_of``, ``weight``, the mean distances ``own`` and ``other``, and its group's ``own_size``.
 
     ``cells`` and ``sites`` are grid summaries: of each group, and of all points, whose size the grid bounds. A group
     that is the nearest for many cells is measured by several tasks, ``cells_per_page`` cells at a time.
     """
     ship_package(cells.sparkSession)
     sites = sites.toArrow()
-    groups = materialize(cells.select("member_of").distinct().withColumn("group", F.monotonically_increasing_id()), "groups")
-    cells = materialize(cells.join(groups, "member_of").withColumn("cell", F.monotonically_increasing_id()), "cells")
+    number = F.monotonically_increasing_id()
+    groups = materialize(cells.select("member_of").distinct().withColumn("group", number), "groups")
+    cells = materialize(cells.join(groups, "member_of").withColumn("cell", number), "cells")
     shapes = cells.select("cell", "group", "weight", "mean", "variance")
 
     by_group = _grouped(shapes, "group")
@@ -86,7 +87,7 @@ def _bounds(group: pa.Table, sites: pa.Table) -> pa.Table:
 
 
 def _requests(cells: pa.Table, bounds: pa.Table) -> pa.Table:
-    """For one site's cells: each ``target`` group to measure, its own included, and what the bounds say of the ``other``."""
+    """One site's cells, once for each ``target`` group to measure, with what the bounds say of the ``other``."""
     groups, value, bend, near = (bounds[name].to_numpy() for name in ("group", "value", "bend", "near"))
     slopes, parts = _matrix(bounds, "slope"), [(np.zeros(0, int), groups[:0], np.zeros(0))]
     for part in _slices(len(cells), len(bounds)):
@@ -100,18 +101,21 @@ def _requests(cells: pa.Table, bounds: pa.Table) -> pa.Table:
         cell, target = np.nonzero(is_own | ~is_tight & (low < other[:, None] * (1 - _TOLERANCE / 2)))
         parts.append((part.start + cell, groups[target], other[cell]))
     cell, target, other = map(np.concatenate, zip(*parts))
-    return cells.drop_columns(["site", "offset"]).take(cell).append_column("target", [target]).append_column("other", [other])
+    asking = cells.drop_columns(["site", "offset"]).take(cell)
+    return asking.append_column("target", [target]).append_column("other", [other])
 
 
 def _measured(requests: pa.Table, group: pa.Table) -> pa.Table:
     weights, means, scatter = group["weight"].to_numpy().astype(float), _matrix(group, "mean"), _scatter(group)
     distances = np.zeros(len(requests))
     for part in _slices(len(requests), len(group)):
-        squares = squared_distances(means, _matrix(requests[part], "mean")) + np.add.outer(_scatter(requests[part]), scatter)
+        squares = squared_distances(means, _matrix(requests[part], "mean"))
+        squares += np.add.outer(_scatter(requests[part]), scatter)
         distances[part] = np.sqrt(squares) @ weights / weights.sum()
     is_own = requests["group"].to_numpy() == requests["target"].to_numpy()
     other = np.where(is_own, requests["other"].to_numpy(), distances)
-    return pa.table({"cell": requests["cell"], "own": distances * is_own, "own_size": weights.sum() * is_own, "other": other})
+    own = {"own": distances * is_own, "own_size": weights.sum() * is_own}
+    return pa.table({"cell": requests["cell"], **own, "other": other})
 
 
 def _matrix(table: pa.Table, column: str) -> np.ndarray:

@@ -20,7 +20,8 @@ _PIECE_DIGITS = 18
 # No sum has this many digits, so one that lies further below all others can only break their ties.
 _WIDEST_GAP = 60
 
-_SMALLEST_EXPONENT = -(10**18)
+# A finite number with an exponent beyond this is zero or as good as zero.
+_EXPONENT_LIMIT = 10**18
 
 
 def with_pieces(frame: DataFrame, number: Column) -> DataFrame:
@@ -31,19 +32,17 @@ def with_pieces(frame: DataFrame, number: Column) -> DataFrame:
     text = F.col("number_text")
     mantissa = F.substring_index(text, "e", 1)
     exponent = F.when(text.contains("e"), F.substring_index(text, "e", -1).try_cast("long")).otherwise(0)
+    exponent = F.when(exponent.between(-_EXPONENT_LIMIT, _EXPONENT_LIMIT), exponent).otherwise(-_EXPONENT_LIMIT)
     decimals = F.when(mantissa.contains("."), F.length(F.substring_index(mantissa, ".", -1))).otherwise(0)
     parts = frame.withColumn("number_text", F.lower(number.cast("string"))).withColumns(
-        {
-            "all_digits": F.replace(F.ltrim(mantissa, F.lit("+-")), F.lit(".")),
-            "lowest_power": F.least(F.greatest(exponent, F.lit(_SMALLEST_EXPONENT)), -F.lit(_SMALLEST_EXPONENT)) - decimals,
-        }
+        {"all_digits": F.replace(F.ltrim(mantissa, F.lit("+-")), F.lit(".")), "lowest_power": exponent - decimals}
     )
     length, skipped = F.length("all_digits"), F.col("piece") * _PIECE_DIGITS
     last_piece = F.coalesce(((length - 1) / _PIECE_DIGITS).cast("int"), F.lit(0))
     pieces = parts.withColumn("piece", F.explode(F.sequence(F.lit(0), last_piece)))
     digits = F.right(F.left("all_digits", length - skipped), F.lit(_PIECE_DIGITS)).cast("long")
-    signed = F.when(text.startswith("-"), -digits).otherwise(digits).cast(f"decimal({_PIECE_DIGITS},0)")
-    return pieces.select(*frame.columns, "piece", signed.alias("digits"), (F.col("lowest_power") + skipped).alias("power"))
+    signed, power = F.when(text.startswith("-"), -digits).otherwise(digits), F.col("lowest_power") + skipped
+    return pieces.select(*frame.columns, "piece", signed.alias("digits"), power.alias("power"))
 
 
 def sum_of_digits() -> Column:

@@ -72,8 +72,8 @@ class Replay:
         With ``restart`` the job is stopped halfway, and a new one is built that resumes from the
         checkpoint and finds the delivery that arrived meanwhile.
         """
-        inbox = Inbox(f"{self.folder}/inbox", self.parquet, multiline=is_multiline(self.spark, f"{self.folder}/waiting"))
-        output = f"{self.folder}/output"
+        multiline = is_multiline(self.spark, f"{self.folder}/waiting")
+        inbox, output = Inbox(f"{self.folder}/inbox", self.parquet, multiline=multiline), f"{self.folder}/output"
         folders.create(self.spark, inbox.path)
         before_stop = len(self.deliveries) // 2 if restart else 0
         if before_stop:

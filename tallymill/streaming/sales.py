@@ -86,7 +86,8 @@ def reconcile(streamed: DataFrame, orders: DataFrame, differences_output: str |
     difference = F.abs(F.col("stream_total") - F.col("batch_total"))
     agrees = F.coalesce(difference <= 0.005 + _RELATIVE_TOLERANCE * F.abs("batch_total"), F.lit(False))
     compared = stream_side.join(batch_side, "orderdate", "full").withColumn("agrees", agrees)
-    report.table("Days that differ or that one side lacks", compared.where("NOT agrees"), "orderdate", differences_output)
+    differing = compared.where(~F.col("agrees"))
+    report.table("Days that differ or that one side lacks", differing, "orderdate", differences_output)
     return compared
 
 

@@ -35,7 +35,8 @@ def test_range_summary(spark, tmp_path):
 
     result = primes.range_prime_summary(spark, write_tables(tmp_path, number_ranges=ranges))
 
-    assert_same_rows(result, [(1, 6, 2, 5, 13), (2, 4, 1, 1, 2), (3, 0, 0, 0, None), (4, 0, 0, 0, None), (5, 1, 0, 1, 7)])
+    empty = [(3, 0, 0, 0, None), (4, 0, 0, 0, None)]
+    assert_same_rows(result, [(1, 6, 2, 5, 13), (2, 4, 1, 1, 2), *empty, (5, 1, 0, 1, 7)])
 
 
 def test_rank_frequency_fit(spark, tmp_path):
@@ -57,7 +58,7 @@ def test_penalty_selection(spark, tmp_path):
 
 
 def test_pair_report(spark, tmp_path):
-    candidate = [(1, "candidate", 10.0, 0.0, None), (1, "candidate", -0.0625, 1.0, None), (1, "candidate", 20.0, 1.0, None)]
+    candidate = [(1, "candidate", v1, v2, None) for v1, v2 in [(10.0, 0.0), (-0.0625, 1.0), (20.0, 1.0)]]
     others = [(1, "first", 10.9, 0.09, None), (1, "first", -0.0625, 1.2, None), (1, "second", 20.0, 1.0, None)]
 
     result = comparison.comparison_pair_report(spark, write_tables(tmp_path, comparison_tuples=candidate + others))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tallymill.functions import numeric, parsing, text
 from tallymill.operators import exact_mean
 from tallymill.sources.memory import from_records
-from tests.support import INF, NAN, in_batches, rows_of
+from tests.support import INF, NAN, in_batches
 
 
 def texts(alphabet):

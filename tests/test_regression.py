@@ -145,7 +145,8 @@ def test_a_sample_file_without_labels_is_refused(spark, tmp_path):
 
 
 def test_a_fit_that_has_not_converged_is_an_error(spark):
-    samples = from_records(spark, [(1.0, 1.1, 1.0), (2.0, 1.9, 3.0), (3.0, 3.2, 4.0)], "x double, z double, label double")
+    rows = [(1.0, 1.1, 1.0), (2.0, 1.9, 3.0), (3.0, 3.2, 4.0)]
+    samples = from_records(spark, rows, "x double, z double, label double")
 
     with pytest.raises(ArithmeticError, match="not converged"):
         LinearFit(("x", "z"), penalty=0.01, l1_share=0.5, max_iterations=1).fit(samples)

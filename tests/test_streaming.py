@@ -292,8 +292,9 @@ def test_sql_appends_rows_of_a_stream_joined_with_a_list(spark, inbox, output):
 
 def test_streamed_and_batch_days_agree_on_dirty_files(spark, inbox, output):
     unclosed = order_line(MAY, 1, 10.0, status='"Shipped')
-    dirty = [unclosed, order_line(JUNE, 100, 10.0), ORDER_HEADER, "", order_line(MAY, " 7", 1.0), order_line(MAY, 1, 1.0)]
-    write_file(inbox / "a.csv", ORDER_HEADER, *dirty, order_line(JULY, 1, "2d"), order_line(JULY, 1, 2.0)[:22])
+    dirty = [unclosed, order_line(JUNE, 100, 10.0), ORDER_HEADER, "", order_line(MAY, " 7", 1.0)]
+    dirty += [order_line(MAY, 1, 1.0), order_line(JULY, 1, "2d"), order_line(JULY, 1, 2.0)[:22]]
+    write_file(inbox / "a.csv", ORDER_HEADER, *dirty)
 
     streamed = sales.best_days_job(spark, str(inbox), output).catch_up()
 
