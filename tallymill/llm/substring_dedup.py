@@ -56,10 +56,10 @@ class SubstringDedup:
         peers = Window.partitionBy("anchor", "salt")
         contested = (F.col("verdict") == _OPEN) & (F.min("name").over(peers) != F.max("name").over(peers))
         stretches = stretches.withColumn("verdict", F.when(contested, _CONTESTED).otherwise(F.col("verdict")))
-        findings = _per_row(stretches, _spans(_REPEAT).alias("repeats"), _spans(_CONTESTED, "anchor").alias("contested"))
+        findings = [_spans(_REPEAT).alias("repeats"), _spans(_CONTESTED, "anchor").alias("contested")]
 
         # Both uses of this join read the same two shuffles, so the texts are shuffled once.
-        marked = texts.join(findings, "key", "left")
+        marked = texts.join(_per_row(stretches, *findings), "key", "left")
         windows = _judged(map_blocks(marked, self._contested_windows, _SPANS), by=["anchor", "name"])
         verified = marked.join(_per_row(windows, _spans(_REPEAT).alias("verified")), "key", "left")
         return map_blocks(verified, self._remainders, _RESULT)

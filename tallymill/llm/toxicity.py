@@ -196,7 +196,9 @@ def _inverse_document_frequencies(docs: DataFrame, terms: pa.Array) -> np.ndarra
     return 1 + np.log((1 + frequencies[-1]) / (1 + frequencies[:-1]))
 
 
-def _example_vectors(sample: DataFrame, space: TermSpace, max_postings: int) -> tuple[np.ndarray, np.ndarray, SparseRows]:
+def _example_vectors(
+    sample: DataFrame, space: TermSpace, max_postings: int
+) -> tuple[np.ndarray, np.ndarray, SparseRows]:
     """The examples' ids, labels and vectors, ordered by their heaviest term so that blocks hold similar ones."""
 
     def vectorize(block: pa.RecordBatch) -> list:

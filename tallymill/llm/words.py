@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from tallymill.llm.blocks import bounds_of, bytes_of, strings_of
+from tallymill.llm.blocks import bytes_of, strings_of
 
 # An odd 64-bit multiplier (the golden ratio), and the shifts and multipliers of the SplitMix64 finaliser.
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)

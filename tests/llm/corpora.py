@@ -29,8 +29,10 @@ ODD_TEXTS = [
 def prose(seed, n_words, vocabulary=5000):
     """Random words, among them some articles."""
     chance = random.Random(seed)
-    common = ("the", "a", "of", "and")
-    return [chance.choice(common) if chance.random() < 0.2 else f"w{chance.randrange(vocabulary)}" for _ in range(n_words)]
+    return [
+        chance.choice(("the", "a", "of", "and")) if chance.random() < 0.2 else f"w{chance.randrange(vocabulary)}"
+        for _ in range(n_words)
+    ]
 
 
 def edited(words, seed, n_edits):

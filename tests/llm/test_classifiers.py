@@ -81,7 +81,8 @@ def test_toxicity_comes_from_the_nearest_examples_by_cosine(spark):
     assert INSULTS[0] in scored[300].terms and scored[301].terms == []
 
     uses = sum(INSULTS[0] in insulting(n) for n in range(400))
-    assert model.space.idf[model.space.terms.to_pylist().index(INSULTS[0])] == pytest.approx(1 + math.log(401 / (1 + uses)))
+    idf = dict(zip(model.space.terms.to_pylist(), model.space.idf))
+    assert idf[INSULTS[0]] == pytest.approx(1 + math.log(401 / (1 + uses)))
     vectors = model.space.vectors(pa.array([insulting(n) for n in range(400)]))
     dense = np.zeros((400, len(model.space.terms) + 1))
     dense[owners(vectors.bounds), vectors.terms] = vectors.weights
@@ -159,7 +160,9 @@ def test_an_empty_table_gives_no_scores(spark, classifier):
     ("query", "column", "fold", "folds", "threshold"),
     [(queries.toxicity_scores, "toxic", 1, 3, 0.7), (queries.quality_scores, "quality", 0, 5, 0.3)],
 )
-def test_held_out_labels_are_predicted_but_never_learnt(spark, stored_dir, tmp_path, query, column, fold, folds, threshold):
+def test_held_out_labels_are_predicted_but_never_learnt(
+    spark, stored_dir, tmp_path, query, column, fold, folds, threshold
+):
     scored = query(spark, stored_dir).orderBy("doc_id").collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % folds == fold) for row in scored)
     assert all(row.predicted == (row.score >= threshold) for row in scored)

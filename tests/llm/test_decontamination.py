@@ -1,4 +1,4 @@
-from itertools import combinations
+from itertools import combinations, product
 
 import pytest
 
@@ -19,19 +19,21 @@ def benchmark(spark, items):
 def test_two_substitutions_are_tolerated_wherever_they_fall_and_three_are_not(spark):
     changes = [*combinations(range(13), 2), *combinations(range(13), 3)]
     passages = [["other" if at in changed else word for at, word in enumerate(QUESTION[7:20])] for changed in changes]
-    docs = documents(spark, [(n, " ".join(prose(n, n % 9) + words + prose(n, n % 4))) for n, words in enumerate(passages)])
+    texts = [" ".join(prose(n, n % 9) + words + prose(n, n % 4)) for n, words in enumerate(passages)]
+    docs = documents(spark, enumerate(texts))
     found = Decontaminator().overlaps(docs, benchmark(spark, [(4, " ".join(QUESTION))])).collect()
     assert sorted((row.doc_id, row.item_id, row.substitutions) for row in found) == [(n, 4, 2) for n in range(78)]
 
 
-@pytest.mark.parametrize("filter_bits", [1 << 28, 64])
-def test_overlaps_equal_those_of_all_windows_even_if_the_filter_is_full(spark, many_partitions, monkeypatch, filter_bits):
-    monkeypatch.setattr(decontamination, "_MAX_FILTER_BITS", filter_bits)
+@pytest.mark.parametrize("bits", [1 << 28, 64])
+def test_overlaps_equal_those_of_all_windows_even_if_the_filter_is_full(spark, many_partitions, monkeypatch, bits):
+    monkeypatch.setattr(decontamination, "_MAX_FILTER_BITS", bits)
     items = [prose(f"item {n}", n) for n in (5, 7, 8, 10, 12, 13, 14, 25, 40)]
     texts = [prose(n, n % 5) + edited(items[n % 9], n, n // 9 % 5)[n % 2 :] + prose(-n, n % 3) for n in range(180)]
     items, texts = ([" ".join(words) for words in side] for side in (items, texts))
     found = Decontaminator().overlaps(documents(spark, enumerate(texts)), benchmark(spark, enumerate(items)))
-    expected = [(d, i) for d, text in enumerate(texts) for i, item in enumerate(items) if brute_force.overlap(text, item)]
+    pairs = product(enumerate(texts), enumerate(items))
+    expected = [(doc_id, item_id) for (doc_id, text), (item_id, item) in pairs if brute_force.overlap(text, item)]
     assert 30 < len(expected) < 150
     assert bag(found.select("doc_id", "item_id").collect()) == bag(expected)
 

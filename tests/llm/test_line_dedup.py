@@ -32,7 +32,8 @@ def test_lines_go_by_their_spread_not_their_count(spark, many_partitions):
     sites = [None, "", *"abcdef", *["busy"] * 6]
     rows = [(n, "\n".join(chance.choices(lines, k=chance.randrange(8))), chance.choice(sites)) for n in range(120)]
     rows += [(200 + n, "our own footer\nour own footer", "busy") for n in range(100)]
-    rows += [(300, "one\ntwo\n" * 30_000, "a"), (None, "one\nrest", "a"), (7, "first\none", "a"), (7, "first\none", "b")]
+    rows += [(300, "one\ntwo\n" * 30_000, "a"), (None, "one\nrest", "a")]
+    rows += [(7, "first\none", "a"), (7, "first\none", "b")]
     rows += [(doc_id, text, "odd") for doc_id, text in odd_rows()]
     report = LineDedup(min_sites=5).report(documents(spark, rows))
     assert bag(report.collect()) == expected_report(rows, 5)

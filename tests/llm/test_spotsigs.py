@@ -33,7 +33,7 @@ def test_likeness_is_the_jaccard_similarity_of_the_chains(spark, fingerprinter):
 
 def test_a_menu_without_common_words_changes_nothing(spark):
     article = " ".join(prose("article", 200)) + " last words"
-    frame = spark.createDataFrame([(article, article + "\nHome | News | Contact | Login")], "text string, framed string")
+    frame = spark.createDataFrame([(article, article + "\nHome | News | Login")], "text string, framed string")
     assert SpotSigs().compare(frame, "framed").first().near_framed == 1
 
 
