@@ -6,6 +6,8 @@ folder supplies the labelled documents that toxicity is learnt from, and the ben
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +17,7 @@ from tallymill.llm.line_dedup import LineDedup
 from tallymill.llm.minhash import MinHash
 from tallymill.llm.queries import TOXIC_SCORE, toxicity_model
 from tallymill.llm.tables import load
-from tallymill.sinks.files import write_parquet
-from tallymill.workspace import new_output, scratch_scope
+from tallymill.workspace import materialize_alone
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,7 +61,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take the documents of a data folder through all stages, each written as Parquet and read by the next."""
     docs = load(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        output = new_output(spark, name)
-        with scratch_scope():
-            docs = write_parquet(stage(spark, docs, sf_dir), output)
+        docs = materialize_alone(spark, partial(stage, spark, docs, sf_dir), name)
     return docs
