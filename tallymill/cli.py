@@ -6,7 +6,7 @@ import argparse
 import inspect
 import signal
 import threading
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from contextlib import nullcontext
 from inspect import Parameter
 
@@ -24,31 +24,39 @@ from tallymill.streaming.job import StreamJob
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command in ``argv``, or else the one on the command line."""
-    parser = build_parser()
-    options = parser.parse_args(argv)
-    if options.command == "queries":
-        for name, query in sorted(ready_made_queries().items()):
-            print(f"{name:36}{_summary(query)}")
-        return
+    run_jobs({"queries": list_queries, **BATCH_JOBS, **STREAM_JOBS}, "tallymill", tallymill.__doc__, argv)
+
+
+def list_queries() -> None:
+    """List the ready-made queries."""
+    for name, query in sorted(ready_made_queries().items()):
+        print(f"{name:36}{_summary(query)}")
+
 
+def run_jobs(jobs: Mapping[str, Callable], program: str, description: str, argv: Sequence[str] | None = None) -> None:
+    """Offer ``jobs`` as the commands of a program, and run the one that is asked for."""
+    parser = build_parser(jobs, program, description)
+    options = parser.parse_args(argv)
+    if (job := jobs[options.command]) is list_queries:
+        return list_queries()
     try:
         with report.sent_to(None) if options.quiet else nullcontext():
-            _run(build_session(options.master, {"spark.log.level": options.log_level}), options)
+            _run(build_session(options.master, {"spark.log.level": options.log_level}), job, options)
     except (AnalysisException, FileExistsError, ValueError) as error:
         parser.exit(2, f"{parser.prog}: {error}\n")
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable], program: str, description: str) -> argparse.ArgumentParser:
     """A parser with one subcommand per job."""
-    parser = argparse.ArgumentParser(prog="tallymill", description=tallymill.__doc__)
+    parser = argparse.ArgumentParser(prog=program, description=description)
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    commands.add_parser("queries", help="List the ready-made queries.")
-    for name, job in {**BATCH_JOBS, **STREAM_JOBS}.items():
+    for name, job in jobs.items():
         command = commands.add_parser(name, help=_summary(job).replace("%", "%%"), description=_description(job))
         for parameter in _parameters(job):
             _add_parameter(command, parameter)
-        _add_run_options(command)
-        if name in STREAM_JOBS:
+        if job is not list_queries:
+            _add_run_options(command)
+        if job in STREAM_JOBS.values():
             _add_stream_options(command)
     return parser
 
@@ -89,15 +97,15 @@ def _add_stream_options(command: argparse.ArgumentParser) -> None:
     group.add_argument("--multiline", action="store_true", help="quoted text in well-formed CSV may span lines")
 
 
-def _run(spark: SparkSession, options: argparse.Namespace) -> None:
+def _run(spark: SparkSession, job: Callable, options: argparse.Namespace) -> None:
     if options.save:
         folders.require_unused(spark, options.save)
-    if options.command in BATCH_JOBS:
-        result = _call(BATCH_JOBS[options.command], spark, vars(options))
-    else:
+    if job in STREAM_JOBS.values():
         inbox = Inbox(options.inbox, options.parquet, options.files_per_batch, options.multiline)
-        job = _call(STREAM_JOBS[options.command], spark, {**vars(options), "inbox": inbox})
-        result = job.catch_up() if options.once else _watch(job, options.interval)
+        stream = _call(job, spark, {**vars(options), "inbox": inbox})
+        result = stream.catch_up() if options.once else _watch(stream, options.interval)
+    else:
+        result = _call(job, spark, vars(options))
     if options.save:
         result = write_parquet(result, options.save)
     result.show(options.rows, truncate=False)

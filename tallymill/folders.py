@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 from contextlib import closing
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Spark skips files and folders whose names begin like this.
 _HIDDEN = ("_", ".")
@@ -60,6 +61,12 @@ def children(spark: SparkSession, path: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(_HIDDEN))
 
 
+def sorted_input_files(frame: DataFrame) -> Iterator[str]:
+    """The files that ``frame`` reads, in order. They stay in the JVM, which has listed them, until asked for."""
+    listing = _java_class(frame.sparkSession, "java.util.Arrays").asList(frame._jdf.inputFiles())
+    return iter(_java_class(frame.sparkSession, "java.util.TreeSet")(listing))
+
+
 def first_match(spark: SparkSession, pattern: str) -> str:
     """The first file or folder that a path with wildcards names, except hidden ones; else ``pattern`` itself."""
     if not any(wildcard in pattern for wildcard in "*?[{"):

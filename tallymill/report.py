@@ -9,7 +9,8 @@ import sys
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from tallymill.sinks.files import write_parquet
 from tallymill.workspace import new_output
@@ -65,5 +66,6 @@ def table(title: str, frame: DataFrame, order: str, output: str | None = None) -
     """
     if output or _receivers[-1]:
         output = output or new_output(frame.sparkSession, "report")
-        stored = write_parquet(frame.orderBy(order), output)
-        preview(f"{title}: {stored.count()} rows in {output}", stored.orderBy(order))
+        written = Observation()
+        stored = write_parquet(frame.orderBy(order).observe(written, F.count("*").alias("rows")), output)
+        preview(f"{title}: {written.get.get('rows', 0)} rows in {output}", stored.orderBy(order))

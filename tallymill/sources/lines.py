@@ -18,6 +18,7 @@ from urllib.parse import urlsplit
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallymill import folders
 from tallymill.functions.text import split_lines
 from tallymill.operators.broadcasting import broadcast_if_small
 from tallymill.operators.ranking import top_rows
@@ -106,7 +107,7 @@ def peek(lines: DataFrame, count: int) -> list[str]:
         files = (F.col("path") == path for (path,) in paths)
     else:
         starts = lines.where(F.col("block") == 0)
-        files = (F.col("path").endswith(urlsplit(file).path) for file in sorted(lines.inputFiles()))
+        files = (F.col("path").endswith(urlsplit(file).path) for file in folders.sorted_input_files(lines))
     for in_file in files:
         if rows := starts.where(in_file).select("line").take(count):
             return [line for (line,) in rows]

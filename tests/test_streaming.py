@@ -347,3 +347,11 @@ def test_moving_centers_grow_to_five_after_a_first_delivery_of_one_point(spark,
     batches = models.stream_cluster_update(spark, write_tables(tmp_path, points_2d=points)).groupBy("batch").count()
 
     assert sorted(rows_of(batches)) == [(0, 1), (1, 5)]
+
+
+def test_all_differing_days_are_reported(spark, tmp_path, reports):
+    streamed = spark.range(250).selectExpr("string(id) AS orderdate", "1D AS total_sales")
+
+    sales.reconcile(streamed, from_records(spark, [], TABLES["order_lines"]), str(tmp_path / "days"))
+
+    assert spark.read.parquet(str(tmp_path / "days")).count() == 250 and "250 rows" in reports.text
