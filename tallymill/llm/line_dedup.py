@@ -8,13 +8,16 @@ whose estimate is near the threshold have their sites counted exactly.
 
 from __future__ import annotations
 
+import operator
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.columns import let
 from tallymill.llm.tables import keyed_rows, row_key, whole_text
+from tallymill.operators.broadcasting import sieve
 from tallymill.workspace import materialize
 
 # Estimates within this many standard errors of the threshold aren't trusted.
@@ -51,11 +54,12 @@ class LineDedup:
         frequent = materialize(spread.where(F.col("n_sites") >= self.min_sites - margin), "line-spread")
 
         certain = F.col("n_sites") > self.min_sites + margin
-        doubtful = lines.join(frequent.where(~certain), "line")
-        counted = doubtful.groupBy("line", "first_id").agg(F.count_distinct("site").alias("n_sites"))
-        confirmed = counted.where(F.col("n_sites") >= self.min_sites).withColumn("exact", F.lit(True))
-        widespread = frequent.where(certain).withColumn("exact", F.lit(False)).unionByName(confirmed)
-        return materialize(widespread, "boilerplate")
+        doubtful = frequent.where(~certain).drop("n_sites")
+        # Counted before the join, so that a line which a few sites repeat endlessly is no burden to one task.
+        counted = sieve(lines, doubtful, ["line"])[0].groupBy("line").agg(F.count_distinct("site").alias("n_sites"))
+        confirmed = counted.where(F.col("n_sites") >= self.min_sites).join(doubtful, "line")
+        estimated = frequent.where(certain).withColumn("exact", F.lit(False))
+        return materialize(estimated.unionByName(confirmed.withColumn("exact", F.lit(True))), "boilerplate")
 
     def report(self, docs: DataFrame) -> DataFrame:
         """For every row: ``doc_id``, the remaining ``text``, and its ``n_lines`` before and ``n_removed``."""
@@ -89,6 +93,11 @@ class LineDedup:
 
 def _hashed_lines(docs: DataFrame, *columns: Column) -> DataFrame:
     """``columns`` beside the ``position`` and the hash, ``line``, of each line that isn't blank."""
-    lines = docs.select(*columns, F.posexplode(F.split(whole_text(), "\n")).alias("position", "line"))
-    content = F.btrim("line", F.lit(_PADDING))
+    # In a step of their own, as beside the generator the columns would be computed anew for every line.
+    texts = docs.select(*columns, whole_text().alias("text"))
+    lines = texts.select(*texts.columns[:-1], F.posexplode(F.split("text", "\n")).alias("position", "line"))
+    line = F.col("line")
+    # Trimming a set of characters is slow, and few lines need it.
+    is_padded = reduce(operator.or_, (line.startswith(space) | line.endswith(space) for space in _PADDING))
+    content = F.when(is_padded, F.btrim(line, F.lit(_PADDING))).otherwise(line)
     return lines.where(content != "").withColumn("line", F.unhex(F.md5(content)))

@@ -37,7 +37,7 @@ def row_key() -> Column:
     It tells apart different texts under a repeated or null id, and it spreads copies of one text over
     many tasks. Structs compare equal on null fields, so a null id joins like any other.
     """
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(whole_text()).alias("version"))
+    return F.struct("doc_id", F.xxhash64(whole_text())).cast(KEY_TYPE)
 
 
 def keyed_texts(docs: DataFrame) -> DataFrame:
