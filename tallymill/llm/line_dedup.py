@@ -12,7 +12,7 @@ import operator
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.columns import let
@@ -23,6 +23,9 @@ from tallymill.workspace import materialize
 # Estimates within this many standard errors of the threshold aren't trusted.
 _STANDARD_ERRORS = 8
 
+# Documents with a larger share of widespread lines than this are copies, not pages with boilerplate.
+_MOSTLY = 0.5
+
 _PADDING = " \t\r\x0b\x0c"
 
 
@@ -31,25 +34,25 @@ class LineDedup:
     """Removes the lines that occur on ``min_sites`` or more distinct values of the column ``site``.
 
     Lines end at line feeds and are compared without the ASCII white space around them. Blank lines stay, and
-    null is not a site. With ``keep_first``, such a line stays in the document with the smallest ``doc_id`` that
-    has it, so that a widely copied article survives once. A null text stays null and an empty one empty; texts
-    of any length count whole. Repeated rows add no site and are all treated alike. An empty table gives no rows.
+    null is not a site. A null text stays null and an empty one empty; texts of any length count whole. Repeated
+    rows add no site and are all treated alike, whatever their ``doc_id``. An empty table gives no rows.
+
+    The lines of an article that many sites have copied are widespread too. With ``spare_copies`` they stay, for
+    a near-duplicate search to keep one whole copy: a line counts as one of them if the documents that have it
+    consist, on average, mostly of widespread lines.
     """
 
     min_sites: int = 10
     site: str = "source"
-    keep_first: bool = False
+    spare_copies: bool = False
     sketch_bits: int = 12
 
     def boilerplate(self, docs: DataFrame) -> DataFrame:
-        """Each widespread ``line`` (its MD5), its ``n_sites``, whether that is ``exact``, and its ``first_id``."""
-        sites = [F.col(self.site).cast("string").alias("site"), F.col("doc_id").cast("long").alias("doc_id")]
-        lines = _hashed_lines(docs, *sites)
+        """Each widespread ``line`` (its MD5), its ``n_sites``, and whether that count is ``exact``."""
+        lines = _hashed_lines(docs, F.col(self.site).cast("string").alias("site"))
         # Sketches skip empty strings, so they are given hashes.
         sketch = F.hll_sketch_agg(F.when(F.isnotnull("site"), F.xxhash64("site")), self.sketch_bits)
-        spread = lines.groupBy("line").agg(
-            F.hll_sketch_estimate(sketch).alias("n_sites"), F.min("doc_id").alias("first_id")
-        )
+        spread = lines.groupBy("line").agg(F.hll_sketch_estimate(sketch).alias("n_sites"))
         margin = self.min_sites * _STANDARD_ERRORS * 1.04 / 2 ** (self.sketch_bits / 2) + 1
         frequent = materialize(spread.where(F.col("n_sites") >= self.min_sites - margin), "line-spread")
 
@@ -72,9 +75,10 @@ class LineDedup:
         return self._cleaned(docs).where((F.col("n_removed") == 0) | F.col("text").rlike(r"\S")).select(columns)
 
     def _cleaned(self, docs: DataFrame) -> DataFrame:
-        found = _hashed_lines(docs, row_key().alias("key")).join(self.boilerplate(docs), "line")
-        if self.keep_first:
-            found = found.where(~F.col("first_id").eqNullSafe(F.col("key.doc_id")))
+        hashed = _hashed_lines(docs, row_key().alias("key"), F.octet_length(whole_text()).alias("text_bytes"))
+        found = hashed.join(self.boilerplate(docs), "line", "left_semi")
+        if self.spare_copies:
+            found = _outside_copies(materialize(found.distinct(), "widespread-lines"))
         removals = materialize(found.groupBy("key").agg(F.collect_set("position").alias("removed")), "removals")
 
         def remainder(lines: Column) -> Column:
@@ -91,8 +95,14 @@ class LineDedup:
         )
 
 
+def _outside_copies(found: DataFrame) -> DataFrame:
+    share = F.sum("line_bytes").over(Window.partitionBy("key")) / F.col("text_bytes")
+    shares = found.withColumn("share", share).groupBy("line").agg(F.avg("share").alias("share"))
+    return found.join(materialize(shares.where(F.col("share") > _MOSTLY), "copied-lines"), "line", "left_anti")
+
+
 def _hashed_lines(docs: DataFrame, *columns: Column) -> DataFrame:
-    """``columns`` beside the ``position`` and the hash, ``line``, of each line that isn't blank."""
+    """``columns`` beside the ``position``, the ``line_bytes`` and the hash, ``line``, of each line that isn't blank."""
     # In a step of their own, as beside the generator the columns would be computed anew for every line.
     texts = docs.select(*columns, whole_text().alias("text"))
     lines = texts.select(*texts.columns[:-1], F.posexplode(F.split("text", "\n")).alias("position", "line"))
@@ -100,4 +110,5 @@ def _hashed_lines(docs: DataFrame, *columns: Column) -> DataFrame:
     # Trimming a set of characters is slow, and few lines need it.
     is_padded = reduce(operator.or_, (line.startswith(space) | line.endswith(space) for space in _PADDING))
     content = F.when(is_padded, F.btrim(line, F.lit(_PADDING))).otherwise(line)
-    return lines.where(content != "").withColumn("line", F.unhex(F.md5(content)))
+    described = {"line": F.unhex(F.md5(content)), "line_bytes": F.octet_length(line)}
+    return lines.where(content != "").withColumns(described)

@@ -50,14 +50,20 @@ def test_estimates_near_the_threshold_are_replaced_by_exact_counts(spark, sketch
     assert [spread_of[row.line] for row in found if not row.exact] == [2000]
 
 
-def test_cleaning_keeps_the_columns_and_can_spare_the_first_copy(spark):
-    rows = [(1, "story\nnotice", "a"), (2, "story\nnotice", "b"), (3, "é\nnotice", "c"), (4, None, "d"), (5, "", None)]
-    docs = documents(spark, rows)
-    cleaned = LineDedup(min_sites=2, keep_first=True).clean(docs)
-    assert cleaned.dtypes == docs.dtypes and cleaned.first().removed == "extra removed"
-    remaining = bag(cleaned.select("doc_id", "text", "n_chars").collect())
-    assert remaining == [(1, "story\nnotice", 12), (3, "é", 1), (4, None, None), (5, "", 0)]
-    assert bag(LineDedup(min_sites=2).clean(docs).select("doc_id").collect()) == [(3,), (4,), (5,)]
+def test_cleaning_keeps_the_columns_and_can_spare_copied_articles(spark):
+    rows = [(1, "a copied story\nad", "a"), (2, "a copied story\nad\nmore", "b"), (3, "ad", "b"), (4, None, "d")]
+    own = [(n, f"é, a story of site {n}", f"site {n}") for n in range(5, 10)]
+    docs = documents(spark, rows + [(n, f"ad\n{text}", site) for n, text, site in own] + [(0, "", None)])
+    others = [(0, "", 0), (4, None, None), *((n, text, len(text)) for n, text, _ in own)]
+
+    def remaining(cleaner):
+        cleaned = cleaner.clean(docs)
+        assert cleaned.dtypes == docs.dtypes and cleaned.first().removed == "extra removed"
+        return bag(cleaned.select("doc_id", "text", "n_chars").collect())
+
+    copies = [(1, "a copied story", 14), (2, "a copied story\nmore", 19)]
+    assert remaining(LineDedup(min_sites=2, spare_copies=True)) == bag(copies + others)
+    assert remaining(LineDedup(min_sites=2)) == bag([(2, "more", 4), *others])
 
 
 def test_an_empty_table_gives_no_rows(spark):

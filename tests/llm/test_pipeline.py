@@ -25,9 +25,10 @@ def data_folder(spark, folder, rows, labels=(), items=()):
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
-    clean = [(n, f"{article(n)}\n{NOTICE}", f"site{n}") for n in range(60)]
+    articles = {n: article(n) for n in range(60)}
+    clean = [(n, f"{text}\n{NOTICE}", f"site{n}") for n, text in articles.items()]
     toxic = [(n, f"{article(n)} {INSULT} {INSULT}", "forum") for n in range(100, 120)]
-    copies = [(200, article(7), "mirror"), (201, " ".join(edited(prose(7, 150), 1, 1)), "mirror")]
+    copies = [(n, " ".join(edited(prose(7, 150), n, int(n > 215))), f"mirror{n}") for n in range(200, 220)]
     leak, all_boilerplate = (300, f"{article(300)} {QUESTION}", None), (301, NOTICE, None)
     rows = [*clean, *toxic, *copies, leak, all_boilerplate, *((n, text, None) for n, text in odd_rows())]
     labels = [(n, 0) for n in range(60)] + [(n, 1) for n in range(100, 115)]
@@ -40,8 +41,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
         before, docs = docs, spark.read.parquet(str(tmp_path / name))
         dropped.append(sorted(row.doc_id for row in before.select("doc_id").exceptAll(docs.select("doc_id")).collect()))
         assert docs.dtypes == columns
-    assert dropped == [list(range(100, 120)), [301], [200, 201, 9101, 9102, 2**63 - 1], [300]]
-    assert [row.doc_id for row in docs.where(docs.text.contains(NOTICE)).collect()] == [0]
+    assert dropped == [list(range(100, 120)), [301], [*range(200, 220), 9101, 9102, 2**63 - 1], [300]]
+    assert dict(docs.where("doc_id BETWEEN 0 AND 59").select("doc_id", "text").collect()) == articles
     decoded = bpe.decode(corpus_pipeline.run(spark, folder))
     assert bag(decoded.collect()) == bag((row.doc_id, row.text or "") for row in docs.collect())
 
