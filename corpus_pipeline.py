@@ -26,11 +26,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove cross-site lines from all but their first document, and drop documents that consisted of them.
+    """Remove cross-site boilerplate, and drop documents that held nothing else. Null and empty texts pass unchanged.
 
-    Sparing the first keeps one copy of an article that many sites carry. Null and empty texts pass unchanged.
+    Articles that many sites carry stay whole, so that the next stage keeps one copy rather than scraps of all.
     """
-    return LineDedup(keep_first=True).clean(docs)
+    return LineDedup(spare_copies=True).clean(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
