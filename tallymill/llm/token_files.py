@@ -13,29 +13,25 @@ The Parquet table ``manifest`` is written last. It has each shard's ``name``, ``
 
 from __future__ import annotations
 
-import codecs
 import os
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
-from functools import lru_cache, partial
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import CharDelimiterSplit
 
 from tallymill import folders
-from tallymill.llm.blocks import bounds_of, bytes_of, lists_of, run_starts, text_blocks, values_of
+from tallymill.llm.blocks import lists_of, run_starts, text_blocks, values_of
+from tallymill.llm.library_encoder import LibraryEncoder, library_encoder
 from tallymill.llm.tables import texts_of
-from tallymill.llm.vocabulary import BYTE_ALPHABET, TOKENIZER_BLOCK_BYTES, Encoder, Vocabulary, read_definition
+from tallymill.llm.vocabulary import TOKENIZER_BLOCK_BYTES, read_definition
 from tallymill.session import shuffle_partitions
 from tallymill.shipping import ship_package
 from tallymill.sinks.files import write_parquet
@@ -58,7 +54,7 @@ def write_token_files(docs: DataFrame, folder: str, end_id: int, tokenizer_path:
         raise ValueError(f"end_id must be from 0 to 2^31 - 1, not {end_id}")
     spark = docs.sparkSession
     ship_package(spark)
-    definition = spark.sparkContext.broadcast(read_definition(tokenizer_path))
+    definition = spark.sparkContext.broadcast(read_definition(tokenizer_path, any_kind=True))
     folders.require_unused(spark, folder)
     folders.create(spark, folder)
     location = folders.as_uri(spark, folder)
@@ -67,7 +63,7 @@ def write_token_files(docs: DataFrame, folder: str, end_id: int, tokenizer_path:
         blocks = text_blocks(batches, TOKENIZER_BLOCK_BYTES)
         if (first := next(blocks, None)) is not None:
             name = f"shard-{TaskContext.get().partitionId():08d}"
-            entry = _write_shard(location, name, chain([first], blocks), _library_encoder(definition.value), end_id)
+            entry = _write_shard(location, name, chain([first], blocks), library_encoder(definition.value), end_id)
             yield pa.RecordBatch.from_pylist([entry])
 
     order = ["doc_id", F.xxhash64("text")]
@@ -118,8 +114,10 @@ class Shard:
         return np.frombuffer(self._tokens.read_buffer(int(end - start) * self._dtype.itemsize), self._dtype)
 
 
-def _write_shard(folder: str, name: str, blocks: Iterable[pa.RecordBatch], encoder: Encoder, end_id: int) -> dict:
-    dtype = "<u2" if max(len(encoder.vocabulary.tokens) - 1, end_id) < 1 << 16 else "<u4"
+def _write_shard(
+    folder: str, name: str, blocks: Iterable[pa.RecordBatch], encoder: LibraryEncoder, end_id: int
+) -> dict:
+    dtype = "<u2" if max(encoder.highest_id, end_id) < 1 << 16 else "<u4"
     entry = {"name": name, "dtype": dtype, "n_docs": 0, "n_unnamed": 0, "n_tokens": 0}
     with (
         _create(folder, f"{name}.tokens") as tokens,
@@ -159,25 +157,6 @@ def _read_shard(folder: str, entry: dict, with_ids: bool) -> Iterator[pa.RecordB
         yield pa.record_batch(columns)
 
 
-@lru_cache(maxsize=1)
-def _library_encoder(definition: str) -> Encoder:
-    """An encoder that has the tokenizers library merge each pre-token once, rather than wherever it occurs."""
-    vocabulary = Vocabulary(definition)
-    merger = Tokenizer(Tokenizer.from_str(definition).model)
-    merger.pre_tokenizer = CharDelimiterSplit(" ")
-    return Encoder(vocabulary, partial(_merge_by_library, merger, pc.binary_length(vocabulary.tokens).to_numpy()))
-
-
-def _merge_by_library(merger: Tokenizer, token_sizes: np.ndarray, pretokens: pa.Array) -> pa.LargeListArray:
-    data, bounds = bytes_of(pretokens)
-    spelled, _ = codecs.charmap_decode(data, "strict", BYTE_ALPHABET)
-    words = list(map(spelled.__getitem__, map(slice, bounds[:-1].tolist(), bounds[1:].tolist())))
-    lines = (" ".join(words[at : at + _PRETOKENS_PER_CALL]) for at in range(0, len(words), _PRETOKENS_PER_CALL))
-    encodings = (merger.encode_batch_fast([line], add_special_tokens=False)[0] for line in lines)
-    ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.int32)
-    return lists_of(ids, np.searchsorted(bounds_of(token_sizes[ids]), bounds))
-
-
 def _locate(folder: str, name: str) -> tuple[fs.FileSystem, str]:
     file_system, path = fs.FileSystem.from_uri(folder if ":/" in folder else os.path.abspath(folder))
     return file_system, f"{path}/{name}"

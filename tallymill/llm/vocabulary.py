@@ -18,8 +18,8 @@ from tallymill.llm.words import CharacterClasses, Pieces
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-# How many pre-tokens a worker remembers the ids of. They take about 40 bytes each.
-REMEMBERED_PRETOKENS = 1_000_000
+# The memory in which a worker keeps the ids of recent pre-tokens: about a million ordinary ones.
+REMEMBERED_BYTES = 40 << 20
 
 # Tokenizers work on larger blocks than other operators, as each distinct pre-token of a block is merged once.
 TOKENIZER_BLOCK_BYTES = 4 << 20
@@ -37,24 +37,28 @@ _CLASS_EXAMPLES = "a1!"
 _SPACE = len(_CLASS_EXAMPLES)
 
 
-def read_definition(path: str | None = None) -> str:
+def read_definition(path: str | None = None, any_kind: bool = False) -> str:
     """The JSON of a tokenizer file; by default of ``byte_bpe_50k.json`` in the folder ``$TOKENIZER_DIR``.
 
-    A tokenizer that isn't plain byte-level BPE is refused with :class:`ValueError`.
+    Without ``any_kind``, a tokenizer that isn't plain byte-level BPE is refused with :class:`ValueError`.
     """
     definition = Path(path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)).read_text("utf-8")
+    if not (any_kind or is_byte_level(definition)):
+        raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
+    return definition
+
+
+def is_byte_level(definition: str) -> bool:
+    """Whether a tokenizer does nothing but cut text in the usual way and merge the bytes of each piece."""
     parts = json.loads(definition)
     model, splitter = parts["model"], parts.get("pre_tokenizer") or {}
     options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
-    plain = (
+    return (
         (model.get("type"), splitter.get("type"), splitter.get("use_regex", True)) == ("BPE", "ByteLevel", True)
         and not (parts.get("normalizer") or splitter.get("add_prefix_space") or any(map(model.get, options)))
         and not any(added[rule] for added in parts["added_tokens"] for rule in ("single_word", "lstrip", "rstrip"))
         and model["vocab"].keys() >= set(BYTE_ALPHABET)
     )
-    if not plain:
-        raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
-    return definition
 
 
 class Vocabulary:
@@ -143,7 +147,7 @@ class Encoder:
     """
 
     def __init__(
-        self, vocabulary: Vocabulary, merge: Callable[[pa.Array], pa.Array], capacity: int = REMEMBERED_PRETOKENS
+        self, vocabulary: Vocabulary, merge: Callable[[pa.Array], pa.Array], capacity: int = REMEMBERED_BYTES
     ) -> None:
         self.vocabulary = vocabulary
         self._merge = merge
@@ -170,5 +174,10 @@ class Encoder:
         ids = pa.concat_arrays([*known["ids"].chunks, self._merge(distinct.filter(new))]).take(rows)
 
         unused = self._recent.filter(places[len(self._special) :] < 0).combine_chunks()
-        self._recent = pa.concat_tables([pa.table([distinct, ids], known.schema.names), unused])[: self._capacity]
+        self._remember(pa.concat_tables([pa.table([distinct, ids], known.schema.names), unused]))
         return ids
+
+    def _remember(self, newest_first: pa.Table) -> None:
+        n_bytes, n_ids = pc.binary_length(newest_first["piece"]), pc.list_value_length(newest_first["ids"])
+        used = np.cumsum(n_bytes.to_numpy() + 4 * n_ids.to_numpy() + 16)
+        self._recent = newest_first[: np.searchsorted(used, self._capacity)]

@@ -12,6 +12,7 @@ from tokenizers import Tokenizer
 
 from tallymill.llm import bpe, queries
 from tallymill.llm.blocks import text_blocks
+from tallymill.llm.library_encoder import library_encoder
 from tallymill.llm.tables import load
 from tallymill.llm.token_counts import count_tokens, whole_tokens
 from tallymill.llm.token_files import Shard, read_token_files, write_token_files
@@ -51,12 +52,13 @@ def test_any_texts_encode_like_the_library_and_decode_back(texts):
     encoder = bpe.indexed_encoder(definition())
     ids = encoder.encode(pa.array(texts))
     assert ids.to_pylist() == [ids_of(text) for text in texts]
+    assert library_encoder(definition()).encode(pa.array(texts)).equals(ids)
     assert bpe.decode_ids(encoder.vocabulary, ids).to_pylist() == texts
 
 
 def test_an_encoder_that_forgets_pretokens_gives_the_same_ids():
     vocabulary = Vocabulary(definition())
-    encoder = Encoder(vocabulary, bpe.MergeTable(vocabulary).merge, capacity=3)
+    encoder = Encoder(vocabulary, bpe.MergeTable(vocabulary).merge, capacity=80)
     for text in ["one two three four five", "five six one", "<|endoftext|> two two", "one two three four five"]:
         assert encoder.encode(pa.array([text])).to_pylist() == [ids_of(text)]
 
@@ -125,6 +127,13 @@ def test_token_files_hold_all_documents_in_order(spark, tmp_path, many_partition
     assert Shard(str(folder), manifest[-1].name, dtype)[-1].tolist() == stored[-1].ids
 
 
+def test_token_files_take_any_tokenizer_of_the_library(spark, tmp_path):
+    path = tiny_tokenizer(tmp_path, [["a", "b"]], normalizer={"type": "Lowercase"})
+    write_token_files(documents(spark, [(2, "ABab"), (1, None)]), str(tmp_path / "tokens"), 300, path)
+    stored = read_token_files(spark, str(tmp_path / "tokens")).select("doc_id", "start", "ids")
+    assert bag(stored.collect()) == [(1, 0, [300]), (2, 1, [256, 256, 300])]
+
+
 def test_token_files_are_never_overwritten_and_damage_is_noticed(spark, tmp_path):
     docs, folder = documents(spark, [(1, "some words")]), tmp_path / "tokens"
     (entry,) = write_token_files(docs, str(folder), 0).collect()
