@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.llm.tables import texts_of
+from tallymill.workspace import materialize
 
 
 def in_fold(fold: int, folds: int) -> Column:
@@ -27,5 +28,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, column: str, limit: int)
     marks = labels.select(F.col("doc_id").cast("long").alias("doc_id"), F.col(column).cast("int").alias("label"))
     marks = marks.where(F.col("label").isin(0, 1)).groupBy("doc_id").agg(F.max("label").alias("label"))
     texts = texts_of(docs)
-    chosen = marks.join(texts, "doc_id", "left_semi").orderBy(*sample_order()).limit(limit)
+    marks = materialize(marks.join(texts, "doc_id", "left_semi"), "labels")
+    # Only hashes that may be among the lowest go to the task that picks those, however many partitions there are.
+    share = (2 * limit + 100) / max(marks.count(), 1)
+    chosen = marks.where(F.xxhash64("doc_id") / 2.0**64 + 0.5 <= share).orderBy(*sample_order()).limit(limit)
     return texts.join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "label").agg(F.min("text").alias("text"))
