@@ -12,12 +12,14 @@ import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+import numpy as np
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.llm.labelled import labelled_sample, sample_order
+from tallymill.llm.lasso import fit_lasso
 from tallymill.llm.tables import texts_of
 from tallymill.llm.text_statistics import with_statistics
 from tallymill.workspace import cached, materialize
@@ -57,9 +59,8 @@ class RuleEnsemble:
             rules = _tree_paths(examples, sample.columns[2:], trees, depth) if ones and zeros else []
             if not rules:
                 return cls(math.log((ones + 1) / (zeros + 1)), {})
-            lasso = LogisticRegression(regParam=penalty, elasticNetParam=1.0, tol=1e-5).fit(_features(examples, rules))
-        weights = zip(rules, lasso.coefficients.toArray().tolist())
-        return cls(lasso.intercept, {rule: weight for rule, weight in weights if weight})
+            intercept, *weights = fit_lasso(*_rule_counts(examples, rules), penalty).tolist()
+        return cls(intercept, {rule: weight for rule, weight in zip(rules, weights) if weight})
 
     def probability(self) -> Column:
         """The score, as an expression over the columns of :func:`with_statistics`."""
@@ -75,14 +76,18 @@ class RuleEnsemble:
         return with_statistics(texts_of(docs), "doc_id").select("doc_id", self.probability().alias("score"))
 
 
-def _features(examples: DataFrame, expressions: Sequence[str]) -> DataFrame:
-    values = ", ".join(f"double({expression})" for expression in expressions)
-    return examples.select("label", array_to_vector(F.expr(f"array({values})")).alias("features"))
-
-
 def _tree_paths(examples: DataFrame, statistics: Sequence[str], trees: int, depth: int) -> list[str]:
     grower = RandomForestClassifier(numTrees=trees, maxDepth=depth, maxBins=128, minInstancesPerNode=3, seed=1)
-    return sorted(set(_paths(grower.fit(_features(examples, statistics)).toDebugString, statistics)))
+    forest = grower.fit(examples.select("label", array_to_vector(F.array(*statistics)).alias("features")))
+    return sorted(set(_paths(forest.toDebugString, statistics)), key=lambda rule: (rule.count(" AND "), rule))
+
+
+def _rule_counts(examples: DataFrame, rules: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each combination of rules that holds for some examples, how many of those have label 1, and how many they are."""
+    marks = F.expr("concat({})".format(", ".join(f"if({rule}, '1', '0')" for rule in rules)))
+    combinations, ones, totals = zip(*sorted(examples.groupBy(marks).agg(F.sum("label"), F.count("*")).collect()))
+    holds = np.frombuffer("".join(combinations).encode(), np.uint8).reshape(-1, len(rules)) == ord("1")
+    return holds.astype(float), np.array(ones), np.array(totals)
 
 
 def _paths(forest: str, statistics: Sequence[str]) -> Iterator[str]:

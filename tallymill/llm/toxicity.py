@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from tallymill.llm.block_max import BlockMaxIndex, SparseRows
 from tallymill.llm.blocks import bounds_of, filter_by_text, lists_of, map_blocks, owners, ranges, values_of
 from tallymill.llm.labelled import labelled_sample, sample_order
+from tallymill.llm.lasso import logistic
 from tallymill.llm.tables import texts_of
 from tallymill.llm.words import plain_words
 from tallymill.workspace import materialize
@@ -134,7 +135,7 @@ class ToxicityModel:
         """The scores of some texts, their telling terms, and their ``evidence`` nearest examples."""
         vectors = self.space.vectors(texts)
         rows, cosines = self.index.search(vectors, self.neighbours)
-        scores = _logistic(np.polyval(self.curve, _votes(self.labels, rows, cosines)))
+        scores = logistic(np.polyval(self.curve, _votes(self.labels, rows, cosines)))
 
         telling = self.space.terms.take(np.delete(vectors.terms, vectors.bounds[1:] - 1))
         shown = (rows >= 0) & (np.arange(self.neighbours) < evidence)
@@ -226,13 +227,9 @@ def _fit_curve(votes: np.ndarray, labels: np.ndarray) -> np.ndarray:
     targets = np.where(labels == 1, (n_toxic + 1) / (n_toxic + 2), 1 / (len(labels) - n_toxic + 2))
     inputs, curve = np.column_stack([votes, np.ones(len(votes))]), np.zeros(2)
     for _ in range(100):
-        scores = _logistic(inputs @ curve)
+        scores = logistic(inputs @ curve)
         curvature = inputs.T * (scores * (1 - scores)) @ inputs + 1e-6 * np.eye(2)
         curve += np.linalg.solve(curvature, inputs.T @ (targets - scores))
     if curve[0] < 0:  # The votes tell nothing, so every text gets the share of toxic examples.
         return np.array([0, np.log(targets.mean() / (1 - targets.mean()))])
     return curve
-
-
-def _logistic(margins: np.ndarray) -> np.ndarray:
-    return (1 + np.tanh(margins / 2)) / 2

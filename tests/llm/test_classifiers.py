@@ -6,11 +6,14 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.linalg import Vectors
 
 from tallymill.llm import queries
 from tallymill.llm.block_max import BlockMaxIndex, SparseRows
 from tallymill.llm.blocks import bounds_of, owners
 from tallymill.llm.labelled import labelled_sample
+from tallymill.llm.lasso import fit_lasso, logistic
 from tallymill.llm.quality import RuleEnsemble
 from tallymill.llm.tables import load
 from tallymill.llm.text_statistics import with_statistics
@@ -136,6 +139,19 @@ def test_rules_tell_junk_from_prose_inside_the_jvm(spark):
     assert RuleEnsemble.fit(docs, marks, penalty=1.0).rules == {}
 
 
+def test_the_lasso_agrees_with_spark_ml(spark):
+    chance = np.random.default_rng(1)
+    features = np.column_stack([chance.random((400, 6)) < 0.4, np.ones(400)]).astype(float)
+    marks = (chance.random(400) < logistic(3 * features[:, 0] - 2 * features[:, 1])).astype(float)
+    examples = spark.createDataFrame(zip(marks.tolist(), map(Vectors.dense, features)), ["label", "features"])
+    stock = LogisticRegression(regParam=0.04, elasticNetParam=1.0, tol=1e-12).fit(examples.coalesce(1))
+
+    distinct, which = np.unique(features, axis=0, return_inverse=True)
+    weights = fit_lasso(distinct, np.bincount(which, marks), np.bincount(which), 0.04)
+    assert weights == pytest.approx([stock.intercept, *stock.coefficients], abs=1e-3)
+    assert np.count_nonzero(weights) == 3
+
+
 def test_a_score_adds_the_weights_of_the_rules_that_hold(spark):
     model = RuleEnsemble(0.5, {"n_words > 1.5D": -2.0, "digits_per_word > 0.0D AND n_words > 1.5D": 1e-05})
     scores = model.score(documents(spark, [(1, "one"), (2, "one two"), (3, "one 2")])).orderBy("doc_id").collect()
