@@ -56,15 +56,17 @@ def children(spark: SparkSession, path: str) -> list[str]:
         return []
     # Joined inside the JVM, as fetching thousands of names one by one would take seconds.
     paths = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(location))
-    listing = _java_class(spark, "scala.collection.immutable.ArraySeq").unsafeWrapArray(paths).mkString("\n")
+    listing = _as_sequence(spark, paths).mkString("\n")
     names = (child.rsplit("/", 1)[-1] for child in listing.splitlines())
     return sorted(name for name in names if not name.startswith(_HIDDEN))
 
 
 def sorted_input_files(frame: DataFrame) -> Iterator[str]:
     """The files that ``frame`` reads, in order. They stay in the JVM, which has listed them, until asked for."""
-    listing = _java_class(frame.sparkSession, "java.util.Arrays").asList(frame._jdf.inputFiles())
-    return iter(_java_class(frame.sparkSession, "java.util.TreeSet")(listing))
+    spark = frame.sparkSession
+    files = _as_sequence(spark, frame._jdf.inputFiles())
+    listing = _java_class(spark, "scala.jdk.javaapi.CollectionConverters").asJavaCollection(files)
+    return iter(_java_class(spark, "java.util.TreeSet")(listing))
 
 
 def first_match(spark: SparkSession, pattern: str) -> str:
@@ -112,5 +114,9 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def _as_sequence(spark: SparkSession, java_array):
+    return _java_class(spark, "scala.collection.immutable.ArraySeq").unsafeWrapArray(java_array)
+
+
 def _java_class(spark: SparkSession, name: str):
     return getattr(spark._jvm, name)
