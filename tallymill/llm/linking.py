@@ -8,27 +8,34 @@ Documents are sets of 64-bit items, and two are linked if their Jaccard similari
    components, members that share too few items with other components to be linked are ruled out, and the
    rest are compared in tiles of bounded size.
 
-So the classes are exactly those that comparing all pairs in every bucket would give. Every join has a stored
-table on its small side, which lets Spark broadcast it by its real size, or else split the hot partitions.
+So no link between two members of a bucket is lost. A join that may have a hot key has a stored table on its
+small side, which lets Spark broadcast that by its real size, or else split the hot partitions.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from fractions import Fraction
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.llm.components import connected_components, renamed
 from tallymill.llm.tables import keyed_rows
-from tallymill.workspace import materialize
-
-# One side of a tile holds about this many items. A set counts as _SET_WEIGHT more than it has, which bounds
-# the number of sets too.
-TILE_ITEMS = 200_000
+from tallymill.operators.broadcasting import sieve
+from tallymill.session import shuffle_partitions
+from tallymill.workspace import materialize, materialize_alone
+
+# One side of a tile holds up to about this many items. A set counts as _SET_WEIGHT more than it has, which
+# bounds the number of sets too.
+TILE_ITEMS = 500_000
+_SMALLEST_TILE_ITEMS = 20_000
 _SET_WEIGHT = 500
 
+SetLoader = Callable[[DataFrame], DataFrame]
+TileLinker = Callable[[DataFrame, Fraction], DataFrame]
+
 
 def as_threshold(similarity: float) -> Fraction:
     """A similarity as the exact fraction that its decimal form names."""
@@ -39,7 +46,7 @@ def as_threshold(similarity: float) -> Fraction:
 
 def reaches(overlap, size, other_size, threshold: Fraction):
     """Whether two sets with this overlap are similar enough, in whole numbers; for columns and arrays alike."""
-    return overlap * threshold.denominator >= (size + other_size - overlap) * threshold.numerator
+    return overlap * (threshold.denominator + threshold.numerator) >= (size + other_size) * threshold.numerator
 
 
 def are_similar(items: Column, others: Column, threshold: Fraction) -> Column:
@@ -51,30 +58,57 @@ def are_similar(items: Column, others: Column, threshold: Fraction) -> Column:
 
 def link_sets(
     sketches: DataFrame,
-    load_sets: Callable[[DataFrame], DataFrame],
-    link_tiles: Callable[[DataFrame, Fraction], DataFrame],
+    load_sets: SetLoader,
+    link_tiles: TileLinker,
     threshold: Fraction,
     tile_items: int = TILE_ITEMS,
 ) -> DataFrame:
     """``key``, ``size``, ``component_id`` (the smallest ``doc_id`` reachable) and ``kept`` for each sketch.
 
     A sketch has a row's ``key``, the ``size`` and ``digest`` of its set, and the ``buckets`` that it falls in.
-    ``load_sets`` turns a table of ``key`` and ``node`` into one of ``node`` and ``items``. ``link_tiles`` takes
+    ``load_sets`` replaces a table's column of distinct keys by the ``items`` of their sets. ``link_tiles`` takes
     rows of ``tile``, ``component``, ``items`` and ``probe``, compares each probe with the other rows of its tile,
     and returns links (``a``, ``b``) between components. Empty sets and rows without an id are linked with nothing.
     """
+    return materialize_alone(
+        sketches.sparkSession, partial(_classes, sketches, load_sets, link_tiles, threshold, tile_items), "classes"
+    )
+
+
+def rows_of_nodes(frame: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Each of ``nodes`` with one row of ``frame`` in place of its ``key``. Most other rows aren't shuffled."""
+    likely, _ = sieve(frame, nodes, ["key"])
+    return likely.dropDuplicates(["key"]).join(nodes, "key").drop("key")
+
+
+def keep_one_per_class(docs: DataFrame, classes: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that :func:`link_sets` marks as kept, once each where id and text are repeated."""
+    surplus = materialize(classes.groupBy("key", "kept").count().where("NOT kept OR count > 1"), "surplus")
+    affected, others = sieve(keyed_rows(docs), surplus, ["key"])
+    survivors = affected.dropDuplicates(["key"]).join(surplus.where("NOT kept"), "key", "left_anti")
+    return others.unionByName(survivors).select("row.*")
+
+
+def _classes(
+    sketches: DataFrame, load_sets: SetLoader, link_tiles: TileLinker, threshold: Fraction, tile_items: int
+) -> DataFrame:
     rows = materialize(sketches.withColumn("node", F.monotonically_increasing_id()), "sketches")
     linkable = (F.col("size") > 0) & F.col("key.doc_id").isNotNull()
     nodes = materialize(_distinct_sets(rows.where(linkable)), "nodes")
     members = materialize(_shared_bucket_members(nodes), "members")
-    sets = materialize(load_sets(nodes.join(members, "node", "left_semi").select("key", "node")), "sets")
+    candidates = materialize(_stars(members).join(nodes.select("node", "key"), "node"), "candidates")
+    sets = materialize(load_sets(candidates), "sets")
 
-    stars = connected_components(_star_links(members, sets, threshold))
-    undecided = _undecided(renamed(members.withColumn("component", F.col("node")), "component", stars), sets, threshold)
-    merges = connected_components(link_tiles(_tiles(undecided, sets, tile_items), threshold))
+    stars = connected_components(_star_links(sets, threshold))
+    members = renamed(members.withColumn("component", F.col("node")), "component", stars)
+    # In a bucket of two, the star was the only pair.
+    members = materialize(_in_groups(members, "bucket", _is_mixed() & (F.count("*") > 2)), "members")
+    sets, _ = sieve(sets.select("node", "items"), members, ["node"])
+    sets = materialize(sets.join(members.select("node", "component").distinct(), "node"), "sets")
+    merges = connected_components(link_tiles(_tiles(_undecided(members, sets, threshold), sets, tile_items), threshold))
 
     placed = nodes.select("digest", "first_id", F.col("node").alias("component"))
-    placed = materialize(renamed(renamed(placed, "component", stars), "component", merges), "classes")
+    placed = materialize(renamed(renamed(placed, "component", stars), "component", merges), "placed")
     firsts = materialize(placed.groupBy("component").agg(F.min("first_id").alias("smallest")), "firsts")
     classes = rows.join(placed.join(firsts, "component").select("digest", "smallest"), "digest", "left")
     component_id = F.when(linkable, F.col("smallest")).otherwise(F.col("key.doc_id"))
@@ -82,10 +116,8 @@ def link_sets(
     return classes.select("key", "size", component_id.alias("component_id"), kept.alias("kept"))
 
 
-def keep_one_per_class(docs: DataFrame, classes: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that :func:`link_sets` marks as kept, once each where id and text are repeated."""
-    dropped = materialize(classes.where(~F.col("kept")).select("key").distinct(), "dropped")
-    return keyed_rows(docs).dropDuplicates(["key"]).join(dropped, "key", "left_anti").select("row.*")
+def _is_mixed() -> Column:
+    return F.min("component") != F.max("component")
 
 
 def _distinct_sets(rows: DataFrame) -> DataFrame:
@@ -104,39 +136,57 @@ def _shared_bucket_members(nodes: DataFrame) -> DataFrame:
     members = nodes.select("node", "size", F.explode("buckets").alias("bucket"))
     crowds = materialize(members.groupBy("bucket").count().where("count > 1"), "buckets")
     company = F.sum("count").over(Window.partitionBy("node"))
-    return members.join(crowds, "bucket").select("bucket", "node", "size", company.alias("company"))
+    likely, _ = sieve(members, crowds, ["bucket"])
+    return likely.join(crowds, "bucket").select("bucket", "node", "size", company.alias("company"))
+
+
+def _hub() -> Column:
+    """Aggregate: the member with most company, which is likely the original that the others are edits of."""
+    return F.max(F.struct("company", "node"))["node"].alias("hub")
+
+
+def _stars(members: DataFrame) -> DataFrame:
+    """Each ``node`` with the ``hubs`` of its buckets, and whether it ``is_hub`` for another."""
+    edges = members.join(materialize(members.groupBy("bucket").agg(_hub()), "hubs"), "bucket").where("node != hub")
+    ends = edges.selectExpr("stack(2, node, hub, hub, NULL) AS (node, hub)")
+    return ends.groupBy("node").agg(F.collect_set("hub").alias("hubs"), F.bool_or(F.isnull("hub")).alias("is_hub"))
 
 
-def _star_links(members: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The hub is the member with most company: likely the original that the others are edits of."""
-    hubs = members.groupBy("bucket").agg(F.max(F.struct("company", "node"))["node"].alias("b"))
-    edges = members.join(materialize(hubs, "hubs"), "bucket").select(F.col("node").alias("a"), "b")
-    pairs = edges.where("a != b").distinct().join(sets.toDF("a", "items"), "a").join(sets.toDF("b", "others"), "b")
-    return pairs.where(are_similar(F.col("items"), F.col("others"), threshold)).select("a", "b")
+def _star_links(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    spokes = sets.select(F.col("node").alias("a"), "items", F.explode("hubs").alias("b"))
+    hubs = sets.where("is_hub").select(F.col("node").alias("b"), F.col("items").alias("others"))
+    return spokes.join(hubs, "b").where(are_similar(F.col("items"), F.col("others"), threshold)).select("a", "b")
 
 
 def _undecided(members: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The bucket members that may still have a link to another component.
+    """The members that may still have a link to another component, by the ``hub`` of their buckets.
 
     Such a link needs items that occur in both components. Counting those rules out, in linear time, the many
-    documents that fall in one bucket merely for a passage that they share.
+    documents that fall in one bucket merely for a passage that they share. Buckets with one hub have much the same
+    members, who would otherwise be compared again in each of them.
     """
-    mixed = F.min("component") != F.max("component")
-    members = materialize(_in_groups(members, "bucket", mixed & (F.count("*") > 2)), "members")
-    nodes = members.select("node", "component").distinct().join(sets, "node")
-    items = nodes.select("node", "component", F.explode("items").alias("item"))
-    shared = _in_groups(items, "item", mixed).groupBy("node").count()
-    possible = reaches(F.col("count"), F.col("size"), F.col("count"), threshold)
-    return materialize(members.join(shared, "node").where(possible).drop("count"), "undecided")
+    items = sets.select("node", "component", F.explode("items").alias("item"))
+    counts = _in_groups(items, "item", _is_mixed()).groupBy("node").count()
+    shared, size = F.col("count"), F.col("size")
+    members = materialize(members.join(counts, "node").where(reaches(shared, size, shared, threshold)), "members")
+    # A partner that has all the shared items still has at least as many items as the bucket's smallest set.
+    figures = members.groupBy("bucket").agg(F.min("size").alias("smallest"), _hub(), _is_mixed().alias("is_mixed"))
+    members = members.join(materialize(figures.where("is_mixed"), "buckets"), "bucket")
+    possible = members.where(reaches(shared, size, F.greatest(shared, "smallest"), threshold))
+    return materialize(possible.select("hub", "node", "size", "component").distinct(), "undecided")
 
 
 def _tiles(members: DataFrame, sets: DataFrame, tile_items: int) -> DataFrame:
-    """Deal each bucket into a grid in which every probe, a member outside its largest component, meets every member."""
-    parts = members.groupBy("bucket", "component").agg(F.sum(F.col("size") + _SET_WEIGHT).alias("weight"))
-    grids = parts.groupBy("bucket").agg(
+    """Deal a hub's members into a grid in which each probe, one outside their largest component, meets all others."""
+    parts = members.groupBy("hub", "component").agg(F.sum(F.col("size") + _SET_WEIGHT).alias("weight"))
+    total, probing = F.sum("weight").cast("double"), F.sum("weight") - F.max("weight")
+    # Larger tiles mean fewer copies of each set, but a grid should have a tile for every partition.
+    even_side = F.sqrt(total * probing / shuffle_partitions(members.sparkSession))
+    side = F.least(F.greatest(even_side, F.lit(_SMALLEST_TILE_ITEMS)), F.lit(tile_items))
+    grids = parts.groupBy("hub").agg(
         F.max_by("component", "weight").alias("largest"),
-        F.ceil((F.sum("weight") - F.max("weight")) / tile_items).alias("rows"),
-        F.ceil(F.sum("weight") / tile_items).alias("columns"),
+        F.ceil(probing / side).alias("rows"),
+        F.ceil(total / side).alias("columns"),
     )
     rows, columns = F.col("rows"), F.col("columns")
     own_row, own_column = (F.pmod(F.xxhash64("node"), count) for count in (rows, columns))
@@ -145,6 +195,6 @@ def _tiles(members: DataFrame, sets: DataFrame, tile_items: int) -> DataFrame:
     probe = F.col("component") != F.col("largest")
     cell = F.explode(F.when(probe, F.array_union(down, across)).otherwise(down))
 
-    placed = members.join(materialize(grids.where(rows > 0), "grids"), "bucket").join(sets, "node")
-    cells = placed.select("bucket", cell.alias("cell"), "component", "items", probe.alias("probe"))
-    return cells.select(F.xxhash64("bucket", "cell").alias("tile"), "component", "items", "probe")
+    placed = members.join(materialize(grids.where(rows > 0), "grids"), "hub").join(sets, ["node", "component"])
+    cells = placed.select("hub", cell.alias("cell"), "component", "items", probe.alias("probe"))
+    return cells.select(F.xxhash64("hub", "cell").alias("tile"), "component", "items", "probe")

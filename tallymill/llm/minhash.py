@@ -86,8 +86,8 @@ class MinHash:
         schema = f"key {KEY_TYPE}, size long, digest binary, buckets array<long>"
 
         def load_sets(nodes: DataFrame) -> DataFrame:
-            wanted = texts.join(nodes, "key").select("node", "text").dropDuplicates(["node"])
-            return map_blocks(wanted, self._sets, "node long, items array<long>")
+            rows = linking.rows_of_nodes(texts, nodes)
+            return map_blocks(rows, self._sets, f"{rows.drop('text').schema.toDDL()}, items array<long>")
 
         threshold = linking.as_threshold(self.threshold)
         sketches = map_blocks(texts, self._sketches, schema)
@@ -106,7 +106,7 @@ class MinHash:
 
     def _sets(self, block: pa.RecordBatch) -> list:
         shingles, bounds = self.shingle_sets(block["text"])
-        return [block["node"], lists_of(shingles.view(np.int64), bounds)]
+        return [*block.drop_columns("text").columns, lists_of(shingles.view(np.int64), bounds)]
 
 
 def _link_tiles(tiles: DataFrame, threshold: Fraction) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -112,12 +113,8 @@ class SpotSigs:
         signed = materialize(signed, "signatures")
         digest = F.unhex(F.md5(as_hex(F.col("items"))))
         sketches = signed.select("key", F.size("items").cast("long").alias("size"), digest.alias("digest"))
-
-        def load_sets(nodes: DataFrame) -> DataFrame:
-            return signed.join(nodes, "key").select("node", "items").dropDuplicates(["node"])
-
         sketches = sketches.join(self._buckets(signed, threshold), "key", "left")
-        classes = linking.link_sets(sketches, load_sets, _link_tiles, threshold)
+        classes = linking.link_sets(sketches, partial(linking.rows_of_nodes, signed), _link_tiles, threshold)
         return classes.select("key.doc_id", F.col("size").alias("n_signatures"), "component_id", "kept")
 
     def _buckets(self, signed: DataFrame, threshold: Fraction) -> DataFrame:
@@ -129,7 +126,8 @@ class SpotSigs:
         counted = uses.join(materialize(uses.groupBy("item").count().where("count > 1"), "frequencies"), "item", "left")
         by_rarity = counted.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("count", "item"))).alias("items"))
         size = F.size("items").cast("long")
-        rarest = F.slice("items", 1, (size - F.ceil(size * threshold.numerator / threshold.denominator) + 1).cast("int"))
+        least_overlap = F.ceil(size * threshold.numerator / threshold.denominator)
+        rarest = F.slice("items", 1, (size - least_overlap + 1).cast("int"))
         shared = F.filter(rarest, lambda use: use["count"].isNotNull())
 
         def buckets(use: Column) -> Column:
