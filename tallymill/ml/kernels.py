@@ -21,7 +21,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 Statistic = Callable[[np.ndarray], np.ndarray]
 
-_DISTANCES_AT_ONCE = 2**18
+_DISTANCES_AT_ONCE = 2**15
 
 
 def squared_distances(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
@@ -84,21 +84,40 @@ def sum_statistics(batches: Iterable[pa.RecordBatch], statistics: Sequence[Stati
 def measure_against(probes: pa.RecordBatch, columns: Sequence[str], groups: pa.Table) -> pa.RecordBatch:
     """Update the probes' ``own``, ``own_size`` and ``other`` with their mean squared distances to ``groups``."""
     points = _points(probes, columns)
-    own, own_size, other = (probes[name].to_numpy().copy() for name in ("own", "own_size", "other"))
-    own_group = pc.index_in(probes["member_of"], groups["member_of"]).fill_null(-1).to_numpy()
+    own = pc.index_in(probes["member_of"], groups["member_of"]).fill_null(-1).to_numpy()
     sizes, variances = groups["weight"].to_numpy(), groups["variance"].to_numpy()
     means = pc.list_flatten(groups["mean"]).to_numpy().reshape(-1, len(columns))
-    step = max(_DISTANCES_AT_ONCE // len(groups), 1)
-    for part in (slice(start, start + step) for start in range(0, len(points), step)):
-        to_groups = squared_distances(points[part], means) + variances[:, None]
-        is_own = np.equal.outer(np.arange(len(sizes)), own_group[part])
-        own[part] += (to_groups * is_own).sum(axis=0)
-        other[part] = np.minimum(other[part], np.where(is_own, np.inf, to_groups).min(axis=0))
-    own_size += np.where(own_group >= 0, sizes[own_group], 0)
-    updates = {"own": own, "own_size": own_size, "other": other}
+    to_own = np.square(points - means[own]).sum(axis=1) + variances[own]
+    to_other = _to_nearest_other(points, own, np.arange(len(groups)), means, variances)
+    updates = {
+        "own": np.where(own >= 0, to_own, probes["own"]),
+        "own_size": np.where(own >= 0, sizes[own], probes["own_size"]),
+        "other": np.minimum(to_other, probes["other"]),
+    }
     return pa.record_batch([updates.get(name, probes[name]) for name in probes.schema.names], schema=probes.schema)
 
 
+def _to_nearest_other(
+    points: np.ndarray, own: np.ndarray, groups: np.ndarray, means: np.ndarray, variances: np.ndarray
+) -> np.ndarray:
+    """Each point's least mean squared distance to one of ``groups`` that isn't its ``own``.
+
+    Many points are halved again and again. The difference between two groups' distances is linear in the place, so
+    it is plain which groups lose to the two best throughout the box around the points, and those are dropped.
+    """
+    if len(points) * len(groups) <= _DISTANCES_AT_ONCE or min(len(points), len(groups)) <= 2:
+        distances = squared_distances(points, means) + variances[:, None]
+        return np.where(np.equal.outer(groups, own), np.inf, distances).min(axis=0)
+    low, high = points.min(axis=0), points.max(axis=0)
+    at_middle = np.square(means - (low + high) / 2).sum(axis=1) + variances
+    two_best = np.argpartition(at_middle, 1)[:2]
+    kept = np.any([at_middle - at_middle[b] <= np.abs(means - means[b]) @ (high - low) for b in two_best], axis=0)
+    least = np.empty(len(points))
+    for half in np.array_split(np.argsort(points[:, np.argmax(high - low)]), 2):
+        least[half] = _to_nearest_other(points[half], own[half], groups[kept], means[kept], variances[kept])
+    return least
+
+
 def _points(batch: pa.RecordBatch, columns: Sequence[str]) -> np.ndarray:
     """Stored axis by axis, which is the order in which distances read them."""
     return np.array([batch[name].to_numpy() for name in columns]).T

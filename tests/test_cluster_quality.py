@@ -163,3 +163,13 @@ def test_plain_distance_silhouettes_of_many_labels_whether_apart_or_mixed(spark,
     result = cluster_quality.euclidean_label_silhouettes(frame, ["a", "b"])
 
     assert_same_rows(result, per_group(brute.scale(points), names, squared=False), tolerance=0.02)
+
+
+@pytest.mark.parametrize("spread", [0.01, 1.0])
+def test_squared_silhouettes_stay_exact_when_far_labels_are_skipped(spark, spread):
+    random = np.random.default_rng(7)
+    labels = random.integers(0, 300, 1500)
+    points, names = random.random((300, 2))[labels] + random.normal(0, spread, (1500, 2)), labels.astype(str).tolist()
+    frame = from_records(spark, [(*point, name) for point, name in zip(points.tolist(), names)], LABELLED)
+
+    assert_same_rows(squared_silhouettes(frame.coalesce(1), ["a", "b"], "label"), per_group(points, names))
