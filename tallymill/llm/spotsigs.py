@@ -64,7 +64,8 @@ class SpotSigs:
             return F.when(F.size(content) < F.size(words), F.concat(anchored, F.array(opening))).otherwise(unanchored)
 
         def of_words(words: Column) -> Column:
-            return let(F.filter(words, lambda word: ~word.isin(*self.anchors)), lambda content: spots(words, content))
+            content = F.transform(F.filter(words, lambda word: ~word.isin(*self.anchors)), lambda w: F.xxhash64(w))
+            return let(content, partial(spots, words))
 
         return F.sort_array(F.array_distinct(let(F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0), of_words)))
 
