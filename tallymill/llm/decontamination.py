@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from tallymill.llm.blocks import map_blocks
 from tallymill.llm.tables import KEY_TYPE, keyed_rows, keyed_texts, whole_text
 from tallymill.llm.words import MULTIPLIER, mix, plain_words
+from tallymill.operators.broadcasting import sieve
 from tallymill.workspace import materialize
 
 _FILTER_BITS_PER_SEED = 256
@@ -75,9 +76,10 @@ class Decontaminator:
         )
 
     def drop_contaminated(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-        """The rows that overlap no item, with all their columns."""
+        """The rows that overlap no item, with all their columns. Few others than those that do are shuffled."""
         leaks = materialize(self._overlaps(docs, benchmark).select("key").distinct(), "leaks")
-        return keyed_rows(docs).join(leaks, "key", "left_anti").select("row.*")
+        suspects, others = sieve(keyed_rows(docs), leaks, ["key"])
+        return others.unionByName(suspects.join(leaks, "key", "left_anti")).select("row.*")
 
     @property
     def _lead(self) -> int:
