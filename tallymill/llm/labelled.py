@@ -28,7 +28,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, column: str, limit: int)
     marks = labels.select(F.col("doc_id").cast("long").alias("doc_id"), F.col(column).cast("int").alias("label"))
     marks = marks.where(F.col("label").isin(0, 1)).groupBy("doc_id").agg(F.max("label").alias("label"))
     texts = texts_of(docs)
-    marks = materialize(marks.join(texts, "doc_id", "left_semi"), "labels")
+    marks = materialize(marks.join(texts.select("doc_id").distinct(), "doc_id"), "labels")
     # Only hashes that may be among the lowest go to the task that picks those, however many partitions there are.
     share = (2 * limit + 100) / max(marks.count(), 1)
     chosen = marks.where(F.xxhash64("doc_id") / 2.0**64 + 0.5 <= share).orderBy(*sample_order()).limit(limit)

@@ -78,7 +78,7 @@ class LineDedup:
         hashed = _hashed_lines(docs, row_key().alias("key"), F.octet_length(whole_text()).alias("text_bytes"))
         found = hashed.join(self.boilerplate(docs), "line", "left_semi")
         if self.spare_copies:
-            found = _outside_copies(materialize(found.distinct(), "widespread-lines"))
+            found = _outside_copies(materialize(found, "widespread-lines"))
         removals = materialize(found.groupBy("key").agg(F.collect_set("position").alias("removed")), "removals")
 
         def remainder(lines: Column) -> Column:
@@ -97,7 +97,7 @@ class LineDedup:
 
 def _outside_copies(found: DataFrame) -> DataFrame:
     share = F.sum("line_bytes").over(Window.partitionBy("key")) / F.col("text_bytes")
-    shares = found.withColumn("share", share).groupBy("line").agg(F.avg("share").alias("share"))
+    shares = found.distinct().withColumn("share", share).groupBy("line").agg(F.avg("share").alias("share"))
     return found.join(materialize(shares.where(F.col("share") > _MOSTLY), "copied-lines"), "line", "left_anti")
 
 
