@@ -18,6 +18,18 @@ from tallymill.shipping import ship_package
 # The arrays that a task works with are a few dozen times as large as this much text.
 BLOCK_BYTES = 2 << 20
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Give the Python workers this package and, unless the session has a size of its own, batches of one block.
+
+    By default a batch has 10,000 texts, of which the JVM and the worker would each hold two at a time.
+    """
+    ship_package(spark)
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, BLOCK_BYTES)
+
 
 def text_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
     """The rows of ``batches`` in runs with about ``block_bytes`` of ``text``. A longer text is never cut."""
@@ -29,16 +41,14 @@ def text_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int = BLOCK_BYTE
             pa.default_memory_pool().release_unused()
 
 
-def map_blocks(
-    frame: DataFrame, work: Callable[[pa.RecordBatch], Sequence], schema: str, block_bytes: int = BLOCK_BYTES
-) -> DataFrame:
+def map_blocks(frame: DataFrame, work: Callable[[pa.RecordBatch], Sequence], schema: str) -> DataFrame:
     """Apply ``work`` to each of the :func:`text_blocks` of ``frame``. It returns the columns of ``schema``."""
-    ship_package(frame.sparkSession)
+    prepare_workers(frame.sparkSession)
     fields = StructType.fromDDL(schema)
     layout = to_arrow_schema(fields)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches, block_bytes):
+        for block in text_blocks(batches):
             yield pa.record_batch(list(work(block)), names=layout.names).cast(layout)
 
     return frame.mapInArrow(run, fields)
@@ -46,7 +56,7 @@ def map_blocks(
 
 def filter_by_text(docs: DataFrame, keeps: Callable[[pa.Array], np.ndarray]) -> DataFrame:
     """The rows of ``docs``, with all their columns, whose whole texts ``keeps`` marks true."""
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     @F.arrow_udf("boolean")
     def is_kept(texts: pa.Array) -> pa.Array:

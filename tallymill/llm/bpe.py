@@ -15,10 +15,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from tallymill.llm.blocks import bounds_of, bytes_of, lists_of, map_blocks, run_starts, strings_of
+from tallymill.llm.blocks import bounds_of, bytes_of, lists_of, map_blocks, prepare_workers, run_starts, strings_of
 from tallymill.llm.tables import texts_of
-from tallymill.llm.vocabulary import TOKENIZER_BLOCK_BYTES, Encoder, Vocabulary, read_definition
-from tallymill.shipping import ship_package
+from tallymill.llm.vocabulary import Encoder, Vocabulary, read_definition
 
 # In place of a symbol that has been merged into the one before it, and of the neighbour that an end lacks.
 _NOTHING = -1
@@ -39,7 +38,7 @@ def encode(docs: DataFrame, tokenizer_path: str | None = None, decoded: bool = F
         return [block["doc_id"], ids, *([decode_ids(encoder.vocabulary, ids)] if decoded else [])]
 
     schema = "doc_id long, ids array<int>" + (", decoded string" if decoded else "")
-    return map_blocks(texts_of(docs), work, schema, TOKENIZER_BLOCK_BYTES)
+    return map_blocks(texts_of(docs), work, schema)
 
 
 def decode(encoded: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
@@ -47,7 +46,7 @@ def decode(encoded: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
 
     Null and unknown ids are skipped, a null list is an empty text, and bytes that aren't UTF-8 become U+FFFD.
     """
-    ship_package(encoded.sparkSession)
+    prepare_workers(encoded.sparkSession)
     definition = encoded.sparkSession.sparkContext.broadcast(read_definition(tokenizer_path))
 
     def run(batches):

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from tallymill.llm.blocks import bounds_of, map_blocks
 from tallymill.llm.bpe import indexed_encoder
 from tallymill.llm.tables import texts_of
-from tallymill.llm.vocabulary import TOKENIZER_BLOCK_BYTES, read_definition
+from tallymill.llm.vocabulary import read_definition
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
@@ -38,7 +38,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str | None = None) -> DataFram
         totals = np.diff(bounds_of(counts[pieces.codes])[pieces.bounds])
         return [block["doc_id"], pc.binary_length(block["text"]), totals]
 
-    return map_blocks(texts_of(docs), work, "doc_id long, n_bytes long, n_tokens long", TOKENIZER_BLOCK_BYTES)
+    return map_blocks(texts_of(docs), work, "doc_id long, n_bytes long, n_tokens long")
 
 
 @lru_cache(maxsize=1)

@@ -28,12 +28,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallymill import folders
-from tallymill.llm.blocks import lists_of, run_starts, text_blocks, values_of
+from tallymill.llm.blocks import lists_of, prepare_workers, run_starts, text_blocks, values_of
 from tallymill.llm.library_encoder import LibraryEncoder, library_encoder
 from tallymill.llm.tables import texts_of
-from tallymill.llm.vocabulary import TOKENIZER_BLOCK_BYTES, read_definition
+from tallymill.llm.vocabulary import read_definition
 from tallymill.session import shuffle_partitions
-from tallymill.shipping import ship_package
 from tallymill.sinks.files import write_parquet
 
 _SHARD_SCHEMA = "name string, dtype string, n_docs long, n_unnamed long, n_tokens long"
@@ -53,14 +52,14 @@ def write_token_files(docs: DataFrame, folder: str, end_id: int, tokenizer_path:
     if not 0 <= end_id < 1 << 31:
         raise ValueError(f"end_id must be from 0 to 2^31 - 1, not {end_id}")
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     definition = spark.sparkContext.broadcast(read_definition(tokenizer_path, any_kind=True))
     folders.require_unused(spark, folder)
     folders.create(spark, folder)
     location = folders.as_uri(spark, folder)
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks = text_blocks(batches, TOKENIZER_BLOCK_BYTES)
+        blocks = text_blocks(batches)
         if (first := next(blocks, None)) is not None:
             name = f"shard-{TaskContext.get().partitionId():08d}"
             entry = _write_shard(location, name, chain([first], blocks), library_encoder(definition.value), end_id)
@@ -77,7 +76,7 @@ def read_token_files(spark: SparkSession, folder: str, with_ids: bool = True) ->
 
     The checksum is over the ids as unsigned 32-bit integers, however wide they are stored.
     """
-    ship_package(spark)
+    prepare_workers(spark)
     location = folders.as_uri(spark, folder)
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -18,11 +18,8 @@ from tallymill.llm.words import CharacterClasses, Pieces
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-# The memory in which a worker keeps the ids of recent pre-tokens: about a million ordinary ones.
-REMEMBERED_BYTES = 40 << 20
-
-# Tokenizers work on larger blocks than other operators, as each distinct pre-token of a block is merged once.
-TOKENIZER_BLOCK_BYTES = 4 << 20
+# The memory in which a worker keeps the ids of recent pre-tokens: about 300,000 ordinary ones.
+REMEMBERED_BYTES = 12 << 20
 
 # The bytes that stand for themselves in a tokenizer file. The others are written as U+0100 and up, in order.
 _VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
