@@ -30,9 +30,11 @@ from tallymill.workspace import materialize
 
 _STEM_LENGTHS = range(3, 8)
 
-# A term is kept if the log-likelihood ratio of its toxic share against chance is this high, and if toxic examples
-# account for this much of its use per word. So many words are added to every text, lest a tiny one decide that.
+# A term is kept if the log-likelihood ratio of its toxic share against chance is this high, if so many toxic examples
+# have it, and if they account for this much of its use per word. So many words are added to every text, lest a tiny
+# one decide that.
 _MIN_EVIDENCE = 8.0
+_MIN_TOXIC_TEXTS = 2
 _MIN_TOXIC_USE = 0.8
 _ADDED_WORDS = 50
 
@@ -168,21 +170,31 @@ def count_terms(texts: pa.Array, vocabulary: pa.Array | None = None) -> TermCoun
 
 
 def _telling_terms(sample: DataFrame, limit: int) -> pa.Array:
+    """The terms most tied to toxicity. A text that has one n times counts as 1 + ln(n) mentions of it.
+
+    Insults come in bursts, so a language with only a few toxic examples can still show which words they are.
+    """
+
     def tally(block: pa.RecordBatch) -> list:
         found = count_terms(block["text"])
         toxic = block["label"].to_numpy()[found.document]
-        use = found.count / (found.n_words[found.document] + _ADDED_WORDS)
-        return [found.vocabulary, *(np.bincount(found.term, weights) for weights in (None, toxic, use, use * toxic))]
+        mentions, use = 1 + np.log(found.count), found.count / (found.n_words[found.document] + _ADDED_WORDS)
+        figures = (toxic, mentions, mentions * toxic, use, use * toxic)
+        return [found.vocabulary, *(np.bincount(found.term, weights) for weights in figures)]
 
     chance = sample.agg(F.avg("label")).first()[0]
     if chance in (None, 0, 1):
         return pa.array([], pa.large_string())
-    tallies = map_blocks(sample, tally, "term string, texts long, toxic_texts long, use double, toxic_use double")
+    schema = "term string, toxic_texts long, mentions double, toxic_mentions double, use double, toxic_use double"
+    tallies = map_blocks(sample, tally, schema)
     totals = tallies.groupBy("term").agg(*(F.sum(name).alias(name) for name in tallies.columns[1:]))
-    texts, toxic = F.col("texts"), F.col("toxic_texts")
-    outcomes = ((toxic, chance), (texts - toxic, 1 - chance))
-    evidence = sum(F.when(seen > 0, seen * F.log(seen / (texts * share))).otherwise(0) for seen, share in outcomes)
-    leans_toxic = (toxic > texts * chance) & (F.col("toxic_use") >= F.col("use") * _MIN_TOXIC_USE)
+    totals = totals.where(F.col("toxic_texts") >= _MIN_TOXIC_TEXTS)
+    mentions, toxic = F.col("mentions"), F.col("toxic_mentions")
+    outcomes = ((toxic, chance), (mentions - toxic, 1 - chance))
+    ratio = sum(F.when(seen > 0, seen * F.log(seen / (mentions * share))).otherwise(0) for seen, share in outcomes)
+    # Rounded, so that terms with equal evidence tie however their sums were ordered.
+    evidence = F.round(ratio, 6)
+    leans_toxic = (toxic > mentions * chance) & (F.col("toxic_use") >= F.col("use") * _MIN_TOXIC_USE)
     best = totals.where(leans_toxic & (evidence >= _MIN_EVIDENCE)).orderBy(evidence.desc(), "term").limit(limit)
     return pa.array([row.term for row in best.collect()], pa.large_string())
 

@@ -98,6 +98,16 @@ def test_toxicity_comes_from_the_nearest_examples_by_cosine(spark):
     assert bag(model.drop_toxic(judged, 0.7).collect()) == bag(documents(spark, odd_rows()).collect())
 
 
+def test_a_burst_in_two_toxic_examples_is_learnt_but_not_one_in_a_single_example(spark):
+    # Two rare insults, made up for the test.
+    bursts = [(n, " ".join(prose(n, 60) + ["klotzbrumm"] * 6)) for n in (300, 305, 1000)]
+    lone = (310, " ".join(prose(310, 60) + ["zigglepuff"] * 500))
+    docs = documents(spark, [*((n, insulting(n)) for n in range(300)), *bursts, lone])
+    model = ToxicityModel.fit(docs, labels(spark, [(n, int(n % 5 == 0)) for n in range(400)]))
+    assert "klotzbrumm" in model.space.terms.to_pylist() and "zigglepuff" not in model.space.terms.to_pylist()
+    assert model.score(docs).where("doc_id = 1000").first().score > 0.7
+
+
 def test_the_index_of_examples_is_bounded(spark):
     docs = documents(spark, [(n, insulting(n)) for n in range(300)])
     model = ToxicityModel.fit(docs, labels(spark, [(n, int(n % 5 == 0)) for n in range(300)]), max_postings=100)
