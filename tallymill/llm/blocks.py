@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -113,3 +113,11 @@ def run_starts(*keys: np.ndarray) -> np.ndarray:
     for key in keys:
         starts[1:] |= key[1:] != key[:-1]
     return starts
+
+
+def true_runs(marked: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each run of true elements starts and ends. No run crosses one of ``bounds``."""
+    cuts = np.append(run_starts(marked), True)
+    cuts[bounds] = True
+    cuts = np.flatnonzero(cuts)
+    return cuts[:-1][marked[cuts[:-1]]], cuts[1:][marked[cuts[:-1]]]

@@ -79,9 +79,10 @@ def boilerplate_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document repeat earlier passages, and a digest of the rest."""
+    """How many words of each document repeat earlier passages, and a digest of the rest, joined by spaces."""
     remainders = SubstringDedup().remove_repeats(load(spark, data_dir, "documents"))
-    return remainders.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+    kept_words = F.trim(F.regexp_replace("text", r"\s+", " "))
+    return remainders.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,10 +22,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymill.llm.blocks import lists_of, map_blocks, ranges, run_starts
+from tallymill.llm.blocks import bounds_of, bytes_of, lists_of, map_blocks, ranges, run_starts, strings_of, true_runs
 from tallymill.llm.recompression import window_anchors
 from tallymill.llm.tables import keyed_texts
-from tallymill.llm.words import spaced_words, span_hashes
+from tallymill.llm.words import is_not_space, spaced_words, span_hashes
 
 _OPEN, _REPEAT, _CONTESTED = range(3)
 
@@ -49,7 +49,8 @@ class SubstringDedup:
     def remove_repeats(self, docs: DataFrame) -> DataFrame:
         """For every row: ``doc_id``, ``n_words``, ``n_removed``, ``text`` and the ``removed`` word ranges.
 
-        ``text`` is the kept words joined by single spaces. A range goes from word ``start`` up to ``end``.
+        A range goes from word ``start`` up to ``end``. ``text`` lacks each range from its first character to its
+        last; all other white space stays, so a document without repeats is unchanged.
         """
         texts = keyed_texts(docs)
         stretches = _judged(map_blocks(texts, self._stretches, _SPANS), by=["anchor"])
@@ -93,19 +94,28 @@ class SubstringDedup:
         return _span_columns(block, words.bounds, anchors, names, starts, np.ones_like(starts), verdicts)
 
     def _remainders(self, block: pa.RecordBatch) -> list:
-        words = spaced_words(block["text"])
-        cover = np.zeros(len(words.codes) + 1, np.int64)
+        data, text_bounds = bytes_of(block["text"])
+        word_starts, word_ends = true_runs(is_not_space(data), text_bounds)
+        bounds = np.searchsorted(word_starts, text_bounds)
+        starts, ends = true_runs(self._covered(block, bounds), bounds)
+        range_bounds = np.searchsorted(starts, bounds)
+
+        cut_sizes = word_ends[ends - 1] - word_starts[starts]
+        kept = np.delete(data, ranges(word_starts[starts], cut_sizes))
+        texts = strings_of(kept, text_bounds - bounds_of(cut_sizes)[range_bounds], pa.large_string())
+        origins = np.repeat(bounds[:-1], np.diff(range_bounds))
+        removed = pa.StructArray.from_arrays([starts - origins, ends - origins], ["start", "end"])
+        n_removed = np.diff(bounds_of(ends - starts)[range_bounds])
+        return [block["key"].field("doc_id"), np.diff(bounds), n_removed, texts, lists_of(removed, range_bounds)]
+
+    def _covered(self, block: pa.RecordBatch, bounds: np.ndarray) -> np.ndarray:
+        """Whether each word of the block lies under a repeated window."""
+        cover = np.zeros(bounds[-1] + 1, np.int64)
         for column in ("repeats", "verified"):
-            starts, counts = _located(block[column], words.bounds)
+            starts, counts = _located(block[column], bounds)
             np.add.at(cover, starts, 1)
             np.add.at(cover, starts + counts + self.window - 1, -1)
-        removed = np.cumsum(cover[:-1]) > 0
-        kept = np.flatnonzero(~removed)
-        n_words, kept_bounds = np.diff(words.bounds), np.searchsorted(kept, words.bounds)
-        kept_words = lists_of(words.distinct.take(words.codes[kept]), kept_bounds)
-        texts = pc.binary_join(kept_words, pa.scalar(" ", pa.large_string()))
-        doc_ids = block["key"].field("doc_id")
-        return [doc_ids, n_words, n_words - np.diff(kept_bounds), texts, _true_ranges(removed, words.bounds)]
+        return np.cumsum(cover[:-1]) > 0
 
 
 def _judged(spans: DataFrame, by: list[str]) -> DataFrame:
@@ -152,14 +162,3 @@ def _located(lists: pa.Array, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarra
     """Where the spans of each row start among the block's words, and how many windows they have."""
     spans, per_row = lists.flatten(), pc.list_value_length(lists).fill_null(0).to_numpy()
     return np.repeat(bounds[:-1], per_row) + spans.field("start").to_numpy(), spans.field("windows").to_numpy()
-
-
-def _true_ranges(marked: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    """For each text, the ranges of its words that are marked."""
-    cuts = np.append(run_starts(marked), True)
-    cuts[bounds] = True
-    cuts = np.flatnonzero(cuts)
-    starts, ends = cuts[:-1][marked[cuts[:-1]]], cuts[1:][marked[cuts[:-1]]]
-    origins = bounds[np.searchsorted(bounds, starts, "right") - 1]
-    found = pa.StructArray.from_arrays([starts - origins, ends - origins], ["start", "end"])
-    return lists_of(found, np.searchsorted(starts, bounds))

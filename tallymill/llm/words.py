@@ -61,10 +61,15 @@ class CharacterClasses:
 _WORD_CHARACTERS = CharacterClasses(lambda character: unicodedata.category(character)[0] in "LMN")
 
 
+def is_not_space(data: np.ndarray) -> np.ndarray:
+    """Whether each byte is anything but ASCII white space: space, and tab to carriage return."""
+    return (data != 0x20) & ((data < 0x09) | (data > 0x0D))
+
+
 def spaced_words(texts: pa.Array) -> Pieces:
-    """The runs of anything but ASCII white space (space, and tab to carriage return), unchanged."""
+    """The runs between ASCII white space, unchanged."""
     data, bounds = bytes_of(texts)
-    return _runs(data, bounds, (data != 0x20) & ((data < 0x09) | (data > 0x0D)))
+    return _runs(data, bounds, is_not_space(data))
 
 
 def plain_words(texts: pa.Array) -> Pieces:

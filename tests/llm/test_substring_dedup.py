@@ -1,4 +1,5 @@
 import random
+import re
 
 import numpy as np
 import pytest
@@ -14,15 +15,20 @@ from tests.llm.brute_force import repeated_words, spaced_words
 from tests.llm.corpora import bag, documents, edited, odd_rows, prose, sha256
 
 
+def without_words(text, places):
+    """``text`` without the words at ``places`` and the gaps between two of those. Gaps and words alternate."""
+    parts = re.split(r"([^\x20\x09-\x0D]+)", text)
+    return "".join(part for at, part in enumerate(parts) if not {(at - 1) // 2, at // 2} <= places)
+
+
 def expected_remainders(docs, window):
     """``(doc_id, n_words, n_removed, kept text, removed places)`` of every row."""
     rows = [(row.key.doc_id, row.text) for row in keyed_texts(docs).orderBy("key").collect()]
     distinct = list(dict.fromkeys(rows))
     removed = dict(zip(distinct, repeated_words([text for _, text in distinct], window)))
     for row in rows:
-        words = spaced_words(row[1])
-        kept = " ".join(word for place, word in enumerate(words) if place not in removed[row])
-        yield row[0], len(words), len(removed[row]), kept, sorted(removed[row])
+        places = removed[row]
+        yield row[0], len(spaced_words(row[1])), len(places), without_words(row[1], places), sorted(places)
 
 
 def assert_like_brute_force(docs, window):
@@ -66,6 +72,13 @@ def test_passages_of_all_lengths_runs_and_periods(spark, many_partitions, window
     assert_like_brute_force(documents(spark, enumerate(map(" ".join, texts)), partitions=5), window)
 
 
+def test_lines_and_spacing_outside_the_repeats_stay(spark):
+    first = " one two\tthree\n\nfour  é\n"
+    docs = documents(spark, [(1, first), (2, "Title\n  one two\nthree\n\tlast  line"), (3, "two three four")])
+    found = SubstringDedup(window=3).remove_repeats(docs).select("doc_id", "text").collect()
+    assert bag(found) == [(1, first), (2, "Title\n  \n\tlast  line"), (3, "")]
+
+
 def test_odd_rows(spark):
     assert_like_brute_force(documents(spark, odd_rows()), 20)
 
@@ -77,5 +90,5 @@ def test_tables_without_any_window(spark):
 
 def test_the_query_on_the_stored_corpus(spark, stored_dir):
     remainders = expected_remainders(load(spark, stored_dir, "documents"), 20)
-    expected = [(doc_id, n_words, n_removed, sha256(kept)) for doc_id, n_words, n_removed, kept, _ in remainders]
+    expected = [(*counts, sha256(" ".join(spaced_words(kept)))) for *counts, kept, _ in remainders]
     assert bag(queries.repeated_passages(spark, stored_dir).collect()) == bag(expected)
