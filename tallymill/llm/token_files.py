@@ -18,17 +18,19 @@ import uuid
 import zlib
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallymill import folders
-from tallymill.llm.blocks import lists_of, prepare_workers, run_starts, text_blocks, values_of
+from tallymill.llm.blocks import bounds_of, lists_of, prepare_workers, run_starts, text_blocks, values_of
 from tallymill.llm.library_encoder import LibraryEncoder, library_encoder
 from tallymill.llm.tables import texts_of
 from tallymill.llm.vocabulary import read_definition
@@ -38,7 +40,7 @@ from tallymill.sinks.files import write_parquet
 _SHARD_SCHEMA = "name string, dtype string, n_docs long, n_unnamed long, n_tokens long"
 
 _IDS_PER_READ = 1 << 21
-_PRETOKENS_PER_CALL = 512
+_OPEN_SHARDS = 64
 
 
 def write_token_files(docs: DataFrame, folder: str, end_id: int, tokenizer_path: str | None = None) -> DataFrame:
@@ -88,6 +90,36 @@ def read_token_files(spark: SparkSession, folder: str, with_ids: bool = True) ->
     return manifest.repartition(shuffle_partitions(spark)).mapInArrow(read, schema)
 
 
+class TokenFiles:
+    """A trainer's view of a whole folder: ``files[i]`` is the ids of its document ``i``, whichever shard has it."""
+
+    def __init__(self, folder: str) -> None:
+        file_system, path = _locate(folder, "manifest")
+        manifest = pq.read_table(path, filesystem=file_system).sort_by("name").to_pydict()
+        self.n_tokens = sum(manifest["n_tokens"])
+        self._bases = np.array([*manifest["base"], self.n_tokens])
+        self._first_documents = bounds_of(manifest["n_docs"])
+        self._shard = lru_cache(_OPEN_SHARDS)(lambda n: Shard(folder, manifest["name"][n], manifest["dtype"][n]))
+
+    def __len__(self) -> int:
+        return int(self._first_documents[-1])
+
+    def __getitem__(self, document: int) -> np.ndarray:
+        document = range(len(self))[document]
+        number = int(np.searchsorted(self._first_documents, document, "right")) - 1
+        return self._shard(number)[document - self._first_documents[number]]
+
+    def ids(self, start: int, end: int) -> np.ndarray:
+        """A training sequence: the ids from position ``start`` up to ``end``, across documents and shards."""
+        if not 0 <= start < end <= self.n_tokens:
+            raise IndexError(f"{start} to {end} is no range within {self.n_tokens} ids")
+        parts = []
+        for number in range(np.searchsorted(self._bases, start, "right") - 1, np.searchsorted(self._bases, end)):
+            base, limit = self._bases[number : number + 2]
+            parts.append(self._shard(number).ids(max(start, base) - base, min(end, limit) - base))
+        return np.concatenate(parts)
+
+
 class Shard:
     """Random access to a shard: ``shard[i]`` is the ids of its document ``i``.
 

@@ -15,7 +15,7 @@ from tallymill.llm.blocks import text_blocks
 from tallymill.llm.library_encoder import library_encoder
 from tallymill.llm.tables import load
 from tallymill.llm.token_counts import count_tokens, whole_tokens
-from tallymill.llm.token_files import Shard, read_token_files, write_token_files
+from tallymill.llm.token_files import Shard, TokenFiles, read_token_files, write_token_files
 from tallymill.llm.vocabulary import BYTE_ALPHABET, Encoder, Vocabulary, read_definition
 from tests.llm.corpora import bag, documents, odd_rows, sha256
 
@@ -127,6 +127,19 @@ def test_token_files_hold_all_documents_in_order(spark, tmp_path, many_partition
     assert Shard(str(folder), manifest[-1].name, dtype)[-1].tolist() == stored[-1].ids
 
 
+def test_a_trainer_reads_documents_and_sequences_across_shards(spark, tmp_path, many_partitions):
+    texts, folder = [None, *(f"text number {n} " * (n % 4) for n in range(40))], str(tmp_path / "tokens")
+    assert write_token_files(documents(spark, enumerate(texts)), folder, 0).count() > 2
+    files, expected = TokenFiles(folder), [[*ids_of(text), 0] for text in texts]
+    flat = sum(expected, [])
+
+    assert [ids.tolist() for ids in files] == expected and files[-1].tolist() == expected[-1]
+    assert files.ids(0, files.n_tokens).tolist() == flat
+    assert all(files.ids(at, at + 9).tolist() == flat[at : at + 9] for at in range(len(flat) - 8))
+    with pytest.raises(IndexError):
+        files.ids(5, len(flat) + 1)
+
+
 def test_token_files_take_any_tokenizer_of_the_library(spark, tmp_path):
     path = tiny_tokenizer(tmp_path, [["a", "b"]], normalizer={"type": "Lowercase"})
     write_token_files(documents(spark, [(2, "ABab"), (1, None)]), str(tmp_path / "tokens"), 300, path)
@@ -147,6 +160,7 @@ def test_token_files_are_never_overwritten_and_damage_is_noticed(spark, tmp_path
 def test_empty_tables_give_no_rows(spark, tmp_path):
     docs = documents(spark, [])
     assert write_token_files(docs, str(tmp_path / "none"), 0).isEmpty()
+    assert list(TokenFiles(str(tmp_path / "none"))) == []
     for result in (read_token_files(spark, str(tmp_path / "none")), count_tokens(docs), bpe.decode(bpe.encode(docs))):
         assert result.collect() == []
 
