@@ -23,12 +23,15 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, column: str, limit: int)
     """``doc_id``, ``label`` and ``text`` of up to ``limit`` documents that ``labels[column]`` marks 0 or 1.
 
     Other labels, null ids and labels without a document are ignored. A document with both labels counts as 1,
-    and of several texts under one id the first in code point order is taken.
+    and of several texts under one id the first in code point order is taken. Copies with the same label are
+    one example, under their smallest id: they are no further evidence, and would crowd out other texts.
     """
     marks = labels.select(F.col("doc_id").cast("long").alias("doc_id"), F.col(column).cast("int").alias("label"))
     marks = marks.where(F.col("label").isin(0, 1)).groupBy("doc_id").agg(F.max("label").alias("label"))
     texts = texts_of(docs)
-    marks = materialize(marks.join(texts.select("doc_id").distinct(), "doc_id"), "labels")
+    contents = texts.groupBy("doc_id").agg(F.min(F.xxhash64("text")).alias("content"))
+    originals = marks.join(contents, "doc_id").groupBy("content", "label").agg(F.min("doc_id").alias("doc_id"))
+    marks = materialize(originals.select("doc_id", "label"), "labels")
     # Only hashes that may be among the lowest go to the task that picks those, however many partitions there are.
     share = (2 * limit + 100) / max(marks.count(), 1)
     chosen = marks.where(F.xxhash64("doc_id") / 2.0**64 + 0.5 <= share).orderBy(*sample_order()).limit(limit)

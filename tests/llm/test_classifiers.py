@@ -76,6 +76,12 @@ def test_the_sample_is_bounded_and_ignores_unusable_labels(spark):
     assert labelled_sample(docs, labels(spark, [(n, 0) for n in range(500)]), "toxic", 10).count() == 10
 
 
+def test_copies_are_one_example_for_each_label(spark):
+    docs = documents(spark, [(n, "a much copied text" if n >= 3 else f"text {n}") for n in range(300)])
+    sample = labelled_sample(docs, labels(spark, [(n, int(n < 200)) for n in range(300)]), "toxic", 10)
+    assert sorted(sample.select("doc_id", "label").collect()) == [(0, 1), (1, 1), (2, 1), (3, 1), (200, 0)]
+
+
 def test_toxicity_comes_from_the_nearest_examples_by_cosine(spark):
     docs = documents(spark, [(n, insulting(n)) for n in range(400)])
     model = ToxicityModel.fit(docs, labels(spark, [(n, int(n % 5 == 0)) for n in range(300)]))
