@@ -18,6 +18,10 @@ from tallymill.shipping import ship_package
 # The arrays that a task works with are a few dozen times as large as this much text.
 BLOCK_BYTES = 2 << 20
 
+# A task combines about this many rows of its results at a time, and hands them on in batches of that many.
+_COMBINED_ROWS = 1 << 20
+_BATCH_ROWS = 1 << 16
+
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
@@ -41,19 +45,41 @@ def text_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int = BLOCK_BYTE
             pa.default_memory_pool().release_unused()
 
 
-def map_blocks(frame: DataFrame, work: Callable[[pa.RecordBatch], Sequence], schema: str) -> DataFrame:
-    """Apply ``work`` to each of the :func:`text_blocks` of ``frame``. It returns the columns of ``schema``."""
+def map_blocks(
+    frame: DataFrame,
+    work: Callable[[pa.RecordBatch], Sequence],
+    schema: str,
+    combine: Callable[[pa.Table], pa.Table] | None = None,
+) -> DataFrame:
+    """Apply ``work`` to each of the :func:`text_blocks` of ``frame``. It returns the columns of ``schema``.
+
+    ``combine`` pre-aggregates narrow results: it gets those of many blocks of a task, and returns what replaces them.
+    """
     prepare_workers(frame.sparkSession)
     fields = StructType.fromDDL(schema)
     layout = to_arrow_schema(fields)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches):
-            yield pa.record_batch(list(work(block)), names=layout.names).cast(layout)
+        results = (pa.record_batch(list(work(block)), layout.names).cast(layout) for block in text_blocks(batches))
+        if combine is None:
+            return results
+        return (batch for table in map(combine, _gathered(results)) for batch in table.to_batches(_BATCH_ROWS))
 
     return frame.mapInArrow(run, fields)
 
 
+def _gathered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    waiting, n_rows = [], 0
+    for batch in filter(len, batches):
+        waiting.append(batch)
+        n_rows += len(batch)
+        if n_rows >= _COMBINED_ROWS:
+            yield pa.Table.from_batches(waiting)
+            waiting, n_rows = [], 0
+    if waiting:
+        yield pa.Table.from_batches(waiting)
+
+
 def filter_by_text(docs: DataFrame, keeps: Callable[[pa.Array], np.ndarray]) -> DataFrame:
     """The rows of ``docs``, with all their columns, whose whole texts ``keeps`` marks true."""
     prepare_workers(docs.sparkSession)

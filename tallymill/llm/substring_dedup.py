@@ -8,13 +8,15 @@ Consecutive windows with one anchor form a stretch, and only stretches are shuff
 2. Different stretches with one anchor are contested, as at the ends of a copy. They alone are verified window
    by window.
 
-Before each shuffle a task settles what it can by itself, and what it has settled is spread at random. So an
-anchor that is in every document brings two rows per block of text together, not one per document.
+Before each shuffle a task settles what it can by itself, a million spans at a time, and what it has settled is
+spread at random. So an anchor that is in every document brings together two rows per 50 MB of text, not one per
+document, and a repeat of any length that a task sees for itself is shuffled as one row.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +33,7 @@ _OPEN, _REPEAT, _CONTESTED = range(3)
 
 # A span is some consecutive ``windows`` of a text from word ``start``; ``name`` is a hash of the words they cover.
 _SPANS = "anchor long, name long, version long, doc_id long, start int, windows int, verdict byte"
+_CORPUS_ORDER = ("doc_id", "version", "start")
 _RESULT = "doc_id long, n_words long, n_removed long, text string, removed array<struct<start: int, end: int>>"
 
 
@@ -53,7 +56,8 @@ class SubstringDedup:
         last; all other white space stays, so a document without repeats is unchanged.
         """
         texts = keyed_texts(docs)
-        stretches = _judged(map_blocks(texts, self._stretches, _SPANS), by=["anchor"])
+        stretches = map_blocks(texts, self._stretches, _SPANS, partial(_settled, crowded=_CONTESTED))
+        stretches = _judged(stretches, by=["anchor"])
         peers = Window.partitionBy("anchor", "salt")
         contested = (F.col("verdict") == _OPEN) & (F.min("name").over(peers) != F.max("name").over(peers))
         stretches = stretches.withColumn("verdict", F.when(contested, _CONTESTED).otherwise(F.col("verdict")))
@@ -61,12 +65,11 @@ class SubstringDedup:
 
         # Both uses of this join read the same two shuffles, so the texts are shuffled once.
         marked = texts.join(_per_row(stretches, *findings), "key", "left")
-        windows = _judged(map_blocks(marked, self._contested_windows, _SPANS), by=["anchor", "name"])
+        windows = _judged(map_blocks(marked, self._contested_windows, _SPANS, _settled), by=["anchor", "name"])
         verified = marked.join(_per_row(windows, _spans(_REPEAT).alias("verified")), "key", "left")
         return map_blocks(verified, self._remainders, _RESULT)
 
     def _stretches(self, block: pa.RecordBatch) -> list:
-        block = _distinct_rows_in_order(block)
         words = spaced_words(block["text"])
         hashes = words.hashes()
         anchors, anchor_names = window_anchors(hashes, self.window)
@@ -74,24 +77,16 @@ class SubstringDedup:
         firsts = np.flatnonzero(run_starts(anchors[windows]))
         starts, counts = windows[firsts], np.diff(firsts, append=len(windows))
         anchors, names = anchor_names[anchors[starts]], span_hashes(hashes, starts, counts + self.window - 1)
-
-        verdicts = np.full(len(starts), _REPEAT, np.int8)
-        distinct = _first_occurrences(anchors, names)
-        # Two different stretches are enough to show the other blocks that their anchor is contested.
-        verdicts[distinct] = _OPEN
-        verdicts[distinct[2:][anchors[distinct[2:]] == anchors[distinct[:-2]]]] = _CONTESTED
-        return _span_columns(block, words.bounds, anchors, names, starts, counts, verdicts)
+        return _open_spans(block, words.bounds, anchors, names, starts, counts)
 
     def _contested_windows(self, block: pa.RecordBatch) -> list:
-        block = _distinct_rows_in_order(block.filter(pc.greater(pc.list_value_length(block["contested"]), 0)))
+        block = block.filter(pc.greater(pc.list_value_length(block["contested"]), 0))
         words = spaced_words(block["text"])
         starts, counts = _located(block["contested"], words.bounds)
         anchors = np.repeat(block["contested"].flatten().field("anchor").to_numpy(), counts)
         starts = ranges(starts, counts)
         names = span_hashes(words.hashes(), starts, self.window)
-        verdicts = np.full(len(starts), _REPEAT, np.int8)
-        verdicts[_first_occurrences(anchors, names)] = _OPEN
-        return _span_columns(block, words.bounds, anchors, names, starts, np.ones_like(starts), verdicts)
+        return _open_spans(block, words.bounds, anchors, names, starts, np.ones_like(starts))
 
     def _remainders(self, block: pa.RecordBatch) -> list:
         data, text_bounds = bytes_of(block["text"])
@@ -120,8 +115,8 @@ class SubstringDedup:
 
 def _judged(spans: DataFrame, by: list[str]) -> DataFrame:
     """Bring the open spans together ``by`` some columns, and mark all but the earliest of each name as repeats."""
-    salt = F.when(F.col("verdict") == _OPEN, 0).otherwise(F.hash("doc_id", "version", "start").bitwiseOR(1))
-    copies = Window.partitionBy("anchor", "salt", "name").orderBy("doc_id", "version", "start")
+    salt = F.when(F.col("verdict") == _OPEN, 0).otherwise(F.hash(*_CORPUS_ORDER).bitwiseOR(1))
+    copies = Window.partitionBy("anchor", "salt", "name").orderBy(*_CORPUS_ORDER)
     verdict = F.when(F.rank().over(copies) > 1, _REPEAT).otherwise(F.col("verdict"))
     return spans.withColumn("salt", salt).repartition(*by, "salt").withColumn("verdict", verdict)
 
@@ -135,27 +130,54 @@ def _spans(verdict: int, *fields: str) -> Column:
     return F.sort_array(F.collect_set(F.when(F.col("verdict") == verdict, F.struct("start", "windows", *fields))))
 
 
-def _distinct_rows_in_order(block: pa.RecordBatch) -> pa.RecordBatch:
-    """Sorted by key, so that a lower place in the block's words is an earlier place in the corpus."""
-    doc_ids, versions = block["key"].field("doc_id"), block["key"].field("version").to_numpy()
-    keys = [versions, doc_ids.fill_null(0).to_numpy(), doc_ids.is_valid().to_numpy(zero_copy_only=False)]
-    order = np.lexsort(keys)
-    return block.take(order[run_starts(*(key[order] for key in keys))])
-
-
-def _first_occurrences(anchors: np.ndarray, names: np.ndarray) -> np.ndarray:
-    """Where each pair of anchor and name first occurs, in order of anchors."""
-    order = np.lexsort((names, anchors))
-    return order[run_starts(anchors[order], names[order])]
-
-
-def _span_columns(
-    block: pa.RecordBatch, bounds: np.ndarray, anchors: np.ndarray, names: np.ndarray, starts: np.ndarray, *rest
+def _open_spans(
+    block: pa.RecordBatch,
+    bounds: np.ndarray,
+    anchors: np.ndarray,
+    names: np.ndarray,
+    starts: np.ndarray,
+    counts: np.ndarray,
 ) -> list:
     rows = np.searchsorted(bounds, starts, "right") - 1
     keys = block["key"].take(rows)
     places = [keys.field("version"), keys.field("doc_id"), starts - bounds[rows]]
-    return [anchors.view(np.int64), names.view(np.int64), *places, *rest]
+    return [anchors.view(np.int64), names.view(np.int64), *places, counts, np.full(len(starts), _OPEN, np.int8)]
+
+
+def _settled(spans: pa.Table, crowded: int = _OPEN) -> pa.Table:
+    """Give some open spans the verdicts that follow from them alone. Those of a repeated row stay once.
+
+    Two different stretches are enough to show other tasks that their anchor is contested. Any further ones with
+    that anchor get the verdict ``crowded``.
+    """
+    ordering = [(column, "ascending") for column in ("anchor", "name", *_CORPUS_ORDER)]
+    order = pc.sort_indices(spans, ordering, null_placement="at_start").to_numpy()
+    anchors, names, starts = (spans[column].to_numpy()[order] for column in ("anchor", "name", "start"))
+    firsts = np.flatnonzero(run_starts(anchors, names))
+    verdicts = np.full(len(spans), _REPEAT, np.int8)
+    verdicts[order[firsts]] = _OPEN
+    verdicts[order[firsts[2:][anchors[firsts[2:]] == anchors[firsts[:-2]]]]] = crowded
+    distinct = np.zeros(len(spans), bool)
+    distinct[order] = run_starts(starts, *(part[order] for part in _key_parts(spans)))
+    return _joined_repeats(_with_column(spans, "verdict", verdicts).filter(distinct))
+
+
+def _joined_repeats(spans: pa.Table) -> pa.Table:
+    """Make one span of repeats that follow one another in a text."""
+    starts, counts = spans["start"].to_numpy(), spans["windows"].to_numpy()
+    is_repeat = spans["verdict"].to_numpy() == _REPEAT
+    begins = run_starts(*_key_parts(spans))
+    begins[1:] |= ~is_repeat[1:] | ~is_repeat[:-1] | (starts[1:] != starts[:-1] + counts[:-1])
+    totals = np.add.reduceat(counts, np.flatnonzero(begins), dtype=counts.dtype)
+    return _with_column(spans.filter(begins), "windows", totals)
+
+
+def _key_parts(spans: pa.Table) -> list[np.ndarray]:
+    return [part.to_numpy() for part in (spans["version"], spans["doc_id"].fill_null(0), spans["doc_id"].is_valid())]
+
+
+def _with_column(table: pa.Table, name: str, values: np.ndarray) -> pa.Table:
+    return table.set_column(table.column_names.index(name), name, pa.array(values))
 
 
 def _located(lists: pa.Array, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -6,11 +6,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallymill.llm import queries
+from tallymill.llm import queries, substring_dedup
 from tallymill.llm.recompression import window_anchors
 from tallymill.llm.substring_dedup import SubstringDedup
 from tallymill.llm.tables import keyed_texts, load
 from tallymill.llm.words import mix
+from tallymill.session import temporary_settings
 from tests.llm.brute_force import repeated_words, spaced_words
 from tests.llm.corpora import bag, documents, edited, odd_rows, prose, sha256
 
@@ -83,6 +84,16 @@ def test_odd_rows(spark):
     assert_like_brute_force(documents(spark, odd_rows()), 20)
 
 
+def test_a_task_settles_a_hot_passage_across_its_blocks(spark, monkeypatch):
+    hot = [(n * 7 % 200, " ".join(prose("hot", 100))) for n in range(200)]
+    docs, shuffled, judged = documents(spark, hot + odd_rows(), partitions=1), [], substring_dedup._judged
+    monkeypatch.setattr(substring_dedup, "_judged", lambda spans, by: shuffled.append(spans) or judged(spans, by))
+    with temporary_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}):
+        assert_like_brute_force(docs, 20)
+        later_copies = shuffled[0].where("doc_id BETWEEN 1 AND 199").select("start", "windows", "verdict").collect()
+    assert later_copies == [(0, 81, substring_dedup._REPEAT)] * 199
+
+
 def test_tables_without_any_window(spark):
     assert_like_brute_force(documents(spark, []), 20)
     assert_like_brute_force(documents(spark, [(1, None), (2, "too short"), (3, "too short")]), 20)
