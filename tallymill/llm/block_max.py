@@ -48,6 +48,13 @@ class BlockMaxIndex:
         self._cells, self._cell_bounds = cells[order][starts], np.append(starts, len(order))
         self._cell_maxima = np.maximum.reduceat(self._weights, starts)
 
+    def rows(self) -> SparseRows:
+        """The indexed rows again, up to the last one that has a term."""
+        terms, blocks = np.divmod(self._cells[owners(self._cell_bounds)], self._n_blocks)
+        rows = blocks * self._block_size + self._slots
+        order = np.argsort(rows, kind="stable")
+        return SparseRows(terms[order], self._weights[order], bounds_of(np.bincount(rows)))
+
     def search(self, queries: SparseRows, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The ``k`` best rows for each query and their scores, best first, and the earlier row first in a tie.
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallymill import folders
 from tallymill.llm import bpe
 from tallymill.llm.decontamination import Decontaminator
 from tallymill.llm.line_dedup import LineDedup
@@ -24,6 +25,18 @@ def drop_toxic(spark: SparkSession, documents: str, labels: str, threshold: floa
     return ToxicityModel.fit(docs, read_table(spark, labels)).drop_toxic(docs, threshold)
 
 
+def train_toxicity(spark: SparkSession, documents: str, labels: str, model: str) -> DataFrame:
+    """Learn toxicity once, save the model in a new folder, and list the terms that it goes by."""
+    folders.require_unused(spark, model)
+    ToxicityModel.fit(read_table(spark, documents), read_table(spark, labels)).save(spark, model)
+    return read_table(spark, f"{model}/terms").orderBy("position")
+
+
+def score_toxicity(spark: SparkSession, documents: str, model: str) -> DataFrame:
+    """Score documents with a saved toxicity model, giving the terms and examples behind each score."""
+    return ToxicityModel.load(spark, model).score(read_table(spark, documents))
+
+
 def score_quality(spark: SparkSession, documents: str, labels: str) -> DataFrame:
     """Score each document's quality, as learnt from a table of ``doc_id`` and ``quality`` for some of them."""
     docs = read_table(spark, documents)
@@ -67,6 +80,11 @@ def encode(spark: SparkSession, documents: str, tokenizer: str | None = None) ->
     return bpe.encode(read_table(spark, documents), tokenizer)
 
 
+def decode(spark: SparkSession, encoded: str, tokenizer: str | None = None) -> DataFrame:
+    """Turn a table of ``doc_id`` and token ``ids`` back into texts."""
+    return bpe.decode(read_table(spark, encoded), tokenizer)
+
+
 def write_tokens(
     spark: SparkSession, documents: str, folder: str, end_id: int = END_OF_DOCUMENT_ID, tokenizer: str | None = None
 ) -> DataFrame:
@@ -76,6 +94,8 @@ def write_tokens(
 
 JOBS = {
     "drop-toxic": drop_toxic,
+    "train-toxicity": train_toxicity,
+    "score-toxicity": score_toxicity,
     "score-quality": score_quality,
     "strip-boilerplate": strip_boilerplate,
     "strip-repeats": strip_repeats,
@@ -84,5 +104,6 @@ JOBS = {
     "decontaminate": decontaminate,
     "count-tokens": count,
     "encode": encode,
+    "decode": decode,
     "write-tokens": write_tokens,
 }

@@ -15,11 +15,12 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.llm.labelled import labelled_sample, sample_order
 from tallymill.llm.lasso import fit_lasso
+from tallymill.llm.model_files import load_part, save_part
 from tallymill.llm.tables import texts_of
 from tallymill.llm.text_statistics import with_statistics
 from tallymill.workspace import cached, materialize
@@ -75,6 +76,16 @@ class RuleEnsemble:
         """
         return with_statistics(texts_of(docs), "doc_id").select("doc_id", self.probability().alias("score"))
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store each ``rule`` and its ``weight`` as a Parquet table in a new ``folder``; first the intercept."""
+        save_part(spark, folder, rule=["true", *self.rules], weight=[self.intercept, *self.rules.values()])
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> RuleEnsemble:
+        """The model that :meth:`save` stored. Its rules are run as SQL, so load only folders that you trust."""
+        stored = load_part(spark, folder).to_pydict()
+        return cls(stored["weight"][0], dict(zip(stored["rule"][1:], stored["weight"][1:])))
+
 
 def _tree_paths(examples: DataFrame, statistics: Sequence[str], trees: int, depth: int) -> list[str]:
     grower = RandomForestClassifier(numTrees=trees, maxDepth=depth, maxBins=128, minInstancesPerNode=3, seed=1)

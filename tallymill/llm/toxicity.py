@@ -17,13 +17,15 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallymill import folders
 from tallymill.llm.block_max import BlockMaxIndex, SparseRows
 from tallymill.llm.blocks import bounds_of, filter_by_text, lists_of, map_blocks, owners, ranges, values_of
 from tallymill.llm.labelled import labelled_sample, sample_order
 from tallymill.llm.lasso import logistic
+from tallymill.llm.model_files import load_part, save_part
 from tallymill.llm.tables import texts_of
 from tallymill.llm.words import plain_words
 from tallymill.workspace import materialize
@@ -146,6 +148,24 @@ class ToxicityModel:
         terms = lists_of(telling, bounds_of(np.diff(vectors.bounds) - 1))
         return scores, terms, lists_of(nearest, bounds_of(shown.sum(axis=1)))
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the terms, the examples' vectors and the curve as Parquet tables below a new ``folder``."""
+        folders.require_unused(spark, folder)
+        terms, weights, bounds = self.index.rows()
+        vectors = {"terms": lists_of(terms, bounds), "weights": lists_of(weights, bounds)}
+        save_part(spark, f"{folder}/terms", term=self.space.terms, idf=self.space.idf)
+        save_part(spark, f"{folder}/examples", doc_id=self.example_ids, label=self.labels, **vectors)
+        save_part(spark, f"{folder}/voting", neighbours=[self.neighbours], curve=[self.curve])
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> ToxicityModel:
+        """The model that :meth:`save` stored. It scores without the corpus that it was learnt from."""
+        terms, examples, voting = (load_part(spark, f"{folder}/{part}") for part in ("terms", "examples", "voting"))
+        space = TermSpace(terms["term"].cast(pa.large_string()), terms["idf"].to_numpy())
+        index = BlockMaxIndex(SparseRows(values_of(examples["terms"])[0], *values_of(examples["weights"])))
+        ids, labels = examples["doc_id"].to_numpy(), examples["label"].to_numpy()
+        return cls(space, index, ids, labels, voting["neighbours"][0].as_py(), values_of(voting["curve"])[0])
+
 
 def count_terms(texts: pa.Array, vocabulary: pa.Array | None = None) -> TermCounts:
     """Count the words and word beginnings of each text; only those in ``vocabulary``, if one is given."""

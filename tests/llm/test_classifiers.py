@@ -182,6 +182,17 @@ def test_without_both_labels_every_row_gets_the_smoothed_share(spark, classifier
     assert [row.score for row in model.score(docs).collect()] == pytest.approx([score] * len(odd_rows()))
 
 
+@pytest.mark.parametrize("n_labels", [0, 150])
+@pytest.mark.parametrize(("classifier", "text", "every"), [(ToxicityModel, insulting, 5), (RuleEnsemble, spoiled, 4)])
+def test_a_saved_model_scores_as_before(spark, tmp_path, classifier, text, every, n_labels):
+    docs, folder = documents(spark, [(n, text(n)) for n in range(200)] + [(None, None)]), str(tmp_path / "model")
+    model = classifier.fit(docs, labels(spark, [(n, int(n % every == 0)) for n in range(n_labels)]))
+    model.save(spark, folder)
+    assert bag(classifier.load(spark, folder).score(docs).collect()) == bag(model.score(docs).collect())
+    with pytest.raises(FileExistsError):
+        model.save(spark, folder)
+
+
 @pytest.mark.parametrize("classifier", [ToxicityModel, RuleEnsemble])
 def test_an_empty_table_gives_no_scores(spark, classifier):
     docs = documents(spark, [])

@@ -35,3 +35,18 @@ def test_commands_save_their_results(spark, tables, tmp_path, command, figure, e
     name, *arguments = command.format(tables).split()
     cli.run_jobs(JOBS, "corpus", "", [name, f"{tables}/documents", *arguments, "--save", str(tmp_path / "result")])
     assert spark.read.parquet(str(tmp_path / "result")).selectExpr(figure).first()[0] == expected
+
+
+def test_later_commands_use_what_earlier_ones_saved(spark, tables, tmp_path):
+    commands = [
+        f"train-toxicity {tables}/documents {tables}/labels {tmp_path}/model",
+        f"score-toxicity {tables}/documents {tmp_path}/model --save {tmp_path}/scores",
+        f"encode {tables}/documents --save {tmp_path}/ids",
+        f"decode {tmp_path}/ids --save {tmp_path}/texts",
+    ]
+    for command in commands:
+        cli.run_jobs(JOBS, "corpus", "", command.split())
+
+    assert [row.score for row in spark.read.parquet(f"{tmp_path}/scores").collect()] == pytest.approx([1 / 3] * 3)
+    originals = spark.read.parquet(f"{tables}/documents").select("doc_id", "text")
+    assert sorted(spark.read.parquet(f"{tmp_path}/texts").collect()) == sorted(originals.collect())
