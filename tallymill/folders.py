@@ -78,6 +78,19 @@ def first_match(spark: SparkSession, pattern: str) -> str:
     return next((path.toString() for path in paths if not path.getName().startswith(_HIDDEN)), pattern)
 
 
+def is_marked(spark: SparkSession, pattern: str, mark: str) -> bool:
+    """Whether any table that ``pattern`` names, whole or by partitions or files, has a file ``mark`` at its top."""
+    file_system, location = _locate(spark, pattern)
+    location, first = map(file_system.makeQualified, (location, _locate(spark, first_match(spark, pattern))[1]))
+    if file_system.isFile(first):
+        location, first = location.getParent(), first.getParent()
+    while not file_system.globStatus(location.suffix(f"/{mark}")):
+        if "=" not in first.getName():
+            return False
+        location, first = location.getParent(), first.getParent()
+    return True
+
+
 def size(spark: SparkSession, path: str) -> int:
     """The bytes of all files at or below ``path``."""
     file_system, location = _locate(spark, path)

@@ -73,8 +73,8 @@ def is_parquet(spark: SparkSession, path: str) -> bool:
 
 
 def is_multiline(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` is a folder of CSV files that were written with line breaks in quotes."""
-    return folders.exists(spark, f"{path}/{MULTILINE_MARK}")
+    """Whether ``path`` names all or part of a folder of CSV files that were written with line breaks in quotes."""
+    return folders.is_marked(spark, path, MULTILINE_MARK)
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType | None = None, delimiter: str = ",") -> DataFrame:

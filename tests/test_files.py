@@ -224,3 +224,13 @@ def test_a_pattern_of_parquet_folders_is_read_as_parquet(spark, tmp_path):
 
     for pattern in ("table/day=*", "t?ble/*", "table/day={0,1}"):
         assert sorted(row.id for row in read_table(spark, f"{tmp_path}/{pattern}").collect()) == list(range(6))
+
+
+@pytest.mark.parametrize("part", ["", "/day=*", "/day=1/", "/day=1/*.csv"])
+def test_any_part_of_a_folder_with_quoted_line_breaks_reads_back_whole(spark, tmp_path, part):
+    notes = spark.createDataFrame([(7, "two\n8,lines", 1)], "id int, note string, day int")
+    write_csv(notes, f"{tmp_path}/notes", partition_by=["day"])
+
+    found = read_csv(spark, f"{tmp_path}/notes{part}", notes.drop("day").schema)
+
+    assert found.select("id", "note").collect() == [(7, "two\n8,lines")]
