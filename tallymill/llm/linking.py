@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tallymill.llm.components import connected_components, renamed
 from tallymill.llm.tables import keyed_rows
 from tallymill.operators.broadcasting import sieve
-from tallymill.session import shuffle_partitions
+from tallymill.session import shuffle_partitions, temporary_settings
 from tallymill.workspace import materialize, materialize_alone
 
 # One side of a tile holds up to about this many items. A set counts as _SET_WEIGHT more than it has, which
@@ -33,6 +33,10 @@ TILE_ITEMS = 500_000
 _SMALLEST_TILE_ITEMS = 20_000
 _SET_WEIGHT = 500
 
+# Fused with a join, the intersection of two arrays is no faster, and compiling it takes an executor's JVM over
+# 100 MB outside its heap.
+_UNFUSED = {"spark.sql.codegen.wholeStage": "false"}
+
 SetLoader = Callable[[DataFrame], DataFrame]
 TileLinker = Callable[[DataFrame, Fraction], DataFrame]
 
@@ -155,7 +159,10 @@ def _stars(members: DataFrame) -> DataFrame:
 def _star_links(sets: DataFrame, threshold: Fraction) -> DataFrame:
     spokes = sets.select(F.col("node").alias("a"), "items", F.explode("hubs").alias("b"))
     hubs = sets.where("is_hub").select(F.col("node").alias("b"), F.col("items").alias("others"))
-    return spokes.join(hubs, "b").where(are_similar(F.col("items"), F.col("others"), threshold)).select("a", "b")
+    pairs = spokes.join(materialize(hubs, "hub-sets"), "b")
+    links = pairs.where(are_similar(F.col("items"), F.col("others"), threshold)).select("a", "b")
+    with temporary_settings(sets.sparkSession, _UNFUSED):
+        return materialize(links, "links")
 
 
 def _undecided(members: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
