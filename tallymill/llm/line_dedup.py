@@ -16,14 +16,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.columns import let
-from tallymill.llm.tables import keyed_rows, row_key, whole_text
+from tallymill.llm.tables import keyed_rows, keyed_texts, row_key, whole_text
 from tallymill.operators.broadcasting import sieve
 from tallymill.workspace import materialize
 
 # Estimates within this many standard errors of the threshold aren't trusted.
 _STANDARD_ERRORS = 8
 
-# Documents with a larger share of widespread lines than this are copies, not pages with boilerplate.
+# More than this share of a document or an article is most of it.
 _MOSTLY = 0.5
 
 _PADDING = " \t\r\x0b\x0c"
@@ -37,9 +37,10 @@ class LineDedup:
     null is not a site. A null text stays null and an empty one empty; texts of any length count whole. Repeated
     rows add no site and are all treated alike, whatever their ``doc_id``. An empty table gives no rows.
 
-    The lines of an article that many sites have copied are widespread too. With ``spare_copies`` they stay, for
-    a near-duplicate search to keep one whole copy: a line counts as one of them if the documents that have it
-    consist, on average, mostly of widespread lines.
+    The lines of an article that many sites have copied are widespread too. With ``spare_copies`` they stay in
+    its copies, for a near-duplicate search to keep a whole one, and go from all other documents. A copy has most
+    of the article's word pairs, and consists mostly of those or of widespread lines. A line that ``min_sites``
+    sites carry outside the copies is boilerplate in any case, and goes from the copies too.
     """
 
     min_sites: int = 10
@@ -75,10 +76,11 @@ class LineDedup:
         return self._cleaned(docs).where((F.col("n_removed") == 0) | F.col("text").rlike(r"\S")).select(columns)
 
     def _cleaned(self, docs: DataFrame) -> DataFrame:
-        hashed = _hashed_lines(docs, row_key().alias("key"), F.octet_length(whole_text()).alias("text_bytes"))
+        site = F.col(self.site).cast("string").alias("site")
+        hashed = _hashed_lines(docs, row_key().alias("key"), site, F.octet_length(whole_text()).alias("text_bytes"))
         found = hashed.join(self.boilerplate(docs), "line", "left_semi")
         if self.spare_copies:
-            found = _outside_copies(materialize(found, "widespread-lines"))
+            found = self._outside_copies(docs, materialize(found, "widespread-lines"))
         removals = materialize(found.groupBy("key").agg(F.collect_set("position").alias("removed")), "removals")
 
         def remainder(lines: Column) -> Column:
@@ -94,11 +96,69 @@ class LineDedup:
             F.when(untouched, 0).otherwise(F.size("removed")).cast("long").alias("n_removed"),
         )
 
+    def _outside_copies(self, docs: DataFrame, found: DataFrame) -> DataFrame:
+        """The widespread lines ``found`` in each row, without those of an article that the row is a copy of."""
+        holders = _with_articles(found)
+        judged = materialize(holders.join(_copies(docs, holders), ["key", "article"], "left"), "judged-lines")
+        elsewhere = judged.where(F.isnull("is_copy")).groupBy("line").agg(F.count_distinct("site").alias("n_sites"))
+        framing = materialize(elsewhere.where(F.col("n_sites") >= self.min_sites), "framing-lines")
+        spared = judged.where("is_copy").join(framing, "line", "left_anti")
+        return found.join(spared.select("key", "position"), ["key", "position"], "left_anti")
 
-def _outside_copies(found: DataFrame) -> DataFrame:
-    share = F.sum("line_bytes").over(Window.partitionBy("key")) / F.col("text_bytes")
-    shares = found.distinct().withColumn("share", share).groupBy("line").agg(F.avg("share").alias("share"))
-    return found.join(materialize(shares.where(F.col("share") > _MOSTLY), "copied-lines"), "line", "left_anti")
+
+def _with_articles(found: DataFrame) -> DataFrame:
+    """The lines of ``found`` that may be part of an ``article``, and the ``share`` of their row that is widespread.
+
+    They are those whose rows are, on average, mostly widespread. A line's article is the commonest set of such
+    lines that it stands in, named by the key of a row that has this set.
+    """
+    row = Window.partitionBy("key")
+    # Repeated rows have one key but may differ in their site.
+    places = found.groupBy("key", "text_bytes", "position", "line", "line_bytes")
+    share = F.sum("line_bytes").over(row) / F.col("text_bytes")
+    shares = materialize(places.agg(F.collect_set("site").alias("sites")).withColumn("share", share), "line-shares")
+    copied = shares.groupBy("line").agg(F.avg("share").alias("share")).where(F.col("share") > _MOSTLY)
+    holders = materialize(shares.join(materialize(copied, "copied-lines"), "line", "left_semi"), "line-holders")
+
+    lines = F.sort_array(F.collect_set("line")).alias("lines")
+    sets = holders.where(F.col("share") > _MOSTLY).groupBy("key").agg(lines)
+    versions = sets.groupBy("lines").agg(F.count("*").alias("n"), F.min("key").alias("key"))
+    ranked = versions.select(F.explode("lines").alias("line"), F.struct("n", "key").alias("version"))
+    articles = materialize(ranked.groupBy("line").agg(F.max("version")["key"].alias("article")), "line-articles")
+    columns = ["key", "position", "line", "share", "article", F.explode_outer("sites").alias("site")]
+    return materialize(holders.join(articles, "line").select(columns), "article-lines")
+
+
+def _copies(docs: DataFrame, holders: DataFrame) -> DataFrame:
+    """The ``key`` and ``article`` of those ``holders`` that copy it, marked ``is_copy``.
+
+    Words are compared because a few scattered edits leave a copy with hardly any of the article's lines.
+    """
+    rows = holders.groupBy("key", "share").agg(
+        F.collect_set("article").alias("articles"),
+        F.sort_array(F.collect_set("position")).alias("positions"),
+        F.bool_or(F.col("key") == F.col("article")).alias("is_article"),
+    )
+    texts = materialize(sieve(keyed_texts(docs), holders, ["key"])[0].join(rows, "key"), "holder-texts")
+
+    lines = let(F.split("text", "\n"), lambda lines: F.transform("positions", lambda position: lines[position]))
+    originals = texts.where("is_article").dropDuplicates(["key"])
+    articles = originals.select(F.col("key").alias("article"), _word_pairs(F.array_join(lines, "\n")).alias("theirs"))
+    worded = texts.select("key", "share", "articles", _word_pairs(F.col("text")).alias("ours"))
+    pairs = worded.withColumn("article", F.explode("articles")).join(materialize(articles, "articles"), "article")
+
+    to_explain = F.when(F.col("share") > _MOSTLY, 0).otherwise(F.size("ours"))
+    is_copy = F.size(F.array_intersect("ours", "theirs")) > _MOSTLY * F.greatest(F.size("theirs"), to_explain)
+    return materialize(pairs.where(is_copy).select("key", "article", F.lit(True).alias("is_copy")).distinct(), "copies")
+
+
+def _word_pairs(text: Column) -> Column:
+    """The distinct hashes of each word with the next, and of the last one alone."""
+
+    def pairs(words: Column) -> Column:
+        return F.zip_with(words, F.slice(words, 2, F.size(words)), lambda word, after: F.xxhash64(word, after))
+
+    return F.array_distinct(let(F.array_remove(F.split(text, r"\s+"), ""), pairs))
 
 
 def _hashed_lines(docs: DataFrame, *columns: Column) -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 from tallymill.llm import queries
 from tallymill.llm.line_dedup import LineDedup
 from tallymill.llm.tables import load
-from tests.llm.corpora import bag, documents, odd_rows, runs_python
+from tests.llm.corpora import bag, documents, edited, odd_rows, prose, runs_python
 
 PADDING = " \t\r\x0b\x0c"
 
@@ -66,6 +66,38 @@ def test_cleaning_keeps_the_columns_and_can_spare_copied_articles(spark):
     assert remaining(LineDedup(min_sites=2)) == bag([(2, "more", 4), *others])
 
 
+def paragraph(seed, n_words=60):
+    return " ".join(prose(seed, n_words))
+
+
+def sparing_copies(spark, rows):
+    return bag(LineDedup(spare_copies=True).clean(documents(spark, rows)).select("doc_id", "text").collect())
+
+
+@pytest.mark.parametrize("n_others", [3, 12])
+def test_a_hot_group_of_copies_does_not_shield_its_footer_elsewhere(spark, many_partitions, n_others):
+    article, footer = paragraph("article"), paragraph("footer", 12)
+    own = [*((1000 + n, paragraph(n)) for n in range(n_others)), (None, "brief"), (None, "brief")]
+    rows = [(n, f"{article}\n{footer}", f"mirror{n % 20}") for n in range(200)]
+    rows += [(n, f"{text}\n{footer}", f"site{at}") for at, (n, text) in enumerate(own)] + [(2000, footer, None)]
+    copy = article if n_others >= 10 else f"{article}\n{footer}"
+    assert sparing_copies(spark, rows) == bag([(n, copy) for n in range(200)] + own)
+
+
+def test_many_pages_of_nothing_but_boilerplate_do_not_shield_it(spark):
+    footer, own = paragraph("footer", 12), [*((1000 + n, paragraph(n)) for n in range(12)), (2000, "brief")]
+    rows = [(n, footer, f"site{n % 20}") for n in range(200)]
+    assert sparing_copies(spark, rows + [(n, f"{text}\n{footer}", f"site{n}") for n, text in own]) == bag(own)
+
+
+def test_copies_edited_in_most_lines_stay_whole_while_a_quoted_line_goes(spark):
+    lines = [paragraph(n) for n in range(5)]
+    reworded = [" ".join(edited(line.split(), line, 1)) for line in lines[:3]]
+    copies = [*((n, "\n".join(lines)) for n in range(20)), (20, "\n".join(reworded + lines[3:]))]
+    rows = [(n, text, f"site{n}") for n, text in copies] + [(21, f"{paragraph('own', 300)}\n{lines[0]}", "other")]
+    assert sparing_copies(spark, rows) == bag([*copies, (21, paragraph("own", 300))])
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert LineDedup().report(documents(spark, [])).collect() == []
 
