@@ -3,6 +3,7 @@
 A seed is a hash of the words at the ``#`` positions of a mask; those at its ``.`` positions may be anything. The
 masks are chosen so that, however the allowed substitutions fall in a window, one of them fits between. The seeds
 of corpus and benchmark are joined, and the words around each hit are compared to see whether a window overlaps.
+Items shorter than a window have masks of their own, which the corpus is hashed with only if there are such items.
 
 Nearly all corpus seeds match nothing, so a Bloom filter of the benchmark's seeds drops them before the join.
 Its size is bounded: a huge benchmark makes it let more through, which costs time but changes no result.
@@ -10,7 +11,7 @@ Its size is bounded: a huge benchmark makes it let more through, which costs tim
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -35,8 +36,9 @@ class Decontaminator:
     """A document overlaps an item if ``window`` consecutive words of each differ in at most ``substitutions``.
 
     Words are runs of letters and digits in lower case, so case, punctuation and spacing don't matter. An item
-    shorter than the window must occur whole and unchanged; one shorter than the shortest mask is too common a
-    phrase to count, as is a null or empty one. Texts of any length count whole, and null or empty ones are clean,
+    shorter than the window must occur whole: from ``tolerant_from`` words on with up to one of the substitutions,
+    and below that unchanged. Even an item of one word counts, and overlaps every document with that word; only
+    one without words overlaps nothing. Texts of any length count whole, and null or empty ones are clean,
     as is everything if the benchmark is empty. Each row is judged by its own text, also if its ``doc_id`` is null
     or repeated. Items with the same ``item_id``, null included, count as one. An empty table gives no rows.
     """
@@ -44,16 +46,13 @@ class Decontaminator:
     window: int = 13
     substitutions: int = 2
     masks: tuple[str, ...] = ("####.###", "###.##..##", "##.#..#.###")
+    tolerant_from: int = 8
+    short_masks: tuple[str, ...] = ("######", "##..####", "####..##")
 
     def __post_init__(self) -> None:
-        placements = [
-            {shift + place for place in _compared(mask)}
-            for mask in self.masks
-            for shift in range(self.window - len(mask) + 1)
-        ]
-        for changed in combinations(range(self.window), self.substitutions):
-            if not any(places.isdisjoint(changed) for places in placements):
-                raise ValueError(f"no mask fits a window of {self.window} words with substitutions at {changed}")
+        _require_lossless(self.masks, self.window, self.substitutions)
+        if self.tolerant_from < self.window:
+            _require_lossless(self.short_masks, self.tolerant_from, self._short_substitutions)
 
     def overlaps(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         """One row per document and item that overlap.
@@ -81,19 +80,33 @@ class Decontaminator:
         suspects, others = sieve(keyed_rows(docs), leaks, ["key"])
         return others.unionByName(suspects.join(leaks, "key", "left_anti")).select("row.*")
 
+    @property
+    def _short_substitutions(self) -> int:
+        return min(self.substitutions, 1)
+
+    @property
+    def _all_masks(self) -> list[tuple[str, range]]:
+        """Each mask with the widths that it serves. An item's width is its length, up to that of the window."""
+        served = [(mask, range(self.window, self.window + 1)) for mask in self.masks]
+        served += [(mask, range(self.tolerant_from, self.window)) for mask in self.short_masks]
+        served += [("#" * width, range(width, width + 1)) for width in range(1, min(self.tolerant_from, self.window))]
+        return [(mask, widths) for mask, widths in served if widths]
+
     @property
     def _lead(self) -> int:
         """How many words before a seed a window that holds it may start."""
-        return self.window - min(map(len, self.masks))
+        return max(widths[-1] - len(mask) for mask, widths in self._all_masks)
 
     def _overlaps(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         items = benchmark.select(F.col("item_id").cast("long").alias("key"), whole_text().alias("text"))
         schema = "item_id long, seed long, item_position int, item_words int, item_context array<long>"
         item_seeds = materialize(map_blocks(items, self._seeds, schema).distinct(), "benchmark-seeds")
         bits = docs.sparkSession.sparkContext.broadcast(_bloom_filter(item_seeds))
+        item_widths = item_seeds.select(F.least("item_words", F.lit(self.window))).distinct()
+        wanted = {width for (width,) in item_widths.collect()} or {self.window}
 
         def likely_seeds(block: pa.RecordBatch) -> list:
-            return self._seeds(block, lambda seeds: _passing(bits.value, seeds))
+            return self._seeds(block, wanted, lambda seeds: _passing(bits.value, seeds))
 
         schema = f"key {KEY_TYPE}, seed long, position int, words int, context array<long>"
         hits = map_blocks(keyed_texts(docs), likely_seeds, schema).join(item_seeds, "seed")
@@ -101,13 +114,23 @@ class Decontaminator:
             F.min("start").alias("start"), F.max("end").alias("end"), F.min("substitutions").alias("substitutions")
         )
 
-    def _seeds(self, block: pa.RecordBatch, choose: Callable[[np.ndarray], np.ndarray] | None = None) -> list:
-        """Each chosen seed with its row's key, its position, its text's length and the word hashes around it."""
+    def _seeds(
+        self,
+        block: pa.RecordBatch,
+        wanted: Collection[int] | None = None,
+        choose: Callable[[np.ndarray], np.ndarray] | None = None,
+    ) -> list:
+        """Each chosen seed with its row's key, its position, its text's length and the word hashes around it.
+
+        The masks are those for items of the ``wanted`` widths, or else those for each text as an item.
+        """
         words = plain_words(block["text"])
         n_words = len(words.codes)
-        hashes = np.pad(words.hashes(), (self._lead, max(self.window, *map(len, self.masks))))
+        hashes = np.pad(words.hashes(), (self._lead, max(self.window, *map(len, self.masks + self.short_masks))))
         found = []
-        for number, mask in enumerate(self.masks):
+        for number, (mask, widths) in enumerate(self._all_masks):
+            if wanted is not None and not any(width in wanted for width in widths):
+                continue
             seeds = np.full(n_words, number, np.uint64)
             for place in _compared(mask):
                 seeds *= MULTIPLIER
@@ -116,6 +139,8 @@ class Decontaminator:
             starts = choose(seeds) if choose else np.arange(n_words)
             rows = np.searchsorted(words.bounds, starts, "right") - 1
             inside = starts + len(mask) <= words.bounds[rows + 1]
+            if wanted is None:
+                inside &= np.isin(np.minimum(np.diff(words.bounds), self.window), widths)[rows]
             found.append((rows[inside], starts[inside], seeds[starts[inside]]))
         rows, starts, seeds = map(np.concatenate, zip(*found))
         width = self._lead + self.window
@@ -126,7 +151,8 @@ class Decontaminator:
     def _verified(self, hits: DataFrame) -> DataFrame:
         """The windows around the hits that lie inside both texts and differ in few enough words."""
         width = F.least("item_words", F.lit(self.window))
-        allowed = F.when(F.col("item_words") >= self.window, self.substitutions).otherwise(0)
+        if_short = F.when(width >= self.tolerant_from, self._short_substitutions).otherwise(0)
+        allowed = F.when(width == self.window, self.substitutions).otherwise(if_short)
         agreeing = F.zip_with("context", "item_context", lambda ours, theirs: ours == theirs)
         shifts = F.explode(F.sequence(F.lit(0), F.lit(self._lead)))
         windows = hits.withColumn("agreeing", agreeing).withColumn("shift", shifts)
@@ -144,6 +170,15 @@ def _compared(mask: str) -> list[int]:
     return [place for place, mark in enumerate(mask) if mark == "#"]
 
 
+def _require_lossless(masks: tuple[str, ...], width: int, substitutions: int) -> None:
+    placements = [
+        {shift + place for place in _compared(mask)} for mask in masks for shift in range(width - len(mask) + 1)
+    ]
+    for changed in combinations(range(width), substitutions):
+        if not any(places.isdisjoint(changed) for places in placements):
+            raise ValueError(f"no mask fits a window of {width} words with substitutions at {changed}")
+
+
 def _bloom_filter(seeds: DataFrame) -> np.ndarray:
     """The filter's bits, packed into a power of two of bytes."""
     n_bits = min(1 << ((seeds.count() + 1) * _FILTER_BITS_PER_SEED).bit_length(), _MAX_FILTER_BITS)

@@ -38,11 +38,11 @@ def repeated_words(texts, window):
     return removed
 
 
-def overlap(text, item, window=13, substitutions=2, shortest=8):
+def overlap(text, item, window=13, substitutions=2, tolerant_from=8):
     """Whether some window of ``text`` nearly equals one of ``item``."""
     ours, theirs = (re.findall(r"[^\W_]+", (side or "").lower()) for side in (text, item))
-    width, allowed = (window, substitutions) if len(theirs) >= window else (len(theirs), 0)
-    return len(theirs) >= shortest and any(
+    width, allowed = (window, substitutions) if len(theirs) >= window else (len(theirs), len(theirs) >= tolerant_from)
+    return bool(theirs) and any(
         sum(a != b for a, b in zip(ours[here : here + width], theirs[there : there + width])) <= allowed
         for here in range(len(ours) - width + 1)
         for there in range(len(theirs) - width + 1)

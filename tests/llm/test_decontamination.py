@@ -25,6 +25,20 @@ def test_two_substitutions_are_tolerated_wherever_they_fall_and_three_are_not(sp
     assert sorted((row.doc_id, row.item_id, row.substitutions) for row in found) == [(n, 4, 2) for n in range(78)]
 
 
+def test_short_items_are_found_whole_and_from_eight_words_on_with_one_substitution(spark):
+    items = {size: [f"i{size}w{n}" for n in range(size)] for size in range(1, 13)}
+    cases = [(size, changed) for size in items for count in range(3) for changed in combinations(range(size), count)]
+    texts, expected = [], []
+    for n, (size, changed) in enumerate(cases):
+        words = ["other" if at in changed else word for at, word in enumerate(items[size])]
+        texts.append(" ".join(prose(n, n % 9) + words + prose(n, n % 4)))
+        if len(changed) <= (size >= 8):
+            expected.append((n, size, n % 9, n % 9 + size, len(changed)))
+    texts += [" ".join(part) for words in items.values() if words[1:] for part in (words[:-1], words[-1:])]
+    stored = benchmark(spark, [(size, " ".join(words)) for size, words in items.items()])
+    assert bag(Decontaminator().overlaps(documents(spark, enumerate(texts)), stored).collect()) == bag(expected)
+
+
 @pytest.mark.parametrize("bits", [1 << 28, 64])
 def test_overlaps_equal_those_of_all_windows_even_if_the_filter_is_full(spark, many_partitions, monkeypatch, bits):
     monkeypatch.setattr(decontamination, "_MAX_FILTER_BITS", bits)
@@ -46,11 +60,12 @@ def test_odd_rows_and_items(spark):
     docs = documents(spark, leaks + halves + odd_rows(), partitions=1)
 
     report = Decontaminator().report(docs, items).collect()
-    expected = [(n, True, 2) for n, _ in leaks] + [(n, False, 0) for n, _ in halves + odd_rows()]
+    clean = [row for row in halves + odd_rows() if row != (9004, "one")]
+    expected = [(n, True, 2) for n, _ in leaks] + [(9004, True, 1)] + [(n, False, 0) for n, _ in clean]
     assert bag(row[:3] for row in report) == bag(expected)
     assert bag(next(row.overlaps for row in report if row.doc_id == 1)) == [(1, 2, 32, 0), (None, 2, 32, 0)]
     kept = Decontaminator().drop_contaminated(docs, items)
-    assert bag(kept.collect()) == bag(documents(spark, halves + odd_rows()).collect())
+    assert bag(kept.collect()) == bag(documents(spark, clean).collect())
 
 
 def test_empty_tables(spark):
@@ -62,6 +77,8 @@ def test_empty_tables(spark):
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="no mask fits"):
         Decontaminator(masks=("########",))
+    with pytest.raises(ValueError, match="no mask fits a window of 8"):
+        Decontaminator(short_masks=("######",))
 
 
 def test_the_query_finds_the_items_in_the_stored_corpus_and_little_else(spark, stored_dir):
